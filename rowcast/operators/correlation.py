@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowcast.functions.sqltext import all_finite, array_of, finite_or, literal, quoted
-from rowcast.operators.reshape import stack
+from rowcast.operators.reshape import stack, with_every_name
 
 Missing = Literal["zero", "pairwise"]
 
@@ -55,7 +55,7 @@ def target_correlations(
     Returns ``by``, ``column_name``, ``n_rows``, ``r_zero``, ``n_pairs`` and ``r_pairwise``. Spark
     computes only those that the caller goes on to select.
     """
-    return (
+    correlations = (
         beside_target(df, target, columns, by)
         .groupBy(*by, "column_name")
         .agg(
@@ -65,6 +65,9 @@ def target_correlations(
             pearson("value", "target", "pairwise").alias("r_pairwise"),
         )
     )
+    if by:
+        return correlations
+    return with_every_name(correlations, "column_name", columns, ["n_rows", "n_pairs"])
 
 
 def typical_values(df: DataFrame, expressions: Sequence[str]) -> list[float]:

@@ -73,12 +73,14 @@ def fit_conversion(
     return JobResult(scores, reports)
 
 
-def trial_conversion_models(spark: SparkSession, source: Source) -> DataFrame:
-    """Each trial's chance to convert under a new tree and forest. Reports go to the log.
+def read_country_groups(spark: SparkSession, source: Source) -> DataFrame | None:
+    """A data folder supplies its own country groups; CSV input takes the built-in ones."""
+    return None if is_csv(source) else read_table(spark, source, "country_groups")
 
-    A data folder supplies its own country groups; CSV input takes the built-in ones.
-    """
-    groups = None if is_csv(source) else read_table(spark, source, "country_groups")
+
+def trial_conversion_models(spark: SparkSession, source: Source) -> DataFrame:
+    """Each trial's chance to convert, from a data folder or CSV. Reports go to the log."""
+    groups = read_country_groups(spark, source)
     return fit_conversion(read_input(spark, source, TABLE), groups).logged()
 
 

@@ -4,6 +4,8 @@ The queries keep output and checkpoint in ``output_dir``, by default a new folde
 None of the jobs uses a watermark: rows count however late they come.
 """
 
+from functools import cached_property, partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -13,7 +15,7 @@ from rowcast.models.grouped import fit_per_group
 from rowcast.models.terms import INTERCEPT, LinearModels, read_linear_models
 from rowcast.models.trees import TreeModels
 from rowcast.operators.correlation import beside_target, pearson
-from rowcast.operators.reshape import stack
+from rowcast.operators.reshape import stack, with_every_name
 from rowcast.operators.validation import passing
 from rowcast.plans.countries import with_country_group
 from rowcast.plans.houses.screening import CANDIDATES
@@ -22,11 +24,10 @@ from rowcast.plans.subscribers.saved_models import current_snapshots, with_risk
 from rowcast.plans.trials import examples as trials
 from rowcast.plans.trials.saved_models import read_tree_models
 from rowcast.reports import local_table
-from rowcast.session import new_run_folder
 from rowcast.sources.csv_lines import parse_by_position
 from rowcast.sources.sinks import Screened, with_status
 from rowcast.sources.tables import COLUMN_TYPES, read_table, table_schema
-from rowcast.streaming.runner import StreamJob, replay
+from rowcast.streaming.runner import StreamJob
 from rowcast.streaming.tables import SnapshotTable, UpsertTable
 
 # For a dozen groups, which every input task has already reduced to a row each.
@@ -55,10 +56,6 @@ class TrialIngest(StreamJob):
 
     table = "export_lines"
 
-    def __init__(self, spark: SparkSession, folder: str, country_groups: DataFrame):
-        super().__init__(spark, folder)
-        self._country_groups = country_groups
-
     def writer(self, rows: DataFrame) -> DataStreamWriter:
         sink = self._checked(rows).writeStream.format("parquet").partitionBy("status")
         return sink.option("path", f"{self.folder}/lines")
@@ -72,7 +69,7 @@ class TrialIngest(StreamJob):
     def _checked(self, lines: DataFrame) -> DataFrame:
         parsed = parse_by_position(lines.where("feed = 'trials'"), TRIAL_FEED_COLUMNS)
         columns = ["file_id", "line_no", "trial_id", *trials.FEATURES.columns, "label"]
-        labelled = trials.labelled(parsed, self._country_groups)
+        labelled = trials.labelled(parsed, _country_groups(self))
         return with_status(labelled.select(*columns, "reason", "raw_text"))
 
     def _stored(self) -> Screened:
@@ -85,22 +82,21 @@ class LatestRisk(StreamJob):
 
     table = subscribers.TABLE
 
-    def __init__(self, spark: SparkSession, folder: str, models: LinearModels):
-        super().__init__(spark, folder)
-        self._models = models
-        self._risk = UpsertTable(
-            spark, f"{folder}/risk", ["subscriber_id", "model_name"], subscribers.RECENCY
-        )
-
     def writer(self, rows: DataFrame) -> DataStreamWriter:
-        return rows.writeStream.foreachBatch(self._upsert)
+        models = read_linear_models(self.spark, self.data_dir, "inactivity")
+        return rows.writeStream.foreachBatch(partial(self._upsert, models))
 
     def result(self) -> DataFrame:
         return self._risk.read()
 
-    def _upsert(self, views: DataFrame, batch_id: int) -> None:
+    @cached_property
+    def _risk(self) -> UpsertTable:
+        keys = ["subscriber_id", "model_name"]
+        return UpsertTable(self.spark, f"{self.folder}/risk", keys, subscribers.RECENCY)
+
+    def _upsert(self, models: LinearModels, views: DataFrame, batch_id: int) -> None:
         is_active = f"({subscribers.IS_ACTIVE.condition}) IS TRUE"
-        risks = with_risk(current_snapshots(views), self._models).selectExpr(
+        risks = with_risk(current_snapshots(views), models).selectExpr(
             "subscriber_id",
             "model_name",
             "observation_id",
@@ -120,24 +116,22 @@ class DailyAccuracy(StreamJob):
     table = trials.TABLE
     state_settings = STATE_ON_DISK
 
-    def __init__(
-        self, spark: SparkSession, folder: str, models: TreeModels, country_groups: DataFrame
-    ):
-        super().__init__(spark, folder)
-        self._models, self._country_groups = models, country_groups
-        self._daily = SnapshotTable(spark, f"{folder}/daily")
-
     def writer(self, rows: DataFrame) -> DataStreamWriter:
         complete = passing(rows, trials.CHECKS).where("started_at IS NOT NULL")
-        labelled = trials.labelled(complete, self._country_groups).select(
+        labelled = trials.labelled(complete, _country_groups(self)).select(
             "trial_id", utc_day("started_at").alias("start_day"), *trials.FEATURES.columns, "label"
         )
-        return labelled.dropDuplicates(["trial_id"]).writeStream.foreachBatch(self._add)
+        add = partial(self._add, read_tree_models(self.spark, self.data_dir))
+        return labelled.dropDuplicates(["trial_id"]).writeStream.foreachBatch(add)
 
     def result(self) -> DataFrame:
         return self._daily.read().drop("n_right")
 
-    def _add(self, new_trials: DataFrame, batch_id: int) -> None:
+    @cached_property
+    def _daily(self) -> SnapshotTable:
+        return SnapshotTable(self.spark, f"{self.folder}/daily")
+
+    def _add(self, models: TreeModels, new_trials: DataFrame, batch_id: int) -> None:
         """Add to the totals that the batch before left, so that a repeated batch counts once."""
         counts = {
             "n_trials": "1L",
@@ -146,7 +140,7 @@ class DailyAccuracy(StreamJob):
             "n_right": "int(label = prediction)",
         }
         rows = (
-            self._models.score(new_trials)
+            models.score(new_trials)
             .withColumn("prediction", exceeds("probability", 0.5))
             .selectExpr("model_name", "start_day", *(f"{n} AS {name}" for name, n in counts.items()))
         )
@@ -162,13 +156,13 @@ class _RunningAggregate(StreamJob):
 
     state_settings = TINY_STATE
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        self._current = SnapshotTable(spark, f"{folder}/current")
-
     def result(self) -> DataFrame:
         return self._current.read()
 
+    @cached_property
+    def _current(self) -> SnapshotTable:
+        return SnapshotTable(self.spark, f"{self.folder}/current")
+
     def _published(self, aggregate: DataFrame) -> DataStreamWriter:
         return aggregate.writeStream.outputMode("complete").foreachBatch(self._current.publish)
 
@@ -177,10 +171,11 @@ class HouseScreening(_RunningAggregate):
     """Keeps the statistics of price and its candidate features, and their price correlations."""
 
     table = "house_sales"
+    columns = ("price", *CANDIDATES)
 
     def writer(self, rows: DataFrame) -> DataStreamWriter:
         statistics = (
-            beside_target(rows, "price", ["price", *CANDIDATES])
+            beside_target(rows, "price", self.columns)
             .groupBy("column_name")
             .agg(
                 F.count("value").alias("n_values"),
@@ -194,10 +189,7 @@ class HouseScreening(_RunningAggregate):
         return self._published(statistics)
 
     def result(self) -> DataFrame:
-        """A row per column, also before the first sale."""
-        names = [(column,) for column in ("price", *CANDIDATES)]
-        columns = local_table(self.spark, names, "column_name string")
-        return columns.join(super().result(), "column_name", "left").fillna(0, ["n_values"])
+        return with_every_name(super().result(), "column_name", self.columns, ["n_values"])
 
 
 class UsageRefit(_RunningAggregate):
@@ -205,13 +197,9 @@ class UsageRefit(_RunningAggregate):
 
     table = subscribers.TABLE
 
-    def __init__(self, spark: SparkSession, folder: str, country_groups: DataFrame):
-        super().__init__(spark, folder)
-        self._country_groups = country_groups
-
     def writer(self, rows: DataFrame) -> DataStreamWriter:
         examples = subscribers.with_usage_label(passing(rows, subscribers.CHECKS))
-        markets = with_country_group(examples, self._country_groups)
+        markets = with_country_group(examples, _country_groups(self))
         models = fit_per_group(markets, ["country_group"], subscribers.NUMBERS, "label")
         terms = {INTERCEPT: "intercept"}
         terms |= {name: f"weights[{index}]" for index, name in enumerate(subscribers.NUMBERS)}
@@ -223,43 +211,36 @@ def stream_trial_csv_ingest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """The typed, labelled trials that ``TrialIngest`` accepts from the raw exports."""
-    folder = output_dir or new_run_folder(spark, "trial-ingest")
-    return replay(TrialIngest(spark, folder, _country_groups(spark, data_dir)), data_dir)
+    return TrialIngest(spark, data_dir, output_dir).replay()
 
 
 def stream_latest_risk_upsert(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Every subscriber's current risk under each saved model, as ``LatestRisk`` keeps it."""
-    folder = output_dir or new_run_folder(spark, "latest-risk")
-    models = read_linear_models(spark, data_dir, "inactivity")
-    return replay(LatestRisk(spark, folder, models), data_dir)
+    return LatestRisk(spark, data_dir, output_dir).replay()
 
 
 def stream_trial_daily_accuracy(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """The daily accuracy of the saved trees and forests, as ``DailyAccuracy`` keeps it."""
-    folder = output_dir or new_run_folder(spark, "daily-accuracy")
-    models = read_tree_models(spark, data_dir)
-    return replay(DailyAccuracy(spark, folder, models, _country_groups(spark, data_dir)), data_dir)
+    return DailyAccuracy(spark, data_dir, output_dir).replay()
 
 
 def stream_house_screening(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """The house statistics and price correlations, as ``HouseScreening`` keeps them."""
-    folder = output_dir or new_run_folder(spark, "house-screening")
-    return replay(HouseScreening(spark, folder), data_dir)
+    return HouseScreening(spark, data_dir, output_dir).replay()
 
 
 def stream_usage_refit(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """The usage coefficients of every country group, as ``UsageRefit`` keeps them."""
-    folder = output_dir or new_run_folder(spark, "usage-refit")
-    return replay(UsageRefit(spark, folder, _country_groups(spark, data_dir)), data_dir)
+    return UsageRefit(spark, data_dir, output_dir).replay()
 
 
-def _country_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "country_groups")
+def _country_groups(job: StreamJob) -> DataFrame:
+    return read_table(job.spark, job.data_dir, "country_groups")

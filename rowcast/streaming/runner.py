@@ -10,7 +10,8 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from rowcast.session import settings
+from rowcast.session import new_run_folder, settings
+from rowcast.sources.storage import Storage
 from rowcast.sources.tables import read_table, table_path, table_schema
 from rowcast.streaming.tables import SnapshotTable
 
@@ -18,21 +19,25 @@ REPLAY_BATCHES = 3
 
 # Spark would otherwise skip any file that is a week older than the newest one it has seen.
 _ANY_AGE = "36500d"
+_CHECKPOINT = "checkpoint"
+_GLOB_SYNTAX = re.compile(r"[\\*?\[\]{},]")
 
 
 class StreamJob(ABC):
     """Keeps its output under ``folder`` current with a stream of rows of ``table``.
 
     Its progress is checkpointed there too, so a job made anew on the same folder resumes where the
-    last one stopped.
+    last one stopped. The default is a new folder in the shared one. Lookups and saved models come
+    from ``data_dir`` and are read at each start.
     """
 
     table: ClassVar[str]
     # Settings that Spark fixes in the checkpoint when the stream first starts.
     state_settings: ClassVar[Mapping[str, str]] = {}
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self.spark, self.folder = spark, folder
+    def __init__(self, spark: SparkSession, data_dir: str, folder: str | None = None):
+        self.spark, self.data_dir = spark, data_dir
+        self.folder = folder or new_run_folder(spark, type(self).__name__)
 
     @abstractmethod
     def writer(self, rows: DataFrame) -> DataStreamWriter:
@@ -45,7 +50,7 @@ class StreamJob(ABC):
     def start(self, rows: DataFrame, every: str | None = None) -> StreamingQuery:
         """Take a batch ``every`` so often, as in ``"1 minute"``, or else catch up and stop."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = self.writer(rows).option("checkpointLocation", f"{self.folder}/checkpoint")
+        writer = self.writer(rows).option("checkpointLocation", f"{self.folder}/{_CHECKPOINT}")
         with settings(self.spark, self.state_settings):
             return writer.trigger(**trigger).start()
 
@@ -58,30 +63,31 @@ class StreamJob(ABC):
         """Process the files in ``landing`` that the job has not seen yet, then stop."""
         self.start(self.arrivals(landing, **options)).awaitTermination()
 
-
-def replay(job: StreamJob, data_dir: str, n_batches: int = REPLAY_BATCHES) -> DataFrame:
-    """Backfill a job with all rows of its stored table, in several batches; return its result.
-
-    A first run takes a single file, so that a job that cannot work fails early. A second resumes
-    from its checkpoint and takes the rest.
-    """
-    landing, files = _as_files(job, data_dir, n_batches)
-    first_name = unquote(min(files).rsplit("/", 1)[-1])
-    job.catch_up(landing, pathGlobFilter=re.sub(r"([\\*?\[\]{},])", r"\\\1", first_name))
-    files_per_batch = math.ceil((len(files) - 1) / max(n_batches - 1, 1))
-    job.catch_up(landing, maxFilesPerTrigger=max(files_per_batch, 1))
-    return job.result()
-
-
-def _as_files(job: StreamJob, data_dir: str, n_files: int) -> tuple[str, list[str]]:
-    """The table's folder and files. A batch is made of whole files, so too few are split up."""
-    stored = read_table(job.spark, data_dir, job.table)
-    if len(files := stored.inputFiles()) >= max(n_files, 2):
-        return table_path(data_dir, job.table), files
-    pieces = SnapshotTable(job.spark, f"{job.folder}/pieces")
-    if not pieces.versions():
-        rows_per_file = math.ceil(stored.count() / n_files)
-        with settings(job.spark, {"spark.sql.files.maxRecordsPerFile": str(rows_per_file)}):
-            pieces.publish(stored, batch_id=0)
-    landing = pieces.versions()[0].path
-    return landing, job.spark.read.schema(stored.schema).parquet(landing).inputFiles()
+    def replay(self, n_batches: int = REPLAY_BATCHES) -> DataFrame:
+        """Backfill with all rows of the stored table, in several batches, and return the result.
+
+        A first run takes a single file, so that a job that cannot work fails early. A second
+        resumes from its checkpoint and takes the rest.
+        """
+        landing, files = self._stored_files(n_batches)
+        # The filter would also apply to a batch that is repeated after a failure, so only a new job
+        # may use it.
+        if not Storage(self.spark, self.folder).exists(_CHECKPOINT):
+            first_name = unquote(min(files).rsplit("/", 1)[-1])
+            self.catch_up(landing, pathGlobFilter=_GLOB_SYNTAX.sub(r"\\\g<0>", first_name))
+        files_per_batch = math.ceil((len(files) - 1) / max(n_batches - 1, 1))
+        self.catch_up(landing, maxFilesPerTrigger=max(files_per_batch, 1))
+        return self.result()
+
+    def _stored_files(self, at_least: int) -> tuple[str, list[str]]:
+        """The table's folder and files. A batch takes whole files, so too few are split up first."""
+        stored = read_table(self.spark, self.data_dir, self.table)
+        if len(files := stored.inputFiles()) >= max(at_least, 2):
+            return table_path(self.data_dir, self.table), files
+        pieces = SnapshotTable(self.spark, f"{self.folder}/pieces")
+        if not pieces.versions():
+            rows_per_file = math.ceil(stored.count() / at_least)
+            with settings(self.spark, {"spark.sql.files.maxRecordsPerFile": str(rows_per_file)}):
+                pieces.publish(stored, batch_id=0)
+        landing = pieces.versions()[0].path
+        return landing, self.spark.read.schema(stored.schema).parquet(landing).inputFiles()

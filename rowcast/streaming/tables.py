@@ -13,6 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from rowcast.operators.ordering import latest_per_key
+from rowcast.sources.storage import Storage
 
 FULL, CHANGES = "full", "changes"
 
@@ -26,6 +27,7 @@ _FOLDER_NAME = re.compile(rf"(\d+)-({FULL}|{CHANGES})-[0-9a-f]+")
 class Version(NamedTuple):
     batch_id: int
     kind: str
+    name: str
     path: str
 
 
@@ -34,17 +36,15 @@ class SnapshotTable:
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark, self._folder = spark, folder
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
-        self._files = self._path(folder).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._storage = Storage(spark, folder)
         self._written: list[Version] = []
 
     def versions(self, before: int | None = None) -> list[Version]:
         """The committed versions, oldest first; with ``before``, those of earlier batches."""
         found = []
-        for marker in self._files.globStatus(self._path(f"{self._folder}/*/{_MARKER}")) or []:
-            name = marker.getPath().getParent().getName()
+        for name in self._storage.folders_with(_MARKER):
             if match := _FOLDER_NAME.fullmatch(name):
-                found.append(Version(int(match[1]), match[2], f"{self._folder}/{name}"))
+                found.append(Version(int(match[1]), match[2], name, f"{self._folder}/{name}"))
         return sorted(version for version in found if before is None or version.batch_id < before)
 
     def read(self, before: int | None = None) -> DataFrame | None:
@@ -57,19 +57,20 @@ class SnapshotTable:
         self._drop_superseded()
 
     def _commit(self, rows: DataFrame, batch_id: int, kind: str) -> None:
-        path = f"{self._folder}/{batch_id:09d}-{kind}-{uuid.uuid4().hex}"
-        rows.write.parquet(path)
-        self._files.create(self._path(f"{path}/{_MARKER}")).close()
-        self._written.append(Version(batch_id, kind, path))
+        name = f"{batch_id:09d}-{kind}-{uuid.uuid4().hex}"
+        version = Version(batch_id, kind, name, f"{self._folder}/{name}")
+        rows.write.parquet(version.path)
+        self._storage.touch(f"{name}/{_MARKER}")
+        self._written.append(version)
 
     def _drop_superseded(self) -> None:
         """Remove old versions, but only those that this very object wrote."""
         full = [index for index, version in enumerate(self._written) if version.kind == FULL]
         if len(full) > KEPT_VERSIONS:
             for _ in range(full[-KEPT_VERSIONS - 1]):
-                path = self._written.pop(0).path
-                self._files.delete(self._path(f"{path}/{_MARKER}"), False)
-                self._files.delete(self._path(path), True)
+                name = self._written.pop(0).name
+                self._storage.remove(f"{name}/{_MARKER}")
+                self._storage.remove(name)
 
 
 class UpsertTable(SnapshotTable):
