@@ -6,28 +6,47 @@ import inspect
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rowcast import plans
-from rowcast.plans.gym.repetitions import fit_repetitions
+from rowcast.models.fitted import load_model
+from rowcast.models.trees import load_trees
+from rowcast.plans.gym.repetitions import fit_repetitions, predict_repetitions
 from rowcast.plans.houses.pricing import fit_prices
+from rowcast.plans.houses.saved_models import value_sales
 from rowcast.plans.houses.screening import screen_sales
 from rowcast.plans.subscribers.inactivity import fit_inactivity
+from rowcast.plans.subscribers.saved_models import forecast_views, rate_risks
 from rowcast.plans.subscribers.usage import fit_usage
+from rowcast.plans.trials import examples as trials
 from rowcast.plans.trials.conversion import fit_conversion, read_country_groups
+from rowcast.plans.trials.saved_models import score_trials
 from rowcast.reports import JobResult, log
 from rowcast.sources.csv_files import read_input
 from rowcast.streaming import jobs as streams
 
-# Each whole job with the table that it reads.
+
+class Job(NamedTuple):
+    """A whole job: the table that it reads, and how to run it, load its model and apply that."""
+
+    table: str
+    run: Callable[..., JobResult]
+    score: Callable[..., DataFrame] | None = None
+    load: Callable[[SparkSession, str], object] = load_model
+
+
 JOBS = {
-    "screening": (screen_sales, "house_sales"),
-    "repetitions": (fit_repetitions, "gym_competitors"),
-    "prices": (fit_prices, "house_sales"),
-    "usage": (fit_usage, "chapter_views"),
-    "inactivity": (fit_inactivity, "chapter_views"),
-    "conversion": (fit_conversion, "free_trials"),
+    "screening": Job("house_sales", screen_sales),
+    "repetitions": Job("gym_competitors", fit_repetitions, predict_repetitions),
+    "prices": Job("house_sales", fit_prices, value_sales),
+    "usage": Job("chapter_views", fit_usage, forecast_views),
+    "inactivity": Job("chapter_views", fit_inactivity, rate_risks),
+    "conversion": Job(
+        trials.TABLE, fit_conversion, score_trials, partial(load_trees, features=trials.FEATURES)
+    ),
 }
 STREAMS = {
     "trial-ingest": streams.TrialIngest,
@@ -65,12 +84,19 @@ def _parser() -> argparse.ArgumentParser:
 
     job = commands.add_parser("job", help="run a whole modelling job")
     job.add_argument("name", choices=JOBS)
-    source = job.add_mutually_exclusive_group(required=True)
-    source.add_argument("--data", help="the folder of the input tables")
-    source.add_argument("--csv", nargs="+", help="CSV files, folders or globs with equal headers")
-    job.add_argument("--output", help=output_help)
     job.set_defaults(run=_run_job)
 
+    score = commands.add_parser("score", help="apply a job's saved model to rows without labels")
+    score.add_argument("name", choices=[name for name, known in JOBS.items() if known.score])
+    score.add_argument("--model", required=True, help="the folder 'model' in the job's output")
+    score.set_defaults(run=_score)
+
+    for command in (job, score):
+        source = command.add_mutually_exclusive_group(required=True)
+        source.add_argument("--data", help="the folder of the input tables")
+        source.add_argument("--csv", nargs="+", help="files, folders or globs with equal headers")
+        command.add_argument("--output", help=output_help)
+
     query = commands.add_parser("query", help="run one query")
     query.add_argument("name", choices=find_queries(), metavar="name", help="see 'rowcast list'")
     query.add_argument("--data", required=True, help="the folder of the input tables")
@@ -90,15 +116,28 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _session() -> SparkSession:
-    """The master and all cluster settings come from spark-submit or Spark's defaults."""
-    return SparkSession.builder.appName("rowcast").getOrCreate()
+    """Cluster settings come from spark-submit or Spark's defaults. Jobs serve no web page."""
+    return SparkSession.builder.appName("rowcast").config("spark.ui.enabled", "false").getOrCreate()
+
+
+def _inputs(arguments: argparse.Namespace) -> tuple[DataFrame, dict[str, DataFrame | None]]:
+    """The rows for a job, and the lookups that go with them by parameter name."""
+    spark, source, table = _session(), arguments.csv or arguments.data, JOBS[arguments.name].table
+    rows = read_input(spark, source, table)
+    if table == trials.TABLE:
+        return rows, {"country_groups": read_country_groups(spark, source)}
+    return rows, {}
 
 
 def _run_job(arguments: argparse.Namespace) -> None:
-    spark, source = _session(), arguments.csv or arguments.data
-    fit, table = JOBS[arguments.name]
-    lookups = [read_country_groups(spark, source)] if fit is fit_conversion else []
-    _deliver(fit(read_input(spark, source, table), *lookups), arguments.output)
+    rows, lookups = _inputs(arguments)
+    _deliver(JOBS[arguments.name].run(rows, **lookups), arguments.output)
+
+
+def _score(arguments: argparse.Namespace) -> None:
+    job, (rows, lookups) = JOBS[arguments.name], _inputs(arguments)
+    scores = job.score(rows, job.load(rows.sparkSession, arguments.model), **lookups)
+    _deliver(JobResult(scores, {}), arguments.output)
 
 
 def _run_query(arguments: argparse.Namespace) -> None:

@@ -45,11 +45,13 @@ def parse_field(field: str, data_type: str) -> str:
 def fitting_types(field: str) -> str:
     """A bit for each type that can hold the field; null for an empty field.
 
-    ``bit_and`` over a column leaves the types that hold all of it.
+    ``bit_and`` over a column leaves the types that hold all of it. Numbers and dates sort before
+    ':', so other text needs to meet only one pattern.
     """
     int_bit, bigint_bit, double_bit, boolean_bit, date_bit = _TYPE_BITS.values()
     return f"""CASE
         WHEN {field} = '' THEN NULL
+        WHEN {field} >= ':' THEN if({_looks_like(field, "boolean")}, {boolean_bit}, 0)
         WHEN {_looks_like(field, "int")} THEN CASE
             WHEN octet_length({field}) <= 9 THEN {int_bit | bigint_bit | double_bit}
             WHEN try_cast({field} AS bigint) IS NULL THEN {double_bit}
@@ -57,7 +59,6 @@ def fitting_types(field: str) -> str:
                 THEN {int_bit | bigint_bit | double_bit}
             ELSE {bigint_bit | double_bit} END
         WHEN {_looks_like(field, "double")} THEN {double_bit}
-        WHEN {_looks_like(field, "boolean")} THEN {boolean_bit}
         WHEN {parse_field(field, "date")} IS NOT NULL THEN {date_bit}
         ELSE 0 END"""
 

@@ -8,7 +8,7 @@ import math
 import re
 from collections.abc import Iterable, Mapping, Sequence
 
-_PLAIN_TEXT = re.compile(r"[\w ,.=-]*", re.ASCII)
+_PLAIN_TEXT = re.compile(r'[\w ,.=+:"{}\[\]-]*', re.ASCII)
 
 
 def quoted(column: str) -> str:
@@ -31,9 +31,9 @@ def array_of(items: Iterable[str]) -> str:
     return f"array({', '.join(items)})"
 
 
-def double_array(values: Iterable[float]) -> str:
-    """Write a long constant array as one token, which the optimiser folds before any row is read."""
-    return f"from_json('{json.dumps([float(value) for value in values])}', 'array<double>')"
+def constant_array(values: Iterable, element_type: str = "double") -> str:
+    """Write a long array as one token, which the optimiser folds before any row is read."""
+    return f"from_json({literal(json.dumps(list(values)))}, 'array<{element_type}>')"
 
 
 def is_in(expression: str, values: Iterable[str]) -> str:
@@ -42,9 +42,9 @@ def is_in(expression: str, values: Iterable[str]) -> str:
 
 
 def mapped(expression: str, mapping: Mapping) -> str:
-    """Look ``expression`` up in a small, non-empty mapping; null where it is not a key."""
+    """Look ``expression`` up in a small mapping, in its order; null where it is not a key."""
     entries = ", ".join(f"{literal(key)}, {literal(value)}" for key, value in mapping.items())
-    return f"try_element_at(map({entries}), {expression})"
+    return f"try_element_at(map({entries}), {expression})" if mapping else "NULL"
 
 
 def all_finite(*columns: str) -> str:
@@ -57,7 +57,8 @@ def all_finite(*columns: str) -> str:
 
 def finite_or(column: str, fallback: str = "NULL") -> str:
     """The column as a double, with ``fallback`` for null, NaN and infinities."""
-    return f"if({all_finite(column)}, double({quoted(column)}), {fallback})"
+    value = f"double({quoted(column)})"
+    return f"coalesce(if(abs({value}) < double('inf'), {value}, NULL), {fallback})"
 
 
 def by_interval(expression: str, edges: Sequence[float], results: Sequence[int | float]) -> str:

@@ -9,6 +9,7 @@ from typing import NamedTuple, Protocol
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
+from rowcast.functions.sqltext import quoted
 from rowcast.models.terms import CATEGORY, INTERCEPT, NUMBER, LinearModels
 from rowcast.operators.encoding import Features
 from rowcast.reports import Report, local_table
@@ -104,7 +105,7 @@ class FittedModel:
     def score(self, df: DataFrame, output: str = "prediction") -> DataFrame:
         """Add the weighted sum: a prediction for least squares, log-odds for a logistic model."""
         if self.intercept is None:
-            return df.selectExpr("*", f"double(NULL) AS {output}")
+            return df.selectExpr("*", f"double(NULL) AS {quoted(output)}")
         return LinearModels(self.term_table(df.sparkSession)).score(df, output).drop("model_name")
 
     def save(self, spark: SparkSession, folder: str, name: str = "model") -> None:

@@ -1,8 +1,8 @@
 """Penalised logistic regression as a handful of Spark aggregations.
 
 Each aggregation is one Newton step, which is a weighted least-squares fit, and all candidate models
-share it. A grid of any size therefore takes about seven passes over the cached rows, where fitting
-each candidate with a gradient method takes dozens apiece.
+share it. A grid of any size therefore takes about seven passes over the distinct rows, where
+fitting each candidate with a gradient method takes dozens apiece.
 """
 
 import math
@@ -15,7 +15,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowcast.functions.sqltext import all_finite, array_of, double_array, literal, quoted
+from rowcast.functions.sqltext import all_finite, array_of, constant_array, literal, quoted
 from rowcast.models.fitted import Confusion, Design, FittedModel, Parts, Penalty, Trainer
 from rowcast.models.solver import newton_step
 from rowcast.models.summary import (
@@ -29,20 +29,17 @@ from rowcast.models.summary import (
 )
 from rowcast.models.wide import WideLogisticTrainer, one_class_intercept
 from rowcast.operators.encoding import Features
-from rowcast.operators.lookup import translate
-from rowcast.reports import local_table
-from rowcast.session import cached
+from rowcast.operators.lookup import translate_with
+from rowcast.session import scratch_table
 
 MAX_PASSES = 100
 # Newton's error squares with each step, so a step that gains less than this is the last one needed.
 FINAL_GAIN = 1e-8
 
-_MIN_PARTITION_ROWS, _MAX_PARTITION_ROWS = 20_000, 2_000_000
-
 
 @contextmanager
 def logistic_trainer(rows: DataFrame, features: Features) -> Iterator[Trainer]:
-    """A logistic trainer for ``rows`` with labels 0 and 1. Its cache lasts as long as the block.
+    """A logistic trainer for ``rows`` with labels 0 and 1. It can be used until the block ends.
 
     Designs too wide to summarise go to MLlib.
     """
@@ -50,37 +47,33 @@ def logistic_trainer(rows: DataFrame, features: Features) -> Iterator[Trainer]:
     if summary is None:
         yield WideLogisticTrainer(rows, features)
     else:
-        with cached(_distinct_examples(rows, summary)) as examples:
+        with scratch_table(_distinct_examples(rows, summary), "logistic-examples") as examples:
             yield LogisticTrainer(summary, examples)
 
 
 def _distinct_examples(rows: DataFrame, summary: Summary) -> DataFrame:
     """Count equal rows (``n``) and their labels (``hits``), with categories as small integers.
 
-    Range partitioning keeps a cell's rows together, so each task has few cells to report, and still
-    splits a cell that is hot.
+    Copies are counted before the shuffle, and the larger a table the more of its rows are equal.
+    Sorting puts a cell's rows together, so the later passes rarely change the sums they add to.
     """
-    spark, features = rows.sparkSession, summary.features
+    features = summary.features
     rows = rows.where(all_finite("label", *features.numeric))
     keys = {"part": "part"}
     for index, (column, levels) in enumerate(zip(features.categorical, summary.categories)):
         number = {value: level for level, value in enumerate(levels.values)}
         by_frequency = levels.totals(summary.products[:, CONSTANT, CONSTANT]).most_common()
-        entries = [(value, number[value]) for value, _ in by_frequency if value is not None]
-        table = local_table(spark, entries, "category string, level int")
-        rows = translate(rows, column, table, f"_level{index}")
+        entries = {value: number[value] for value, _ in by_frequency if value is not None}
+        rows = translate_with(rows, column, entries, f"_level{index}", "int")
         keys[f"level{index}"] = f"coalesce(_level{index}, {number.get(None, 0)})"
+    cell = list(keys)
     for index, (column, origin) in enumerate(zip(features.numeric, summary.origins[1:])):
         keys[f"x{index}"] = f"coalesce(double({quoted(column)}) - {literal(origin)}, 0D)"
-
-    n_rows = sum(summary.row_counts().values())
-    busy_cores = min(spark.sparkContext.defaultParallelism, n_rows // _MIN_PARTITION_ROWS)
     return (
         rows.selectExpr("label", *(f"{key} AS {name}" for name, key in keys.items()))
         .groupBy(*keys)
         .agg(F.expr("double(count(*)) AS n"), F.expr("double(count_if(label = 1)) AS hits"))
-        .repartitionByRange(max(busy_cores, n_rows // _MAX_PARTITION_ROWS + 1), *keys)
-        .sortWithinPartitions(*list(keys)[: len(features.categorical) + 1])
+        .sortWithinPartitions(*cell)
     )
 
 
@@ -190,11 +183,11 @@ class LogisticTrainer:
         """
         # A row per model, laid out like a cross-product matrix, with a 0 at the end for slot -1.
         weights = np.pad(np.insert(np.array(points), LABEL, 0.0, axis=1), [(0, 0), (0, 1)])
-        addends = [f"{double_array(weights[:, CONSTANT])}[model]"]
+        addends = [f"{constant_array(weights[:, CONSTANT])}[model]"]
         for slot, x in enumerate(self._numbers, start=FIRST_TERM):
-            addends.append(f"{double_array(weights[:, slot])}[model] * {x}")
+            addends.append(f"{constant_array(weights[:, slot])}[model] * {x}")
         for level, slots in zip(self._levels, self._summary.slots(design), strict=True):
-            by_level = double_array(weights[:, slots].ravel())
+            by_level = constant_array(weights[:, slots].ravel())
             addends.append(f"{by_level}[model * {len(slots)} + {level}]")
         return (
             self._examples.where(F.col("part").isin(*parts))

@@ -5,6 +5,7 @@ aggregation per cell therefore yields the category frequencies and the full cros
 any set of parts, and no row is ever one-hot encoded.
 """
 
+import math
 from collections import Counter
 from collections.abc import Hashable, Sequence
 from dataclasses import dataclass
@@ -48,7 +49,7 @@ class Levels:
 class Summary:
     """Per cell: sums of products of (1, label, numbers), and the extremes of (label, numbers).
 
-    The label and the numbers are measured from ``origins``.
+    The label and the numbers are measured from ``origins``. A missing one turns its sums into NaN.
     """
 
     features: Features
@@ -81,6 +82,9 @@ class Summary:
 
     def cross_products(self, design: Design, parts: Parts) -> np.ndarray:
         cells = self._cells_of(parts)
+        for column, highs in zip(("label", *self.features.numeric), self.highs[cells].T):
+            if np.isnan(highs).any():
+                raise ValueError(f"A model cannot use rows whose {column} is null or not finite.")
         slots = [
             of_level[levels.of_cell[cells]]
             for of_level, levels in zip(self.slots(design), self.categories, strict=True)
@@ -111,8 +115,9 @@ class Summary:
 
 def summarise(rows: DataFrame, features: Features) -> Summary | None:
     """Summarise rows in one scan; None if they have too many categories to hold the result."""
-    values = [finite_or(column) for column in ("label", *features.numeric)]
-    origins = typical_values(rows, values)
+    columns = ["label", *features.numeric]
+    origins = typical_values(rows, columns)
+    values = [finite_or(column, literal(math.nan)) for column in columns]
     numbers = [f"x{index}" for index in range(len(values))]
     levels = [f"level{index}" for index in range(len(features.categorical))]
     pairs = combinations_with_replacement(["1D", *numbers], 2)

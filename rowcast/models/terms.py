@@ -5,16 +5,16 @@ A term has a ``model_name``, a ``kind``, a ``feature``, a ``category`` and a ``w
 adds its weight where the feature's text equals the category.
 """
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from rowcast.functions.sqltext import array_of, literal, mapped, quoted
+from rowcast.functions.sqltext import array_of, literal, quoted
 from rowcast.operators.bounded import fetch, fetch_if_small
-from rowcast.operators.lookup import join_lookup
+from rowcast.operators.lookup import join_lookup, value_for_text
 from rowcast.operators.reshape import stack
 from rowcast.reports import local_table
 from rowcast.sources.tables import read_table
@@ -54,13 +54,10 @@ class LinearModels:
 
         The sum is null if a number that the model uses is null.
         """
-        if not self.names:
-            nothing = ["string(NULL) AS model_name", f"double(NULL) AS {quoted(output)}"]
-            return df.selectExpr("*", *nothing).where("false")
         if self._held is None:
             return self._score_by_joins(df, output)
         sums = {
-            name: _sum_of(term for term in self._held if term.model_name == name)
+            name: _sum_of(df, (term[1:] for term in self._held if term.model_name == name))
             for name in self.names
         }
         return stack(df, sums, "model_name", output, keep=df.columns)
@@ -106,16 +103,18 @@ def read_linear_models(spark: SparkSession, data_dir: str, task: str) -> LinearM
     return LinearModels(read_table(spark, data_dir, "linear_terms").where(F.col("task") == task))
 
 
-def _sum_of(terms: Iterable[Row]) -> str:
-    """One model as a SQL expression. Its addends are sorted, so term order cannot change it."""
-    addends, categories = [], defaultdict(dict)
-    for term in terms:
-        if term.kind == INTERCEPT:
-            addends.append(literal(term.weight))
-        elif term.kind == NUMBER:
-            addends.append(f"{quoted(term.feature)} * {literal(term.weight)}")
-        elif term.weight:
-            categories[term.feature][term.category] = term.weight
-    for feature, weights in categories.items():
-        addends.append(f"coalesce({mapped(f'string({quoted(feature)})', weights)}, 0D)")
-    return " + ".join(sorted(addends)) or "0D"
+def _sum_of(df: DataFrame, terms: Iterable[tuple[str, str, str, float]]) -> str:
+    """One model's terms of (kind, feature, category, weight) as a SQL expression over ``df``.
+
+    Its addends are sorted, so the order of the terms cannot change the last digits of a score.
+    """
+    addends, categories = [], defaultdict(Counter)
+    for kind, feature, category, weight in terms:
+        if kind == INTERCEPT:
+            addends.append(literal(weight))
+        elif kind == NUMBER:
+            addends.append(f"{quoted(feature)} * {literal(weight)}")
+        elif weight:
+            categories[feature][category] += weight
+    lookups = (value_for_text(df, feature, categories[feature]) for feature in sorted(categories))
+    return " + ".join([*sorted(addends), *(f"coalesce({found}, 0D)" for found in lookups)]) or "0D"

@@ -5,8 +5,8 @@ data. MLlib then grows the trees on those weighted cells. Nothing depends on the
 partitioning of the rows, so the same rows and seed always give the same model.
 
 MLlib's *regression* trees do the growing. On 0/1 labels their variance is half the Gini impurity,
-so they choose the same splits as its classifiers, but they keep sibling leaves that predict the same
-class with different probabilities, which the classifiers merge.
+so they choose the same splits as its classifiers, but they keep sibling leaves that predict the
+same class with different probabilities, which the classifiers merge.
 """
 
 import math
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from rowcast.functions.sqltext import quoted
 from rowcast.models.fitted import Parts
-from rowcast.models.trees import ROOT, Node, Tree, TreeModels, count_by_cell, depth_of
+from rowcast.models.trees import ROOT, Node, Tree, TreeModels, by_label, count_by_cell, depth_of
 from rowcast.operators.bounded import fetch
 from rowcast.operators.cutoffs import bin_edges
 from rowcast.operators.encoding import Codebook, Features, in_code_order, mllib_vectors
@@ -60,6 +60,8 @@ class TreeTrainer:
             self._row_counts[part] += n_rows
             if part in training:
                 for column, value in zip(features.categorical, values, strict=True):
+                    if value is None:
+                        raise ValueError(f"A tree cannot learn from rows whose {column} is null.")
                     frequencies[column][value] += n_rows
         self.categories = {column: in_code_order(seen) for column, seen in frequencies.items()}
 
@@ -98,7 +100,7 @@ class TreeTrainer:
         self, models: Mapping[str, Sequence[Tree]], parts: Parts
     ) -> dict[str, float | None]:
         """Each model's share of rows classified correctly; None without rows or trees."""
-        scored = TreeModels.of(self.features, models).score(self.cells(parts))
+        scored = TreeModels.of(self.features, models).score(self.cells(parts), few_rows=True)
         right = "sum(if(probability > 0.5, n_hits, n_rows - n_hits)) / sum(n_rows)"
         measured = dict(scored.groupBy("model_name").agg(F.expr(right)).collect())
         return {name: measured.get(name) for name in models}
@@ -130,15 +132,13 @@ class TreeTrainer:
         return [Tree(dict(self._read_nodes(root, lines, ROOT))) for root in lines]
 
     def _examples(self, parts: Parts, bundle_rows: int) -> DataFrame:
-        """Weighted vectors of at most ``bundle_rows`` rows each, in an order fixed by their values."""
+        """Weighted vectors of at most ``bundle_rows`` rows each, ordered by their values alone."""
         columns = [*map(quoted, self.features.columns), "label"]
         possible_cells = math.prod(map(len, [*self._edges.values(), *self.categories.values()]))
         n_rows = self._n_rows(parts)
         n_examples = min(n_rows, 2 * possible_cells + n_rows // bundle_rows)
         bundles = (
-            self.cells(parts)
-            .selectExpr("*", "posexplode(array(n_rows - n_hits, n_hits)) AS (label, n)")
-            .where("n > 0")
+            by_label(self.cells(parts))
             .selectExpr("*", f"explode(sequence(0L, n - 1, {bundle_rows}L)) AS taken")
             .selectExpr(*columns, "taken", f"least(n - taken, {bundle_rows}L) AS weight")
             .repartition(math.ceil(n_examples / _EXAMPLES_PER_PARTITION), *columns, "taken")

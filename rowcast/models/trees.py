@@ -6,27 +6,36 @@ A node table has ``model_name``, ``tree_no``, ``node_no``, ``feature``, ``thresh
 
 import math
 from collections import defaultdict
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowcast.functions.sqltext import array_of, by_interval, is_in, literal, quoted
+from rowcast.functions.sqltext import array_of, by_interval, constant_array, is_in, literal, quoted
 from rowcast.operators.bounded import fetch
 from rowcast.operators.encoding import Features
-from rowcast.operators.lookup import join_lookup
+from rowcast.operators.reshape import stack
 from rowcast.reports import Report, local_table
-from rowcast.session import checkpointed
 
 LEAF = "leaf"
 ROOT = 1
 
-MAX_INLINE_NODES = 5_000
+MAX_INLINE_NODES = 2_000
 MAX_NODES = 1_000_000
 
+SAVED_TREES_SCHEMA = (
+    "model_name string, tree_no int, node_no int, feature string, threshold double, "
+    "left_groups array<string>, node_share double"
+)
+_WALKED_NODE = (
+    "position int, share double, slot int, threshold double, groups array<string>, "
+    "left int, right int"
+)
+
 
 class Node(NamedTuple):
     """Rows go left if a number is at most ``threshold``, or a category is in ``left_groups``."""
@@ -67,12 +76,12 @@ class Tree:
             yield from self.leaves(2 * number)
             yield from self.leaves(2 * number + 1)
 
-    def expression(self, of_leaf: Callable[[int], float | int], number: int = ROOT) -> str:
-        """SQL that leads a row to its leaf and gives ``of_leaf`` of that leaf's number."""
+    def expression(self, number: int = ROOT) -> str:
+        """SQL that leads a row to its leaf and gives that leaf's share."""
         node = self.nodes[number]
         if node.feature == LEAF:
-            return literal(of_leaf(number))
-        left, right = (self.expression(of_leaf, 2 * number + side) for side in (0, 1))
+            return literal(node.share)
+        left, right = (self.expression(2 * number + side) for side in (0, 1))
         return f"if({node.goes_left()}, {left}, {right})"
 
     def share(self, number: int) -> float:
@@ -123,12 +132,18 @@ def count_by_cell(
     )
 
 
+def by_label(cells: DataFrame) -> DataFrame:
+    """Split each cell into a row per ``label`` that it holds, with its row count ``n``."""
+    halves = cells.selectExpr("*", "posexplode(array(n_rows - n_hits, n_hits)) AS (label, n)")
+    return halves.where("n > 0")
+
+
 @dataclass(frozen=True)
 class TreeModels:
     """Named models of one or more trees. A model's probability is its trees' mean leaf share.
 
-    Models of a few thousand nodes are compiled into the plan, so that scoring is a plain
-    projection. Larger ones are walked level by level with joins.
+    Scoring is a projection without any join. Small models are compiled into nested conditions.
+    Larger ones, and any that meet only a few rows, travel as constant arrays and are walked there.
     """
 
     features: Features
@@ -164,55 +179,62 @@ class TreeModels:
         """The models in the form that ``from_table`` reads."""
         rows = [
             (*tree_id, number, node.feature, node.threshold, node.left_groups or (), node.share)
-            for tree_id, tree in self.trees.items()
-            for number, node in tree.nodes.items()
-        ]
-        schema = (
-            "model_name string, tree_no int, node_no int, feature string, threshold double, "
-            "left_groups array<string>, node_share double"
-        )
-        return local_table(spark, rows, schema)
-
-    def with_probabilities(self, df: DataFrame) -> DataFrame:
-        """Add every model's probability of label 1, in the ``probability_columns``."""
-        if not self._fits_in_plan:
-            return self._probabilities_by_joins(df)
-        shares = defaultdict(list)
-        for tree_id, tree in self.trees.items():
-            shares[tree_id.model_name].append(tree.expression(tree.share))
-        means = [
-            f"{_balanced_sum(shares[name])} / {len(shares[name])} AS {column}"
-            for name, column in self.probability_columns.items()
+            for (tree_id, number), node in self._nodes.items()
         ]
+        return local_table(spark, rows, SAVED_TREES_SCHEMA)
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the node table to a new Parquet folder."""
+        self.node_table(spark).coalesce(1).write.parquet(folder)
+
+    def with_probabilities(self, df: DataFrame, few_rows: bool = False) -> DataFrame:
+        """Add every model's probability of label 1, in the ``probability_columns``.
+
+        It is null for a row that lacks a number. ``few_rows`` says that compiling would not pay.
+        """
+        # Checking with a lambda also keeps the trees out of whole-stage code generation, which
+        # would put them all in one method too long for the JIT compiler, and run ten times slower.
+        numbers = array_of(f"double({quoted(column)})" for column in self.features.numeric)
+        complete = f"forall({numbers}, _number -> _number IS NOT NULL)"
+        means = []
+        for name, column in self.probability_columns.items():
+            forest = {key: tree for key, tree in self.trees.items() if key.model_name == name}
+            if self._fits_in_plan and not few_rows:
+                total = _balanced_sum([tree.expression() for tree in forest.values()])
+            else:
+                shares = TreeModels(self.features, forest)._of_leaves("share")
+                total = f"aggregate({shares}, 0D, (_sum, _share) -> _sum + _share)"
+            means.append(f"if({complete}, {total} / {len(forest)}, NULL) AS {column}")
         return df.selectExpr("*", *means)
 
-    def score(self, df: DataFrame) -> DataFrame:
+    def score(self, df: DataFrame, few_rows: bool = False) -> DataFrame:
         """One row per input row and model, with ``model_name`` and ``probability``."""
-        results = array_of(
-            f"struct({literal(name)}, {column} AS probability)"
-            for name, column in self.probability_columns.items()
-        )
-        typed = f"CAST({results} AS array<struct<model_name: string, probability: double>>)"
-        return self.with_probabilities(df).selectExpr(*map(quoted, df.columns), f"inline({typed})")
+        scored = self.with_probabilities(df, few_rows)
+        return stack(scored, self.probability_columns, "model_name", "probability", df.columns)
 
     def cells(self, df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         """Count labelled rows per cell that none of the trees splits; see ``count_by_cell``."""
-        thresholds = defaultdict(set)
-        for tree in self.trees.values():
-            for node in tree.nodes.values():
-                thresholds[node.feature].add(node.threshold)
         if not self._fits_in_plan:
             counts = [F.count("*").alias("n_rows"), F.sum("label").alias("n_hits")]
             return df.groupBy(*by, *self.features.columns).agg(*counts)
+        thresholds = defaultdict(set)
+        for node in self._nodes.values():
+            thresholds[node.feature].add(node.threshold)
         edges = {column: sorted(thresholds[column]) for column in self.features.numeric}
         return count_by_cell(df, self.features, edges, by)
 
     def leaf_counts(self, cells: DataFrame) -> DataFrame:
         """Add up cells by the leaf they reach: ``model_name``, ``tree_no``, ``node_no``, counts."""
+        places = constant_array(
+            ({**tree_id._asdict(), "node_no": number} for tree_id, number in self._nodes),
+            "struct<model_name: string, tree_no: int, node_no: int>",
+        )
         return (
-            self._with_leaves(cells)
-            .groupBy("model_name", "tree_no", "node_no")
+            cells.selectExpr("*", f"explode_outer({self._of_leaves('position')}) AS leaf")
+            .where("leaf IS NOT NULL")
+            .groupBy("leaf")
             .agg(F.sum("n_rows").alias("n_rows"), F.sum("n_hits").alias("n_hits"))
+            .selectExpr(f"inline(array({places}[leaf]))", "n_rows", "n_hits")
         )
 
     def rules(self, categories: Mapping[str, Sequence[str]] | None = None) -> Report:
@@ -233,52 +255,56 @@ class TreeModels:
         counted = rules.join(self.leaf_counts(cells), ["model_name", "tree_no", "node_no"], "left")
         return counted.fillna(0, ["n_rows", "n_hits"])
 
+    @cached_property
+    def _nodes(self) -> dict[tuple[TreeId, int], Node]:
+        """All nodes by tree and number. Their order here is their position in constant arrays."""
+        return {
+            (tree_id, number): node
+            for tree_id, tree in self.trees.items()
+            for number, node in tree.nodes.items()
+        }
+
     @property
     def _fits_in_plan(self) -> bool:
-        return sum(len(tree.nodes) for tree in self.trees.values()) <= MAX_INLINE_NODES
-
-    def _with_leaves(self, df: DataFrame) -> DataFrame:
-        """One row per input row and tree, with ``model_name``, ``tree_no`` and ``node_no``."""
-        inline = self._fits_in_plan
-        reached = array_of(
-            f"struct({literal(name)}, {tree_no}, {tree.expression(int) if inline else ROOT})"
-            for (name, tree_no), tree in self.trees.items()
-        )
-        typed = f"CAST({reached} AS array<struct<model_name: string, tree_no: int, node_no: int>>)"
-        placed = df.selectExpr("*", f"inline({typed})")
-        return placed if inline else self._descend(placed)
+        return len(self._nodes) <= MAX_INLINE_NODES
 
-    def _descend(self, placed: DataFrame) -> DataFrame:
-        """Move rows from their node to its left or right child until all are at leaves."""
-        splits = self.node_table(placed.sparkSession).where(f"feature != '{LEAF}'")
+    def _of_leaves(self, figure: str) -> str:
+        """SQL for an array with the ``share`` or ``position`` of the leaf reached in each tree.
+
+        All trees take as many steps as the deepest, and both ways out of a leaf lead back to it.
+        """
+        position = {key: at for at, key in enumerate(self._nodes)}
+        slot = {column: index for index, column in enumerate(self.features.columns)}
+        nodes = [
+            {
+                "position": position[tree_id, number],
+                "share": node.share,
+                "slot": slot.get(node.feature),
+                "threshold": node.threshold,
+                "groups": node.left_groups,
+                "left": position.get((tree_id, 2 * number), position[tree_id, number]),
+                "right": position.get((tree_id, 2 * number + 1), position[tree_id, number]),
+            }
+            for (tree_id, number), node in self._nodes.items()
+        ]
         tests = " ".join(
-            f"WHEN {literal(column)} THEN "
-            + (
-                f"array_contains(left_groups, string({quoted(column)}))"
-                if column in self.features.categorical
-                else f"{quoted(column)} <= threshold"
-            )
-            for column in self.features.columns
+            f"WHEN {index} THEN array_contains(_nodes[_at].groups, string({quoted(column)}))"
+            if column in self.features.categorical
+            else f"WHEN {index} THEN {quoted(column)} <= _nodes[_at].threshold"
+            for column, index in slot.items()
         )
-        child = f"2 * node_no + if(CASE feature {tests} END, 0, 1)"
-        others = [quoted(column) for column in placed.columns if column != "node_no"]
-        for _ in range(max(depth_of(max(tree.nodes)) for tree in self.trees.values())):
-            joined = join_lookup(placed, splits, ["model_name", "tree_no", "node_no"])
-            placed = joined.selectExpr(*others, f"if(feature IS NULL, node_no, {child}) AS node_no")
-        return placed
-
-    def _probabilities_by_joins(self, df: DataFrame) -> DataFrame:
-        # The checkpoint keeps a row's number the same if a task has to run again.
-        numbered = checkpointed(df.withColumn("_row", F.monotonically_increasing_id()))
-        place = ["model_name", "tree_no", "node_no"]
-        leaves = self._with_leaves(numbered.select("_row", *self.features.columns))
-        shares = self.node_table(df.sparkSession).select(*place, "node_share")
-        means = [
-            F.expr(f"avg(if(model_name = {literal(name)}, node_share, NULL)) AS {column}")
-            for name, column in self.probability_columns.items()
-        ]
-        per_row = join_lookup(leaves, shares, place).groupBy("_row").agg(*means)
-        return numbered.join(per_row, "_row").drop("_row")
+        step = f"if(CASE _nodes[_at].slot {tests} END, _nodes[_at].left, _nodes[_at].right)"
+        depth = max((depth_of(number) for _, number in position), default=0)
+        leaf = f"_nodes[aggregate(array_repeat(0, {depth}), _root, (_at, _) -> {step})]"
+        roots = constant_array((position[tree_id, ROOT] for tree_id in self.trees), "int")
+        # The outer lambda only gives the nodes a name, so that the plan holds them once.
+        named = constant_array([nodes], f"array<struct<{_WALKED_NODE}>>")
+        return f"transform({named}, _nodes -> transform({roots}, _root -> {leaf}.{figure}))[0]"
+
+
+def load_trees(spark: SparkSession, folder: str, features: Features) -> TreeModels:
+    """Read what ``TreeModels.save`` wrote, ready to score."""
+    return TreeModels.from_table(spark.read.schema(SAVED_TREES_SCHEMA).parquet(folder), features)
 
 
 def _balanced_sum(addends: Sequence[str]) -> str:

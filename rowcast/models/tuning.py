@@ -47,7 +47,7 @@ class GridSearch:
     def result(self, spark: SparkSession) -> JobResult:
         """The search as a job whose main table is the candidates."""
         reports = self.reports()
-        return JobResult(reports.pop("candidates").to_frame(spark), reports)
+        return JobResult(reports.pop("candidates").to_frame(spark), reports, self.model)
 
     def reports(self) -> dict[str, Report]:
         best = index_of_best(self.scores)

@@ -70,17 +70,15 @@ def target_correlations(
     return with_every_name(correlations, "column_name", columns, ["n_rows", "n_pairs"])
 
 
-def typical_values(df: DataFrame, expressions: Sequence[str]) -> list[float]:
-    """Pick an origin for each expression from within its data, at no more cost than a glance.
+def typical_values(df: DataFrame, columns: Sequence[str]) -> list[float]:
+    """Pick an origin for each column from among its values, at no more cost than a glance.
 
     Sums of products lose their precision when the values lie far from zero. Any origin gives the
-    same covariances, and one amid the data keeps them accurate.
+    same covariances over all rows, and one amid the data keeps them accurate.
     """
-    head = df.selectExpr(*expressions).take(_ORIGIN_ROWS)
-    return [
-        median_low([row[index] for row in head if row[index] is not None] or [0.0])
-        for index in range(len(expressions))
-    ]
+    head = df.selectExpr(*map(quoted, columns)).take(_ORIGIN_ROWS)
+    values = np.array(head, dtype=float).reshape(-1, len(columns))
+    return [median_low(column[np.isfinite(column)].tolist() or [0.0]) for column in values.T]
 
 
 def correlation_matrix(
@@ -126,7 +124,7 @@ def _sums_by_partner(df: DataFrame, columns: Sequence[str], missing: Missing) ->
     """
     indexes = range(len(columns))
     values = [finite_or(column, _STAND_INS[missing]) for column in columns]
-    origins = typical_values(df, values)
+    origins = typical_values(df, columns)
     masks = {
         f"gaps{start // _BITS_PER_MASK}": " + ".join(
             f"if(v{i} IS NULL, {1 << (i - start)}L, 0L)"

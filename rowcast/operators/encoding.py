@@ -1,8 +1,8 @@
 """Category codes, one-hot indicators and feature vectors.
 
-Categories are compared as exact text. Codes run from 0 by falling frequency, with ties in code-point
-order. A column's last code is its baseline and has no indicator; null and unseen values set none
-either, so new data can always be encoded.
+Categories are compared as exact text. Codes run from 0 by falling frequency, with ties in
+code-point order. A column's last code is its baseline and has no indicator; null and unseen values
+set none either, so new data can always be encoded.
 """
 
 from collections.abc import Mapping, Sequence
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from rowcast.functions.sqltext import array_of, literal, quoted
 from rowcast.operators.bounded import fetch, fetch_if_small
-from rowcast.operators.lookup import translate
+from rowcast.operators.lookup import translate, translate_with
 from rowcast.operators.ordering import running_totals
 from rowcast.operators.reshape import stack
 from rowcast.reports import local_table
@@ -59,12 +59,14 @@ def stack_categories(df: DataFrame, columns: Sequence[str], keep: Sequence[str]
 class Codebook:
     """Learned codes: a ``table`` of ``column_name``, ``category``, ``code`` and ``n_rows``.
 
-    ``sizes`` is the number of codes per column. Unlike a ``StringIndexer``, a codebook can stay
-    distributed, so a column may have any number of values.
+    ``sizes`` is the number of codes per column, and ``held`` its values in code order if they are
+    at hand. Unlike a ``StringIndexer``, a codebook can stay distributed, so a column may have any
+    number of values.
     """
 
     table: DataFrame
     sizes: Mapping[str, int]
+    held: Mapping[str, Sequence[str]] | None = None
 
     @classmethod
     def learn(cls, df: DataFrame, columns: Sequence[str]) -> "Codebook":
@@ -101,7 +103,7 @@ class Codebook:
         ]
         schema = "column_name string, category string, code int, n_rows bigint"
         sizes = {column: len(values) for column, values in categories.items()}
-        return cls(local_table(spark, rows, schema), sizes)
+        return cls(local_table(spark, rows, schema), sizes, categories)
 
     @classmethod
     def _number_on_cluster(cls, counts: DataFrame, columns: Sequence[str]) -> "Codebook":
@@ -132,7 +134,11 @@ class Codebook:
         """Add ``<column>_code`` for each column. Null and unseen values give null or an error."""
         for column in self.sizes:
             code = code_column(column)
-            df = translate(df, column, self._entries(column).select("category", "code"), code)
+            if self.held is None:
+                df = translate(df, column, self._entries(column).select("category", "code"), code)
+            else:
+                codes = {category: number for number, category in enumerate(self.held[column])}
+                df = translate_with(df, column, codes, code, "int")
             if unseen == "error":
                 complaint = F.format_string("Unseen %s: %s", F.lit(column), column)
                 df = df.withColumn(code, F.coalesce(code, F.raise_error(complaint)))
@@ -140,7 +146,7 @@ class Codebook:
 
     def decode(self, df: DataFrame, column: str) -> DataFrame:
         """Add ``column`` as the text behind ``<column>_code``."""
-        entries = self._entries(column).select("code", "category")
+        entries = self._entries(column).selectExpr("string(code)", "category")
         return translate(df, code_column(column), entries, column)
 
     def n_indicators(self, column: str) -> int:

@@ -1,44 +1,89 @@
 """Attach a lookup table to many rows, by the cheapest way that its measured size allows."""
 
-from collections.abc import Sequence
+import math
+import re
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from rowcast.functions.sqltext import mapped, quoted
 from rowcast.operators.bounded import checkpoint_and_measure, fetch_if_small
+from rowcast.reports import local_table
 
 MAX_INLINE_ENTRIES = 256
 MAX_BROADCAST_BYTES = 64 * 2**20
-SALTS = 32
+
+ROWS_PER_SALT = 2_000_000
+# A key that is not among this many hottest holds too small a share of the rows to need salt.
+MAX_SALTED_KEYS = 100_000
+# The keys of a stream cannot be counted in advance, so all of them get this many salts.
+STREAM_SALTS = 32
+
+_PLAIN_INTEGER = re.compile("0|-?[1-9][0-9]{0,18}")
 
 
 def join_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Left-join ``table``, which has one row per key, to ``rows``.
 
-    A small table is broadcast. A larger one is joined by shuffle, with the rows of each key spread
-    over ``SALTS`` partitions so that a hot key lands in no single task. The salt is the number of
-    the input partition: it separates even identical rows, and a retried task draws the same one.
+    A small table is broadcast. A larger one is joined by shuffle, with each hot key spread over as
+    many tasks as its rows need. The salt comes from the number of the input partition: it separates
+    even identical rows, and a retried task draws the same one.
     """
     table, _, n_bytes = checkpoint_and_measure(table)
     if n_bytes <= MAX_BROADCAST_BYTES:
         return rows.join(F.broadcast(table), list(keys), "left")
-    salted = rows.withColumn("_salt", F.spark_partition_id() % SALTS)
-    copies = table.withColumn("_salt", F.expr(f"explode(sequence(0, {SALTS - 1}))"))
-    return salted.join(copies, [*keys, "_salt"], "left").drop("_salt")
+    rows, table = _with_salt_counts(rows, table, keys)
+    salted = rows.withColumn("_salt", F.spark_partition_id() % F.col("_n_salts"))
+    copies = table.withColumn("_salt", F.expr("explode(sequence(0, _n_salts - 1))"))
+    return salted.join(copies, [*keys, "_salt"], "left").drop("_salt", "_n_salts")
+
+
+def _with_salt_counts(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> list[DataFrame]:
+    """Give both sides ``_n_salts``, which is 1 except for the keys that are hot in ``rows``."""
+    if rows.isStreaming:
+        return [side.withColumn("_n_salts", F.lit(STREAM_SALTS)) for side in (rows, table)]
+    rows, table = (side.withColumn("_hash", F.xxhash64(*keys)) for side in (rows, table))
+    counts = rows.groupBy("_hash").count().where(F.col("count") > ROWS_PER_SALT)
+    needs = [
+        (key_hash, math.ceil(n_rows / ROWS_PER_SALT))
+        for key_hash, n_rows in counts.orderBy(F.desc("count")).take(MAX_SALTED_KEYS)
+    ]
+    hot = F.broadcast(local_table(rows.sparkSession, needs, "_hash bigint, _n_salts int"))
+    marked = (side.join(hot, "_hash", "left").drop("_hash") for side in (rows, table))
+    return [side.fillna(1, "_n_salts") for side in marked]
 
 
 def translate(rows: DataFrame, column: str, table: DataFrame, output: str) -> DataFrame:
-    """Add ``output``: what a table of (key, value) holds for ``column``, else null.
+    """Add ``output``: what a table of (text, value) holds for the text of ``column``, else null.
 
-    The column is cast to the type of the keys. A handful of entries becomes a constant in the plan
-    and needs no join at all.
+    A handful of entries becomes a constant in the plan and needs no join at all.
     """
-    (_, key_type), (_, value_type) = table.dtypes
-    key = f"CAST({quoted(column)} AS {key_type})"
     entries = fetch_if_small(table, MAX_INLINE_ENTRIES)
-    if entries is None:
-        keyed = rows.withColumn("_key", F.expr(key)).drop(output)
-        return join_lookup(keyed, table.toDF("_key", output), ["_key"]).drop("_key")
-    value = mapped(key, dict(entries)) if entries else "NULL"
-    return rows.withColumn(output, F.expr(f"CAST({value} AS {value_type})"))
+    if entries is not None:
+        return translate_with(rows, column, dict(entries), output, table.dtypes[1][1])
+    keyed = rows.withColumn("_key", F.expr(f"string({quoted(column)})")).drop(output)
+    return join_lookup(keyed, table.toDF("_key", output), ["_key"]).drop("_key")
+
+
+def translate_with(
+    rows: DataFrame, column: str, entries: Mapping[str, object], output: str, data_type: str
+) -> DataFrame:
+    """Like ``translate``, for entries that are at hand. List the most frequent texts first."""
+    if len(entries) > MAX_INLINE_ENTRIES:
+        table = local_table(rows.sparkSession, entries.items(), f"text string, value {data_type}")
+        return translate(rows, column, table, output)
+    value = value_for_text(rows, column, entries)
+    return rows.withColumn(output, F.expr(f"CAST({value} AS {data_type})"))
+
+
+def value_for_text(rows: DataFrame, column: str, entries: Mapping[str, object]) -> str:
+    """SQL for what a few ``entries`` hold for the text of ``column``, else null.
+
+    An integer column is matched as numbers, which spares writing each row's value out as text.
+    """
+    if not isinstance(rows.schema[column].dataType, IntegralType):
+        return mapped(f"string({quoted(column)})", entries)
+    integers = filter(_PLAIN_INTEGER.fullmatch, entries)
+    return mapped(quoted(column), {int(text): entries[text] for text in integers})

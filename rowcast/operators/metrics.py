@@ -50,7 +50,7 @@ def classification_metrics(scored: DataFrame, by: Sequence[str] = ()) -> DataFra
 def rates_by_label(
     scored: DataFrame, by: Sequence[str] = (), groups: DataFrame | None = None
 ) -> DataFrame:
-    """True-positive rate, false-positive rate and precision, with each label as the positive one."""
+    """True- and false-positive rate and precision, with each label in turn as the positive one."""
     own, other = "if(label = 1, n_positive, n_negative)", "if(label = 1, n_negative, n_positive)"
     hits = f"sum(if(prediction = label, {own}, 0))"
     false_alarms = f"sum(if(prediction = label, {other}, 0))"
@@ -134,10 +134,13 @@ def ranking_quality(
     )
 
 
-def compare_classifiers(scored: DataFrame, predictions: Mapping[str, str]) -> DataFrame:
+def compare_classifiers(
+    scored: DataFrame, predictions: Mapping[str, str], weight: str | None = None
+) -> DataFrame:
     """Compare models two at a time on the same rows; ``predictions`` names each one's column.
 
-    Rows are first counted by which models get them right, and only those counts are paired up.
+    Rows are first counted by which models get them right, and only those counts are paired up. A
+    ``weight`` column says how many rows each one stands for.
     """
     spark, names = scored.sparkSession, sorted(predictions)
     if len(names) < 2:
@@ -148,7 +151,7 @@ def compare_classifiers(scored: DataFrame, predictions: Mapping[str, str]) -> Da
     listed = array_of(map(literal, names))
     return (
         scored.groupBy(*(F.expr(is_right).alias(name) for name, is_right in right.items()))
-        .count()
+        .agg(F.sum(weight or F.lit(1)).alias("count"))
         .selectExpr(f"{array_of(right)} AS is_right", "count")
         .union(no_rows)
         .selectExpr("*", f"explode(sequence(1, {len(names) - 1})) AS b")

@@ -1,4 +1,4 @@
-"""Column profiles. Each reads its table once and returns a row per column or quantile."""
+"""Column profiles. Each reads every column once and returns a row per column or quantile."""
 
 from collections.abc import Mapping, Sequence
 
@@ -7,10 +7,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, NumericType, StringType
 
 from rowcast.functions.sqltext import all_finite, array_of, finite_or, literal, quoted
+from rowcast.operators.reshape import union_all
 
 # 2^14 hashes per sketch give a standard error of 0.8%, and exact counts below that many values.
 SKETCH_SIZE_LOG2 = 14
 
+# The most columns whose statistics Spark still compiles into one tight loop.
+_COLUMNS_PER_LOOP = 10
+
 _FLOATING = (FloatType, DoubleType)
 
 
@@ -35,8 +39,11 @@ def describe(df: DataFrame) -> DataFrame:
 
     Null, NaN and infinite values are skipped. The mean and deviation of a text column cover its
     plain decimal numbers. The extremes are compared in the column's type and returned as text.
+
+    Numbers are aggregated a few columns at a time and apart from text. A columnar table is still
+    read only once, and that is several times quicker than one aggregate over all columns.
     """
-    figures = {}
+    numbers, texts = {}, {}
     for field in df.schema:
         value = number = quoted(field.name)
         if isinstance(field.dataType, StringType):
@@ -47,6 +54,7 @@ def describe(df: DataFrame) -> DataFrame:
             value = number = finite_or(field.name)
         elif not isinstance(field.dataType, NumericType):
             continue
+        figures = texts if isinstance(field.dataType, StringType) else numbers
         figures[field.name] = {
             "n_values": f"count({value})",
             "mean": f"avg(double({number}))",
@@ -54,7 +62,10 @@ def describe(df: DataFrame) -> DataFrame:
             "min_text": f"string(min({value}))",
             "max_text": f"string(max({value}))",
         }
-    return _row_per_column(df, figures)
+    listed = list(numbers.items())
+    starts = range(0, len(listed), _COLUMNS_PER_LOOP)
+    loops = [texts, *(dict(listed[start : start + _COLUMNS_PER_LOOP]) for start in starts)]
+    return union_all(_row_per_column(df, figures) for figures in loops if figures)
 
 
 def approx_distinct_counts(df: DataFrame) -> DataFrame:

@@ -21,8 +21,12 @@ def stack(
 
     The result has the ``keep`` columns, ``name`` and ``value``. Nothing is shuffled.
     """
+    kept = [quoted(column) for column in keep]
+    if not expressions:
+        nothing = [f"string(NULL) AS {quoted(name)}", f"double(NULL) AS {quoted(value)}"]
+        return df.selectExpr(*kept, *nothing).where("false")
     values = [F.expr(expression).alias(key) for key, expression in expressions.items()]
-    return df.unpivot([quoted(column) for column in keep], values, name, value)
+    return df.unpivot(kept, values, name, value)
 
 
 def with_every_name(

@@ -23,13 +23,14 @@ def bucket(key: str, seed: int, portable: bool = True) -> Column:
     """Spread keys evenly over ``range(N_BUCKETS)``. A null key is an error.
 
     The portable bucket, which any engine can recompute, is the first 8 hex digits of the MD5 of
-    ``<seed>:<key>``. The other uses Spark's xxhash64 and costs a small fraction of that.
+    ``<seed>:<key>``. The other costs a tenth of that: it is Spark's xxhash64 of the key as it is
+    typed, so an int and an equal bigint differ.
     """
     column = quoted(key)
     if portable:
         hashed = f"bigint(conv(substr(md5(concat('{seed}:', {column})), 1, 8), 16, 10))"
     else:
-        hashed = f"xxhash64({seed}, string({column}))"
+        hashed = f"xxhash64({seed}, {column})"
     complaint = literal(f"Cannot split on a null {key}")
     return F.expr(
         f"if({column} IS NULL, raise_error({complaint}), int(pmod({hashed}, {N_BUCKETS})))"

@@ -11,7 +11,9 @@ lines AS (
     ] AS fields
     FROM export_lines
 ),
-headers AS (SELECT feed, file_id, raw_text AS first_line, fields header FROM lines WHERE line_no = 1)
+headers AS (
+    SELECT feed, file_id, raw_text AS first_line, fields AS header FROM lines WHERE line_no = 1
+)
 """
 
 _SPELLINGS = {

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from rowcast.functions.sqltext import all_finite
 from rowcast.models.least_squares import linear_trainer
-from rowcast.models.tuning import cross_validate, fit_one
+from rowcast.models.terms import LinearModels
+from rowcast.models.tuning import cross_validate, fit_one, regression_report
 from rowcast.operators.encoding import Codebook, Features, dense_vectors
 from rowcast.operators.split import TRAIN, Split
 from rowcast.operators.validation import Check, first_failure, left_out_report, passing
@@ -15,10 +16,8 @@ from rowcast.sources.tables import read_table
 
 TABLE = "gym_competitors"
 FEATURES = Features(("age", "height", "weight", "gender"), categorical=("gender",))
-CHECKS = (
-    Check("no_label", all_finite("no_of_reps")),
-    Check("no_feature", all_finite(*FEATURES.numeric)),
-)
+FEATURE_CHECKS = (Check("no_feature", all_finite(*FEATURES.numeric)),)
+CHECKS = (Check("no_label", all_finite("no_of_reps")), *FEATURE_CHECKS)
 N_FOLDS = 5
 
 
@@ -29,7 +28,7 @@ def labelled(competitors: DataFrame) -> DataFrame:
 def fit_repetitions(competitors: DataFrame) -> JobResult:
     """Fit on all complete rows and predict for the same rows.
 
-    Reports: ``schema`` of the input, rows ``left_out`` by reason, and ``coefficients``.
+    Reports: ``schema`` of the input, rows ``left_out`` by reason, ``coefficients`` and ``metrics``.
     """
     rows = labelled(competitors).withColumn("part", first_failure(CHECKS, F.lit(TRAIN)))
     trainer = linear_trainer(rows, FEATURES)
@@ -40,10 +39,18 @@ def fit_repetitions(competitors: DataFrame) -> JobResult:
             "schema": Report("column_name string, data_type string", competitors.dtypes),
             "left_out": left_out_report(CHECKS, trainer.row_counts()),
             "coefficients": model.coefficients(),
+            "metrics": regression_report(trainer, model, {TRAIN: [TRAIN]}),
         },
+        model,
     )
 
 
+def predict_repetitions(competitors: DataFrame, models: LinearModels) -> DataFrame:
+    """The expected repetitions of every competitor with all measurements, under each model."""
+    scored = models.score(passing(competitors, FEATURE_CHECKS), "prediction")
+    return scored.select("competitor_id", "model_name", "prediction")
+
+
 def gym_repetition_regression(spark: SparkSession, source: Source) -> DataFrame:
     """Each competitor's fitted repetitions, from a data folder or CSV. Reports go to the log."""
     return fit_repetitions(read_input(spark, source, TABLE)).logged()

@@ -37,11 +37,14 @@ CHECKS = (Check("no_label", all_finite("price")), *FEATURE_CHECKS)
 SPLIT = Split("sale_id", holdout=0.2)
 
 
+def with_ratio(sales: DataFrame) -> DataFrame:
+    """Add the fraction of the living area that is above ground."""
+    return sales.withColumn("sqft_above_percentage", ratio("sqft_above", "sqft_living"))
+
+
 def labelled(sales: DataFrame) -> DataFrame:
-    """Add the price as ``label``, and the fraction of the living area that is above ground."""
-    return sales.withColumns(
-        {"label": F.col("price"), "sqft_above_percentage": ratio("sqft_above", "sqft_living")}
-    )
+    """Add the derived feature, and the price as ``label``."""
+    return with_ratio(sales).withColumn("label", F.col("price"))
 
 
 def read_examples(spark: SparkSession, data_dir: str) -> DataFrame:

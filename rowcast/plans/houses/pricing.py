@@ -1,5 +1,7 @@
 """Fit, tune and explain linear price models."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,7 +24,9 @@ LOCAL_WEIGHTS = {"sqft_living": "per_sqft", "bedrooms": "per_bedroom", "bathroom
 MIN_LOCAL_SALES = 10
 
 
-def fit_prices(sales: DataFrame, split: Split = TUNING_SPLIT) -> JobResult:
+def fit_prices(
+    sales: DataFrame, split: Split = TUNING_SPLIT, grid: Sequence[Penalty] = GRID
+) -> JobResult:
     """Tune a penalised price model on the training side, and price the sales of both sides.
 
     Reports: rows ``left_out`` by reason, ``candidates``, ``best_settings``, ``coefficients``, and
@@ -30,7 +34,7 @@ def fit_prices(sales: DataFrame, split: Split = TUNING_SPLIT) -> JobResult:
     """
     rows = labelled(sales)
     trainer = linear_trainer(rows.withColumn("part", first_failure(CHECKS, split.part())), FEATURES)
-    search = grid_search(trainer, GRID, "r2")
+    search = grid_search(trainer, grid, "r2")
     predictions = search.model.score(passing(rows, CHECKS)).select(
         "sale_id", split.side().alias("split_name"), "label", "prediction", *search.settings()
     )
@@ -39,7 +43,7 @@ def fit_prices(sales: DataFrame, split: Split = TUNING_SPLIT) -> JobResult:
         **search.reports(),
         "metrics": regression_report(trainer, search.model),
     }
-    return JobResult(predictions, reports)
+    return JobResult(predictions, reports, search.model)
 
 
 def house_price_regression(spark: SparkSession, source: Source) -> DataFrame:

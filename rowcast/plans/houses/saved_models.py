@@ -8,7 +8,7 @@ from rowcast.models.terms import LinearModels, read_linear_models
 from rowcast.operators.metrics import regression_metrics
 from rowcast.operators.ordering import top_k_distinct
 from rowcast.operators.profile import approx_quantiles
-from rowcast.plans.houses.examples import FEATURES, TABLE, labelled, read_examples
+from rowcast.plans.houses.examples import FEATURES, TABLE, read_examples, with_ratio
 from rowcast.sources.tables import read_table
 
 N_LARGEST_ERRORS = 50
@@ -16,18 +16,19 @@ ERROR_PERCENTILES = (50, 90, 99)
 ERROR_RANK_TOLERANCE = 0.005
 
 
-def house_price_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every sale's value under each model.
+def value_sales(sales: DataFrame, models: LinearModels) -> DataFrame:
+    """Every sale's value under each model. The sales need no price.
 
     It is null under all models if any numeric feature is missing, so they stay comparable.
     """
-    sales = labelled(read_table(spark, data_dir, TABLE))
-    marked = sales.withColumn("complete", F.expr(all_finite(*FEATURES.numeric)))
-    return (
-        _models(spark, data_dir)
-        .score(marked, "prediction")
-        .selectExpr("sale_id", "model_name", "if(complete, prediction, NULL) AS prediction")
-    )
+    marked = with_ratio(sales).withColumn("complete", F.expr(all_finite(*FEATURES.numeric)))
+    scored = models.score(marked, "prediction")
+    return scored.selectExpr("sale_id", "model_name", "if(complete, prediction, NULL) prediction")
+
+
+def house_price_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every sale's value under each saved price model; null where a numeric feature is missing."""
+    return value_sales(read_table(spark, data_dir, TABLE), _models(spark, data_dir))
 
 
 def house_largest_errors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,7 +38,9 @@ def house_largest_errors(spark: SparkSession, data_dir: str) -> DataFrame:
         .score(read_examples(spark, data_dir), "prediction")
         .selectExpr("model_name", "sale_id", "price", "prediction", "abs(price - prediction) miss")
     )
-    worst = top_k_distinct(errors, ["model_name"], "miss", "sale_id", N_LARGEST_ERRORS, "error_rank")
+    worst = top_k_distinct(
+        errors, ["model_name"], score="miss", key="sale_id", k=N_LARGEST_ERRORS, rank="error_rank"
+    )
     return worst.selectExpr(
         "model_name", "error_rank", "sale_id", "price", "prediction", "price - prediction residual"
     )

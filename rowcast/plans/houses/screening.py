@@ -1,5 +1,7 @@
 """Find the house attributes that move with price, and those that only repeat each other."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
@@ -16,24 +18,41 @@ from rowcast.operators.selection import forward_selection, screen_features
 from rowcast.plans.houses.examples import CATEGORIES, TABLE
 from rowcast.reports import JobResult
 from rowcast.sources.csv_files import Source, read_input
-from rowcast.sources.tables import read_table
+from rowcast.sources.tables import COLUMN_TYPES, read_table
 
 IDENTIFIERS = ("sale_id", "house_id")
-# Measurements worth screening against price; codes, ratings and flags are not among them.
-SHORT_LIST = ("bedrooms", "bathrooms", "sqft_living", "floors", "sqft_above", "lon")
-CANDIDATES = (*SHORT_LIST, "sqft_lot", "yr_built", "sqft_living15", "sqft_lot15")
+# Columns, mostly codes and ratings, for which a straight line against price says little.
+NOT_SCREENED = (
+    *IDENTIFIERS,
+    "sale_date",
+    "waterfront",
+    "view_rating",
+    "condition_rating",
+    "grade",
+    "yr_renovated",
+    "zipcode",
+    "lat",
+)
+# Screened against price, but too weak or too like another column for the short list.
+NOT_SHORTLISTED = ("sqft_lot", "yr_built", "sqft_living15", "sqft_lot15")
+CANDIDATES = tuple(name for name in COLUMN_TYPES[TABLE] if name not in ("price", *NOT_SCREENED))
 
 
-def screen_sales(sales: DataFrame) -> JobResult:
+def screen_sales(
+    sales: DataFrame,
+    not_screened: Sequence[str] = NOT_SCREENED,
+    not_shortlisted: Sequence[str] = NOT_SHORTLISTED,
+) -> JobResult:
     """Describe all columns, and correlate the candidates with price and the short list in pairs.
 
+    Every numeric column is in both unless it is named here; names that the table lacks do no harm.
     The three parts are the values ``summary``, ``price`` and ``pair`` of the column ``report``.
     """
-    shortlisted = " AND ".join(
-        is_in(column, ["price", *SHORT_LIST]) for column in ("column_a", "column_b")
-    )
+    screened = _numeric_columns(sales.drop(*not_screened))
+    short_list = [column for column in screened if column not in not_shortlisted]
+    shortlisted = " AND ".join(is_in(side, short_list) for side in ("column_a", "column_b"))
     reports = f"array(if(column_b = 'price', 'price', NULL), if({shortlisted}, 'pair', NULL))"
-    correlations = correlation_matrix(sales, ["price", *CANDIDATES]).selectExpr(
+    correlations = correlation_matrix(sales, screened).selectExpr(
         f"explode(array_compact({reports})) AS report",
         "column_a AS column_name",
         "column_b AS item",

@@ -117,7 +117,8 @@ WITH stacked AS (
 ),
 flagged AS (
     SELECT *, (own IS NOT DISTINCT FROM category)::INT AS flag
-    FROM stacked JOIN (SELECT DISTINCT column_name, own AS category FROM stacked) USING (column_name)
+    FROM stacked
+    JOIN (SELECT DISTINCT column_name, own AS category FROM stacked) USING (column_name)
 )
 SELECT column_name, category, count(*) FILTER (flag = 1) AS n_rows,
     avg(price) FILTER (flag = 1) AS mean_price, {pearson("flag", "price")} AS r

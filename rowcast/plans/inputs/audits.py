@@ -14,8 +14,8 @@ from rowcast.plans.gym import repetitions as gym
 from rowcast.plans.houses import examples as houses
 from rowcast.plans.subscribers import examples as subscribers
 from rowcast.plans.trials import examples as trials
-from rowcast.session import new_run_folder, side_by_side
-from rowcast.sources.sinks import OK, write_screened
+from rowcast.session import new_run_folder, settings, side_by_side
+from rowcast.sources.sinks import OK, WRITE_SETTINGS, with_status, write_parts
 from rowcast.sources.tables import read_table, read_table_as_stored
 
 CHECKS_BY_TABLE = {subject.TABLE: subject.CHECKS for subject in (gym, houses, subscribers, trials)}
@@ -52,10 +52,11 @@ def model_input_validation(
     def validate(table: str) -> DataFrame:
         reason = first_failure(CHECKS_BY_TABLE[table], F.lit(OK))
         checked = read_table(spark, data_dir, table).withColumn("reason", reason)
-        stored = union_all(write_screened(checked, f"{folder}/{table}"))
+        stored = write_parts(with_status(checked), "status", f"{folder}/{table}")
         return stored.groupBy("reason").agg(F.count("*").alias("n_rows"))
 
-    return _per_table(spark, CHECKS_BY_TABLE, validate)
+    with settings(spark, WRITE_SETTINGS):
+        return _per_table(spark, CHECKS_BY_TABLE, validate)
 
 
 def country_grouping_by_name(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,7 +30,9 @@ VALIDATION_SPLIT = Split("observation_id", validation=0.1)
 
 
 def zero_filled(views: DataFrame) -> DataFrame:
-    return views.withColumns({column: zero_if_null(column) for column in NULL_FOR_ZERO})
+    """Fill in the counts. Snapshots that are only to be scored need not have next month's."""
+    present = [column for column in NULL_FOR_ZERO if column in views.columns]
+    return views.withColumns({column: zero_if_null(column) for column in present})
 
 
 def with_usage_label(views: DataFrame) -> DataFrame:

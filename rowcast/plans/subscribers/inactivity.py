@@ -1,5 +1,7 @@
 """Predict which active subscriptions will watch nothing next month, with logistic models."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,7 +26,9 @@ from rowcast.sources.csv_files import Source, read_input
 from rowcast.sources.tables import read_table
 
 
-def fit_inactivity(views: DataFrame, split: Split = TUNING_SPLIT) -> JobResult:
+def fit_inactivity(
+    views: DataFrame, split: Split = TUNING_SPLIT, grid: Sequence[Penalty] = GRID
+) -> JobResult:
     """Tune the classifier on the training side, and give the snapshots of both sides their risk.
 
     Reports: rows ``left_out`` by reason, ``candidates``, ``best_settings``, ``coefficients``,
@@ -33,7 +37,7 @@ def fit_inactivity(views: DataFrame, split: Split = TUNING_SPLIT) -> JobResult:
     rows = with_inactivity_label(views)
     in_parts = rows.withColumn("part", first_failure(CHECKS, split.part()))
     with logistic_trainer(in_parts, FEATURES) as trainer:
-        search = grid_search(trainer, GRID, "accuracy")
+        search = grid_search(trainer, grid, "accuracy")
         reports = {
             "left_out": left_out_report(CHECKS, trainer.row_counts()),
             **search.reports(),
@@ -51,7 +55,7 @@ def fit_inactivity(views: DataFrame, split: Split = TUNING_SPLIT) -> JobResult:
             *search.settings(),
         )
     )
-    return JobResult(risks, reports)
+    return JobResult(risks, reports, search.model)
 
 
 def subscriber_inactivity_classifier(spark: SparkSession, source: Source) -> DataFrame:

@@ -33,6 +33,18 @@ def with_risk(snapshots: DataFrame, models: LinearModels) -> DataFrame:
     return scored.withColumns({"probability": sigmoid("score"), "prediction": exceeds("score", 0)})
 
 
+def forecast_views(views: DataFrame, models: LinearModels) -> DataFrame:
+    """Every usable snapshot's views next month under each usage model."""
+    scored = models.score(zero_filled(passing(views, CHECKS)), "prediction")
+    return scored.select("observation_id", "model_name", "prediction")
+
+
+def rate_risks(views: DataFrame, models: LinearModels) -> DataFrame:
+    """Every usable snapshot's risk of an idle month under each inactivity model."""
+    scored = with_risk(zero_filled(passing(views, CHECKS)), models)
+    return scored.select("observation_id", "model_name", "score", "probability", "prediction")
+
+
 def current_snapshots(views: DataFrame) -> DataFrame:
     """Each subscriber's latest snapshot, active or not, with its counts filled in."""
     return latest_per_key(zero_filled(views).drop("next_month_views"), ["subscriber_id"], RECENCY)
@@ -65,9 +77,9 @@ def usage_model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def subscriber_inactivity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every usable snapshot's risk of an idle month under each inactivity model."""
-    scored, _ = _risks(spark, data_dir)
-    return scored.select("observation_id", "model_name", "score", "probability", "prediction")
+    """Every usable snapshot's risk of an idle month under each saved inactivity model."""
+    models = read_linear_models(spark, data_dir, "inactivity")
+    return rate_risks(read_table(spark, data_dir, TABLE), models)
 
 
 def subscribers_most_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:

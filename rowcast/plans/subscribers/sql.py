@@ -35,7 +35,9 @@ latest AS (
 )"""
 _FORECASTS = f"{SNAPSHOTS}, {linear_scores('used', 'usage', NUMBERS, CATEGORIES)}"
 _RISKS = f"""{SNAPSHOTS}, {linear_scores("used", "inactivity", NUMBERS, CATEGORIES)},
-risks AS (SELECT *, 1 / (1 + exp(-score)) AS probability, (score > 0)::INT prediction FROM scored)"""
+risks AS (
+    SELECT *, 1 / (1 + exp(-score)) AS probability, (score > 0)::INT AS prediction FROM scored
+)"""
 
 LABELLED_EXAMPLES_SQL = f"""
 WITH {SNAPSHOTS}

@@ -1,5 +1,6 @@
 """Forecast next month's views with penalised linear models."""
 
+from collections.abc import Sequence
 from datetime import date
 
 import numpy as np
@@ -34,7 +35,9 @@ N_PREVIEW_ROWS = 50
 FORECAST_FROM = date(2024, 7, 1)
 
 
-def fit_usage(views: DataFrame, split: Split = TUNING_SPLIT) -> JobResult:
+def fit_usage(
+    views: DataFrame, split: Split = TUNING_SPLIT, grid: Sequence[Penalty] = GRID
+) -> JobResult:
     """Tune the usage model on the training side, and forecast for the snapshots of both sides.
 
     Reports: rows ``left_out`` by reason, ``candidates``, ``best_settings``, ``coefficients``,
@@ -42,7 +45,7 @@ def fit_usage(views: DataFrame, split: Split = TUNING_SPLIT) -> JobResult:
     """
     rows = with_usage_label(views)
     trainer = linear_trainer(rows.withColumn("part", first_failure(CHECKS, split.part())), FEATURES)
-    search = grid_search(trainer, GRID, "r2")
+    search = grid_search(trainer, grid, "r2")
     side = split.side().alias("split_name")
     forecasts = search.model.score(passing(rows, CHECKS)).select(
         "observation_id", side, "label", "prediction", *search.settings()
@@ -54,7 +57,7 @@ def fit_usage(views: DataFrame, split: Split = TUNING_SPLIT) -> JobResult:
         "metrics": regression_report(trainer, search.model),
         "holdout_preview": Report("label double, prediction double", glance.collect()),
     }
-    return JobResult(forecasts, reports)
+    return JobResult(forecasts, reports, search.model)
 
 
 def subscriber_usage_forecast(spark: SparkSession, source: Source) -> DataFrame:
@@ -87,8 +90,8 @@ def usage_elastic_net_path(spark: SparkSession, data_dir: str) -> DataFrame:
         for model in trainer.fit(trainer.design([TRAIN]), [TRAIN], GRID)
         for term, coefficient in model.coefficients().rows
     ]
-    settings = "reg_param double, elastic_net_param double"
-    return local_table(spark, path, f"{settings}, term string, coefficient double, objective double")
+    figures = "term string, coefficient double, objective double"
+    return local_table(spark, path, f"reg_param double, elastic_net_param double, {figures}")
 
 
 def usage_model_save_and_reload(
@@ -96,7 +99,7 @@ def usage_model_save_and_reload(
 ) -> DataFrame:
     """Fit a ridge model to the snapshots before ``cutoff``, and forecast the rest from its files.
 
-    The model and its category codes go to ``output_dir``, by default a new folder in the shared one.
+    The weights and category codes go to ``output_dir``, by default a new folder in the shared one.
     """
     rows = _examples(spark, data_dir)
     is_past = F.col("observation_date") < cutoff

@@ -25,7 +25,11 @@ SEARCH_SPLIT = Split("trial_id", holdout=0.1, validation=0.2, portable=False)
 
 
 def fit_conversion(
-    trials: DataFrame, country_groups: DataFrame | None = None, split: Split = SPLIT
+    trials: DataFrame,
+    country_groups: DataFrame | None = None,
+    split: Split = SPLIT,
+    max_depth: int = MAX_DEPTH,
+    n_trees: int = N_TREES,
 ) -> JobResult:
     """Fit a tree and a forest on the training side, and score the trials of both sides with both.
 
@@ -39,8 +43,8 @@ def fit_conversion(
     tree, forest = side_by_side(
         trials.sparkSession,
         [
-            lambda: trainer.fit_tree([TRAIN], MAX_DEPTH),
-            lambda: trainer.fit_forest([TRAIN], MAX_DEPTH, N_TREES),
+            lambda: trainer.fit_tree([TRAIN], max_depth),
+            lambda: trainer.fit_forest([TRAIN], max_depth, n_trees),
         ],
     )
     fitted = {"tree": tree, "forest": forest}
@@ -70,7 +74,7 @@ def fit_conversion(
             [(name, n_holdout, accuracy) for name, accuracy in accuracies.items()],
         ),
     }
-    return JobResult(scores, reports)
+    return JobResult(scores, reports, models)
 
 
 def read_country_groups(spark: SparkSession, source: Source) -> DataFrame | None:

@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowcast.functions.columns import exceeds
-from rowcast.models.trees import TreeModels
+from rowcast.models.trees import TreeModels, by_label
 from rowcast.operators.metrics import compare_classifiers
-from rowcast.plans.trials.examples import FEATURES, read_examples
+from rowcast.operators.validation import passing
+from rowcast.plans.countries import with_country_group
+from rowcast.plans.trials.examples import CHECKS, FEATURES, TABLE, read_examples
 from rowcast.sources.tables import read_table
 
 
@@ -14,13 +16,21 @@ def read_tree_models(spark: SparkSession, data_dir: str) -> TreeModels:
     return TreeModels.from_table(read_table(spark, data_dir, "tree_nodes"), FEATURES)
 
 
-def trial_conversion_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_trials(
+    trials: DataFrame, models: TreeModels, country_groups: DataFrame | None = None
+) -> DataFrame:
     """Every complete trial's probability of a payment under each model."""
-    scored = read_tree_models(spark, data_dir).score(read_examples(spark, data_dir))
+    scored = models.score(with_country_group(passing(trials, CHECKS), country_groups))
     prediction = exceeds("probability", 0.5).alias("prediction")
     return scored.select("trial_id", "model_name", "probability", prediction)
 
 
+def trial_conversion_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every complete trial's probability of a payment under each saved tree and forest."""
+    trials, groups = (read_table(spark, data_dir, table) for table in (TABLE, "country_groups"))
+    return score_trials(trials, read_tree_models(spark, data_dir), groups)
+
+
 def saved_tree_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every saved leaf's rule, with how many current trials reach it and how many convert."""
     models = read_tree_models(spark, data_dir)
@@ -39,6 +49,6 @@ def trial_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every two models: their accuracies, and the trials that only one of them gets right."""
     models = read_tree_models(spark, data_dir)
     columns = models.probability_columns
-    scored = models.with_probabilities(read_examples(spark, data_dir))
-    predicted = scored.select("label", *(exceeds(c, 0.5).alias(c) for c in columns.values()))
-    return compare_classifiers(predicted, columns)
+    cells = models.with_probabilities(models.cells(read_examples(spark, data_dir)), few_rows=True)
+    predicted = cells.withColumns({column: exceeds(column, 0.5) for column in columns.values()})
+    return compare_classifiers(by_label(predicted), columns, weight="n")

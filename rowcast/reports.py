@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from typing import Protocol
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -37,12 +38,18 @@ class Report:
         return "\n".join("\t".join(map(str, row)) for row in [header, *self.rows])
 
 
+class Saveable(Protocol):
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write everything that scoring needs to a new folder."""
+
+
 @dataclass(frozen=True)
 class JobResult:
-    """A job's main table, which stays lazy and distributed, and its reports by name."""
+    """A job's main table, which stays lazy and distributed, its reports, and what it fitted."""
 
     table: DataFrame
     reports: Mapping[str, Report]
+    model: Saveable | None = None
 
     def report(self, name: str) -> DataFrame:
         return self.reports[name].to_frame(self.table.sparkSession)
@@ -54,7 +61,9 @@ class JobResult:
         return self.table
 
     def write(self, folder: str) -> None:
-        """Write the main table and each report as Parquet. Existing output is an error."""
+        """Write ``result``, ``model`` and each report as Parquet. Existing output is an error."""
         self.table.write.parquet(f"{folder}/result")
+        if self.model is not None:
+            self.model.save(self.table.sparkSession, f"{folder}/model")
         for name in self.reports:
             self.report(name).coalesce(1).write.parquet(f"{folder}/{name}")

@@ -11,6 +11,8 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from rowcast.sources.storage import Storage
+
 Result = TypeVar("Result")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -43,6 +45,27 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def stored(df: DataFrame, folder: str) -> DataFrame:
+    """Write ``df`` to a new Parquet folder and return it as read from there.
+
+    For large tables this beats a checkpoint: later passes read only the columns and rows that they
+    need, in tasks sized by the data.
+    """
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
+@contextmanager
+def scratch_table(df: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """Keep ``df`` in a folder of its own in the shared one, for the length of a block."""
+    parent, name = new_run_folder(df.sparkSession, purpose).rsplit("/", 1)
+    table = stored(df, f"{parent}/{name}")
+    try:
+        yield table
+    finally:
+        Storage(df.sparkSession, parent).remove(name)
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Cache ``df`` for the length of a block. Lineage is kept, so lost blocks are recomputed."""
@@ -55,7 +78,10 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
 
 @contextmanager
 def settings(spark: SparkSession, overrides: Mapping[str, str]) -> Iterator[None]:
-    """Apply SQL settings for the length of a block and then restore the earlier ones."""
+    """Apply SQL settings for the length of a block and then restore the earlier ones.
+
+    They belong to the session, so threads that need the same ones must start inside one block.
+    """
     earlier = {key: spark.conf.get(key, None) for key in overrides}
     try:
         for key, value in overrides.items():

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rowcast.session import checkpointed
+from rowcast.session import new_run_folder, stored
 from rowcast.sources.tables import COLUMN_TYPES, read_table
 
 Path = str | os.PathLike
@@ -64,7 +64,7 @@ def _conform(df: DataFrame, table: str) -> DataFrame:
     """Give an inferred table the column names that the jobs use, and a record id if it has none.
 
     Inferred types stay, except that a column left as text by an empty or stray value is converted,
-    with null for such values. The checkpoint pins the ids and has later passes skip the parsing.
+    with null for such values. A Parquet copy pins the ids and spares later passes the parsing.
     """
     declared, aliases = COLUMN_TYPES[table], COLUMN_ALIASES.get(table, {})
     names = [column.lower() for column in df.columns]
@@ -77,4 +77,6 @@ def _conform(df: DataFrame, table: str) -> DataFrame:
     record_id = next(iter(declared))
     if record_id not in df.columns:
         df = df.select(F.monotonically_increasing_id().alias(record_id), "*")
-    return checkpointed(df)
+    elif dict(df.dtypes)[record_id] == "int":
+        df = df.withColumn(record_id, F.col(record_id).cast("bigint"))
+    return stored(df, new_run_folder(df.sparkSession, table))

@@ -7,17 +7,19 @@ many small ones.
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rowcast.functions import csv_fields
 from rowcast.functions.sqltext import array_of, literal, quoted
 from rowcast.operators.lookup import join_lookup
+from rowcast.session import checkpointed
 from rowcast.sources.sinks import OK
 
 NO_HEADER, BAD_HEADER = "no_header", "bad_header"
 WRONG_FIELD_COUNT = "wrong_field_count"
 
+_FILE = ["feed", "file_id"]
 _FIELDS = csv_fields.split_fields("raw_text")
 
 
@@ -38,27 +40,39 @@ def parse_by_header(lines: DataFrame, columns: Mapping[str, str], exact: bool) -
     A header must name every column once. With ``exact`` it must name nothing else and keep their
     order. All lines of a refused file are rejected, its header too.
     """
+    body = join_lookup(lines, _unusual_layouts(lines, list(columns), exact), ["file_id"]).where(
+        f"if(line_no = 1, header_reason = '{BAD_HEADER}', line_no > 1 AND raw_text != '')"
+    )
+    positions = [
+        str(index) if exact else f"coalesce(positions[{index}], {index})"
+        for index in range(len(columns))
+    ]
+    width, file_reason = f"coalesce(width, {len(columns)})", f"coalesce(header_reason, '{OK}')"
+    return _typed(body, columns, positions, width, file_reason)
+
+
+def _unusual_layouts(lines: DataFrame, columns: Sequence[str], exact: bool) -> DataFrame:
+    """The ``header_reason``, ``width`` and column ``positions`` of files without the plain header.
+
+    Files that are laid out as expected are left out, so no number of them makes the lines shuffle.
+    """
     names = array_of(map(literal, columns))
     each_once = f"forall({names}, name -> size(filter(header, field -> field = name)) = 1)"
-    layouts = (
-        lines.where("line_no = 1")
+    fits = "false" if exact else each_once
+    return (
+        lines.selectExpr("file_id", "if(line_no = 1, raw_text, NULL) AS first_line")
+        .distinct()
+        .groupBy("file_id")
+        .agg(F.max("first_line").alias("raw_text"))
         .selectExpr("file_id", f"{_FIELDS} AS header")
+        .where(f"header IS DISTINCT FROM {names}")
         .selectExpr(
             "file_id",
+            f"if(header IS NULL, '{NO_HEADER}', if({fits}, '{OK}', '{BAD_HEADER}')) header_reason",
             "size(header) AS width",
             f"transform({names}, name -> int(array_position(header, name)) - 1) AS positions",
-            f"{f'header = {names}' if exact else each_once} AS header_fits",
         )
     )
-    body = join_lookup(lines, layouts, ["file_id"]).where(
-        "if(line_no = 1, NOT header_fits, line_no > 1 AND raw_text != '')"
-    )
-    file_reason = (
-        f"CASE header_fits WHEN true THEN '{OK}' WHEN false THEN '{BAD_HEADER}' "
-        f"ELSE '{NO_HEADER}' END"
-    )
-    positions = [f"positions[{index}]" for index in range(len(columns))]
-    return _typed(body, columns, positions, width="width", file_reason=file_reason)
 
 
 def refused_files(rejected: DataFrame) -> DataFrame:
@@ -107,69 +121,57 @@ def _typed(
 def infer_schemas(lines: DataFrame) -> DataFrame:
     """Infer each file's column names and types from all lines that are as wide as its header.
 
-    Values are reduced per file, width and position first, so only those totals meet the headers.
+    One scan reduces the cells per file, width and position. Only those totals meet the header's
+    names, so the lines need no join.
     """
     place = ["file_id", "width", "position"]
-
-    def cells(which: str) -> DataFrame:
-        return (
-            lines.where(f"{which} AND raw_text != ''")
-            .selectExpr("file_id", f"{_FIELDS} AS fields")
-            .selectExpr("file_id", "fields", "size(fields) AS width")
-            .selectExpr("file_id", "width", "posexplode_outer(fields) AS (position, text)")
+    return (
+        lines.where("line_no >= 1 AND raw_text != ''")
+        .selectExpr("file_id", "line_no = 1 AS is_header", f"{_FIELDS} AS fields")
+        .selectExpr("*", "size(fields) AS width")
+        .selectExpr("*", "posexplode_outer(fields) AS (position, text)")
+        .selectExpr(
+            *place,
+            "if(is_header, text, '') AS name",
+            "is_header",
+            f"if(is_header, NULL, {csv_fields.fitting_types('text')}) AS bits",
         )
-
-    evidence = (
-        cells("line_no > 1")
-        .selectExpr(*place, f"{csv_fields.fitting_types('text')} AS bits")
-        .groupBy(*place)
+        .groupBy(*place, "is_header", "name")
         .agg(
             F.bit_and("bits").alias("bits"),
             F.count("bits").alias("n_values"),
             F.count("*").alias("n_cells"),
         )
-    )
-    return (
-        cells("line_no = 1")
-        .join(evidence, place, "left")
-        .selectExpr(
-            "file_id",
-            "position + 1 AS column_no",
-            "nullif(text, '') AS column_name",
-            f"{csv_fields.narrowest_type('bits')} AS data_type",
-            "coalesce(n_values, 0) AS n_values",
-            "coalesce(n_cells - n_values, 0) AS n_nulls",
+        .groupBy(*place)
+        .agg(
+            F.expr("bool_or(is_header) AS is_named"),
+            F.expr("nullif(max(name), '') AS column_name"),
+            F.expr(f"{csv_fields.narrowest_type('bit_and(bits)')} AS data_type"),
+            F.expr("sum(n_values) AS n_values"),
+            F.expr("sum(if(is_header, 0, n_cells - n_values)) AS n_nulls"),
         )
+        .where("is_named")
+        .withColumn("column_no", F.col("position") + 1)
+        .select("file_id", "column_no", "column_name", "data_type", "n_values", "n_nulls")
     )
 
 
 def audit_files(lines: DataFrame) -> DataFrame:
     """Per file: how its header compares with the feed's usual one, and its odd or resent lines."""
-    file = ["feed", "file_id"]
-    headers = lines.where("line_no = 1")
+    files = checkpointed(_line_counts(lines))
     usual = (
-        headers.groupBy("feed", "raw_text")
+        files.where("raw_text IS NOT NULL")
+        .groupBy("feed", "raw_text")
         .count()
         .groupBy("feed")
         .agg(F.expr("min_by(raw_text, struct(-count, raw_text)) AS raw_text"))
         .selectExpr("feed", f"{_FIELDS} AS usual")
     )
-    # An empty line has width 0, and the header has none.
-    width = f"if(line_no > 1, if(raw_text = '', 0, {csv_fields.count_fields('raw_text')}), NULL)"
     return (
-        lines.groupBy(*file, F.expr(width).alias("width"))
-        .count()
-        .join(headers.selectExpr(*file, f"{_FIELDS} AS header"), file, "left")
-        .groupBy(*file, "header")
-        .agg(
-            F.expr("sum(if(width >= 0, count, 0)) AS n_lines"),
-            F.expr("sum(if(width = 0, count, 0)) AS n_empty"),
-            F.expr("sum(if(width > 0 AND NOT width <=> size(header), count, 0)) AS n_ragged"),
-        )
-        .join(_first_deliveries(lines), file, "left")
-        .join(usual, "feed", "left")
+        join_lookup(files.selectExpr("*", f"{_FIELDS} AS header"), usual, ["feed"])
+        .join(_first_deliveries(lines), _FILE, "left")
         .selectExpr(
-            *file,
+            *_FILE,
             "CASE WHEN header = usual THEN 'ok' "
             "WHEN sort_array(header) = sort_array(usual) THEN 'reordered' "
             "ELSE 'different' END AS header_status",
@@ -181,6 +183,28 @@ def audit_files(lines: DataFrame) -> DataFrame:
     )
 
 
+def _line_counts(lines: DataFrame) -> DataFrame:
+    """Per file: the ``raw_text`` of its header, and ``n_lines``, ``n_empty`` and ``n_ragged``.
+
+    Lines are counted by width first, so the window holds only a row per width of one file.
+    """
+    # An empty line has width 0, and the header has none.
+    width = f"if(line_no > 1, if(raw_text = '', 0, {csv_fields.count_fields('raw_text')}), NULL)"
+    is_ragged = f"width > 0 AND NOT width <=> {csv_fields.count_fields('raw_text')}"
+    return (
+        lines.selectExpr(*_FILE, f"{width} AS width", "if(line_no = 1, raw_text, NULL) AS header")
+        .groupBy(*_FILE, "width", "header")
+        .count()
+        .withColumn("raw_text", F.max("header").over(Window.partitionBy(*_FILE)))
+        .groupBy(*_FILE, "raw_text")
+        .agg(
+            F.expr("sum(if(width >= 0, count, 0)) AS n_lines"),
+            F.expr("sum(if(width = 0, count, 0)) AS n_empty"),
+            F.expr(f"sum(if({is_ragged}, count, 0)) AS n_ragged"),
+        )
+    )
+
+
 def _first_deliveries(lines: DataFrame) -> DataFrame:
     """Count each file's lines whose text stands in no earlier file of the feed.
 

@@ -5,9 +5,18 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rowcast.session import settings
+
 OK = "ok"
 ACCEPTED, QUARANTINED = "accepted", "quarantined"
 
+WRITE_SETTINGS = {
+    # With a file open per part, a task need not sort its rows first.
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
+    # Checking many columns can generate a method that is too long for the JIT compiler.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+}
+
 
 class Screened(NamedTuple):
     """Rows that passed their checks, and rows that did not. Both have a ``reason`` column."""
@@ -26,7 +35,8 @@ class Screened(NamedTuple):
 
 def write_parts(df: DataFrame, column: str, folder: str) -> DataFrame:
     """Write a Parquet table ``<folder>/<column>=<value>`` per value; return the stored rows."""
-    df.write.partitionBy(column).parquet(folder)
+    with settings(df.sparkSession, WRITE_SETTINGS):
+        df.write.partitionBy(column).parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 

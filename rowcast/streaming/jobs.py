@@ -142,7 +142,8 @@ class DailyAccuracy(StreamJob):
         rows = (
             models.score(new_trials)
             .withColumn("prediction", exceeds("probability", 0.5))
-            .selectExpr("model_name", "start_day", *(f"{n} AS {name}" for name, n in counts.items()))
+            .withColumns({name: F.expr(count) for name, count in counts.items()})
+            .select("model_name", "start_day", *counts)
         )
         earlier = self._daily.read(before=batch_id)
         if earlier is not None:
@@ -193,7 +194,7 @@ class HouseScreening(_RunningAggregate):
 
 
 class UsageRefit(_RunningAggregate):
-    """Keeps a least-squares usage model per country group. The state is each group's covariances."""
+    """Keeps a least-squares usage model per country group, with its covariances as the state."""
 
     table = subscribers.TABLE
 

@@ -80,7 +80,7 @@ class StreamJob(ABC):
         return self.result()
 
     def _stored_files(self, at_least: int) -> tuple[str, list[str]]:
-        """The table's folder and files. A batch takes whole files, so too few are split up first."""
+        """The table's folder and files. A batch takes whole files, so too few are split first."""
         stored = read_table(self.spark, self.data_dir, self.table)
         if len(files := stored.inputFiles()) >= max(at_least, 2):
             return table_path(self.data_dir, self.table), files

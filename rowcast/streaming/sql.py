@@ -36,6 +36,8 @@ HOUSE_STATISTICS_SQL = union_all(
     f"""SELECT '{column}' AS column_name, count(x) AS n_values, avg(x) AS mean,
         stddev_samp(x) AS stddev, min(x) AS min_value, max(x) AS max_value,
         {pearson("coalesce(x, 0)", "y")} AS r_price
-    FROM (SELECT {finite_or(column, "NULL")} AS x, {finite_or("price", "0")} AS y FROM house_sales)"""
+    FROM (
+        SELECT {finite_or(column, "NULL")} AS x, {finite_or("price", "0")} AS y FROM house_sales
+    )"""
     for column in SCREENED
 )

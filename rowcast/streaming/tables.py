@@ -76,8 +76,8 @@ class SnapshotTable:
 class UpsertTable(SnapshotTable):
     """A large table with one row per key: that with the greatest ``version`` columns.
 
-    A batch writes only its own rows, so its cost follows the batch and not the table. Reading merges
-    them into the last full version, and every ``merge_every`` batches that result is stored.
+    A batch writes only its own rows, so its cost follows the batch and not the table. Reading
+    merges them into the last full version, and every ``merge_every`` batches that result is stored.
     """
 
     def __init__(

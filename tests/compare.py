@@ -61,7 +61,7 @@ def _sort_key(row: Sequence) -> tuple:
 
 def _close(got, wanted, tolerance: float) -> bool:
     if isinstance(got, list | tuple) and isinstance(wanted, list | tuple):
-        return len(got) == len(wanted) and all(_close(*pair, tolerance) for pair in zip(got, wanted))
+        return len(got) == len(wanted) and all(_close(a, b, tolerance) for a, b in zip(got, wanted))
     if isinstance(got, float) and isinstance(wanted, float):
         both_nan = math.isnan(got) and math.isnan(wanted)
         return both_nan or math.isclose(got, wanted, rel_tol=tolerance, abs_tol=tolerance)

@@ -77,7 +77,8 @@ def test_selection_passes_over_twins_and_constants(spark):
         "id AS b", "3 * id AS a", "1 AS flat", "id % 2 AS odd", "id + 40 * (id % 2) AS y"
     )
     candidates = ["b", "a", "flat", "odd"]
-    assert column_of(selection.forward_selection(df, "y", candidates), "column_name") == ["a", "odd"]
+    chosen = selection.forward_selection(df, "y", candidates)
+    assert column_of(chosen, "column_name") == ["a", "odd"]
     assert selection.forward_selection(df, "flat", ["a", "b"]).isEmpty()
     assert selection.screen_features(df, "y", candidates).drop("r").collect() == [
         ("a", 1, "kept", None),
@@ -88,7 +89,8 @@ def test_selection_passes_over_twins_and_constants(spark):
 
 
 def test_an_unknown_check_result_counts_as_a_failure(spark):
-    df = local_table(spark, [(False, 1), (True, None), (None, 1), (False, None)], "gone boolean, n int")
+    rows = [(False, 1), (True, None), (None, 1), (False, None)]
+    df = local_table(spark, rows, "gone boolean, n int")
     checks = [Check("not_active", "NOT gone"), Check("no_number", "n > 0")]
     assert passing(df, checks).collect() == [(False, 1)]
     reasons = column_of(df, first_failure(checks, F.lit("ok")))
@@ -123,6 +125,12 @@ def test_codes_follow_frequency_then_text_order(spark):
     assert codebook.categories() == {"s": ("c", "～", "😀"), "n": ("3", "10", "2")}
 
 
+def test_an_integer_matches_only_the_text_that_it_is_written_as(spark):
+    texts = ["007", "7.0", "+7", "-0", "7\n", "9" * 30, "4294967303", "-7", "0"]
+    df = local_table(spark, [(7,), (-7,), (0,), (None,)], "n int")
+    assert column_of(Codebook.of(spark, {"n": texts}).encode(df), "n_code") == [None, 7, 8, None]
+
+
 def test_unseen_values_set_no_indicator_unless_they_are_an_error(spark):
     codebook = Codebook.of(spark, {"s": ["c", "a", "b"]})
     df = local_table(spark, [("c",), ("a",), ("b",), ("z",), (None,)], "s string")
@@ -206,7 +214,7 @@ def test_rates_of_a_label_that_never_occurs_are_null(spark):
 
 
 def test_auc_equals_the_unbinned_evaluator_and_the_loss_stays_finite(spark):
-    scored = spark.range(500).selectExpr("int(id % 3 = 0) AS label", "(id % 12 - 5) * 1e5D AS score")
+    scored = spark.range(500).selectExpr("int(id % 3 = 0) label", "(id % 12 - 5) * 1e5D score")
     quality = metrics.ranking_quality(scored).first()
     evaluator = BinaryClassificationEvaluator(rawPredictionCol="score", numBins=0)
     assert quality.auc == pytest.approx(evaluator.evaluate(scored))

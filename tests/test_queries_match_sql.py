@@ -16,7 +16,6 @@ from rowcast.plans.subscribers import examples as subscriber_examples
 from rowcast.plans.subscribers import profile as subscriber_profile
 from rowcast.plans.subscribers import saved_models as subscriber_models
 from rowcast.plans.subscribers import sql as subscriber_sql
-from rowcast.plans.trials import conversion
 from rowcast.plans.trials import examples as trial_examples
 from rowcast.plans.trials import profile as trial_profile
 from rowcast.plans.trials import saved_models as trial_models

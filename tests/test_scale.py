@@ -10,7 +10,7 @@ from rowcast.operators import encoding, lookup, ordering
 from rowcast.operators.bounded import checkpoint_and_measure, fetch
 from rowcast.plans.exports import loading
 from rowcast.plans.houses import examples as house_examples
-from rowcast.plans.houses import pricing
+from rowcast.plans.houses import pricing, screening
 from rowcast.plans.houses import saved_models as house_models
 from rowcast.plans.subscribers import examples as subscriber_examples
 from rowcast.plans.subscribers import saved_models as subscriber_models
@@ -28,6 +28,7 @@ def nothing_is_small(spark, monkeypatch):
     """Lower every size bound so far that the test tables exceed it."""
     monkeypatch.setattr(lookup, "MAX_INLINE_ENTRIES", 2)
     monkeypatch.setattr(lookup, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(lookup, "ROWS_PER_SALT", 100)
     monkeypatch.setattr(encoding, "MAX_LOCAL_CATEGORIES", 2)
     monkeypatch.setattr(ordering, "MAX_WINDOW_ROWS", 40)
     monkeypatch.setattr(terms, "MAX_INLINE_TERMS", 2)
@@ -92,6 +93,23 @@ def test_scoring_and_encoding_are_one_scan_without_shuffle_or_python(spark, smal
     assert not re.search("Exchange|Join|Python", plan)
 
 
+@pytest.mark.parametrize(
+    "query",
+    [
+        house_examples.house_frozen_feature_vectors,
+        house_models.house_price_scores,
+        screening.house_feature_screening,
+        screening.house_pairwise_correlations,
+        trial_models.trial_conversion_scores,
+    ],
+    ids=lambda query: query.__name__,
+)
+def test_no_generated_method_is_too_long_for_the_jit_compiler(spark, small_dir, query, capsys):
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        query(spark, small_dir).explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) <= 8000
+
+
 def test_metrics_push_their_filter_down_and_read_only_what_they_need(spark, small_dir):
     with settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
         plan = physical_plan(subscriber_models.inactivity_confusion_counts(spark, small_dir))

@@ -36,7 +36,8 @@ def test_price_error_quantiles(spark, any_dir):
     errors = sql_frame(
         any_dir,
         f"""SELECT model_name, grade, abs(price - prediction) AS miss
-        FROM ({house_sql.PRICE_SCORES_SQL}) JOIN (SELECT DISTINCT * FROM house_sales) USING (sale_id)
+        FROM ({house_sql.PRICE_SCORES_SQL})
+        JOIN (SELECT DISTINCT * FROM house_sales) USING (sale_id)
         WHERE isfinite(miss) AND grade IS NOT NULL""",
     ).groupby(["model_name", "grade"])
     quantiles = approx_price_error_quantiles(spark, any_dir).collect()
@@ -61,6 +62,7 @@ def test_distinct_values(spark, any_dir):
 
 def test_distinct_estimate_ignores_copies_and_partitioning(spark):
     ids = spark.range(0, 200_000, numPartitions=1)
-    once, twice = (approx_distinct_counts(df).first() for df in (ids, ids.union(ids).repartition(9)))
+    doubled = ids.union(ids).repartition(9)
+    once, twice = (approx_distinct_counts(df).first() for df in (ids, doubled))
     assert once.n_distinct == twice.n_distinct
     assert abs(once.n_distinct - 200_000) < 10_000

@@ -84,6 +84,43 @@ def test_command_line_job_writes_its_result_and_reports(spark, tmp_path):
         cli.main(command)
 
 
+@pytest.mark.parametrize(
+    ("name", "label", "figures"),
+    [
+        ("repetitions", "no_of_reps", {"model": "prediction"}),
+        ("prices", "price", {"model": "prediction"}),
+        ("usage", "next_month_views", {"model": "prediction"}),
+        ("inactivity", "next_month_views", {"model": "probability"}),
+        ("conversion", "payments_made", {m: f"{m}_probability" for m in ("tree", "forest")}),
+    ],
+)
+def test_a_saved_model_scores_unlabelled_rows_as_its_job_did(
+    spark, small_dir, tmp_path, name, label, figures
+):
+    cli.main(f"job {name} --data {small_dir} --output {tmp_path}/job".split())
+    unlabelled = read_table(spark, small_dir, cli.JOBS[name].table).drop(label)
+    untrimmed = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    unlabelled.write.csv(f"{tmp_path}/new", header=True, **untrimmed)
+    inputs = f"--model {tmp_path}/job/model --csv {tmp_path}/new"
+    cli.main(f"score {name} {inputs} --output {tmp_path}/scores".split())
+
+    fitted, scored = (spark.read.parquet(f"{tmp_path}/{run}/result") for run in ("job", "scores"))
+    key = fitted.columns[0]
+    figure = "probability" if "probability" in scored.columns else "prediction"
+    for model_name, column in figures.items():
+        # Rows that lack only their label are scored too, but the job had to leave them out.
+        own = scored.where(f"model_name = '{model_name}'").join(fitted, key, "semi")
+        assert_same_rows(own.select(key, figure).collect(), fitted.select(key, column).collect())
+
+
+def test_screening_takes_in_columns_that_only_the_export_has(spark, tmp_path):
+    # Made-up sales.
+    (tmp_path / "sales.csv").write_text("id,price,sqft_basement,grade\n1,10,1,7\n2,30,2,9\n")
+    screened = house_feature_screening(spark, tmp_path / "sales.csv").where("report = 'price'")
+    expected = [("price", 1.0), ("sqft_basement", 1.0)]
+    assert_same_rows(screened.select("column_name", "figure").collect(), expected)
+
+
 def test_command_line_lists_and_runs_queries_and_streams(spark, odd_dir, tmp_path, capsys):
     cli.main(["list"])
     cli.main(["query", "trial_country_code_lookup", "--data", odd_dir])

@@ -1,5 +1,8 @@
 """The least-squares and logistic trainers: agreement with MLlib, and degenerate inputs."""
 
+from pathlib import Path
+from urllib.parse import urlparse
+
 import numpy as np
 import pytest
 from hypothesis import given, settings
@@ -16,6 +19,7 @@ from rowcast.models.tuning import cross_validate, fit_one, grid_search, index_of
 from rowcast.models.wide import WideLinearTrainer, WideLogisticTrainer
 from rowcast.operators.encoding import Features
 from rowcast.plans.subscribers import examples
+from rowcast.session import shared_folder
 from tests.compare import assert_same_rows
 
 GRID = penalty_grid([0.05])
@@ -95,6 +99,23 @@ def test_values_far_from_zero_lose_no_precision(spark):
     assert model.weights == pytest.approx([3.0], rel=1e-12)
 
 
+@pytest.mark.parametrize("gap", ["NULL", "double('nan')", "double('-inf')"])
+def test_an_incomplete_row_is_an_error_only_in_a_part_that_is_used(spark, gap):
+    rows = spark.range(50).selectExpr(f"if(id = 7, {gap}, id) x", "id label", "id % 2 part")
+    trainer = linear_trainer(rows, Features(("x",)))
+    assert fit_one(trainer, [0]).weights == pytest.approx([1.0])
+    with pytest.raises(ValueError, match="x is null or not finite"):
+        fit_one(trainer, [0, 1])
+
+
+def test_the_logistic_trainer_leaves_nothing_in_the_shared_folder(spark):
+    shared = Path(urlparse(shared_folder(spark)).path)
+    before = set(shared.iterdir())
+    with logistic_trainer(made_up(spark, "id AS x", "id % 2 AS label"), Features(("x",))):
+        assert len(set(shared.iterdir()) - before) == 1
+    assert set(shared.iterdir()) == before
+
+
 def test_a_constant_label_is_its_own_prediction(spark):
     trainer = linear_trainer(made_up(spark, "id AS x", "0.7D AS label"), Features(("x",)))
     model = fit_one(trainer, ["all"], Penalty(0.1, 0.5))

@@ -13,9 +13,10 @@ from rowcast.models.trees import Node, Tree, TreeModels
 from rowcast.operators.encoding import Codebook, Features, mllib_vectors
 from rowcast.plans.trials import conversion, examples, saved_models
 from rowcast.plans.trials import sql as trial_sql
+from rowcast.reports import local_table
 from rowcast.sources.tables import read_table
 from tests import brute_force as brute
-from tests.compare import assert_matches_sql, assert_same_rows
+from tests.compare import assert_matches_sql, assert_same_rows, physical_plan
 
 
 def meets(rows: pd.DataFrame, rule: str) -> np.ndarray:
@@ -165,10 +166,11 @@ def test_models_survive_the_trip_through_a_node_table(spark, small_dir):
     assert TreeModels.from_table(models.node_table(spark), examples.FEATURES) == models
 
 
-def test_large_forests_are_walked_with_joins_to_the_same_result(spark, odd_dir, monkeypatch):
+def test_large_forests_are_walked_in_arrays_to_the_same_result(spark, odd_dir, monkeypatch):
     monkeypatch.setattr(trees, "MAX_INLINE_NODES", 10)
     scores = saved_models.trial_conversion_scores(spark, odd_dir)
     assert_matches_sql(scores, odd_dir, trial_sql.CONVERSION_SCORES_SQL)
+    assert "Exchange" not in physical_plan(scores)
     segments = saved_models.saved_tree_segments(spark, odd_dir).drop("rule_text")
     assert_matches_sql(segments, odd_dir, trial_sql.SEGMENT_COUNTS_SQL)
 
@@ -177,3 +179,45 @@ def test_saved_rules_select_the_rows_that_reach_their_leaves(spark, odd_dir):
     rows = brute.trial_rows(odd_dir)
     for leaf in saved_models.saved_tree_segments(spark, odd_dir).collect():
         assert meets(rows, leaf.rule_text).sum() == leaf.n_rows
+
+
+def test_a_forest_of_fifty_thousand_nodes_scores_like_a_plain_walk(spark):
+    rng = np.random.default_rng(3)
+    kinds = ["O'Neil", "😀", "", "${x}"]
+
+    def random_node(number: int) -> Node:
+        if number >= 512:
+            return Node(rng.random())
+        if rng.random() < 0.2:
+            return Node(0.5, "kind", left_groups=tuple(rng.choice(kinds, 2).tolist()))
+        return Node(0.5, "xy"[rng.integers(2)], float(rng.integers(10)))
+
+    def share(tree: Tree, row: dict) -> float:
+        number = trees.ROOT
+        while (node := tree.nodes[number]).feature != trees.LEAF:
+            value = row[node.feature]
+            left = value in node.left_groups if node.left_groups else value <= node.threshold
+            number = 2 * number + (not left)
+        return node.share
+
+    forest = [Tree({number: random_node(number) for number in range(1, 1024)}) for _ in range(50)]
+    rows = [(kind, x, 9 - x) for kind in [*kinds, "unseen", None] for x in range(10)]
+    models = TreeModels.of(Features(("x", "kind", "y"), ("kind",)), {"forest": forest})
+    scored = models.score(local_table(spark, rows, "kind string, x int, y int")).collect()
+    expected = [np.mean([share(tree, row.asDict()) for tree in forest]) for row in scored]
+    assert len(scored) == len(rows)
+    assert [row.probability for row in scored] == pytest.approx(expected)
+
+
+@pytest.mark.parametrize("few_rows", [False, True])
+def test_a_row_without_a_number_gets_no_probability(spark, few_rows):
+    stump = Tree({1: Node(0.5, "x", threshold=1.0), 2: Node(0.25), 3: Node(0.75)})
+    models = TreeModels.of(Features(("x",)), {"stump": [stump]})
+    scored = models.score(local_table(spark, [(1,), (2,), (None,)], "x int"), few_rows)
+    assert [row.probability for row in scored.collect()] == [0.25, 0.75, None]
+
+
+def test_a_tree_refuses_to_learn_from_a_null_category(spark):
+    rows = spark.range(9).selectExpr("id", "nullif(id % 3, 0) AS kind", "1 AS label", "'a' AS part")
+    with pytest.raises(ValueError, match="kind is null"):
+        TreeTrainer(rows, Features(("id", "kind"), ("kind",)), ["a"])
