@@ -160,6 +160,14 @@ class Confusion(NamedTuple):
         unexplained = _share(errors * self.n_rows, positives * (self.n_rows - positives))
         return None if unexplained is None else 1 - unexplained
 
+    def rates(self) -> Report:
+        """The true- and false-positive rate, with each label in turn as the positive one."""
+        rows = []
+        for label, view in enumerate([Confusion(*reversed(self)), self]):
+            n_others = view.false_positives + view.true_negatives
+            rows.append((label, view.recall, _share(view.false_positives, n_others)))
+        return Report("label int, true_positive_rate double, false_positive_rate double", rows)
+
     def counts(self) -> Report:
         """A row per label and prediction that occur together."""
         rows = [(cell // 2, cell % 2, n_rows) for cell, n_rows in enumerate(self) if n_rows]

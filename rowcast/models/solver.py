@@ -39,8 +39,15 @@ def newton_step(
 
 def has_full_rank(products: np.ndarray, scale: np.ndarray) -> bool:
     """Whether no term is constant or a combination of the others."""
-    spreads = np.linalg.eigvalsh(_standardised(_centred(products), scale))
-    return bool(scale.all() and (spreads > COLLINEAR).all())
+    return bool(scale.all()) and _is_regular(_standardised(_centred(products), scale))
+
+
+def _is_regular(curvature: np.ndarray) -> bool:
+    try:
+        np.linalg.cholesky(curvature - COLLINEAR * np.eye(len(curvature)))
+    except np.linalg.LinAlgError:
+        return False
+    return True
 
 
 def _centred(products: np.ndarray) -> np.ndarray:
@@ -56,6 +63,8 @@ def _standardised(covariance: np.ndarray, scale: np.ndarray) -> np.ndarray:
 
 def _least_norm(curvature: np.ndarray, pull: np.ndarray) -> np.ndarray:
     """Solve ``curvature @ b = pull``, leaving the directions that the data do not fix at 0."""
+    if _is_regular(curvature):
+        return np.linalg.solve(curvature, pull)
     spreads, directions = np.linalg.eigh(curvature)
     fixed = spreads > COLLINEAR
     return directions[:, fixed] @ (pull @ directions[:, fixed] / spreads[fixed])
@@ -74,23 +83,36 @@ def _lasso(curvature: np.ndarray, pull: np.ndarray, l1: float, b: np.ndarray) ->
         for j, row in enumerate(curvature):
             wanted = pull[j] - row @ b + row[j] * b[j]
             b[j] = (wanted - min(max(wanted, -l1), l1)) / row[j]
-        _solve_with_fixed_signs(curvature, pull, l1, b)
-        if (np.abs(pull - curvature @ b)[b == 0] <= l1 + tolerance).all():
+        b = _solve_non_zero(curvature, pull, l1, b)
+        slope = pull - curvature @ b
+        if (np.abs(slope - l1 * np.sign(b)) <= l1 * (b == 0) + tolerance).all():
             return b
     raise ArithmeticError("The penalised weights did not converge.")
 
 
-def _solve_with_fixed_signs(
+def _solve_non_zero(
     curvature: np.ndarray, pull: np.ndarray, l1: float, b: np.ndarray
-) -> None:
-    """Move the non-zero weights to their optimum in place, dropping any that reach 0 on the way."""
-    while (used := np.flatnonzero(b)).size:
-        signs = np.sign(b[used])
-        target = np.linalg.solve(curvature[np.ix_(used, used)], pull[used] - l1 * signs)
-        flips = np.flatnonzero(target * signs < 0)
+) -> np.ndarray:
+    """Bring the non-zero weights to their optimum, by feature-sign search (Lee et al., 2007).
+
+    Each step aims at the optimum for the current signs. If some would flip on the way there, it
+    takes the best of: each point where one is 0, the aim with all of them at 0, and the aim.
+    """
+    for _ in range(len(b)):
+        used, aim = np.flatnonzero(b), np.zeros_like(b)
+        slope = pull[used] - l1 * np.sign(b[used])
+        aim[used] = np.linalg.solve(curvature[np.ix_(used, used)], slope)
+        flips = np.flatnonzero(aim * b < 0)
         if not flips.size:
-            b[used] = target
-            return
-        reach = b[used[flips]] / (b[used[flips]] - target[flips])
-        b[used] += reach.min() * (target - b[used])
-        b[used[flips[reach.argmin()]]] = 0.0
+            return aim
+        stops = b + np.outer(b[flips] / (b[flips] - aim[flips]), aim - b)
+        stops[np.arange(flips.size), flips] = 0.0
+        choices = np.vstack([stops, np.where(aim * b > 0, aim, 0.0), aim])
+        moves = choices - b
+        gains = l1 * (np.abs(b) - np.abs(choices)).sum(axis=1)
+        gains += ((pull - curvature @ b - moves @ curvature / 2) * moves).sum(axis=1)
+        if gains.max() <= 0:
+            # Only floating-point error can hide the gain of dropping the first weight to flip.
+            gains = gains[: flips.size]
+        b = choices[gains.argmax()]
+    return b

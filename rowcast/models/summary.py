@@ -21,7 +21,11 @@ from rowcast.models.fitted import Design, FittedModel, Parts
 from rowcast.operators.correlation import typical_values
 from rowcast.operators.encoding import Features, in_code_order
 
+# What comes back to Python: at most this many cells, and this many sums in all of them.
 MAX_CELLS = 100_000
+MAX_SUMS = 4_000_000
+# The sums per cell grow with the square of the numbers, and a solve with the cube of the terms.
+MAX_NUMBERS = 24
 MAX_TERMS = 2048
 
 # Layout of a cross-product matrix: the constant 1, the label, then the terms of the design.
@@ -114,13 +118,16 @@ class Summary:
 
 
 def summarise(rows: DataFrame, features: Features) -> Summary | None:
-    """Summarise rows in one scan; None if they have too many categories to hold the result."""
+    """Summarise all rows in one scan; None if the result would exceed one of the bounds."""
+    if len(features.numeric) > MAX_NUMBERS:
+        return None
     columns = ["label", *features.numeric]
     origins = typical_values(rows, columns)
     values = [finite_or(column, literal(math.nan)) for column in columns]
     numbers = [f"x{index}" for index in range(len(values))]
     levels = [f"level{index}" for index in range(len(features.categorical))]
-    pairs = combinations_with_replacement(["1D", *numbers], 2)
+    pairs = list(combinations_with_replacement(["1D", *numbers], 2))
+    max_cells = min(MAX_CELLS, MAX_SUMS // len(pairs))
     cells = (
         rows.selectExpr(
             "part",
@@ -134,11 +141,11 @@ def summarise(rows: DataFrame, features: Features) -> Summary | None:
             F.expr(f"{array_of(f'max({x})' for x in numbers)} AS highs"),
         )
         .withColumns({name: F.expr(f"string({name})") for name in levels})
-        .limit(MAX_CELLS + 1)
+        .limit(max_cells + 1)
         .toArrow()
     )
     categories = [Levels.of(cells[name]) for name in levels]
-    if cells.num_rows > MAX_CELLS or sum(len(found.values) for found in categories) > MAX_TERMS:
+    if cells.num_rows > max_cells or sum(len(found.values) for found in categories) > MAX_TERMS:
         return None
     return Summary(
         features,

@@ -88,7 +88,7 @@ def regression_report(
 
 
 def classification_reports(trainer: Trainer, model: FittedModel) -> dict[str, Report]:
-    """A logistic model's rates on each side that has rows, and its counts on the holdout."""
+    """A logistic model's rates on each side that has rows, and by label on the holdout."""
     results = {side: trainer.evaluate([model], parts)[0] for side, parts in SIDES.items()}
     rates = [
         (side, counts.n_rows, counts.accuracy, counts.recall, counts.precision)
@@ -99,6 +99,7 @@ def classification_reports(trainer: Trainer, model: FittedModel) -> dict[str, Re
     return {
         "metrics": Report(f"split_name string, n_rows bigint, {figures}", rates),
         "holdout_counts": results[HOLDOUT].counts(),
+        "holdout_rates": results[HOLDOUT].rates(),
     }
 
 

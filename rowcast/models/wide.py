@@ -1,12 +1,13 @@
-"""Trainers for designs with too many categories for a cross-product matrix.
+"""Trainers for designs with too many categories or numbers to summarise.
 
-They hand sparse vectors to MLlib, which needs more passes but memory only in proportion to the
-number of terms. MLlib does not tell whether a fit is unique, so these fits are taken to be.
+They hand sparse vectors to MLlib, which takes any number of terms but makes its own passes for each
+penalty. MLlib does not tell whether a fit is unique, so these fits are taken to be.
 """
 
 import math
-from collections.abc import Hashable, Iterator, Sequence
+from collections.abc import Callable, Hashable, Iterator, Sequence
 from contextlib import contextmanager
+from functools import partial
 
 import numpy as np
 from pyspark.ml.classification import LogisticRegression
@@ -21,11 +22,14 @@ from rowcast.models.terms import LinearModels
 from rowcast.operators.encoding import Codebook, Features, mllib_vectors
 from rowcast.operators.metrics import confusion_counts, regression_metrics
 from rowcast.operators.reshape import union_all
-from rowcast.session import cached
+from rowcast.session import cached, side_by_side
 
 # Log-odds at which a probability is 0 or 1 to double precision.
 CERTAINTY = 40.0
 
+# Fits at a time. More fill the pauses between iterations, but each caches its own scaled rows.
+PARALLEL_FITS = 4
+
 _PRECISION = {"maxIter": 500, "tol": 1e-10}
 
 
@@ -61,6 +65,12 @@ class _WideTrainer:
         with cached(vectors.select("label", "features")) as examples:
             yield examples
 
+    def _fit_all(
+        self, fit: Callable[[Penalty], FittedModel], penalties: Sequence[Penalty]
+    ) -> list[FittedModel]:
+        fits = [partial(fit, penalty) for penalty in penalties]
+        return side_by_side(self._rows.sparkSession, fits, at_most=PARALLEL_FITS)
+
     def _scored(self, models: Sequence[FittedModel], parts: Parts, output: str) -> DataFrame:
         """One row per row and model; a model's name is its position."""
         spark = self._rows.sparkSession
@@ -82,14 +92,15 @@ class WideLinearTrainer(_WideTrainer):
                 return [FittedModel.constant(design, penalty, None) for penalty in penalties]
             sample_scale = examples.select(Summarizer.std(examples.features)).first()[0].toArray()
             scale = sample_scale * math.sqrt((n_rows - 1) / n_rows)
-            models = []
-            for penalty in penalties:
-                fit = LinearRegression(**_parameters(penalty)).fit(examples)
-                weights = fit.coefficients.toArray()
-                objective = fit.summary.meanSquaredError / 2
+
+            def fit(penalty: Penalty) -> FittedModel:
+                found = LinearRegression(**_parameters(penalty)).fit(examples)
+                weights = found.coefficients.toArray()
+                objective = found.summary.meanSquaredError / 2
                 objective += penalty.cost(weights * scale, deviation or 1.0)
-                models.append(FittedModel(design, penalty, fit.intercept, weights, objective))
-            return models
+                return FittedModel(design, penalty, found.intercept, weights, objective)
+
+            return self._fit_all(fit, penalties)
 
     def evaluate(self, models: Sequence[FittedModel], parts: Parts) -> list[RegressionScores]:
         metrics = regression_metrics(self._scored(models, parts, "prediction"), ["model_name"])
@@ -112,12 +123,13 @@ class WideLogisticTrainer(_WideTrainer):
             if n_hits in (0, n_rows):
                 intercept = one_class_intercept(n_rows, n_hits)
                 return [FittedModel.constant(design, penalty, intercept) for penalty in penalties]
-            models = []
-            for penalty in penalties:
-                fit = LogisticRegression(**_parameters(penalty)).fit(examples)
-                weights, objective = fit.coefficients.toArray(), fit.summary.objectiveHistory[-1]
-                models.append(FittedModel(design, penalty, fit.intercept, weights, objective))
-            return models
+
+            def fit(penalty: Penalty) -> FittedModel:
+                found = LogisticRegression(**_parameters(penalty)).fit(examples)
+                weights, history = found.coefficients.toArray(), found.summary.objectiveHistory
+                return FittedModel(design, penalty, found.intercept, weights, history[-1])
+
+            return self._fit_all(fit, penalties)
 
     def evaluate(self, models: Sequence[FittedModel], parts: Parts) -> list[Confusion]:
         scored = self._scored(models, parts, "score").withColumn("prediction", exceeds("score", 0))

@@ -16,6 +16,7 @@ from rowcast.reports import JobResult
 from rowcast.sources.csv_files import Source, read_input
 from rowcast.sources.tables import read_table
 
+# The penalty strengths to try, each as ridge, elastic net and lasso.
 GRID = penalty_grid([0.01, 0.1, 0.5])
 TUNING_SPLIT = Split("sale_id", holdout=0.2, validation=0.2, portable=False)
 

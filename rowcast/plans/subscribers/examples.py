@@ -24,6 +24,7 @@ RECENCY = ("observation_date", "observation_id")
 IS_ACTIVE = Check("not_active", "NOT is_cancelled")
 CHECKS = (IS_ACTIVE, Check("no_feature", all_finite("age")))
 
+# The penalty strengths that both models try, each as ridge, elastic net and lasso.
 GRID = penalty_grid([0.01, 0.1, 0.3, 0.5, 0.7, 1.0])
 TUNING_SPLIT = Split("observation_id", holdout=0.1, validation=0.1, portable=False)
 VALIDATION_SPLIT = Split("observation_id", validation=0.1)

@@ -32,7 +32,7 @@ def fit_inactivity(
     """Tune the classifier on the training side, and give the snapshots of both sides their risk.
 
     Reports: rows ``left_out`` by reason, ``candidates``, ``best_settings``, ``coefficients``,
-    ``metrics`` (accuracy, recall and precision per side) and ``holdout_counts``.
+    ``metrics`` (accuracy, recall and precision per side), ``holdout_counts`` and ``holdout_rates``.
     """
     rows = with_inactivity_label(views)
     in_parts = rows.withColumn("part", first_failure(CHECKS, split.part()))

@@ -95,8 +95,10 @@ def settings(spark: SparkSession, overrides: Mapping[str, str]) -> Iterator[None
                 spark.conf.set(key, value)
 
 
-def side_by_side(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
+def side_by_side(
+    spark: SparkSession, actions: Iterable[Callable[[], Result]], at_most: int | None = None
+) -> list[Result]:
     """Submit independent Spark actions together, so that one's last tasks leave no core idle."""
-    with ThreadPoolExecutor() as pool:
+    with ThreadPoolExecutor(at_most) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]

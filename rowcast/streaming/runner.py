@@ -16,6 +16,8 @@ from rowcast.sources.tables import read_table, table_path, table_schema
 from rowcast.streaming.tables import SnapshotTable
 
 REPLAY_BATCHES = 3
+# A backlog is taken in batches of at most this many files, so a failure repeats only that much.
+MAX_FILES_PER_BATCH = 5_000
 
 # Spark would otherwise skip any file that is a week older than the newest one it has seen.
 _ANY_AGE = "36500d"
@@ -57,7 +59,8 @@ class StreamJob(ABC):
     def arrivals(self, landing: str, **options: str | int) -> DataFrame:
         """The Parquet files of a folder as a stream, by the table's declared schema."""
         reader = self.spark.readStream.schema(table_schema(self.table))
-        return reader.options(maxFileAge=_ANY_AGE, **options).parquet(landing)
+        defaults = {"maxFileAge": _ANY_AGE, "maxFilesPerTrigger": MAX_FILES_PER_BATCH}
+        return reader.options(**defaults | options).parquet(landing)
 
     def catch_up(self, landing: str, **options: str | int) -> None:
         """Process the files in ``landing`` that the job has not seen yet, then stop."""
@@ -76,7 +79,7 @@ class StreamJob(ABC):
             first_name = unquote(min(files).rsplit("/", 1)[-1])
             self.catch_up(landing, pathGlobFilter=_GLOB_SYNTAX.sub(r"\\\g<0>", first_name))
         files_per_batch = math.ceil((len(files) - 1) / max(n_batches - 1, 1))
-        self.catch_up(landing, maxFilesPerTrigger=max(files_per_batch, 1))
+        self.catch_up(landing, maxFilesPerTrigger=min(max(files_per_batch, 1), MAX_FILES_PER_BATCH))
         return self.result()
 
     def _stored_files(self, at_least: int) -> tuple[str, list[str]]:

@@ -205,6 +205,7 @@ def test_classification_figures_agree_between_tables_and_counts(spark):
     assert own == pytest.approx((*figures, 0.223815), abs=1e-6)
     rates = [(0, 1431, 0.901468, 0.307557, 0.880546), (1, 569, 0.692443, 0.098532, 0.736449)]
     assert_same_rows(metrics.rates_by_label(scored).collect(), rates, 1e-6)
+    assert_same_rows(counts.rates().rows, [(row[0], *row[2:4]) for row in rates], 1e-6)
 
 
 def test_rates_of_a_label_that_never_occurs_are_null(spark):

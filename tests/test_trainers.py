@@ -1,6 +1,7 @@
 """The least-squares and logistic trainers: agreement with MLlib, and degenerate inputs."""
 
 from pathlib import Path
+from unittest.mock import Mock
 from urllib.parse import urlparse
 
 import numpy as np
@@ -61,6 +62,25 @@ def test_logistic_agrees_with_mllib_which_takes_over_wide_designs(snapshots, mon
         assert_same_search(ours, grid_search(wide, GRID, "accuracy"))
 
 
+def test_many_numbers_go_to_mllib(spark):
+    names = tuple(f"x{index}" for index in range(summary.MAX_NUMBERS + 1))
+    columns = [f"pmod(hash(id, '{name}'), 10) AS {name}" for name in names]
+    trainer = linear_trainer(made_up(spark, *columns, "2 * x0 - x7 AS label"), Features(names))
+    assert isinstance(trainer, WideLinearTrainer)
+    expected = [{"x0": 2, "x7": -1}.get(name, 0) for name in names]
+    assert fit_one(trainer, ["all"]).weights == pytest.approx(expected, abs=1e-9)
+
+
+def test_a_light_lasso_on_a_thousand_rare_categories_needs_few_solves(spark, monkeypatch):
+    noise = "1e5D * pmod(hash(id), 7) + 300 * (id % 50) AS label"
+    rows = made_up(spark, "id % 50 AS x", "pmod(hash(id, 1), 1000) AS place", noise, n_rows=4000)
+    trainer = linear_trainer(rows, Features(("x", "place"), ("place",)))
+    monkeypatch.setattr(np.linalg, "solve", Mock(wraps=np.linalg.solve))
+    lasso, plain = (fit_one(trainer, ["all"], Penalty(strength, 1.0)) for strength in (0.01, 0.0))
+    assert np.linalg.solve.call_count < 60
+    assert plain.objective < lasso.objective < plain.objective * (1 + 1e-5)
+
+
 def test_holdout_rows_never_reach_the_model(snapshots):
     rows = examples.with_usage_label(snapshots)
     tampered = rows.repartition(5).withColumns(
