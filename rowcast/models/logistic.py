@@ -47,7 +47,7 @@ def logistic_trainer(rows: DataFrame, features: Features) -> Iterator[Trainer]:
     if summary is None:
         yield WideLogisticTrainer(rows, features)
     else:
-        with scratch_table(_distinct_examples(rows, summary), "logistic-examples") as examples:
+        with scratch_table(_distinct_examples(rows, summary), "examples", ["part"]) as examples:
             yield LogisticTrainer(summary, examples)
 
 
@@ -179,7 +179,8 @@ class LogisticTrainer:
     def _scored(self, design: Design, points: Sequence[np.ndarray], parts: Parts) -> DataFrame:
         """One row per example and ``model``, with its log-odds ``z``.
 
-        The weights travel as constant arrays, so every pass reuses the same generated code.
+        The weights travel as constant arrays and the parts are folders, so every pass reuses the
+        same generated code.
         """
         # A row per model, laid out like a cross-product matrix, with a 0 at the end for slot -1.
         weights = np.pad(np.insert(np.array(points), LABEL, 0.0, axis=1), [(0, 0), (0, 1)])

@@ -11,6 +11,8 @@ from rowcast.operators.lookup import join_lookup
 from rowcast.session import checkpointed
 
 MAX_WINDOW_ROWS = 500_000
+# Spark samples a million rows at most for range bounds, so more blocks would only be uneven.
+MAX_BLOCKS = 50_000
 
 _BUCKETS_PER_PLACE = 8
 
@@ -38,7 +40,7 @@ def running_totals(
         return df.withColumns(so_far(*by) | sums("in_all", group))
 
     # Range bounds come from a sample, so the checkpoint pins each row to its block.
-    ranged = df.repartitionByRange(n_rows // MAX_WINDOW_ROWS + 1, *by, *order)
+    ranged = df.repartitionByRange(min(n_rows // MAX_WINDOW_ROWS + 1, MAX_BLOCKS), *by, *order)
     blocks = checkpointed(ranged.withColumn("_block", F.spark_partition_id()))
     earlier = group.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (

@@ -11,6 +11,7 @@ from rowcast.operators.reshape import union_all
 
 # 2^14 hashes per sketch give a standard error of 0.8%, and exact counts below that many values.
 SKETCH_SIZE_LOG2 = 14
+SKETCH_MERGERS = 512
 
 # The most columns whose statistics Spark still compiles into one tight loop.
 _COLUMNS_PER_LOOP = 10
@@ -72,16 +73,22 @@ def approx_distinct_counts(df: DataFrame) -> DataFrame:
     """Each column's exact count of values and an estimate of the distinct ones.
 
     A theta sketch keeps the smallest hashes, so its estimate depends on the set of values alone.
-    That of ``hll_sketch_agg`` also moves with row order and partitioning.
+    That of ``hll_sketch_agg`` also moves with row order and partitioning. Sketches are merged in
+    two steps, because those of a million input tasks would be too many bytes for one.
     """
-    figures = {}
-    for name in df.columns:
+    partial, figures = [], {}
+    for index, name in enumerate(df.columns):
         hashed = f"if({quoted(name)} IS NULL, NULL, xxhash64({quoted(name)}))"
+        partial.append(f"count({quoted(name)}) AS count{index}")
+        partial.append(f"theta_sketch_agg({hashed}, {SKETCH_SIZE_LOG2}) AS sketch{index}")
+        merged = f"theta_union_agg(merged.sketch{index}, {SKETCH_SIZE_LOG2})"
         figures[name] = {
-            "n_values": f"count({quoted(name)})",
-            "n_distinct": f"theta_sketch_estimate(theta_sketch_agg({hashed}, {SKETCH_SIZE_LOG2}))",
+            "n_values": f"coalesce(sum(merged.count{index}), 0)",
+            "n_distinct": f"theta_sketch_estimate({merged})",
         }
-    return _row_per_column(df, figures)
+    merger = F.spark_partition_id() % SKETCH_MERGERS
+    halfway = df.groupBy(merger).agg(F.expr(f"struct({', '.join(partial)}) AS merged"))
+    return _row_per_column(halfway, figures)
 
 
 def approx_quantiles(

@@ -63,8 +63,9 @@ def read_input(spark: SparkSession, source: Source, table: str) -> DataFrame:
 def _conform(df: DataFrame, table: str) -> DataFrame:
     """Give an inferred table the column names that the jobs use, and a record id if it has none.
 
-    Inferred types stay, except that a column left as text by an empty or stray value is converted,
-    with null for such values. A Parquet copy pins the ids and spares later passes the parsing.
+    Inferred types stay, except that flags may be spelled as 0 and 1 or as true and false, and that
+    a column left as text by an empty or stray value is converted, with null for such values. A
+    Parquet copy pins the ids and spares later passes the parsing.
     """
     declared, aliases = COLUMN_TYPES[table], COLUMN_ALIASES.get(table, {})
     names = [column.lower() for column in df.columns]
@@ -72,8 +73,9 @@ def _conform(df: DataFrame, table: str) -> DataFrame:
         {alias: column for alias, column in aliases.items() if column not in names}
     )
     for column, data_type in df.dtypes:
-        if data_type == "string" and declared.get(column, "string") != "string":
-            df = df.withColumn(column, F.col(column).try_cast(declared[column]))
+        wanted = declared.get(column, data_type)
+        if wanted != data_type and (data_type in ("string", "boolean") or wanted == "boolean"):
+            df = df.withColumn(column, F.col(column).try_cast(wanted))
     record_id = next(iter(declared))
     if record_id not in df.columns:
         df = df.select(F.monotonically_increasing_id().alias(record_id), "*")

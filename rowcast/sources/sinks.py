@@ -5,7 +5,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowcast.session import settings
+from rowcast.session import settings, stored
 
 OK = "ok"
 ACCEPTED, QUARANTINED = "accepted", "quarantined"
@@ -25,9 +25,9 @@ class Screened(NamedTuple):
     quarantined: DataFrame
 
     @classmethod
-    def by_status(cls, stored: DataFrame) -> "Screened":
+    def by_status(cls, rows: DataFrame) -> "Screened":
         accepted, quarantined = (
-            stored.where(F.col("status") == status).drop("status")
+            rows.where(F.col("status") == status).drop("status")
             for status in (ACCEPTED, QUARANTINED)
         )
         return cls(accepted, quarantined)
@@ -36,8 +36,7 @@ class Screened(NamedTuple):
 def write_parts(df: DataFrame, column: str, folder: str) -> DataFrame:
     """Write a Parquet table ``<folder>/<column>=<value>`` per value; return the stored rows."""
     with settings(df.sparkSession, WRITE_SETTINGS):
-        df.write.partitionBy(column).parquet(folder)
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
+        return stored(df, folder, partition_by=[column])
 
 
 def with_status(checked: DataFrame) -> DataFrame:

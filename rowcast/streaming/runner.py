@@ -90,7 +90,6 @@ class StreamJob(ABC):
         pieces = SnapshotTable(self.spark, f"{self.folder}/pieces")
         if not pieces.versions():
             rows_per_file = math.ceil(stored.count() / at_least)
-            with settings(self.spark, {"spark.sql.files.maxRecordsPerFile": str(rows_per_file)}):
-                pieces.publish(stored, batch_id=0)
+            pieces.publish(stored, batch_id=0, maxRecordsPerFile=rows_per_file)
         landing = pieces.versions()[0].path
         return landing, self.spark.read.schema(stored.schema).parquet(landing).inputFiles()

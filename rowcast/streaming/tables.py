@@ -52,14 +52,15 @@ class SnapshotTable:
         versions = self.versions(before)
         return self._spark.read.parquet(versions[-1].path) if versions else None
 
-    def publish(self, rows: DataFrame, batch_id: int) -> None:
-        self._commit(rows, batch_id, FULL)
+    def publish(self, rows: DataFrame, batch_id: int, **write_options: str | int) -> None:
+        """Make ``rows`` the whole table as of this batch."""
+        self._commit(rows, batch_id, FULL, **write_options)
         self._drop_superseded()
 
-    def _commit(self, rows: DataFrame, batch_id: int, kind: str) -> None:
+    def _commit(self, rows: DataFrame, batch_id: int, kind: str, **options: str | int) -> None:
         name = f"{batch_id:09d}-{kind}-{uuid.uuid4().hex}"
         version = Version(batch_id, kind, name, f"{self._folder}/{name}")
-        rows.write.parquet(version.path)
+        rows.write.options(**options).parquet(version.path)
         self._storage.touch(f"{name}/{_MARKER}")
         self._written.append(version)
 
@@ -96,6 +97,7 @@ class UpsertTable(SnapshotTable):
         return self._latest(self._spark.read.parquet(*paths)) if paths else None
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
+        """Add new keys, and replace the stored rows that are older than these."""
         paths = self._live_paths(before=batch_id)
         if len(paths) < self._merge_every:
             self._commit(rows, batch_id, CHANGES)

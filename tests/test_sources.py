@@ -19,7 +19,7 @@ from rowcast.plans.subscribers.usage import subscriber_usage_forecast
 from rowcast.plans.trials.conversion import trial_conversion_models
 from rowcast.reports import local_table
 from rowcast.session import shared_folder
-from rowcast.sources.csv_files import read_csv
+from rowcast.sources.csv_files import read_csv, read_input
 from rowcast.sources.tables import read_table, table_schema
 from tests.compare import assert_same_rows, connect
 
@@ -42,6 +42,13 @@ def test_types_are_inferred_from_the_values(spark, tmp_path):
     assert read_csv(spark, path).collect() == [expected]
 
 
+def test_flags_may_be_spelled_as_numbers_or_as_words(spark, tmp_path):
+    (tmp_path / "views.csv").write_text("is_cancelled,firstSub\n0,true\n1,false\n")
+    views = read_input(spark, tmp_path / "views.csv", "chapter_views").drop("observation_id")
+    assert views.dtypes == [("is_cancelled", "boolean"), ("first_sub", "int")]
+    assert_same_rows(views.collect(), [(False, 1), (True, 0)])
+
+
 def test_files_with_a_reordered_header_are_not_read_together(spark, tmp_path):
     (tmp_path / "a.csv").write_text("p,q\n1,2\n")
     (tmp_path / "b.csv").write_text("q,p\n2,1\n")
