@@ -9,7 +9,7 @@ from collections import Counter, defaultdict
 from collections.abc import Iterable
 from functools import cached_property
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from rowcast.functions.sqltext import array_of, literal, quoted
@@ -17,7 +17,6 @@ from rowcast.operators.bounded import fetch, fetch_if_small
 from rowcast.operators.lookup import join_lookup, value_for_text
 from rowcast.operators.reshape import stack
 from rowcast.reports import local_table
-from rowcast.sources.tables import read_table
 
 INTERCEPT, NUMBER, CATEGORY = "intercept", "number", "category"
 
@@ -98,11 +97,6 @@ class LinearModels:
         return rows.selectExpr(*map(quoted, df.columns), "model_name", total)
 
 
-def read_linear_models(spark: SparkSession, data_dir: str, task: str) -> LinearModels:
-    """The saved models of one task: ``price``, ``usage`` or ``inactivity``."""
-    return LinearModels(read_table(spark, data_dir, "linear_terms").where(F.col("task") == task))
-
-
 def _sum_of(df: DataFrame, terms: Iterable[tuple[str, str, str, float]]) -> str:
     """One model's terms of (kind, feature, category, weight) as a SQL expression over ``df``.
 

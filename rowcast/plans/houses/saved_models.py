@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowcast.functions.sqltext import all_finite, array_of, literal
-from rowcast.models.terms import LinearModels, read_linear_models
+from rowcast.models.terms import LinearModels
 from rowcast.operators.metrics import regression_metrics
 from rowcast.operators.ordering import top_k_distinct
 from rowcast.operators.profile import approx_quantiles
 from rowcast.plans.houses.examples import FEATURES, TABLE, read_examples, with_ratio
+from rowcast.plans.linear_terms import read_linear_models
 from rowcast.sources.tables import read_table
 
 N_LARGEST_ERRORS = 50

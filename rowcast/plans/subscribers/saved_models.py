@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rowcast.functions.columns import exceeds, sigmoid
-from rowcast.models.terms import LinearModels, read_linear_models
+from rowcast.models.terms import LinearModels
 from rowcast.operators import metrics
 from rowcast.operators.ordering import latest_per_key, top_k
 from rowcast.operators.validation import passing
 from rowcast.plans.countries import with_country_group
+from rowcast.plans.linear_terms import read_linear_models
 from rowcast.plans.subscribers.examples import (
     CHECKS,
     RECENCY,

@@ -3,7 +3,6 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowcast.functions.columns import exceeds
 from rowcast.models.tree_training import TreeTrainer
 from rowcast.models.tree_tuning import search_tree_sizes
 from rowcast.models.trees import TreeModels
@@ -50,17 +49,13 @@ def fit_conversion(
     fitted = {"tree": tree, "forest": forest}
     models = TreeModels.of(FEATURES, fitted)
 
-    outputs = []
+    scores = models.with_probabilities(passing(rows, CHECKS))
+    outputs = ["trial_id", split.side().alias("split_name"), "country_group", "label"]
     for name in fitted:
         # Without training rows there is no model, and so no column.
-        probability = models.probability_columns.get(name, "no_model")
-        outputs.append(F.col(probability).alias(f"{name}_probability"))
-        outputs.append(exceeds(probability, 0.5).alias(f"{name}_prediction"))
-    scores = (
-        models.with_probabilities(passing(rows, CHECKS))
-        .withColumn("no_model", F.lit(None).cast("double"))
-        .select("trial_id", split.side().alias("split_name"), "country_group", "label", *outputs)
-    )
+        probability = F.expr(models.probability_columns.get(name, "double(NULL)"))
+        outputs.append(probability.alias(f"{name}_probability"))
+        outputs.append((probability > 0.5).cast("int").alias(f"{name}_prediction"))
 
     n_holdout = trainer.row_counts().get(HOLDOUT, 0)
     accuracies = trainer.accuracies(fitted, [HOLDOUT])
@@ -74,7 +69,7 @@ def fit_conversion(
             [(name, n_holdout, accuracy) for name, accuracy in accuracies.items()],
         ),
     }
-    return JobResult(scores, reports, models)
+    return JobResult(scores.select(*outputs), reports, models)
 
 
 def read_country_groups(spark: SparkSession, source: Source) -> DataFrame | None:

@@ -12,13 +12,14 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from rowcast.functions.columns import exceeds, utc_day
 from rowcast.models.grouped import fit_per_group
-from rowcast.models.terms import INTERCEPT, LinearModels, read_linear_models
+from rowcast.models.terms import INTERCEPT, LinearModels
 from rowcast.models.trees import TreeModels
 from rowcast.operators.correlation import beside_target, pearson
 from rowcast.operators.reshape import stack, with_every_name
 from rowcast.operators.validation import passing
 from rowcast.plans.countries import with_country_group
 from rowcast.plans.houses.screening import CANDIDATES
+from rowcast.plans.linear_terms import read_linear_models
 from rowcast.plans.subscribers import examples as subscribers
 from rowcast.plans.subscribers.saved_models import current_snapshots, with_risk
 from rowcast.plans.trials import examples as trials
@@ -27,7 +28,7 @@ from rowcast.reports import local_table
 from rowcast.sources.csv_lines import parse_by_position
 from rowcast.sources.sinks import Screened, with_status
 from rowcast.sources.tables import COLUMN_TYPES, read_table, table_schema
-from rowcast.streaming.runner import StreamJob
+from rowcast.streaming.runner import REPLAY_BATCHES, StreamJob
 from rowcast.streaming.tables import SnapshotTable, UpsertTable
 
 # For a dozen groups, which every input task has already reduced to a row each.
@@ -40,6 +41,7 @@ STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+IDS_PER_STATE_PARTITION = 50_000_000
 
 TRIAL_FEED_COLUMNS = {
     column: data_type
@@ -127,6 +129,14 @@ class DailyAccuracy(StreamJob):
     def result(self) -> DataFrame:
         return self._daily.read().drop("n_right")
 
+    def replay(self, n_batches: int = REPLAY_BATCHES) -> DataFrame:
+        """Size the state by the backlog first, since Spark cannot repartition it later."""
+        n_ids = read_table(self.spark, self.data_dir, self.table).count()
+        n_cores = self.spark.sparkContext.defaultParallelism
+        n_partitions = max(n_cores, n_ids // IDS_PER_STATE_PARTITION)
+        self.state_settings = STATE_ON_DISK | {"spark.sql.shuffle.partitions": str(n_partitions)}
+        return super().replay(n_batches)
+
     @cached_property
     def _daily(self) -> SnapshotTable:
         return SnapshotTable(self.spark, f"{self.folder}/daily")

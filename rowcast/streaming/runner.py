@@ -35,7 +35,7 @@ class StreamJob(ABC):
 
     table: ClassVar[str]
     # Settings that Spark fixes in the checkpoint when the stream first starts.
-    state_settings: ClassVar[Mapping[str, str]] = {}
+    state_settings: Mapping[str, str] = {}
 
     def __init__(self, spark: SparkSession, data_dir: str, folder: str | None = None):
         self.spark, self.data_dir = spark, data_dir
