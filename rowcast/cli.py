@@ -26,6 +26,8 @@ from rowcast.plans.trials.conversion import fit_conversion, read_country_groups
 from rowcast.plans.trials.saved_models import score_trials
 from rowcast.reports import JobResult, log
 from rowcast.sources.csv_files import read_input
+from rowcast.sources.raw_files import read_lines
+from rowcast.sources.tables import table_path
 from rowcast.streaming import jobs as streams
 
 
@@ -95,8 +97,16 @@ def _parser() -> argparse.ArgumentParser:
         source = command.add_mutually_exclusive_group(required=True)
         source.add_argument("--data", help="the folder of the input tables")
         source.add_argument("--csv", nargs="+", help="files, folders or globs with equal headers")
+        command.add_argument(
+            "--declared-types", action="store_true", help="skip the scan that infers CSV types"
+        )
         command.add_argument("--output", help=output_help)
 
+    lines = commands.add_parser("lines", help="store raw files for the strict loads and audits")
+    lines.add_argument("--feed", nargs=2, action="append", required=True, metavar=("NAME", "FILES"))
+    lines.add_argument("--data", required=True, help="the folder to write the table of lines in")
+    lines.set_defaults(run=_store_lines)
+
     query = commands.add_parser("query", help="run one query")
     query.add_argument("name", choices=find_queries(), metavar="name", help="see 'rowcast list'")
     query.add_argument("--data", required=True, help="the folder of the input tables")
@@ -123,7 +133,7 @@ def _session() -> SparkSession:
 def _inputs(arguments: argparse.Namespace) -> tuple[DataFrame, dict[str, DataFrame | None]]:
     """The rows for a job, and the lookups that go with them by parameter name."""
     spark, source, table = _session(), arguments.csv or arguments.data, JOBS[arguments.name].table
-    rows = read_input(spark, source, table)
+    rows = read_input(spark, source, table, infer=not arguments.declared_types)
     if table == trials.TABLE:
         return rows, {"country_groups": read_country_groups(spark, source)}
     return rows, {}
@@ -140,6 +150,11 @@ def _score(arguments: argparse.Namespace) -> None:
     _deliver(JobResult(scores, {}), arguments.output)
 
 
+def _store_lines(arguments: argparse.Namespace) -> None:
+    lines = read_lines(_session(), dict(arguments.feed))
+    lines.write.parquet(table_path(arguments.data, "export_lines"))
+
+
 def _run_query(arguments: argparse.Namespace) -> None:
     query = find_queries()[arguments.name]
     writes_more = arguments.output and "output_dir" in inspect.signature(query).parameters

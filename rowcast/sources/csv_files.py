@@ -31,19 +31,20 @@ _CSV_NAME = re.compile(r"\.csv(\.(gz|bz2|zst))?$", re.IGNORECASE)
 
 
 def read_csv(
-    spark: SparkSession, paths: Source, schema: StructType | str | None = None
+    spark: SparkSession, paths: Source, schema: StructType | str | None = None, infer: bool = True
 ) -> DataFrame:
     """Read files, folders or globs with a header as one table, keeping duplicate rows.
 
-    Types are inferred from all values unless ``schema`` is given, which saves a scan. A file whose
-    header differs from the others fails the read instead of shifting values into wrong columns.
+    Inferring the types from all values takes a scan. A ``schema`` saves it, and so does
+    ``infer=False``, which leaves every column as text. A file whose header differs from the others
+    fails the read instead of shifting values into wrong columns.
     """
     listed = [paths] if isinstance(paths, Path) else paths
     return spark.read.csv(
         [os.fspath(path) for path in listed],
         schema=schema,
         header=True,
-        inferSchema=schema is None,
+        inferSchema=infer and schema is None,
         enforceSchema=False,
         escape='"',
     )
@@ -53,10 +54,13 @@ def is_csv(source: Source) -> bool:
     return not isinstance(source, Path) or bool(_CSV_NAME.search(os.fspath(source)))
 
 
-def read_input(spark: SparkSession, source: Source, table: str) -> DataFrame:
-    """Read a job's input from a data folder, a ``.csv`` path, or a list of CSV paths."""
+def read_input(spark: SparkSession, source: Source, table: str, infer: bool = True) -> DataFrame:
+    """Read a job's input from a data folder, a ``.csv`` path, or a list of CSV paths.
+
+    With ``infer=False``, CSV is read only once and its columns get the table's declared types.
+    """
     if is_csv(source):
-        return _conform(read_csv(spark, source), table)
+        return _conform(read_csv(spark, source, infer=infer), table)
     return read_table(spark, source, table)
 
 

@@ -89,7 +89,7 @@ class LatestRisk(StreamJob):
         return rows.writeStream.foreachBatch(partial(self._upsert, models))
 
     def result(self) -> DataFrame:
-        return self._risk.read()
+        return self._risk.current()
 
     @cached_property
     def _risk(self) -> UpsertTable:
@@ -127,7 +127,7 @@ class DailyAccuracy(StreamJob):
         return labelled.dropDuplicates(["trial_id"]).writeStream.foreachBatch(add)
 
     def result(self) -> DataFrame:
-        return self._daily.read().drop("n_right")
+        return self._daily.current().drop("n_right")
 
     def replay(self, n_batches: int = REPLAY_BATCHES) -> DataFrame:
         """Size the state by the backlog first, since Spark cannot repartition it later."""
@@ -168,14 +168,14 @@ class _RunningAggregate(StreamJob):
     state_settings = TINY_STATE
 
     def result(self) -> DataFrame:
-        return self._current.read()
+        return self._output.current()
 
     @cached_property
-    def _current(self) -> SnapshotTable:
+    def _output(self) -> SnapshotTable:
         return SnapshotTable(self.spark, f"{self.folder}/current")
 
     def _published(self, aggregate: DataFrame) -> DataStreamWriter:
-        return aggregate.writeStream.outputMode("complete").foreachBatch(self._current.publish)
+        return aggregate.writeStream.outputMode("complete").foreachBatch(self._output.publish)
 
 
 class HouseScreening(_RunningAggregate):

@@ -52,6 +52,13 @@ class SnapshotTable:
         versions = self.versions(before)
         return self._spark.read.parquet(versions[-1].path) if versions else None
 
+    def current(self) -> DataFrame:
+        """The current rows. It is an error to ask before any batch has finished."""
+        rows = self.read()
+        if rows is None:
+            raise LookupError(f"No batch has been written to {self._folder} yet.")
+        return rows
+
     def publish(self, rows: DataFrame, batch_id: int, **write_options: str | int) -> None:
         """Make ``rows`` the whole table as of this batch."""
         self._commit(rows, batch_id, FULL, **write_options)

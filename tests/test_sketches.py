@@ -66,3 +66,9 @@ def test_distinct_estimate_ignores_copies_and_partitioning(spark):
     once, twice = (approx_distinct_counts(df).first() for df in (ids, doubled))
     assert once.n_distinct == twice.n_distinct
     assert abs(once.n_distinct - 200_000) < 10_000
+
+
+def test_a_column_without_values_has_no_distinct_ones(spark):
+    blanks = spark.range(3).selectExpr("string(NULL) AS blank")
+    for df in (blanks, blanks.where("false")):
+        assert approx_distinct_counts(df).collect() == [("blank", 0, 0)]

@@ -18,9 +18,9 @@ from rowcast.plans.subscribers.inactivity import subscriber_inactivity_classifie
 from rowcast.plans.subscribers.usage import subscriber_usage_forecast
 from rowcast.plans.trials.conversion import trial_conversion_models
 from rowcast.reports import local_table
-from rowcast.session import shared_folder
+from rowcast.session import settings, shared_folder
 from rowcast.sources.csv_files import read_csv, read_input
-from rowcast.sources.tables import read_table, table_schema
+from rowcast.sources.tables import COLUMN_TYPES, read_table, table_schema
 from tests.compare import assert_same_rows, connect
 
 # Made-up competitors, with other column spellings, no id, and one unreadable age.
@@ -42,6 +42,35 @@ def test_types_are_inferred_from_the_values(spark, tmp_path):
     assert read_csv(spark, path).collect() == [expected]
 
 
+def test_declared_types_replace_inference(spark, tmp_path):
+    (tmp_path / "contest.csv").write_text(CONTEST_CSV)
+    typed = read_input(spark, tmp_path / "contest.csv", "gym_competitors", infer=False)
+    assert dict(typed.dtypes) == COLUMN_TYPES["gym_competitors"]
+    assert typed.where("age IS NULL").collect() == [(4, "M", None, 190.0, 99.0, 50)]
+
+
+def test_lines_keep_their_numbers_when_a_file_is_read_by_many_tasks(spark, tmp_path):
+    files = {
+        ("gym", "b.csv"): ["id,note", "", '1,"é, 😀"', ""],
+        ("houses", "a.csv"): [f"{number},{'x' * (number % 700)}" for number in range(900)],
+        ("houses", "c d.csv"): ["only a header"],
+    }
+    for (feed, name), texts in files.items():
+        (tmp_path / feed).mkdir(exist_ok=True)
+        (tmp_path / feed / name).write_bytes("".join(f"{text}\r\n" for text in texts).encode())
+    feeds = f"--feed houses {tmp_path}/houses/*.csv --feed gym {tmp_path}/gym"
+    small_splits = {"maxPartitionBytes": "20000", "openCostInBytes": "1"}
+    with settings(spark, {f"spark.sql.files.{key}": size for key, size in small_splits.items()}):
+        cli.main(f"lines {feeds} --data {tmp_path}/tables".split())
+
+    expected = [
+        (file_id, line_no, feed, text)
+        for file_id, ((feed, _), texts) in enumerate(files.items(), start=1)
+        for line_no, text in enumerate(texts, start=1)
+    ]
+    assert_same_rows(read_table(spark, f"{tmp_path}/tables", "export_lines").collect(), expected)
+
+
 def test_flags_may_be_spelled_as_numbers_or_as_words(spark, tmp_path):
     (tmp_path / "views.csv").write_text("is_cancelled,firstSub\n0,true\n1,false\n")
     views = read_input(spark, tmp_path / "views.csv", "chapter_views").drop("observation_id")
