@@ -76,8 +76,9 @@ def typical_values(df: DataFrame, columns: Sequence[str]) -> list[float]:
     Sums of products lose their precision when the values lie far from zero. Any origin gives the
     same covariances over all rows, and one amid the data keeps them accurate.
     """
-    head = df.selectExpr(*map(quoted, columns)).take(_ORIGIN_ROWS)
-    values = np.array(head, dtype=float).reshape(-1, len(columns))
+    # A set, so that many copies of one wild row cannot outvote the others.
+    head = set(df.selectExpr(*map(quoted, columns)).take(_ORIGIN_ROWS))
+    values = np.array(list(head), dtype=float).reshape(-1, len(columns))
     return [median_low(column[np.isfinite(column)].tolist() or [0.0]) for column in values.T]
 
 
@@ -85,32 +86,27 @@ def correlation_matrix(
     df: DataFrame, columns: Sequence[str], missing: Missing = "zero"
 ) -> DataFrame:
     """Correlate every ordered pair of columns: ``column_a``, ``column_b``, ``n_pairs``, ``r``."""
-    sides = _sums_by_partner(df, columns, missing)
-
-    def total(figure: str, side: str) -> str:
-        return f"sum(if(i {side} j, {figure}, NULL))"
-
-    def spread(side: str) -> str:
-        return f"sqrt({total('sum_xx', side)} - pow({total('sum_x', side)}, 2) / {n})"
-
-    def varies(side: str) -> str:
-        return f"min(if(i {side} j, low, NULL)) < max(if(i {side} j, high, NULL))"
-
-    n = total("n", "<=")
-    joint = f"{total('sum_xy', '<=')} - {total('sum_x', '<=')} * {total('sum_x', '>=')} / {n}"
-    r = _where_defined(
-        f"try_divide({joint}, {spread('<=')} * {spread('>=')})",
-        f"{varies('<=')} AND {varies('>=')}",
-    )
+    # A pair is computed once, as columns a <= b, from the partial sums of both its sides.
+    totals = ["coalesce(sum(if(i <= j, n, 0)), 0) AS n", "sum(if(i <= j, sum_xy, 0)) AS sum_ab"]
+    for side, is_own in (("a", "i <= j"), ("b", "i >= j")):
+        totals += [
+            f"sum(if({is_own}, sum_x, 0)) AS sum_{side}",
+            f"sum(if({is_own}, sum_xx, 0)) AS squares_{side}",
+            f"min(if({is_own}, low, NULL)) < max(if({is_own}, high, NULL)) AS {side}_varies",
+        ]
+    spreads = "sqrt(squares_a - sum_a * sum_a / n) * sqrt(squares_b - sum_b * sum_b / n)"
+    r = f"try_divide(sum_ab - sum_a * sum_b / n, {spreads})"
     names = array_of(map(literal, columns))
     return (
-        sides.groupBy(F.expr("least(i, j) AS a"), F.expr("greatest(i, j) AS b"))
-        .agg(F.expr(f"coalesce({n}, 0) AS n_pairs"), F.expr(f"{r} AS r"))
+        _sums_by_partner(df, columns, missing)
+        .groupBy(F.expr("least(i, j) AS a"), F.expr("greatest(i, j) AS b"))
+        .agg(*map(F.expr, totals))
+        .selectExpr("*", f"{_where_defined(r, 'a_varies AND b_varies')} AS r")
         .selectExpr("*", "explode(array_distinct(array(a, b))) AS first")
         .selectExpr(
             f"{names}[first] AS column_a",
             f"{names}[a + b - first] AS column_b",
-            "n_pairs",
+            "n AS n_pairs",
             "if(a = b, sign(r), r) AS r",
         )
     )
@@ -125,6 +121,7 @@ def _sums_by_partner(df: DataFrame, columns: Sequence[str], missing: Missing) ->
     indexes = range(len(columns))
     values = [finite_or(column, _STAND_INS[missing]) for column in columns]
     origins = typical_values(df, columns)
+    # A bit per column marks the missing values, in as many longs as it takes.
     masks = {
         f"gaps{start // _BITS_PER_MASK}": " + ".join(
             f"if(v{i} IS NULL, {1 << (i - start)}L, 0L)"
@@ -155,6 +152,7 @@ def _sums_by_partner(df: DataFrame, columns: Sequence[str], missing: Missing) ->
         .selectExpr("*", "products[i] AS sum_xx", "posexplode_outer(products) AS (j, sum_xy)")
         .where(f"{present('i')} AND {present('j')}")
     )
+    # Pairs that share no row still need a row in the result.
     every_pair = df.sparkSession.range(0, len(columns) ** 2, numPartitions=1).selectExpr(
         f"int(id div {len(columns)}) AS i", f"int(id % {len(columns)}) AS j"
     )

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowcast.functions.sqltext import quoted
+from rowcast.operators.lookup import join_lookup
 from rowcast.operators.ordering import running_totals
 from rowcast.operators.reshape import stack
 
@@ -66,7 +67,7 @@ def best_cutoffs(
     )
     best = candidates.groupBy(*group).agg(F.max("gain").alias("best_gain"))
     return (
-        candidates.join(best, group)
+        join_lookup(candidates, best, group)
         .where(F.col("gain") >= F.col("best_gain") - GAIN_TIE)
         .groupBy(*group)
         .agg(

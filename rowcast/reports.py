@@ -12,6 +12,9 @@ from pyspark.sql.types import StructType
 
 log = logging.getLogger("rowcast")
 
+# Longer values are printed whole, but do not push the other rows' columns to the right.
+_MAX_PADDING = 48
+
 
 def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """Turn a few in-memory rows into a DataFrame without starting a job or a Python worker."""
@@ -35,7 +38,9 @@ class Report:
 
     def __str__(self) -> str:
         header = [field.split()[0] for field in self.schema.split(",")]
-        return "\n".join("\t".join(map(str, row)) for row in [header, *self.rows])
+        lines = [header, *([str(value) for value in row] for row in self.rows)]
+        widths = [min(max(map(len, column)), _MAX_PADDING) for column in zip(*lines)]
+        return "\n".join("  ".join(map(str.ljust, line, widths)).rstrip() for line in lines)
 
 
 class Saveable(Protocol):

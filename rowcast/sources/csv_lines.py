@@ -61,7 +61,6 @@ def _unusual_layouts(lines: DataFrame, columns: Sequence[str], exact: bool) -> D
     fits = "false" if exact else each_once
     return (
         lines.selectExpr("file_id", "if(line_no = 1, raw_text, NULL) AS first_line")
-        .distinct()
         .groupBy("file_id")
         .agg(F.max("first_line").alias("raw_text"))
         .selectExpr("file_id", f"{_FIELDS} AS header")

@@ -281,3 +281,5 @@ def test_inactivity_job_scores_with_the_refitted_winner(spark, data_dir):
         right = side.label == side.prediction
         rates = [right.mean(), right[side.label == 1].mean(), right[side.prediction == 1].mean()]
         assert figures == pytest.approx([len(side), *rates])
+    on_its_own = inactivity.inactivity_fit_metrics(spark, data_dir).collect()
+    assert_same_rows(on_its_own, job.reports["metrics"].rows)

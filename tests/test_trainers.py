@@ -119,6 +119,14 @@ def test_values_far_from_zero_lose_no_precision(spark):
     assert model.weights == pytest.approx([3.0], rel=1e-12)
 
 
+def test_copies_of_a_wild_row_in_another_part_cost_no_precision(spark):
+    rows = spark.range(900).selectExpr(
+        "id % 3 = 0 AS part", "if(part, id % 7, 2147483647) AS x", "if(part, 3 * x, 0) AS label"
+    )
+    model = fit_one(linear_trainer(rows, Features(("x",))), [True])
+    assert model.weights == pytest.approx([3.0], rel=1e-12)
+
+
 @pytest.mark.parametrize("gap", ["NULL", "double('nan')", "double('-inf')"])
 def test_an_incomplete_row_is_an_error_only_in_a_part_that_is_used(spark, gap):
     rows = spark.range(50).selectExpr(f"if(id = 7, {gap}, id) x", "id label", "id % 2 part")

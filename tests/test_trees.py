@@ -80,6 +80,8 @@ def test_conversion_job_scores_every_trial_from_train_alone(spark, data_dir):
         assert share_of_best_r2(train, train[f"{name}_probability"]) > 0.8
         assert n_rows == len(holdout)
         assert accuracy == pytest.approx((holdout[f"{name}_prediction"] == holdout.label).mean())
+    on_its_own = conversion.trial_holdout_accuracy(spark, data_dir).collect()
+    assert_same_rows(on_its_own, job.reports["holdout_accuracy"].rows)
     by_frequency = train.country_group.value_counts().index
     assert job.reports["country_codes"].rows == list(enumerate(by_frequency))
 
