@@ -75,7 +75,7 @@ class StreamJob(ABC):
         landing, files = self._stored_files(n_batches)
         # The filter would also apply to a batch that is repeated after a failure, so only a new job
         # may use it.
-        if not Storage(self.spark, self.folder).exists(_CHECKPOINT):
+        if not self._has_run():
             first_name = unquote(min(files).rsplit("/", 1)[-1])
             self.catch_up(landing, pathGlobFilter=_GLOB_SYNTAX.sub(r"\\\g<0>", first_name))
         files_per_batch = math.ceil((len(files) - 1) / max(n_batches - 1, 1))
@@ -83,13 +83,22 @@ class StreamJob(ABC):
         return self.result()
 
     def _stored_files(self, at_least: int) -> tuple[str, list[str]]:
-        """The table's folder and files. A batch takes whole files, so too few are split first."""
+        """The table's folder and files. A batch takes whole files, so too few are split first.
+
+        The checkpoint then knows the pieces and not the table's own files, so it must keep to them.
+        """
         stored = read_table(self.spark, self.data_dir, self.table)
-        if len(files := stored.inputFiles()) >= max(at_least, 2):
-            return table_path(self.data_dir, self.table), files
         pieces = SnapshotTable(self.spark, f"{self.folder}/pieces")
-        if not pieces.versions():
+        if pieces.versions():
+            if pieces.current().count() != stored.count():
+                raise RuntimeError(f"{self.table} has changed; replay it into a new folder.")
+        elif len(files := stored.inputFiles()) >= max(at_least, 2) or self._has_run():
+            return table_path(self.data_dir, self.table), files
+        else:
             rows_per_file = math.ceil(stored.count() / at_least)
             pieces.publish(stored, batch_id=0, maxRecordsPerFile=rows_per_file)
         landing = pieces.versions()[0].path
         return landing, self.spark.read.schema(stored.schema).parquet(landing).inputFiles()
+
+    def _has_run(self) -> bool:
+        return Storage(self.spark, self.folder).exists(_CHECKPOINT)

@@ -73,9 +73,9 @@ class SnapshotTable:
 
     def _drop_superseded(self) -> None:
         """Remove old versions, but only those that this very object wrote."""
-        full = [index for index, version in enumerate(self._written) if version.kind == FULL]
+        full = sorted({version.batch_id for version in self._written if version.kind == FULL})
         if len(full) > KEPT_VERSIONS:
-            for _ in range(full[-KEPT_VERSIONS - 1]):
+            while self._written[0].batch_id < full[-KEPT_VERSIONS - 1]:
                 name = self._written.pop(0).name
                 self._storage.remove(f"{name}/{_MARKER}")
                 self._storage.remove(name)
