@@ -121,7 +121,7 @@ class TreeTrainer:
             return []
         # One spare bin, because MLlib may add a bin for zero.
         max_bins = max([self._n_bins + 1, *map(len, self.categories.values())])
-        estimator.setParams(maxDepth=max_depth, maxBins=max_bins, weightCol="weight", seed=seed)
+        estimator.setParams(maxDepth=max_depth, maxBins=max_bins, weightCol="n_rows", seed=seed)
         with cached(self._examples(parts, bundle_rows)) as examples:
             text = estimator.fit(examples).toDebugString
         lines = iter(
@@ -139,15 +139,15 @@ class TreeTrainer:
         n_examples = min(n_rows, 2 * possible_cells + n_rows // bundle_rows)
         bundles = (
             by_label(self.cells(parts))
-            .selectExpr("*", f"explode(sequence(0L, n - 1, {bundle_rows}L)) AS taken")
-            .selectExpr(*columns, "taken", f"least(n - taken, {bundle_rows}L) AS weight")
-            .repartition(math.ceil(n_examples / _EXAMPLES_PER_PARTITION), *columns, "taken")
-            .sortWithinPartitions(*columns, "weight")
+            .selectExpr("*", f"explode(sequence(0L, n_rows - 1, {bundle_rows}L)) AS _taken")
+            .selectExpr(*columns, "_taken", f"least(n_rows - _taken, {bundle_rows}L) AS n_rows")
+            .repartition(math.ceil(n_examples / _EXAMPLES_PER_PARTITION), *columns, "_taken")
+            .sortWithinPartitions(*columns, "n_rows")
         )
         codebook = Codebook.of(bundles.sparkSession, self.categories)
         coded = codebook.encode(bundles)
         vectors = mllib_vectors(coded, self.features, codebook.sizes, one_hot=False)
-        return vectors.select("label", "weight", "features")
+        return vectors.select("label", "n_rows", "features")
 
     def _read_nodes(
         self, line: re.Match, rest: Iterator[re.Match], number: int

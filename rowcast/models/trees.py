@@ -133,9 +133,9 @@ def count_by_cell(
 
 
 def by_label(cells: DataFrame) -> DataFrame:
-    """Split each cell into a row per ``label`` that it holds, with its row count ``n``."""
-    halves = cells.selectExpr("*", "posexplode(array(n_rows - n_hits, n_hits)) AS (label, n)")
-    return halves.where("n > 0")
+    """Split each cell into a row per ``label`` that it holds, with its own ``n_rows``."""
+    halves = cells.selectExpr("*", "posexplode(array(n_rows - n_hits, n_hits)) AS (label, _n)")
+    return halves.where("_n > 0").drop("n_rows", "n_hits").withColumnRenamed("_n", "n_rows")
 
 
 @dataclass(frozen=True)

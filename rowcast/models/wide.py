@@ -1,22 +1,26 @@
 """Trainers for designs with too many categories or numbers to summarise.
 
 They hand sparse vectors to MLlib, which takes any number of terms but makes its own passes for each
-penalty. MLlib does not tell whether a fit is unique, so these fits are taken to be.
+penalty. Equal rows are counted first, so those passes cover only the distinct ones. MLlib does not
+tell whether a fit is unique, so these fits are taken to be.
 """
 
 import math
 from collections.abc import Callable, Hashable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowcast.functions.columns import exceeds
+from rowcast.functions.sqltext import quoted
 from rowcast.models.fitted import Confusion, Design, FittedModel, Parts, Penalty, RegressionScores
 from rowcast.models.terms import LinearModels
 from rowcast.operators.encoding import Codebook, Features, mllib_vectors
@@ -29,6 +33,8 @@ CERTAINTY = 40.0
 
 # Fits at a time. More fill the pauses between iterations, but each caches its own scaled rows.
 PARALLEL_FITS = 4
+# MLlib's limit for solving least squares in one pass.
+MAX_NORMAL_TERMS = 4096
 
 _PRECISION = {"maxIter": 500, "tol": 1e-10}
 
@@ -40,6 +46,23 @@ def one_class_intercept(n_rows: float, n_hits: float) -> float | None:
     return CERTAINTY if n_hits else -CERTAINTY
 
 
+class _Examples(NamedTuple):
+    """Distinct rows as a ``table`` of ``label``, ``features`` and their count, ``weight``.
+
+    MLlib takes weights for precisions, not counts, and so divides sums of squares by ``freedom``
+    where the rows would call for about ``n_rows``. Penalties must make up for that.
+    """
+
+    table: DataFrame
+    n_rows: int
+    label_sum: float
+    freedom: float
+
+    def stretch(self, divisor: int) -> float:
+        """How much larger MLlib's deviations are than those with this divisor."""
+        return math.sqrt(divisor / self.freedom) if self.freedom > 0 else 1.0
+
+
 class _WideTrainer:
     def __init__(self, rows: DataFrame, features: Features):
         self._rows, self._features = rows, features
@@ -55,15 +78,24 @@ class _WideTrainer:
         return self._rows.where(F.col("part").isin(*parts))
 
     @contextmanager
-    def _vectors(self, design: Design, parts: Parts) -> Iterator[DataFrame]:
-        """Cached labels and vectors, with the slots in the order of the design's terms."""
+    def _examples(self, design: Design, parts: Parts) -> Iterator[_Examples]:
+        """Cached examples, with the slots of their vectors in the order of the design's terms."""
         codebook = Codebook.of(self._rows.sparkSession, design.categories)
         categorical = self._features.categorical
         in_term_order = Features(self._features.numeric + categorical, categorical)
-        coded = codebook.encode(self._rows_of(parts))
-        vectors = mllib_vectors(coded, in_term_order, codebook.sizes)
-        with cached(vectors.select("label", "features")) as examples:
-            yield examples
+        distinct = (
+            self._rows_of(parts)
+            .groupBy("label", *map(quoted, in_term_order.columns))
+            .agg(F.count("*").alias("_n"))
+        )
+        vectors = mllib_vectors(codebook.encode(distinct), in_term_order, codebook.sizes)
+        with cached(vectors.selectExpr("label", "features", "double(_n) AS weight")) as table:
+            totals = table.selectExpr(
+                "bigint(coalesce(sum(weight), 0))",
+                "sum(weight * label)",
+                "sum(weight) - sum(weight * weight) / sum(weight)",
+            )
+            yield _Examples(table, *totals.first())
 
     def _fit_all(
         self, fit: Callable[[Penalty], FittedModel], penalties: Sequence[Penalty]
@@ -86,15 +118,21 @@ class WideLinearTrainer(_WideTrainer):
         penalties: Sequence[Penalty],
         near: FittedModel | None = None,
     ) -> list[FittedModel]:
-        with self._vectors(design, parts) as examples:
-            n_rows, deviation = examples.selectExpr("count(*)", "stddev_pop(label)").first()
-            if not n_rows:
+        with self._examples(design, parts) as examples:
+            if not examples.n_rows:
                 return [FittedModel.constant(design, penalty, None) for penalty in penalties]
-            sample_scale = examples.select(Summarizer.std(examples.features)).first()[0].toArray()
-            scale = sample_scale * math.sqrt((n_rows - 1) / n_rows)
+            stretch = examples.stretch(examples.n_rows)
+            vectors = (array_to_vector(F.array("label")), F.col("features"))
+            spreads = examples.table.select(*(Summarizer.std(v, F.col("weight")) for v in vectors))
+            (deviation,), scale = (spread.toArray() / stretch for spread in spreads.first())
+            # Only the iterative solver standardises with the stretched deviations.
+            solver = "normal" if len(design.terms) <= MAX_NORMAL_TERMS else "l-bfgs"
+            excess = 1.0 if solver == "normal" else stretch
 
             def fit(penalty: Penalty) -> FittedModel:
-                found = LinearRegression(**_parameters(penalty)).fit(examples)
+                l1, l2 = penalty.strengths()
+                estimator = LinearRegression(solver=solver, **_parameters(l1 / excess, l2 / excess))
+                found = estimator.fit(examples.table)
                 weights = found.coefficients.toArray()
                 objective = found.summary.meanSquaredError / 2
                 objective += penalty.cost(weights * scale, deviation or 1.0)
@@ -118,14 +156,17 @@ class WideLogisticTrainer(_WideTrainer):
         penalties: Sequence[Penalty],
         near: FittedModel | None = None,
     ) -> list[FittedModel]:
-        with self._vectors(design, parts) as examples:
-            n_rows, n_hits = examples.selectExpr("count(*)", "count_if(label = 1)").first()
+        with self._examples(design, parts) as examples:
+            n_rows, n_hits = examples.n_rows, examples.label_sum or 0
             if n_hits in (0, n_rows):
                 intercept = one_class_intercept(n_rows, n_hits)
                 return [FittedModel.constant(design, penalty, intercept) for penalty in penalties]
+            stretch = examples.stretch(n_rows - 1)
 
             def fit(penalty: Penalty) -> FittedModel:
-                found = LogisticRegression(**_parameters(penalty)).fit(examples)
+                l1, l2 = penalty.strengths()
+                estimator = LogisticRegression(**_parameters(l1 / stretch, l2 / stretch**2))
+                found = estimator.fit(examples.table)
                 weights, history = found.coefficients.toArray(), found.summary.objectiveHistory
                 return FittedModel(design, penalty, found.intercept, weights, history[-1])
 
@@ -139,9 +180,6 @@ class WideLogisticTrainer(_WideTrainer):
         return [Confusion(*cells.ravel().tolist()) for cells in counts]
 
 
-def _parameters(penalty: Penalty) -> dict[str, float]:
-    return {
-        "regParam": penalty.reg_param,
-        "elasticNetParam": penalty.elastic_net_param,
-        **_PRECISION,
-    }
+def _parameters(l1: float, l2: float) -> dict[str, float | str]:
+    mix = l1 / (l1 + l2) if l1 else 0.0
+    return {"regParam": l1 + l2, "elasticNetParam": mix, "weightCol": "weight", **_PRECISION}

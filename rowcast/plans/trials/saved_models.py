@@ -51,4 +51,4 @@ def trial_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     columns = models.probability_columns
     cells = models.with_probabilities(models.cells(read_examples(spark, data_dir)), few_rows=True)
     predicted = cells.withColumns({column: exceeds(column, 0.5) for column in columns.values()})
-    return compare_classifiers(by_label(predicted), columns, weight="n")
+    return compare_classifiers(by_label(predicted), columns, weight="n_rows")

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import functions as F
 
 from rowcast.models import summary
@@ -18,7 +19,7 @@ from rowcast.models.logistic import logistic_trainer
 from rowcast.models.solver import newton_step
 from rowcast.models.tuning import cross_validate, fit_one, grid_search, index_of_best, penalty_grid
 from rowcast.models.wide import WideLinearTrainer, WideLogisticTrainer
-from rowcast.operators.encoding import Features
+from rowcast.operators.encoding import Codebook, Features, mllib_vectors
 from rowcast.plans.subscribers import examples
 from rowcast.session import shared_folder
 from tests.compare import assert_same_rows
@@ -62,6 +63,43 @@ def test_logistic_agrees_with_mllib_which_takes_over_wide_designs(snapshots, mon
         assert_same_search(ours, grid_search(wide, GRID, "accuracy"))
 
 
+@pytest.fixture
+def half_copies(spark):
+    """Rows of which every second is the same."""
+    keys = spark.range(600).selectExpr("if(id % 2 = 0, 5, id) AS k", "'all' AS part")
+    return keys.selectExpr("*", "k % 11 AS x", "k % 5 AS kind", "int(x + k % 7 > 8) AS label")
+
+
+@pytest.mark.parametrize("max_normal_terms", [0, 100], ids=["iterative", "one_pass"])
+def test_counting_copies_leaves_least_squares_as_it_is(half_copies, monkeypatch, max_normal_terms):
+    monkeypatch.setattr("rowcast.models.wide.MAX_NORMAL_TERMS", max_normal_terms)
+    features = Features(("x", "kind"), ("kind",))
+    ours, theirs = (
+        fit_one(trainer(half_copies, features), ["all"], Penalty(0.05, 0.5))
+        for trainer in (linear_trainer, WideLinearTrainer)
+    )
+    assert ours.objective == pytest.approx(theirs.objective, rel=1e-9)
+    assert_same_rows(ours.coefficients().rows, theirs.coefficients().rows, 1e-5)
+
+
+def test_counting_copies_leaves_logistic_regression_as_it_is(half_copies):
+    features, penalty = Features(("x", "kind"), ("kind",)), Penalty(0.05, 0.5)
+    codebook = Codebook.learn(half_copies, ["kind"])
+    vectors = mllib_vectors(codebook.encode(half_copies), features, codebook.sizes)
+    on_rows = LogisticRegression(regParam=0.05, elasticNetParam=0.5, tol=1e-10).fit(vectors)
+    with logistic_trainer(half_copies, features) as narrow:
+        for trainer in (narrow, WideLogisticTrainer(half_copies, features)):
+            weights = fit_one(trainer, ["all"], penalty).weights
+            assert weights == pytest.approx(on_rows.coefficients.toArray(), abs=1e-5)
+
+
+@pytest.mark.parametrize("trainer", [WideLinearTrainer, WideLogisticTrainer])
+def test_wide_trainers_cope_with_no_rows_and_with_only_copies(spark, trainer):
+    copies = trainer(made_up(spark, "3 AS x", "1 AS label"), Features(("x",)))
+    assert fit_one(copies, ["none"]).intercept is None
+    assert fit_one(copies, ["all"]).intercept > 0
+
+
 def test_many_numbers_go_to_mllib(spark):
     names = tuple(f"x{index}" for index in range(summary.MAX_NUMBERS + 1))
     columns = [f"pmod(hash(id, '{name}'), 10) AS {name}" for name in names]

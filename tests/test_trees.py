@@ -147,6 +147,14 @@ def test_rare_conversions_still_give_a_tree_that_separates(spark):
     assert [tree.share(leaf) for leaf in tree.leaves()] == [0.0, 0.2]
 
 
+def test_features_may_have_everyday_names(spark):
+    names = ("weight", "n", "value", "count")
+    others = [f"id % 3 AS {name}" for name in names[1:]]
+    rows = spark.range(20).selectExpr("id AS weight", *others, "int(id > 6) AS label", "0 AS part")
+    (tree,) = TreeTrainer(rows, Features(names), [0]).fit_tree([0], 2)
+    assert [tree.rule(leaf, {}) for leaf in tree.leaves()] == ["weight <= 6", "weight > 6"]
+
+
 def test_rules_are_readable_sql():
     tree = Tree(
         {
