@@ -11,6 +11,13 @@ class Storage:
         self._path_type = spark._jvm.org.apache.hadoop.fs.Path
         self._files = self._path_type(folder).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def uri(self, name: str = "") -> str:
+        """The full address, with the scheme that Spark assumes where the folder names none."""
+        return self._files.makeQualified(self._path(name)).toUri().toASCIIString()
+
+    def n_bytes(self, name: str = "") -> int:
+        return self._files.getContentSummary(self._path(name)).getLength()
+
     def exists(self, name: str) -> bool:
         return self._files.exists(self._path(name))
 
@@ -22,6 +29,14 @@ class Storage:
     def touch(self, name: str) -> None:
         self._files.create(self._path(name)).close()
 
+    def write(self, name: str, content: bytes) -> None:
+        """Make a new file. An existing one is an error."""
+        stream = self._files.create(self._path(name), False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+
     def remove(self, name: str) -> None:
         self._files.delete(self._path(name), True)
 
