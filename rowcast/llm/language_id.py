@@ -27,7 +27,7 @@ MAX_LANGUAGES = 512
 WINDOW_BYTES = 128
 
 _LETTER = r"\p{L}"
-_WINDOWS_AT_ONCE = 256
+_WINDOWS_AT_ONCE = 512
 
 
 @dataclass(frozen=True)
@@ -41,7 +41,7 @@ class LanguageTraining:
     max_rows: int = 8_000
     n_excerpts: int = 8
     excerpt_bytes: int = 48
-    n_hidden: int = 16
+    n_hidden: int = 8
     n_steps: int = 400
     batch_size: int = 96
     learning_rate: float = 0.03
