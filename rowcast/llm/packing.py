@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from rowcast.llm import ragged
 from rowcast.llm.corpus import documents
-from rowcast.llm.tokenizing import ID_TYPE, Vocabulary
+from rowcast.llm.tokenizing import ENCODING_BYTES, ID_TYPE, Vocabulary
 from rowcast.llm.workers import batch_maker, readable, ship_package, text_chunks
 
 # A task packs this many tokens at a time: thousands of documents, which leaves almost no gaps.
@@ -95,7 +95,7 @@ def pack_documents(docs: DataFrame, vocabulary: Vocabulary, tiers: Tiers = Tiers
     as_batch = batch_maker(_SEQUENCES)
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        chunks = text_chunks(batches)
+        chunks = text_chunks(batches, ENCODING_BYTES)
         if (first := next(chunks, None)) is None:
             return
         first_id = first["partition"][0].as_py() * _IDS_PER_PARTITION

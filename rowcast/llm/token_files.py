@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from rowcast.llm import ragged
 from rowcast.llm.corpus import documents
-from rowcast.llm.tokenizing import ID_TYPE, Vocabulary
+from rowcast.llm.tokenizing import ENCODING_BYTES, ID_TYPE, Vocabulary
 from rowcast.llm.workers import batch_maker, readable, ship_package, text_chunks
 from rowcast.operators.ordering import running_totals
 from rowcast.session import stored
@@ -47,7 +47,7 @@ def write_token_files(
 
     A null or empty text is written as the end id alone, and a long one runs over as many sequences
     as it needs. An empty corpus gives an empty manifest. There is one file per shuffle partition,
-    and a task holds only a megabyte of text at a time, whatever the size of its file.
+    and a task encodes only a little text at a time, whatever the size of its file.
     """
     if sequence_length < 1:
         raise ValueError("A sequence must hold at least one token.")
@@ -60,7 +60,7 @@ def write_token_files(
     as_batch = batch_maker(_WRITTEN)
 
     def write_file(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        chunks = text_chunks(batches)
+        chunks = text_chunks(batches, ENCODING_BYTES)
         if (first := next(chunks, None)) is None:
             return
         first_doc_id = first["doc_id"][0].as_py()

@@ -5,27 +5,34 @@ import os
 import string
 from dataclasses import dataclass
 from functools import lru_cache
-from itertools import islice
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from rowcast.llm import ragged
-from rowcast.llm.words import is_among
+from rowcast.llm.words import is_among, span_hashes
 
-# Bounds on what one Python worker remembers: about 70 MB.
-MAX_REMEMBERED_PIECES = 500_000
-MAX_REMEMBERED_LENGTH = 32
+# A Python worker remembers pieces with this many ids in all, in about 60 MB.
+MAX_REMEMBERED_IDS = 8_000_000
+
+# The more text is encoded at a time, the fewer of its pieces are distinct.
+ENCODING_BYTES = 2 * 2**20
 
 ID_TYPE = np.dtype("<u4")
 
-_PIECES_PER_CALL = 4096
 _ALPHANUMERIC = (string.ascii_letters + string.digits).encode()
 # First bytes of UTF-8 characters beyond ASCII, apart from the four that can begin white space.
 _SOLID_LEADS = bytes(set(range(0xC2, 0xF5)) - {0xC2, 0xE1, 0xE2, 0xE3})
 _CLOSING_MARKS = b".,;:!?%&$#*\n"
+# A run of Latin, Greek or Cyrillic letters, which the pre-tokenizer would not split any further.
+_SINGLE_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ɏΑ-ΡΣ-ώЀ-џ]+$"
+# Byte-level vocabularies spell a byte as in Latin-1, but those that do not print from U+0100 on.
+_UNPRINTABLE = [byte for byte in range(256) if byte == ord(" ") or not chr(byte).isprintable()]
+_BYTE_SPELLING = {byte: 0x100 + place for place, byte in enumerate(_UNPRINTABLE)}
 
 
 @dataclass(frozen=True)
@@ -57,7 +64,8 @@ class _Encoder:
     """Encodes the distinct pieces of texts, and puts the texts together from their ids.
 
     A byte-level tokenizer never merges across the space before a word, nor from a letter or digit
-    into punctuation, so texts are cut there. Any other tokenizer gets each text whole.
+    into punctuation, so texts are cut there. Any other tokenizer gets each text whole. The ids of
+    the pieces met first, which include the frequent ones, are remembered by a 64-bit hash.
     """
 
     def __init__(self, definition: str):
@@ -65,20 +73,21 @@ class _Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_word = _splits_at_words(self._tokenizer)
-        self._known: dict[bytes, bytes] = {}
+        self._keys = np.empty(0, np.uint64)
+        # For each of the sorted keys, the start and the number of its ids.
+        self._places = np.empty((2, 0), np.int32)
+        self._ids = np.empty(MAX_REMEMBERED_IDS, ID_TYPE)
+        self._n_remembered = 0
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, text_offsets = ragged.from_texts(texts)
         edges = self._piece_edges(data, text_offsets)
         buffers = [None, pa.py_buffer(edges), pa.py_buffer(data)]
-        pieces = pa.Array.from_buffers(pa.large_binary(), len(edges) - 1, buffers)
+        pieces = pa.Array.from_buffers(pa.large_string(), len(edges) - 1, buffers)
         coded = pieces.dictionary_encode()
-        encoded = self._ids_of(coded.dictionary.to_numpy(zero_copy_only=False).tolist())
-        lengths = np.fromiter(map(len, encoded), np.int64, len(encoded)) // ID_TYPE.itemsize
-        codes = coded.indices.to_numpy()
-        positions = ragged.ranges(ragged.offsets_of(lengths)[codes], lengths[codes])
-        offsets = ragged.offsets_of(lengths[codes])[np.searchsorted(edges, text_offsets)]
-        return np.frombuffer(b"".join(encoded), ID_TYPE)[positions], offsets
+        starts, lengths = self._places_of(coded.dictionary).take(coded.indices.to_numpy(), axis=1)
+        offsets = ragged.offsets_of(lengths)[np.searchsorted(edges, text_offsets)]
+        return self._ids.take(ragged.ranges(starts, lengths)), offsets
 
     def _piece_edges(self, data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
         is_edge = np.zeros(len(data) + 1, bool)
@@ -89,20 +98,46 @@ class _Encoder:
         is_edge[text_offsets] = True
         return np.flatnonzero(is_edge)
 
-    def _ids_of(self, pieces: list[bytes]) -> list[bytes]:
-        encoded = list(map(self._known.get, pieces))
-        unknown = iter([position for position, ids in enumerate(encoded) if ids is None])
-        while positions := list(islice(unknown, _PIECES_PER_CALL)):
-            asked = [pieces[position].decode() for position in positions]
-            answers = self._tokenizer.encode_batch_fast(asked, add_special_tokens=False)
-            for position, answer in zip(positions, answers):
-                encoded[position] = np.array(answer.ids, ID_TYPE).tobytes()
-                if len(pieces[position]) <= MAX_REMEMBERED_LENGTH:
-                    self._known[pieces[position]] = encoded[position]
-        # Frequent pieces are met early, so the newest ones are the cheapest to forget.
-        while len(self._known) > MAX_REMEMBERED_PIECES:
-            self._known.popitem()
-        return encoded
+    def _places_of(self, pieces: pa.Array) -> np.ndarray:
+        """Where the ids of each distinct piece lie, at least until the next call."""
+        data, offsets = ragged.from_texts(pieces)
+        keys = span_hashes(data, offsets[:-1], np.diff(offsets))
+        order = np.argsort(keys)
+        keys = keys[order]
+        slots = np.searchsorted(self._keys, keys)
+        known = slots < len(self._keys)
+        known[known] = self._keys[slots[known]] == keys[known]
+
+        ids, lengths = self._asked(pieces.take(order[~known]))
+        starts = self._n_remembered + ragged.offsets_of(lengths)
+        if starts[-1] > len(self._ids):
+            self._ids = np.append(self._ids, ids)
+        self._ids[starts[0] : starts[-1]] = ids
+        new_places = np.stack([starts[:-1], lengths])
+
+        places = np.empty((2, len(keys)), np.int32)
+        places[:, order[known]] = self._places[:, slots[known]]
+        places[:, order[~known]] = new_places
+        if starts[-1] <= MAX_REMEMBERED_IDS:
+            self._keys = np.insert(self._keys, slots[~known], keys[~known])
+            self._places = np.stack(
+                [np.insert(old, slots[~known], new) for old, new in zip(self._places, new_places)]
+            )
+            self._n_remembered = starts[-1]
+        return places
+
+    def _asked(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all pieces according to the library, and how many each has."""
+        tokenizer, model, answers = self._tokenizer, self._tokenizer.model, []
+        single_words = pc.match_substring_regex(pieces, _SINGLE_WORD)
+        for piece, is_word in zip(np.array(pieces), np.array(single_words) & self._by_word):
+            if is_word:
+                spelled = piece.encode().decode("latin-1").translate(_BYTE_SPELLING)
+                answers.append([token.id for token in model.tokenize(spelled)])
+            else:
+                answers.append(tokenizer.encode(piece, add_special_tokens=False).ids)
+        ids = np.fromiter(chain.from_iterable(answers), ID_TYPE)
+        return ids, np.fromiter(map(len, answers), np.int64)
 
 
 @lru_cache(maxsize=1)

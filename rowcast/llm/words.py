@@ -115,11 +115,12 @@ def _words(data: np.ndarray, byte_offsets: np.ndarray, inside: np.ndarray, cuts:
     continued[cuts] = False
     starts = np.flatnonzero(inside & ~continued[:-1])
     ends = np.flatnonzero(inside & ~continued[1:]) + 1
-    hashes = _span_hashes(data, starts, ends - starts)
+    hashes = span_hashes(data, starts, ends - starts)
     return Words(data, byte_offsets, starts, ends, hashes, np.searchsorted(starts, byte_offsets))
 
 
-def _span_hashes(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+def span_hashes(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of all bytes of each span."""
     sums = mixed(leading_bytes(data, starts, lengths)) + lengths.view(np.uint64) * _STEP
     long = np.flatnonzero(lengths > 8)
     n_more = (lengths[long] - 1) // 8
