@@ -2,13 +2,16 @@
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation, Row
+import pyarrow as pa
+from pyspark.sql import DataFrame, Observation, Row, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
+from pyspark.sql.types import ArrayType, DataType, NumericType, StructType
 
 from rowcast.functions.sqltext import quoted
 from rowcast.session import checkpointed
 
+MAX_FETCH_BYTES = 128 * 2**20
+
 
 class Measured(NamedTuple):
     table: DataFrame
@@ -17,30 +20,60 @@ class Measured(NamedTuple):
 
 
 def fetch_if_small(df: DataFrame, max_rows: int) -> list[Row] | None:
-    """Return all rows of ``df``, or None if it has more than ``max_rows``."""
-    rows = df.take(max_rows + 1)
+    """Return all rows of ``df``, or None if it has more than ``max_rows`` or too many bytes.
+
+    Rows that exceed their share of the bytes are held back until the total is known to fit.
+    """
+    size = _row_bytes(df)
+    modest = df.selectExpr(f"if({size} <= {MAX_FETCH_BYTES // (max_rows + 1)}, struct(*), NULL)")
+    rows = [row for (row,) in modest.take(max_rows + 1)]
+    if len(rows) <= max_rows and None in rows:
+        if df.selectExpr(f"sum({size})").first()[0] > MAX_FETCH_BYTES:
+            return None
+        rows = df.take(max_rows + 1)
     return rows if len(rows) <= max_rows else None
 
 
+def fetch_table_if_small(df: DataFrame, max_rows: int) -> pa.Table | None:
+    """Like ``fetch_if_small``, as Arrow and for a result that is too dear to compute twice."""
+    size = F.expr(_row_bytes(df))
+    # The limit has gathered the rows in one task, where they all fall into the same window.
+    total = F.sum(size).over(Window.partitionBy(size > 0))
+    row = F.when(total <= MAX_FETCH_BYTES, F.struct(*map(quoted, df.columns)))
+    rows = df.limit(max_rows + 1).select(row.alias("row")).toArrow()
+    if rows["row"].null_count or len(rows) > max_rows:
+        return None
+    return rows.flatten().rename_columns(df.columns)
+
+
 def fetch(df: DataFrame, max_rows: int, what: str) -> list[Row]:
     """Return all rows of ``df``, or fail and name ``what`` is too large. Nothing is cut off."""
     rows = fetch_if_small(df, max_rows)
     if rows is None:
-        raise ValueError(f"There are more than {max_rows:,} {what}.")
+        raise ValueError(f"There are more than {max_rows:,} {what}, or {MAX_FETCH_BYTES:,} bytes.")
     return rows
 
 
 def checkpoint_and_measure(df: DataFrame) -> Measured:
     """Checkpoint ``df`` and learn its rows and approximate bytes in the same pass."""
-    row_bytes = " + ".join(
-        "8L"
-        if isinstance(field.dataType, NumericType)
-        else f"8L + coalesce(octet_length(string({quoted(field.name)})), 0)"
-        for field in df.schema
-    )
     size = Observation()
     table = checkpointed(
-        df.observe(size, F.expr("count(*) AS n_rows"), F.expr(f"sum({row_bytes}) AS n_bytes"))
+        df.observe(size, F.expr("count(*) AS n_rows"), F.expr(f"sum({_row_bytes(df)}) AS n_bytes"))
     )
     figures = size.get
     return Measured(table, figures["n_rows"], figures["n_bytes"] or 0)
+
+
+def _row_bytes(df: DataFrame) -> str:
+    return " + ".join(_bytes_of(quoted(field.name), field.dataType) for field in df.schema)
+
+
+def _bytes_of(value: str, kind: DataType) -> str:
+    if isinstance(kind, NumericType):
+        return "8L"
+    if isinstance(kind, StructType):
+        fields = (_bytes_of(f"{value}.{quoted(field.name)}", field.dataType) for field in kind)
+        return " + ".join(["8L", *fields])
+    if isinstance(kind, ArrayType) and isinstance(kind.elementType, NumericType):
+        return f"8L + 8L * coalesce(array_size({value}), 0)"
+    return f"8L + coalesce(octet_length(string({value})), 0)"

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rowcast.models import terms
-from rowcast.operators import encoding, lookup, ordering
+from rowcast.operators import bounded, encoding, lookup, ordering
 from rowcast.operators.bounded import checkpoint_and_measure, fetch
 from rowcast.plans.exports import loading
 from rowcast.plans.houses import examples as house_examples
@@ -76,6 +76,14 @@ def test_size_checks_see_rows_and_bytes(spark):
         fetch(texts, 9, "texts")
 
 
+@pytest.mark.parametrize("fetch_small", [bounded.fetch_if_small, bounded.fetch_table_if_small])
+def test_fetches_are_bounded_by_their_total_bytes(spark, monkeypatch, fetch_small):
+    monkeypatch.setattr(bounded, "MAX_FETCH_BYTES", 3000)
+    texts = spark.range(10).selectExpr("repeat('x', if(id < 2, 2000, 1)) AS text")
+    assert fetch_small(texts, 100) is None
+    assert len(fetch_small(texts.where("id > 0"), 100)) == 9
+
+
 @pytest.mark.parametrize(
     "query",
     [
