@@ -100,15 +100,17 @@ class LinearModels:
 def _sum_of(df: DataFrame, terms: Iterable[tuple[str, str, str, float]]) -> str:
     """One model's terms of (kind, feature, category, weight) as a SQL expression over ``df``.
 
-    Its addends are sorted, so the order of the terms cannot change the last digits of a score.
+    The intercept comes first, then the numbers and then the categories, each by name. Scoring by
+    joins adds in the same order, so neither it nor the order of the terms can change a last digit.
     """
-    addends, categories = [], defaultdict(Counter)
+    intercept, numbers, categories = 0.0, Counter(), defaultdict(Counter)
     for kind, feature, category, weight in terms:
         if kind == INTERCEPT:
-            addends.append(literal(weight))
+            intercept += weight
         elif kind == NUMBER:
-            addends.append(f"{quoted(feature)} * {literal(weight)}")
+            numbers[feature] += weight
         elif weight:
             categories[feature][category] += weight
+    products = (f"{quoted(feature)} * {literal(numbers[feature])}" for feature in sorted(numbers))
     lookups = (value_for_text(df, feature, categories[feature]) for feature in sorted(categories))
-    return " + ".join([*sorted(addends), *(f"coalesce({found}, 0D)" for found in lookups)]) or "0D"
+    return " + ".join([literal(intercept), *products, *(f"coalesce({x}, 0D)" for x in lookups)])

@@ -4,6 +4,9 @@ Two scans reduce the rows to counts per combination of bins, whose number does n
 data. MLlib then grows the trees on those weighted cells. Nothing depends on the order or the
 partitioning of the rows, so the same rows and seed always give the same model.
 
+A bootstrap takes each row a Poisson(1) number of times, and so n equal rows a Poisson(n) number of
+times. Each tree of a forest therefore gets such a weight per cell and label, at any size of table.
+
 MLlib's *regression* trees do the growing. On 0/1 labels their variance is half the Gini impurity,
 so they choose the same splits as its classifiers, but they keep sibling leaves that predict the
 same class with different probabilities, which the classifiers merge.
@@ -14,14 +17,16 @@ import re
 from bisect import bisect_right
 from collections import Counter
 from collections.abc import Hashable, Iterator, Mapping, Sequence
+from functools import partial
 
 from pyspark.ml.regression import DecisionTreeRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rowcast.functions.draws import poisson_draws
 from rowcast.functions.sqltext import quoted
 from rowcast.models.fitted import Parts
-from rowcast.models.trees import ROOT, Node, Tree, TreeModels, by_label, count_by_cell, depth_of
+from rowcast.models.trees import LEAF, ROOT, Node, Tree, TreeModels, by_label, count_by_cell
 from rowcast.operators.bounded import fetch
 from rowcast.operators.cutoffs import bin_edges
 from rowcast.operators.encoding import Codebook, Features, in_code_order, mllib_vectors
@@ -29,10 +34,7 @@ from rowcast.session import cached, checkpointed
 
 N_BINS = 32
 MAX_CATEGORY_COMBINATIONS = 100_000
-
-# A forest resamples single rows up to this many. Beyond, rows of the same cell and label are drawn
-# in bundles of equal size, so each row is still drawn once per tree on average.
-BOOTSTRAP_UNITS = 50_000
+PARALLEL_TREES = 10
 
 _EXAMPLES_PER_PARTITION = 25_000
 
@@ -73,27 +75,45 @@ class TreeTrainer:
 
     def fit_tree(self, parts: Parts, max_depth: int, seed: int = 42) -> list[Tree]:
         """A model of one tree, whose leaf shares are the label means of their rows."""
-        n_rows = self._n_rows(parts)
-        return self._grow(DecisionTreeRegressor(), parts, max_depth, seed, bundle_rows=n_rows)
+        if not self._n_rows(parts):
+            return []
+        with cached(self._examples(parts)) as examples:
+            return [self._grow(DecisionTreeRegressor(maxDepth=max_depth, seed=seed), examples)]
 
     def fit_forest(self, parts: Parts, max_depth: int, n_trees: int, seed: int = 42) -> list[Tree]:
-        """Bootstrapped trees that try a random square root of the features at each node."""
-        estimator = RandomForestRegressor(numTrees=n_trees, featureSubsetStrategy="sqrt")
-        bundle_rows = math.ceil(self._n_rows(parts) / BOOTSTRAP_UNITS)
-        return self._grow(estimator, parts, max_depth, seed, bundle_rows)
+        """Trees on bootstrapped rows that try a random square root of the features at each node."""
+        if not self._n_rows(parts):
+            return []
+        identity = [str(seed), "label", *map(quoted, self.features.columns)]
+        draws = f"{poisson_draws('n_rows', identity, n_trees)} AS draws"
+        drawn = self._examples(parts).selectExpr("label", "features", "n_rows", draws)
+        with cached(drawn) as examples:
+            with_rows = examples.selectExpr("posexplode(draws)").where("col > 0").select("pos")
+            fed = {tree_no for (tree_no,) in with_rows.distinct().collect()}
+
+            def grow(tree_no: int) -> Tree:
+                estimator = RandomForestRegressor(
+                    numTrees=1,
+                    bootstrap=False,
+                    featureSubsetStrategy="sqrt",
+                    maxDepth=max_depth,
+                    seed=seed + tree_no,
+                )
+                # A tree may draw none of a handful of rows, and then takes each of them once.
+                weight = F.col("draws")[tree_no] if tree_no in fed else F.col("n_rows")
+                sample = examples.select("label", "features", weight.alias("n_rows"))
+                return self._grow(estimator, sample.where("n_rows > 0"))
+
+            fits = [partial(grow, tree_no) for tree_no in range(n_trees)]
+            return side_by_side(self.spark, fits, at_most=PARALLEL_TREES)
 
     def with_inner_shares(self, trees: Sequence[Tree], parts: Parts) -> list[Tree]:
         """Give inner nodes the label mean of their rows, so that the trees can be cut short."""
-        leaves = TreeModels.of(self.features, {"model": trees}).leaf_counts(self.cells(parts))
-        n_rows, n_hits = Counter(), Counter()
-        for leaf in leaves.collect():
-            for up in range(1, depth_of(leaf.node_no) + 1):
-                n_rows[leaf.tree_no, leaf.node_no >> up] += leaf.n_rows
-                n_hits[leaf.tree_no, leaf.node_no >> up] += leaf.n_hits
+        counts = TreeModels.of(self.features, {"model": trees}).node_counts(self.cells(parts))
         nodes = [dict(tree.nodes) for tree in trees]
-        for (tree_no, number), total in n_rows.items():
-            share = n_hits[tree_no, number] / total
-            nodes[tree_no][number] = nodes[tree_no][number]._replace(share=share)
+        for ((_, tree_no), number), (n_rows, n_hits) in counts.items():
+            if (node := nodes[tree_no][number]).feature != LEAF:
+                nodes[tree_no][number] = node._replace(share=n_hits / n_rows)
         return [Tree(completed) for completed in nodes]
 
     def accuracies(
@@ -109,45 +129,33 @@ class TreeTrainer:
         return sum(self._row_counts[part] for part in parts)
 
     def _grow(
-        self,
-        estimator: DecisionTreeRegressor | RandomForestRegressor,
-        parts: Parts,
-        max_depth: int,
-        seed: int,
-        bundle_rows: int,
-    ) -> list[Tree]:
-        """Fit the estimator and return its trees; none if there are no rows."""
-        if not bundle_rows:
-            return []
+        self, estimator: DecisionTreeRegressor | RandomForestRegressor, examples: DataFrame
+    ) -> Tree:
+        """Fit an estimator of one tree to weighted examples."""
         # One spare bin, because MLlib may add a bin for zero.
         max_bins = max([self._n_bins + 1, *map(len, self.categories.values())])
-        estimator.setParams(maxDepth=max_depth, maxBins=max_bins, weightCol="n_rows", seed=seed)
-        with cached(self._examples(parts, bundle_rows)) as examples:
-            text = estimator.fit(examples).toDebugString
+        text = estimator.setParams(maxBins=max_bins, weightCol="n_rows").fit(examples).toDebugString
         lines = iter(
             match
             for line in text.splitlines()
             if (match := _SPLIT_LINE.search(line) or _LEAF_LINE.search(line))
         )
-        return [Tree(dict(self._read_nodes(root, lines, ROOT))) for root in lines]
+        return Tree(dict(self._read_nodes(next(lines), lines, ROOT)))
 
-    def _examples(self, parts: Parts, bundle_rows: int) -> DataFrame:
-        """Weighted vectors of at most ``bundle_rows`` rows each, ordered by their values alone."""
+    def _examples(self, parts: Parts) -> DataFrame:
+        """A vector and its ``n_rows`` per cell and label, ordered by their values alone."""
         columns = [*map(quoted, self.features.columns), "label"]
         possible_cells = math.prod(map(len, [*self._edges.values(), *self.categories.values()]))
-        n_rows = self._n_rows(parts)
-        n_examples = min(n_rows, 2 * possible_cells + n_rows // bundle_rows)
-        bundles = (
+        n_examples = min(self._n_rows(parts), 2 * possible_cells)
+        merged = (
             by_label(self.cells(parts))
-            .selectExpr("*", f"explode(sequence(0L, n_rows - 1, {bundle_rows}L)) AS _taken")
-            .selectExpr(*columns, "_taken", f"least(n_rows - _taken, {bundle_rows}L) AS n_rows")
-            .repartition(math.ceil(n_examples / _EXAMPLES_PER_PARTITION), *columns, "_taken")
-            .sortWithinPartitions(*columns, "n_rows")
+            .repartition(math.ceil(n_examples / _EXAMPLES_PER_PARTITION), *columns)
+            .groupBy(*columns)
+            .agg(F.sum("n_rows").alias("n_rows"))
+            .sortWithinPartitions(*columns)
         )
-        codebook = Codebook.of(bundles.sparkSession, self.categories)
-        coded = codebook.encode(bundles)
-        vectors = mllib_vectors(coded, self.features, codebook.sizes, one_hot=False)
-        return vectors.select("label", "n_rows", "features")
+        codebook = Codebook.of(self.spark, self.categories)
+        return mllib_vectors(codebook.encode(merged), self.features, codebook.sizes, one_hot=False)
 
     def _read_nodes(
         self, line: re.Match, rest: Iterator[re.Match], number: int

@@ -5,7 +5,7 @@ A node table has ``model_name``, ``tree_no``, ``node_no``, ``feature``, ``thresh
 """
 
 import math
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
@@ -200,10 +200,10 @@ class TreeModels:
         for name, column in self.probability_columns.items():
             forest = {key: tree for key, tree in self.trees.items() if key.model_name == name}
             if self._fits_in_plan and not few_rows:
-                total = _balanced_sum([tree.expression() for tree in forest.values()])
+                total = _sum_in_pairs([tree.expression() for tree in forest.values()])
             else:
                 shares = TreeModels(self.features, forest)._of_leaves("share")
-                total = f"aggregate({shares}, 0D, (_sum, _share) -> _sum + _share)"
+                total = _array_sum_in_pairs(shares, len(forest))
             means.append(f"if({complete}, {total} / {len(forest)}, NULL) AS {column}")
         return df.selectExpr("*", *means)
 
@@ -237,6 +237,35 @@ class TreeModels:
             .selectExpr(f"inline(array({places}[leaf]))", "n_rows", "n_hits")
         )
 
+    def node_counts(self, cells: DataFrame) -> dict[tuple[TreeId, int], tuple[int, int]]:
+        """The rows and hits that pass each node, by tree and number, for nodes that any reach."""
+        counts = {}
+        for name, tree_no, leaf, n_rows, n_hits in self.leaf_counts(cells).collect():
+            for up in range(depth_of(leaf) + 1):
+                node = TreeId(name, tree_no), leaf >> up
+                rows_so_far, hits_so_far = counts.get(node, (0, 0))
+                counts[node] = rows_so_far + n_rows, hits_so_far + n_hits
+        return counts
+
+    def importances(self, cells: DataFrame) -> Report:
+        """Per model and feature: its splits, and their share of the Gini gain on these cells."""
+        counts = self.node_counts(cells)
+        n_splits, gains = Counter(), defaultdict(Counter)
+        for (tree_id, number), node in self._nodes.items():
+            n_splits[tree_id.model_name, node.feature] += 1
+            sides = [counts.get((tree_id, 2 * number + side)) for side in (0, 1)]
+            if all(sides):
+                (n_left, left_hits), (n_right, right_hits) = sides
+                gap = left_hits / n_left - right_hits / n_right
+                gain = 2 * n_left * n_right * gap**2 / (n_left + n_right)
+                gains[tree_id.model_name][node.feature] += gain
+        rows = [
+            (name, feature, n_splits[name, feature], gains[name][feature] / (gains[name].total() or 1))
+            for name in self.probability_columns
+            for feature in self.features.columns
+        ]
+        return Report("model_name string, feature string, n_splits bigint, importance double", rows)
+
     def rules(self, categories: Mapping[str, Sequence[str]] | None = None) -> Report:
         """Every leaf with its conditions and share. ``leaf_id`` counts from 0 in each tree."""
         rows = [
@@ -307,9 +336,16 @@ def load_trees(spark: SparkSession, folder: str, features: Features) -> TreeMode
     return TreeModels.from_table(spark.read.schema(SAVED_TREES_SCHEMA).parquet(folder), features)
 
 
-def _balanced_sum(addends: Sequence[str]) -> str:
-    """Add in halves; a chain of a thousand additions would overflow the analyser's stack."""
-    if len(addends) == 1:
-        return addends[0]
-    middle = len(addends) // 2
-    return f"({_balanced_sum(addends[:middle])} + {_balanced_sum(addends[middle:])})"
+def _sum_in_pairs(addends: Sequence[str]) -> str:
+    """Add neighbours until one sum is left; a long chain would overflow the analyser's stack."""
+    while len(addends) > 1:
+        addends = [f"({' + '.join(addends[at : at + 2])})" for at in range(0, len(addends), 2)]
+    return addends[0]
+
+
+def _array_sum_in_pairs(addends: str, count: int) -> str:
+    """Add an array in the order of ``_sum_in_pairs``, so that both agree to the last bit."""
+    pairs = "_at -> _sums[_at] + coalesce(get(_sums, _at + 1), 0D)"
+    halved = f"transform(sequence(0, size(_sums) - 1, 2), {pairs})"
+    steps = f"array_repeat(0, {(count - 1).bit_length()})"
+    return f"aggregate({steps}, {addends}, (_sums, _) -> {halved})[0]"

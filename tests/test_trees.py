@@ -1,5 +1,7 @@
 """Trees and forests: quality against exhaustive search, rules, repeatability and scoring."""
 
+import math
+
 import duckdb
 import numpy as np
 import pandas as pd
@@ -7,8 +9,10 @@ import pytest
 from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.sql import functions as F
 
-from rowcast.models import tree_training, trees
+from rowcast.functions.draws import poisson_draws
+from rowcast.models import trees
 from rowcast.models.tree_training import TreeTrainer
+from rowcast.models.tree_tuning import Shape
 from rowcast.models.trees import Node, Tree, TreeModels
 from rowcast.operators.encoding import Codebook, Features, mllib_vectors
 from rowcast.plans.trials import conversion, examples, saved_models
@@ -59,11 +63,31 @@ def test_forest_rules_describe_twenty_different_trees(spark, data_dir):
     assert share_of_best_r2(rows, forest_probabilities(rows, leaves)) > 0.8
 
 
-def test_forest_stays_as_good_when_rows_are_drawn_in_bundles(spark, sample_dir, monkeypatch):
-    monkeypatch.setattr(tree_training, "BOOTSTRAP_UNITS", 1_000)
-    rows = brute.trial_rows(sample_dir)
-    leaves = conversion.trial_forest_rules(spark, sample_dir).collect()
-    assert share_of_best_r2(rows, forest_probabilities(rows, leaves)) > 0.8
+@pytest.mark.parametrize("n_rows", [500, 50_000, 5_000_000])
+def test_trees_differ_as_much_as_bootstraps_of_that_many_rows(spark, n_rows):
+    rows = spark.range(n_rows).selectExpr("1 AS x", "int(id % 5 = 0) AS label", "0 AS part")
+    forest = TreeTrainer(rows, Features(("x",)), [0]).fit_forest([0], max_depth=1, n_trees=30)
+    errors = [(tree.share(trees.ROOT) - 0.2) * n_rows**0.5 / 0.4 for tree in forest]
+    assert abs(np.mean(errors)) < 0.6
+    assert 0.65 < np.std(errors) < 1.35
+
+
+@pytest.mark.parametrize("mean", [1, 9, 10, 60])
+def test_bootstrap_weights_follow_the_poisson_distribution(spark, mean):
+    draws = spark.range(2000).selectExpr(f"explode({poisson_draws(f'{mean}L', ['id'], 50)}) AS k")
+    counts = dict(draws.groupBy("k").count().collect())
+    seen = np.cumsum([counts.get(k, 0) / 100_000 for k in range(120)])
+    exact = np.cumsum([math.exp(-mean) * (mean**k / math.factorial(k)) for k in range(120)])
+    assert np.abs(seen - exact).max() < 0.006
+
+
+@pytest.mark.parametrize("shares", [(0.4, 0.8, 0.6, 0.2), (0.1, 0.7, 0.3, 0.9, 0.2, 0.6, 0.7)])
+def test_compiled_and_walked_forests_agree_to_the_last_bit(spark, monkeypatch, shares):
+    models = TreeModels.of(Features(("id",)), {"forest": [Tree({1: Node(s)}) for s in shares]})
+    compiled, for_few = (models.score(spark.range(1), few).first() for few in (False, True))
+    monkeypatch.setattr(trees, "MAX_INLINE_NODES", 1)
+    assert compiled == for_few == models.score(spark.range(1)).first()
+    assert compiled.probability == 0.5
 
 
 def test_conversion_job_scores_every_trial_from_train_alone(spark, data_dir):
@@ -95,6 +119,20 @@ def test_size_search_marks_the_most_accurate_candidate(spark, data_dir):
     assert best.holdout_accuracy > 0.6
 
 
+def test_size_search_scores_are_those_of_models_fitted_one_by_one(spark, small_dir):
+    rows = examples.read_examples(spark, small_dir)
+    rows = rows.withColumn("part", conversion.SEARCH_SPLIT.part())
+    trainer = TreeTrainer(rows, examples.FEATURES, ["fit", "validation"])
+    validation = rows.where("part = 'validation'").toPandas()
+    candidates = conversion.trial_tree_size_search(spark, small_dir).collect()
+    scores = {candidate[:3]: candidate.validation_accuracy for candidate in candidates}
+    for shape in (Shape("tree", 1, 1), Shape("tree", 4, 1), Shape("forest", 5, 5)):
+        model = TreeModels.of(examples.FEATURES, {"model": shape.fit(trainer, ["fit"])})
+        total = sum(meets(validation, rule) * share for *_, rule, share in model.rules().rows)
+        accuracy = ((total / shape.n_trees > 0.5) == validation.label).mean()
+        assert scores[shape] == pytest.approx(accuracy)
+
+
 def test_forest_does_not_depend_on_partitioning_or_holdout_rows(spark, small_dir):
     rows = examples.read_examples(spark, small_dir).withColumn("part", conversion.SPLIT.side())
     scrambled = rows.repartition(7).withColumns(
