@@ -11,14 +11,17 @@ from pyspark.sql import DataFrame
 
 from rowcast.models.fitted import Design, FittedModel, Parts, Penalty, RegressionScores, Trainer
 from rowcast.models.solver import EXACT_FIT, has_full_rank, newton_step
-from rowcast.models.summary import CONSTANT, LABEL, Summary, summarise
+from rowcast.models.summary import LABEL, Summary, summarise
 from rowcast.models.wide import WideLinearTrainer
 from rowcast.operators.encoding import Features
 
 
-def linear_trainer(rows: DataFrame, features: Features) -> Trainer:
-    """A least-squares trainer for ``rows``. Designs too wide to summarise go to MLlib."""
-    summary = summarise(rows, features)
+def linear_trainer(rows: DataFrame, features: Features, rejected: Parts = ()) -> Trainer:
+    """A least-squares trainer for ``rows``, of which the ``rejected`` parts are only counted.
+
+    Designs too wide to summarise go to MLlib.
+    """
+    summary = summarise(rows, features, rejected)
     return WideLinearTrainer(rows, features) if summary is None else LeastSquaresTrainer(summary)
 
 
@@ -41,12 +44,11 @@ class LeastSquaresTrainer:
         penalties: Sequence[Penalty],
         near: FittedModel | None = None,
     ) -> list[FittedModel]:
-        summary = self._summary
-        products = summary.cross_products(design, parts)
-        if not products[CONSTANT, CONSTANT]:
+        moments = self._summary.moments(design, parts)
+        if moments is None:
             return [FittedModel.constant(design, penalty, None) for penalty in penalties]
-        label_deviation, scale = summary.deviations(products, parts)
-        means = products / products[CONSTANT, CONSTANT]
+        means, label_deviation = moments.means, float(moments.deviations[0])
+        scale = moments.deviations[1:]
         full_rank = has_full_rank(means, scale)
         if not label_deviation:
             label_deviation, scale = 1.0, np.zeros_like(scale)
@@ -55,9 +57,9 @@ class LeastSquaresTrainer:
         for penalty in penalties:
             l1, l2 = penalty.strengths(label_deviation)
             level, weights = newton_step(means, np.zeros_like(scale), scale, l1, l2)
-            objective = _mean_squared_error(means, level, weights) / 2
+            objective = mean_squared_error(means, level, weights) / 2
             objective += penalty.cost(weights * scale, label_deviation)
-            intercept = level + float(summary.origins[0]) - summary.origin_effect(weights)
+            intercept = level + float(moments.origins[0]) - moments.origin_effect(weights)
             is_unique = full_rank or l2 > 0
             models.append(FittedModel(design, penalty, intercept, weights, objective, is_unique))
         return models
@@ -66,18 +68,16 @@ class LeastSquaresTrainer:
         return [self._scores(model, parts) for model in models]
 
     def _scores(self, model: FittedModel, parts: Parts) -> RegressionScores:
-        summary = self._summary
-        products = summary.cross_products(model.design, parts)
-        n_rows = int(products[CONSTANT, CONSTANT])
-        if not n_rows or model.intercept is None:
-            return RegressionScores(n_rows)
-        level = summary.shifted_intercept(model) - summary.origins[0]
-        mse = _mean_squared_error(products / n_rows, level, model.weights)
-        deviation, _ = summary.deviations(products, parts)
-        return RegressionScores(n_rows, mse, 1 - mse / deviation**2 if deviation else None)
-
-
-def _mean_squared_error(means: np.ndarray, level: float, weights: np.ndarray) -> float:
+        moments = self._summary.moments(model.design, parts)
+        if moments is None or model.intercept is None:
+            return RegressionScores(moments.n_rows if moments else 0)
+        level = model.intercept + moments.origin_effect(model.weights) - moments.origins[0]
+        mse = mean_squared_error(moments.means, level, model.weights)
+        variance = float(moments.deviations[0]) ** 2
+        return RegressionScores(moments.n_rows, mse, 1 - mse / variance if variance else None)
+
+
+def mean_squared_error(means: np.ndarray, level: float, weights: np.ndarray) -> float:
     error = np.array([level, -1.0, *weights])
     mse = float(error @ means @ error)
     return mse if mse > EXACT_FIT * means[LABEL, LABEL] else 0.0

@@ -1,8 +1,8 @@
 """Penalised logistic regression as a handful of Spark aggregations.
 
 Each aggregation is one Newton step, which is a weighted least-squares fit, and all candidate models
-share it. A grid of any size therefore takes about seven passes over the distinct rows, where
-fitting each candidate with a gradient method takes dozens apiece.
+share it. A grid of any size therefore takes about seven passes over a narrow copy of the rows,
+where fitting each candidate with a gradient method takes dozens apiece.
 """
 
 import math
@@ -22,6 +22,8 @@ from rowcast.models.summary import (
     CONSTANT,
     FIRST_TERM,
     LABEL,
+    MAX_SUMS,
+    Moments,
     Summary,
     summarise,
     symmetric_blocks,
@@ -30,51 +32,48 @@ from rowcast.models.summary import (
 from rowcast.models.wide import WideLogisticTrainer, one_class_intercept
 from rowcast.operators.encoding import Features
 from rowcast.operators.lookup import translate_with
+from rowcast.operators.metrics import ranking_quality
 from rowcast.session import scratch_table
 
 MAX_PASSES = 100
 # Newton's error squares with each step, so a step that gains less than this is the last one needed.
 FINAL_GAIN = 1e-8
 
+# The copy is cut into a file per core, but into none smaller than this.
+_MIN_ROWS_PER_FILE = 20_000
+
 
 @contextmanager
-def logistic_trainer(rows: DataFrame, features: Features) -> Iterator[Trainer]:
+def logistic_trainer(rows: DataFrame, features: Features, rejected: Parts = ()) -> Iterator[Trainer]:
     """A logistic trainer for ``rows`` with labels 0 and 1. It can be used until the block ends.
 
-    Designs too wide to summarise go to MLlib.
+    Rows of ``rejected`` parts are only counted. Designs too wide to summarise go to MLlib.
     """
-    summary = summarise(rows, features)
+    summary = summarise(rows, features, rejected)
     if summary is None:
         yield WideLogisticTrainer(rows, features)
-    else:
-        with scratch_table(_distinct_examples(rows, summary), "examples", ["part"]) as examples:
-            yield LogisticTrainer(summary, examples)
-
+        return
+    largest_part = max(summary.row_counts().values(), default=0)
+    n_cores = rows.sparkSession.sparkContext.defaultParallelism
+    rows_per_file = max(math.ceil(largest_part / n_cores), _MIN_ROWS_PER_FILE)
+    narrow = _narrow_examples(rows.where(~F.col("part").isin(*rejected)), summary)
+    with scratch_table(narrow, "examples", ["part"], maxRecordsPerFile=rows_per_file) as examples:
+        yield LogisticTrainer(summary, examples)
 
-def _distinct_examples(rows: DataFrame, summary: Summary) -> DataFrame:
-    """Count equal rows (``n``) and their labels (``hits``), with categories as small integers.
 
-    Copies are counted before the shuffle, and the larger a table the more of its rows are equal.
-    Sorting puts a cell's rows together, so the later passes rarely change the sums they add to.
-    """
+def _narrow_examples(rows: DataFrame, summary: Summary) -> DataFrame:
+    """The complete rows, with categories as small integers. Nothing is shuffled."""
     features = summary.features
     rows = rows.where(all_finite("label", *features.numeric))
-    keys = {"part": "part"}
+    columns = ["part", "int(label = 1) AS label"]
     for index, (column, levels) in enumerate(zip(features.categorical, summary.categories)):
         number = {value: level for level, value in enumerate(levels.values)}
         by_frequency = levels.totals(summary.products[:, CONSTANT, CONSTANT]).most_common()
         entries = {value: number[value] for value, _ in by_frequency if value is not None}
         rows = translate_with(rows, column, entries, f"_level{index}", "int")
-        keys[f"level{index}"] = f"coalesce(_level{index}, {number.get(None, 0)})"
-    cell = list(keys)
-    for index, (column, origin) in enumerate(zip(features.numeric, summary.origins[1:])):
-        keys[f"x{index}"] = f"coalesce(double({quoted(column)}) - {literal(origin)}, 0D)"
-    return (
-        rows.selectExpr("label", *(f"{key} AS {name}" for name, key in keys.items()))
-        .groupBy(*keys)
-        .agg(F.expr("double(count(*)) AS n"), F.expr("double(count_if(label = 1)) AS hits"))
-        .sortWithinPartitions(*cell)
-    )
+        columns.append(f"coalesce(_level{index}, {number.get(None, 0)}) AS level{index}")
+    numbers = (f"double({quoted(name)}) AS x{index}" for index, name in enumerate(features.numeric))
+    return rows.selectExpr(*columns, *numbers)
 
 
 @dataclass
@@ -129,28 +128,31 @@ class LogisticTrainer:
         penalties: Sequence[Penalty],
         near: FittedModel | None = None,
     ) -> list[FittedModel]:
-        summary = self._summary
-        products = summary.cross_products(design, parts)
-        n_rows = products[CONSTANT, CONSTANT]
-        n_hits = products[CONSTANT, LABEL] + summary.origins[0] * n_rows
-        if n_hits in (0, n_rows):
-            intercept = one_class_intercept(n_rows, n_hits)
+        moments = self._summary.moments(design, parts)
+        if moments is None or not moments.deviations[0]:
+            intercept = moments and one_class_intercept(moments.n_rows, moments.origins[0])
             return [FittedModel.constant(design, penalty, intercept) for penalty in penalties]
-        scale = summary.deviations(products, parts)[1] * math.sqrt(n_rows / (n_rows - 1))
+        n_rows = moments.n_rows
+        scale = moments.deviations[1:] * math.sqrt(n_rows / (n_rows - 1))
 
         if near is not None and near.is_unique:
-            searches = [_Search(penalty, scale, self._point(near)) for penalty in penalties]
+            start = np.array([near.intercept + moments.origin_effect(near.weights), *near.weights])
+            searches = [_Search(penalty, scale, start) for penalty in penalties]
         else:
-            start, means = _base_rate_model(products / n_rows, n_hits / n_rows)
+            start, means = _base_rate_model(moments.means, float(moments.origins[0]))
             searches = [_Search(penalty, scale, start) for penalty in penalties]
             for search in searches:
                 search.advance(means)
 
-        for _ in range(MAX_PASSES):
-            running = [search for search in searches if not search.done]
+        # A pass returns sums per candidate and cell, so a large grid may have to take turns.
+        sums_per_model = self._summary.n_cells(parts) * math.comb(len(self._numbers) + 3, 2)
+        per_pass = max(MAX_SUMS // sums_per_model, 1)
+        for _ in range(MAX_PASSES * math.ceil(len(searches) / per_pass) + 1):
+            running = [search for search in searches if not search.done][:per_pass]
             if not running:
-                return [self._model(design, search) for search in searches]
-            sums = self._weighted_products(design, [search.trial for search in running], parts)
+                return [_model(design, search, moments) for search in searches]
+            points = [search.trial for search in running]
+            sums = self._weighted_products(design, points, moments.origins[1:], parts)
             for search, weighted in zip(running, sums, strict=True):
                 search.advance(weighted / n_rows)
         raise ArithmeticError(f"Logistic regression did not converge in {MAX_PASSES} passes.")
@@ -159,28 +161,28 @@ class LogisticTrainer:
         """Measure models of one design in a single pass."""
         if any(model.intercept is None for model in models):
             return [Confusion() for _ in models]
-        cells = ["z <= 0, n - hits", "z > 0, n - hits", "z <= 0, hits", "z > 0, hits"]
-        counted = (
-            self._scored(models[0].design, [self._point(model) for model in models], parts)
-            .groupBy("model")
-            .agg(F.expr(array_of(f"sum(bigint(if({cell}, 0)))" for cell in cells)))
-        )
-        counts = dict(counted.collect())
+        cells = array_of(f"count_if(2 * label + int(z > 0) = {cell})" for cell in range(4))
+        counts = dict(self._applied(models, parts).groupBy("model").agg(F.expr(cells)).collect())
         return [Confusion(*counts.get(index, ())) for index in range(len(models))]
 
-    def _point(self, model: FittedModel) -> np.ndarray:
-        return np.array([self._summary.shifted_intercept(model), *model.weights])
-
-    def _model(self, design: Design, search: _Search) -> FittedModel:
-        weights = search.best[1:]
-        intercept = float(search.best[0]) - self._summary.origin_effect(weights)
-        return FittedModel(design, search.penalty, intercept, weights, float(search.objective))
-
-    def _scored(self, design: Design, points: Sequence[np.ndarray], parts: Parts) -> DataFrame:
-        """One row per example and ``model``, with its log-odds ``z``.
-
-        The weights travel as constant arrays and the parts are folders, so every pass reuses the
-        same generated code.
+    def areas_under_curve(self, models: Sequence[FittedModel], parts: Parts) -> list[float | None]:
+        if any(model.intercept is None for model in models):
+            return [None for _ in models]
+        scored = self._applied(models, parts).withColumnRenamed("z", "score")
+        areas = dict(ranking_quality(scored, ["model"]).select("model", "auc").collect())
+        return [areas.get(index) for index in range(len(models))]
+
+    def _applied(self, models: Sequence[FittedModel], parts: Parts) -> DataFrame:
+        points = [np.array([model.intercept, *model.weights]) for model in models]
+        return self._scored(models[0].design, points, np.zeros(len(self._numbers)), parts)
+
+    def _scored(
+        self, design: Design, points: Sequence[np.ndarray], origins: np.ndarray, parts: Parts
+    ) -> DataFrame:
+        """One row per example and ``model``, with its centred numbers and its log-odds ``z``.
+
+        The weights travel as constant arrays and the parts are folders, so every pass of a fit
+        reuses the same generated code.
         """
         # A row per model, laid out like a cross-product matrix, with a 0 at the end for slot -1.
         weights = np.pad(np.insert(np.array(points), LABEL, 0.0, axis=1), [(0, 0), (0, 1)])
@@ -190,14 +192,19 @@ class LogisticTrainer:
         for level, slots in zip(self._levels, self._summary.slots(design), strict=True):
             by_level = constant_array(weights[:, slots].ravel())
             addends.append(f"{by_level}[model * {len(slots)} + {level}]")
+        centred = (
+            f"coalesce({x} - {literal(origin)}, 0D) AS {x}"
+            for x, origin in zip(self._numbers, origins, strict=True)
+        )
         return (
             self._examples.where(F.col("part").isin(*parts))
+            .selectExpr("coalesce(label, 0) AS label", *self._levels, *centred)
             .selectExpr("*", f"explode(sequence(0, {len(points) - 1})) AS model")
             .selectExpr("*", f"coalesce({' + '.join(addends)}, 0D) AS z")
         )
 
     def _weighted_products(
-        self, design: Design, points: Sequence[np.ndarray], parts: Parts
+        self, design: Design, points: Sequence[np.ndarray], origins: np.ndarray, parts: Parts
     ) -> Iterator[np.ndarray]:
         """Per point: the loss, its slope and its curvature, laid out as one cross-product matrix.
 
@@ -207,18 +214,18 @@ class LogisticTrainer:
 
         def product(a: str, b: str) -> str:
             if a == b == "residual":
-                return "n * log1p(odds) + if(z > 0, n - hits, hits) * abs(z)"
+                return "log1p(odds) + if(z > 0, 1 - label, label) * abs(z)"
             return f"{a} * {b}" if "residual" in (a, b) else f"weight * {a} * {b}"
 
         factors = ["1D", "residual", *self._numbers]
         pairs = combinations_with_replacement(factors, 2)
         cells = (
-            self._scored(design, points, parts)
+            self._scored(design, points, origins, parts)
             .selectExpr("*", "exp(-abs(z)) AS odds")
-            .selectExpr("*", "coalesce(n / (1 + odds), 0D) AS likely")
+            .selectExpr("*", "coalesce(1 / (1 + odds), 0D) AS likely")
             .selectExpr(
                 "*",
-                "hits - if(z > 0, likely, likely * odds) AS residual",
+                "label - if(z > 0, likely, likely * odds) AS residual",
                 "coalesce(likely * odds / (1 + odds), 0D) AS weight",
             )
             .groupBy("model", *self._levels)
@@ -236,6 +243,12 @@ class LogisticTrainer:
             )
 
 
+def _model(design: Design, search: _Search, moments: Moments) -> FittedModel:
+    weights = search.best[1:]
+    intercept = float(search.best[0]) - moments.origin_effect(weights)
+    return FittedModel(design, search.penalty, intercept, weights, float(search.objective))
+
+
 def _base_rate_model(means: np.ndarray, rate: float) -> tuple[np.ndarray, np.ndarray]:
     """The model that predicts ``rate`` for all, and its weighted cross products.
 

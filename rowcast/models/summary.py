@@ -3,12 +3,16 @@
 Rows that share their part and categories form a cell, in which all indicators are constant. One
 aggregation per cell therefore yields the category frequencies and the full cross-product matrix of
 any set of parts, and no row is ever one-hot encoded.
+
+A cell's sums depend on no row of another part. They are measured from zero, unless that would cost
+digits because the part's values lie close together far from zero. Then a second scan measures them
+from that part's own means.
 """
 
 import math
 from collections import Counter
-from collections.abc import Hashable, Sequence
-from dataclasses import dataclass
+from collections.abc import Hashable, Mapping, Sequence
+from dataclasses import dataclass, replace
 from itertools import combinations_with_replacement
 
 import numpy as np
@@ -17,9 +21,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowcast.functions.sqltext import array_of, finite_or, literal, quoted
-from rowcast.models.fitted import Design, FittedModel, Parts
-from rowcast.operators.correlation import typical_values
+from rowcast.models.fitted import Design, Parts
+from rowcast.operators.bounded import fetch_table_if_small
+from rowcast.operators.correlation import MIN_VARIANCE_SHARE
 from rowcast.operators.encoding import Features, in_code_order
+from rowcast.reports import local_table
 
 # What comes back to Python: at most this many cells, and this many sums in all of them.
 MAX_CELLS = 100_000
@@ -49,11 +55,28 @@ class Levels:
         return +Counter(dict(zip(self.values, map(int, sums), strict=True)))
 
 
+@dataclass(frozen=True)
+class Moments:
+    """The mean cross products of some rows, with their label and numbers centred on ``origins``.
+
+    ``deviations`` are those of the label and the terms in the population; exactly 0 if constant.
+    """
+
+    n_rows: int
+    origins: np.ndarray
+    means: np.ndarray
+    deviations: np.ndarray
+
+    def origin_effect(self, weights: np.ndarray) -> float:
+        """What the numbers add to a prediction at their origins."""
+        return float(weights[: len(self.origins) - 1] @ self.origins[1:])
+
+
 @dataclass(frozen=True)
 class Summary:
     """Per cell: sums of products of (1, label, numbers), and the extremes of (label, numbers).
 
-    The label and the numbers are measured from ``origins``. A missing one turns its sums into NaN.
+    The sums are measured from the cell's ``origins``. A missing value turns them into NaN.
     """
 
     features: Features
@@ -84,32 +107,54 @@ class Summary:
             for column, levels in zip(self.features.categorical, self.categories, strict=True)
         ]
 
-    def cross_products(self, design: Design, parts: Parts) -> np.ndarray:
+    def n_cells(self, parts: Parts) -> int:
+        return int(self._cells_of(parts).sum())
+
+    def moments(self, design: Design, parts: Parts) -> Moments | None:
+        """Merge the cells of ``parts`` around their joint means; None if they have no rows."""
         cells = self._cells_of(parts)
-        for column, highs in zip(("label", *self.features.numeric), self.highs[cells].T):
-            if np.isnan(highs).any():
+        if not cells.any():
+            return None
+        lows, highs = self.lows[cells].min(axis=0), self.highs[cells].max(axis=0)
+        for column, high in zip(("label", *self.features.numeric), highs, strict=True):
+            if np.isnan(high):
                 raise ValueError(f"A model cannot use rows whose {column} is null or not finite.")
+        blocks, own_origins = self.products[cells], self.origins[cells]
+        counts, sums = blocks[:, CONSTANT, CONSTANT], blocks[:, CONSTANT, LABEL:].sum(axis=0)
+        origins = ((counts @ own_origins + sums) / counts.sum()).clip(lows, highs)
+
+        # Moving an origin adds a multiple of the constant to its column.
+        moves = np.tile(np.diag(np.append(1.0, lows < highs)), (len(blocks), 1, 1))
+        moves[:, LABEL:, CONSTANT] = (own_origins - origins) * (lows < highs)
         slots = [
             of_level[levels.of_cell[cells]]
             for of_level, levels in zip(self.slots(design), self.categories, strict=True)
         ]
-        return with_indicators(self.products[cells], slots, len(design.terms))
-
-    def deviations(self, products: np.ndarray, parts: Parts) -> tuple[float, np.ndarray]:
-        """The population deviations of the label and of the terms; exactly 0 where constant."""
-        cells, n_rows = self._cells_of(parts), products[CONSTANT, CONSTANT]
-        variances = np.diag(products)[LABEL:] / n_rows - (products[CONSTANT, LABEL:] / n_rows) ** 2
-        varies = self.lows[cells].min(axis=0) < self.highs[cells].max(axis=0)
-        variances[: len(varies)] *= varies
-        deviations = np.sqrt(variances.clip(min=0))
-        return float(deviations[0]), deviations[1:]
-
-    def shifted_intercept(self, model: FittedModel) -> float:
-        """What the model gives at the origins of the numbers."""
-        return model.intercept + self.origin_effect(model.weights)
-
-    def origin_effect(self, weights: np.ndarray) -> float:
-        return float(weights[: len(self.origins) - 1] @ self.origins[1:])
+        centred = moves @ blocks @ moves.swapaxes(1, 2)
+        means = with_indicators(centred, slots, len(design.terms)) / counts.sum()
+        variances = np.diag(means)[LABEL:] - means[CONSTANT, LABEL:] ** 2
+        return Moments(int(counts.sum()), origins, means, np.sqrt(variances.clip(min=0)))
+
+    def nearer_origins(self) -> dict[Hashable, list[float]]:
+        """For each part whose sums from zero are blurred: the mean of each such value, else 0."""
+        found = {}
+        for number, part in enumerate(self.parts.values):
+            cells = self.parts.of_cell == number
+            totals = self.products[cells].sum(axis=0)
+            means = totals[CONSTANT, LABEL:] / totals[CONSTANT, CONSTANT]
+            squares = np.diag(totals)[LABEL:] / totals[CONSTANT, CONSTANT]
+            varies = self.lows[cells].min(axis=0) < self.highs[cells].max(axis=0)
+            blurred = varies & (squares - means**2 < MIN_VARIANCE_SHARE * squares)
+            if blurred.any():
+                found[part] = np.where(blurred, means, 0.0).tolist()
+        return found
+
+    def with_exact_constants(self) -> "Summary":
+        """Measure each value that is constant in a cell from itself, where its sums are 0."""
+        varies = self.lows != self.highs
+        kept = np.insert(varies, CONSTANT, True, axis=1)
+        products = np.where(kept[:, :, None] & kept[:, None], self.products, 0.0)
+        return replace(self, origins=np.where(varies, self.origins, self.lows), products=products)
 
     def _cells_of(self, parts: Parts) -> np.ndarray:
         wanted = set(parts)
@@ -117,40 +162,61 @@ class Summary:
         return is_wanted[self.parts.of_cell]
 
 
-def summarise(rows: DataFrame, features: Features) -> Summary | None:
-    """Summarise all rows in one scan; None if the result would exceed one of the bounds."""
+def summarise(rows: DataFrame, features: Features, rejected: Parts = ()) -> Summary | None:
+    """Summarise all rows; None if the result would exceed one of the bounds.
+
+    Rows of ``rejected`` parts are only counted, and so have no bearing on the bounds.
+    """
     if len(features.numeric) > MAX_NUMBERS:
         return None
-    columns = ["label", *features.numeric]
-    origins = typical_values(rows, columns)
-    values = [finite_or(column, literal(math.nan)) for column in columns]
-    numbers = [f"x{index}" for index in range(len(values))]
+    summary = _scan(rows, features, rejected, {})
+    if summary is not None:
+        origins = {part: at for part, at in summary.nearer_origins().items() if part not in rejected}
+        if origins:
+            summary = _scan(rows, features, rejected, origins)
+    return summary and summary.with_exact_constants()
+
+
+def _scan(
+    rows: DataFrame, features: Features, rejected: Parts, origins: Mapping[Hashable, list[float]]
+) -> Summary | None:
+    """One aggregation, in which the parts that have no ``origins`` are measured from zero."""
+    values = [finite_or(column, literal(math.nan)) for column in ["label", *features.numeric]]
+    numbers = centred = [f"x{index}" for index in range(len(values))]
     levels = [f"level{index}" for index in range(len(features.categorical))]
-    pairs = list(combinations_with_replacement(["1D", *numbers], 2))
-    max_cells = min(MAX_CELLS, MAX_SUMS // len(pairs))
-    cells = (
-        rows.selectExpr(
-            "part",
-            *(f"{quoted(column)} AS {name}" for name, column in zip(levels, features.categorical)),
-            *(f"{x} - {literal(at)} AS {name}" for name, x, at in zip(numbers, values, origins)),
-        )
-        .groupBy("part", *levels)
+    is_used = ~F.col("part").isin(*rejected)
+    rows = rows.select(
+        "part",
+        *(F.when(is_used, F.col(quoted(column))) for column in features.categorical),
+        *map(F.expr, values),
+    ).toDF("part", *levels, *numbers)
+    if origins:
+        schema = f"part {rows.dtypes[0][1]}, origins array<double>"
+        by_part = local_table(rows.sparkSession, origins.items(), schema)
+        rows = rows.join(F.broadcast(by_part), "part", "left")
+        centred = [f"({x} - coalesce(origins[{index}], 0D))" for index, x in enumerate(numbers)]
+    pairs = list(combinations_with_replacement(["1D", *centred], 2))
+    totals = (
+        rows.groupBy("part", *levels)
         .agg(
             F.expr(f"{array_of(f'sum({a} * {b})' for a, b in pairs)} AS products"),
             F.expr(f"{array_of(f'min({x})' for x in numbers)} AS lows"),
             F.expr(f"{array_of(f'max({x})' for x in numbers)} AS highs"),
         )
         .withColumns({name: F.expr(f"string({name})") for name in levels})
-        .limit(max_cells + 1)
-        .toArrow()
     )
+    cells = fetch_table_if_small(totals, min(MAX_CELLS, MAX_SUMS // len(pairs)) + len(rejected))
+    if cells is None:
+        return None
     categories = [Levels.of(cells[name]) for name in levels]
-    if cells.num_rows > max_cells or sum(len(found.values) for found in categories) > MAX_TERMS:
+    if sum(len(set(found.values) - {None}) for found in categories) > MAX_TERMS:
         return None
+    parts = Levels.of(cells["part"])
+    part_origins = [origins.get(part, [0.0] * len(numbers)) for part in parts.values]
     return Summary(
         features,
-        np.array(origins),
-        Levels.of(cells["part"]),
+        np.reshape(part_origins, (-1, len(numbers)))[parts.of_cell],
+        parts,
         categories,
         symmetric_blocks(cells["products"], len(numbers) + 1),
         as_matrix(cells["lows"], len(numbers)),

@@ -1,8 +1,7 @@
 """Trainers for designs with too many categories or numbers to summarise.
 
 They hand sparse vectors to MLlib, which takes any number of terms but makes its own passes for each
-penalty. Equal rows are counted first, so those passes cover only the distinct ones. MLlib does not
-tell whether a fit is unique, so these fits are taken to be.
+penalty. Equal rows are counted first, so those passes cover only the distinct ones.
 """
 
 import math
@@ -24,7 +23,7 @@ from rowcast.functions.sqltext import quoted
 from rowcast.models.fitted import Confusion, Design, FittedModel, Parts, Penalty, RegressionScores
 from rowcast.models.terms import LinearModels
 from rowcast.operators.encoding import Codebook, Features, mllib_vectors
-from rowcast.operators.metrics import confusion_counts, regression_metrics
+from rowcast.operators.metrics import confusion_counts, ranking_quality, regression_metrics
 from rowcast.operators.reshape import union_all
 from rowcast.session import cached, side_by_side
 
@@ -37,6 +36,8 @@ PARALLEL_FITS = 4
 MAX_NORMAL_TERMS = 4096
 
 _PRECISION = {"maxIter": 500, "tol": 1e-10}
+# How near planted weights, each of about one deviation, must come back for a fit to be unique.
+_RECOVERED = 1e-3
 
 
 def one_class_intercept(n_rows: float, n_hits: float) -> float | None:
@@ -47,7 +48,7 @@ def one_class_intercept(n_rows: float, n_hits: float) -> float | None:
 
 
 class _Examples(NamedTuple):
-    """Distinct rows as a ``table`` of ``label``, ``features`` and their count, ``weight``.
+    """Distinct rows as a ``table`` with ``label``, ``features`` and their count, ``_n``.
 
     MLlib takes weights for precisions, not counts, and so divides sums of squares by ``freedom``
     where the rows would call for about ``n_rows``. Penalties must make up for that.
@@ -89,11 +90,12 @@ class _WideTrainer:
             .agg(F.count("*").alias("_n"))
         )
         vectors = mllib_vectors(codebook.encode(distinct), in_term_order, codebook.sizes)
-        with cached(vectors.selectExpr("label", "features", "double(_n) AS weight")) as table:
+        inputs = map(quoted, in_term_order.columns)
+        with cached(vectors.selectExpr("label", "features", "double(_n) AS _n", *inputs)) as table:
             totals = table.selectExpr(
-                "bigint(coalesce(sum(weight), 0))",
-                "sum(weight * label)",
-                "sum(weight) - sum(weight * weight) / sum(weight)",
+                "bigint(coalesce(sum(_n), 0))",
+                "sum(_n * label)",
+                "sum(_n) - sum(_n * _n) / sum(_n)",
             )
             yield _Examples(table, *totals.first())
 
@@ -123,11 +125,13 @@ class WideLinearTrainer(_WideTrainer):
                 return [FittedModel.constant(design, penalty, None) for penalty in penalties]
             stretch = examples.stretch(examples.n_rows)
             vectors = (array_to_vector(F.array("label")), F.col("features"))
-            spreads = examples.table.select(*(Summarizer.std(v, F.col("weight")) for v in vectors))
+            spreads = examples.table.select(*(Summarizer.std(v, F.col("_n")) for v in vectors))
             (deviation,), scale = (spread.toArray() / stretch for spread in spreads.first())
             # Only the iterative solver standardises with the stretched deviations.
             solver = "normal" if len(design.terms) <= MAX_NORMAL_TERMS else "l-bfgs"
             excess = 1.0 if solver == "normal" else stretch
+            all_ridged = all(penalty.strengths()[1] for penalty in penalties)
+            full_rank = all_ridged or _has_full_rank(examples.table, design, scale, solver)
 
             def fit(penalty: Penalty) -> FittedModel:
                 l1, l2 = penalty.strengths()
@@ -136,7 +140,8 @@ class WideLinearTrainer(_WideTrainer):
                 weights = found.coefficients.toArray()
                 objective = found.summary.meanSquaredError / 2
                 objective += penalty.cost(weights * scale, deviation or 1.0)
-                return FittedModel(design, penalty, found.intercept, weights, objective)
+                is_unique = full_rank or l2 > 0
+                return FittedModel(design, penalty, found.intercept, weights, objective, is_unique)
 
             return self._fit_all(fit, penalties)
 
@@ -179,7 +184,27 @@ class WideLogisticTrainer(_WideTrainer):
             counts[int(row.model_name), int(row.label), row.prediction] = row.n_rows
         return [Confusion(*cells.ravel().tolist()) for cells in counts]
 
+    def areas_under_curve(self, models: Sequence[FittedModel], parts: Parts) -> list[float | None]:
+        ranked = ranking_quality(self._scored(models, parts, "score"), ["model_name"])
+        areas = dict(ranked.select("model_name", "auc").collect())
+        return [areas.get(str(index)) for index in range(len(models))]
+
+
+def _has_full_rank(examples: DataFrame, design: Design, scale: np.ndarray, solver: str) -> bool:
+    """Whether no term is constant or a combination of the others.
+
+    MLlib does not tell, so it is given labels that random weights produce. It can find those very
+    weights again only if no others fit as well.
+    """
+    if not scale.all():
+        return False
+    planted = np.random.default_rng(0).standard_normal(len(scale)) / scale
+    labelled = FittedModel(design, Penalty(), 0.0, planted, None).score(examples, "_planted")
+    to_the_end = _parameters(0.0, 0.0) | {"maxIter": 2000, "tol": 1e-15}
+    found = LinearRegression(solver=solver, labelCol="_planted", **to_the_end).fit(labelled)
+    return bool(np.linalg.norm((found.coefficients.toArray() - planted) * scale) < _RECOVERED)
+
 
 def _parameters(l1: float, l2: float) -> dict[str, float | str]:
     mix = l1 / (l1 + l2) if l1 else 0.0
-    return {"regParam": l1 + l2, "elasticNetParam": mix, "weightCol": "weight", **_PRECISION}
+    return {"regParam": l1 + l2, "elasticNetParam": mix, "weightCol": "_n", **_PRECISION}

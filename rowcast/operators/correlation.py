@@ -6,42 +6,40 @@ present. A correlation with a constant side is null, never an error.
 """
 
 from collections.abc import Sequence
-from statistics import median_low
+from functools import partial
+from itertools import combinations_with_replacement, product
 from typing import Literal
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowcast.functions.sqltext import all_finite, array_of, finite_or, literal, quoted
-from rowcast.operators.reshape import stack, with_every_name
+from rowcast.operators.profile import finite_means, row_per_column
+from rowcast.operators.reshape import stack
+from rowcast.reports import local_table
+from rowcast.session import side_by_side
 
 Missing = Literal["zero", "pairwise"]
 
+# Sums are taken again, from a nearer origin, if their variance is below this share of their mean
+# square. Cancellation therefore never costs more than three digits.
+MIN_VARIANCE_SHARE = 1e-3
+
 _STAND_INS = {"zero": "0D", "pairwise": "NULL"}
-_ORIGIN_ROWS = 201
 _BITS_PER_MASK = 63
+_PAIRS_AT_ONCE = 8
 
 
-def pearson(x: str, y: str, missing: Missing = "zero") -> Column:
-    """Aggregate: the correlation of two columns. Works in groups and on streams."""
+def pearson(x: str, y: str, missing: Missing = "zero") -> str:
+    """SQL aggregate: the correlation of two columns. Works in groups and on streams."""
     if missing == "pairwise":
         a, b = (f"if({all_finite(x, y)}, double({quoted(side)}), NULL)" for side in (x, y))
     else:
         a, b = (finite_or(side, _STAND_INS[missing]) for side in (x, y))
     both_vary = f"min({a}) < max({a}) AND min({b}) < max({b})"
     r = f"try_divide(covar_pop({a}, {b}), stddev_pop({a}) * stddev_pop({b}))"
-    return F.expr(_where_defined(r, both_vary))
-
-
-def beside_target(
-    df: DataFrame, target: str, columns: Sequence[str], by: Sequence[str] = ()
-) -> DataFrame:
-    """One row per input row and column: ``by``, ``target``, ``column_name`` and ``value``."""
-    values = {column: finite_or(column) for column in columns}
-    with_target = df.withColumn("_target", F.expr(finite_or(target)))
-    stacked = stack(with_target, values, "column_name", "value", keep=[*by, "_target"])
-    return stacked.withColumnRenamed("_target", "target")
+    return _where_defined(r, both_vary)
 
 
 def target_correlations(
@@ -49,78 +47,90 @@ def target_correlations(
     target: str,
     columns: Sequence[str],
     by: Sequence[str] = (),
+    pairwise: bool = True,
 ) -> DataFrame:
-    """Correlate each column with ``target`` per group, under both treatments of missing values.
+    """Correlate each column with ``target`` per group, in one aggregation.
 
-    Returns ``by``, ``column_name``, ``n_rows``, ``r_zero``, ``n_pairs`` and ``r_pairwise``. Spark
-    computes only those that the caller goes on to select.
+    Returns ``by``, ``column_name``, ``n_rows`` and ``r_zero``, and with ``pairwise`` also
+    ``n_pairs`` and ``r_pairwise``.
     """
-    correlations = (
-        beside_target(df, target, columns, by)
-        .groupBy(*by, "column_name")
-        .agg(
-            F.count("*").alias("n_rows"),
-            pearson("value", "target", "zero").alias("r_zero"),
-            F.regr_count("value", "target").alias("n_pairs"),
-            pearson("value", "target", "pairwise").alias("r_pairwise"),
-        )
-    )
-    if by:
-        return correlations
-    return with_every_name(correlations, "column_name", columns, ["n_rows", "n_pairs"])
+    figures = {}
+    for column in columns:
+        figures[column] = {"n_rows": "count(*)", "r_zero": pearson(column, target)}
+        if pairwise:
+            figures[column]["n_pairs"] = f"count_if({all_finite(column, target)})"
+            figures[column]["r_pairwise"] = pearson(column, target, "pairwise")
+    return row_per_column(df, figures, by)
 
 
-def typical_values(df: DataFrame, columns: Sequence[str]) -> list[float]:
-    """Pick an origin for each column from among its values, at no more cost than a glance.
+def correlation_matrix(
+    df: DataFrame, columns: Sequence[str], missing: Missing = "zero"
+) -> DataFrame:
+    """Correlate every ordered pair of columns: ``column_a``, ``column_b``, ``n_pairs``, ``r``.
 
-    Sums of products lose their precision when the values lie far from zero. Any origin gives the
-    same covariances over all rows, and one amid the data keeps them accurate.
+    A first scan finds the means, and a second sums the products around them.
     """
-    # A set, so that many copies of one wild row cannot outvote the others.
-    head = set(df.selectExpr(*map(quoted, columns)).take(_ORIGIN_ROWS))
-    values = np.array(list(head), dtype=float).reshape(-1, len(columns))
-    return [median_low(column[np.isfinite(column)].tolist() or [0.0]) for column in values.T]
+    counts, matrix = _correlations(df, columns, missing)
+    rows = [
+        (*pair, int(n_pairs), None if np.isnan(r) else float(r))
+        for pair, n_pairs, r in zip(product(columns, columns), counts.flat, matrix.flat)
+    ]
+    schema = "column_a string, column_b string, n_pairs bigint, r double"
+    return local_table(df.sparkSession, rows, schema)
 
 
-def correlation_matrix(
+def correlation_array(
     df: DataFrame, columns: Sequence[str], missing: Missing = "zero"
-) -> DataFrame:
-    """Correlate every ordered pair of columns: ``column_a``, ``column_b``, ``n_pairs``, ``r``."""
-    # A pair is computed once, as columns a <= b, from the partial sums of both its sides.
-    totals = ["coalesce(sum(if(i <= j, n, 0)), 0) AS n", "sum(if(i <= j, sum_xy, 0)) AS sum_ab"]
-    for side, is_own in (("a", "i <= j"), ("b", "i >= j")):
-        totals += [
-            f"sum(if({is_own}, sum_x, 0)) AS sum_{side}",
-            f"sum(if({is_own}, sum_xx, 0)) AS squares_{side}",
-            f"min(if({is_own}, low, NULL)) < max(if({is_own}, high, NULL)) AS {side}_varies",
-        ]
-    spreads = "sqrt(squares_a - sum_a * sum_a / n) * sqrt(squares_b - sum_b * sum_b / n)"
-    r = f"try_divide(sum_ab - sum_a * sum_b / n, {spreads})"
-    names = array_of(map(literal, columns))
-    return (
-        _sums_by_partner(df, columns, missing)
-        .groupBy(F.expr("least(i, j) AS a"), F.expr("greatest(i, j) AS b"))
-        .agg(*map(F.expr, totals))
-        .selectExpr("*", f"{_where_defined(r, 'a_varies AND b_varies')} AS r")
-        .selectExpr("*", "explode(array_distinct(array(a, b))) AS first")
-        .selectExpr(
-            f"{names}[first] AS column_a",
-            f"{names}[a + b - first] AS column_b",
-            "n AS n_pairs",
-            "if(a = b, sign(r), r) AS r",
-        )
-    )
+) -> np.ndarray:
+    """The correlation matrix as a square array in the order of ``columns``, NaN where undefined."""
+    return _correlations(df, columns, missing)[1]
 
 
-def _sums_by_partner(df: DataFrame, columns: Sequence[str], missing: Missing) -> DataFrame:
-    """Partial sums of column ``i`` over rows where column ``j`` is present too, for all i and j.
+def _correlations(
+    df: DataFrame, columns: Sequence[str], missing: Missing
+) -> tuple[np.ndarray, np.ndarray]:
+    """The number of rows and the correlation of every two columns."""
+    names = [f"v{index}" for index in range(len(columns))]
+    values = df.selectExpr(*(finite_or(name, _STAND_INS[missing]) for name in columns)).toDF(*names)
+    centred = values.selectExpr(
+        *(f"{name} - {literal(mean)} AS {name}" for name, mean in finite_means(values, names).items())
+    )
+    # Entry [i, j] of the sums and squares is that of column i, over the rows that have column j.
+    counts, sums, squares, products = (_sums if missing == "zero" else _sums_by_partner)(centred)
+    with np.errstate(all="ignore"):
+        spreads = np.sqrt(squares - sums * sums / counts)
+        matrix = (products - sums * sums.T / counts) / (spreads * spreads.T)
+        blurred = (counts > 1) & (squares > 0) & ~(spreads**2 > MIN_VARIANCE_SHARE * squares)
+    matrix = np.where(np.isfinite(matrix) & (counts > 1), matrix.clip(-1, 1), np.nan)
+    np.fill_diagonal(matrix, np.sign(np.diag(matrix)))
+
+    # The rows that a pair shares may lie far from a column's mean. It is then summed on its own.
+    if missing == "pairwise" and len(pairs := np.argwhere(np.triu(blurred | blurred.T, 1))):
+        named = ([columns[i], columns[j]] for i, j in pairs)
+        again = [partial(correlation_array, df.where(all_finite(*pair)), pair) for pair in named]
+        for (i, j), own in zip(pairs, side_by_side(df.sparkSession, again, _PAIRS_AT_ONCE)):
+            matrix[i, j] = matrix[j, i] = own[0, 1]
+    return counts, matrix
+
+
+def _sums(values: DataFrame) -> list[np.ndarray]:
+    """Counts, sums, squares and products of columns without gaps, from one flat aggregate."""
+    pairs = combinations_with_replacement(["1D", *values.columns], 2)
+    (triangle,) = values.selectExpr(array_of(f"sum({a} * {b})" for a, b in pairs)).first()
+    i, j = np.triu_indices(len(values.columns) + 1)
+    totals = np.empty((len(values.columns) + 1,) * 2)
+    totals[i, j] = totals[j, i] = [total or 0.0 for total in triangle]
+    products = totals[1:, 1:]
+    return np.broadcast_arrays(totals[0, 0], totals[1:, :1], np.diag(products)[:, None], products)
+
+
+def _sums_by_partner(values: DataFrame) -> np.ndarray:
+    """Like ``_sums``, over the rows where both columns of a pair are present.
 
     Rows are grouped by which of their values are missing. Within such a group all pairs share
     their rows, so a pair costs one multiplication per row rather than six aggregates.
     """
-    indexes = range(len(columns))
-    values = [finite_or(column, _STAND_INS[missing]) for column in columns]
-    origins = typical_values(df, columns)
+    indexes = range(len(values.columns))
     # A bit per column marks the missing values, in as many longs as it takes.
     masks = {
         f"gaps{start // _BITS_PER_MASK}": " + ".join(
@@ -134,9 +144,8 @@ def _sums_by_partner(df: DataFrame, columns: Sequence[str], missing: Missing) ->
         mask = f"{array_of(masks)}[{index} div {_BITS_PER_MASK}]"
         return f"getbit({mask}, {index} % {_BITS_PER_MASK}) = 0"
 
-    sums = (
-        df.selectExpr(*(f"{values[i]} - {literal(origins[i])} AS v{i}" for i in indexes))
-        .selectExpr(
+    by_pair = (
+        values.selectExpr(
             *(f"{mask} AS {name}" for name, mask in masks.items()),
             *(f"coalesce(v{i}, 0D) AS x{i}" for i in indexes),
         )
@@ -145,30 +154,17 @@ def _sums_by_partner(df: DataFrame, columns: Sequence[str], missing: Missing) ->
         .agg(
             F.expr("count(*) AS n"),
             F.expr("sum(x) AS sum_x"),
-            F.expr("min(x) AS low"),
-            F.expr("max(x) AS high"),
             F.expr(f"{array_of(f'sum(x * x{j})' for j in indexes)} AS products"),
         )
         .selectExpr("*", "products[i] AS sum_xx", "posexplode_outer(products) AS (j, sum_xy)")
         .where(f"{present('i')} AND {present('j')}")
+        .groupBy("i", "j")
+        .sum("n", "sum_x", "sum_xx", "sum_xy")
     )
-    # Pairs that share no row still need a row in the result.
-    every_pair = df.sparkSession.range(0, len(columns) ** 2, numPartitions=1).selectExpr(
-        f"int(id div {len(columns)}) AS i", f"int(id % {len(columns)}) AS j"
-    )
-    return sums.unionByName(every_pair, allowMissingColumns=True)
-
-
-def correlation_array(
-    df: DataFrame, columns: Sequence[str], missing: Missing = "zero"
-) -> np.ndarray:
-    """The correlation matrix as a square array in the order of ``columns``, NaN where undefined."""
-    position = {column: index for index, column in enumerate(columns)}
-    matrix = np.full((len(columns), len(columns)), np.nan)
-    for pair in correlation_matrix(df, columns, missing).collect():
-        if pair.r is not None:
-            matrix[position[pair.column_a], position[pair.column_b]] = pair.r
-    return matrix
+    totals = np.zeros((4, len(indexes), len(indexes)))
+    for i, j, *figures in by_pair.collect():
+        totals[:, i, j] = figures
+    return totals
 
 
 def indicator_correlations(df: DataFrame, target: str, columns: Sequence[str]) -> DataFrame:

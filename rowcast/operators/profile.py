@@ -32,7 +32,7 @@ def schema_report(df: DataFrame) -> DataFrame:
             "n_nulls": f"count(*) - count({column})",
             "n_not_finite": not_finite if isinstance(field.dataType, _FLOATING) else "0L",
         }
-    return _row_per_column(df, figures)
+    return row_per_column(df, figures)
 
 
 def describe(df: DataFrame) -> DataFrame:
@@ -66,7 +66,7 @@ def describe(df: DataFrame) -> DataFrame:
     listed = list(numbers.items())
     starts = range(0, len(listed), _COLUMNS_PER_LOOP)
     loops = [texts, *(dict(listed[start : start + _COLUMNS_PER_LOOP]) for start in starts)]
-    return union_all(_row_per_column(df, figures) for figures in loops if figures)
+    return union_all(row_per_column(df, figures) for figures in loops if figures)
 
 
 def approx_distinct_counts(df: DataFrame) -> DataFrame:
@@ -88,7 +88,7 @@ def approx_distinct_counts(df: DataFrame) -> DataFrame:
         }
     merger = F.spark_partition_id() % SKETCH_MERGERS
     halfway = df.groupBy(merger).agg(F.expr(f"struct({', '.join(partial)}) AS merged"))
-    return _row_per_column(halfway, figures)
+    return row_per_column(halfway, figures)
 
 
 def approx_quantiles(
@@ -108,10 +108,20 @@ def approx_quantiles(
     )
 
 
-def _row_per_column(df: DataFrame, figures: Mapping[str, Mapping[str, str]]) -> DataFrame:
+def finite_means(df: DataFrame, columns: Sequence[str]) -> dict[str, float]:
+    """The mean of each column's finite values: 0 if it has none, and exact if they are all equal."""
+    values = map(finite_or, columns)
+    means = (f"coalesce(least(greatest(avg({x}), min({x})), max({x})), 0D)" for x in values)
+    return dict(zip(columns, df.agg(F.expr(array_of(means))).first()[0], strict=True))
+
+
+def row_per_column(
+    df: DataFrame, figures: Mapping[str, Mapping[str, str]], by: Sequence[str] = ()
+) -> DataFrame:
     """Compute the named SQL aggregates of all columns together and lay them out as rows."""
     rows = []
     for column, aggregates in figures.items():
         named = ", ".join(f"{aggregate} AS {name}" for name, aggregate in aggregates.items())
         rows.append(f"struct({literal(column)} AS column_name, {named})")
-    return df.selectExpr(f"{array_of(rows)} AS figures").selectExpr("inline_outer(figures)")
+    flat = df.groupBy(*map(quoted, by)).agg(F.expr(f"{array_of(rows)} AS _figures"))
+    return flat.selectExpr(*map(quoted, by), "inline_outer(_figures)")

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowcast.functions.sqltext import quoted
-from rowcast.reports import local_table
 
 
 def stack(
@@ -29,13 +28,5 @@ def stack(
     return df.unpivot(kept, values, name, value)
 
 
-def with_every_name(
-    df: DataFrame, name: str, names: Sequence[str], counts: Sequence[str]
-) -> DataFrame:
-    """Give an aggregate of stacked rows a row per name even if there were none, with 0 counts."""
-    listed = local_table(df.sparkSession, [(key,) for key in names], f"{name} string")
-    return listed.join(df, name, "left").fillna(0, list(counts))
-
-
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, tables)

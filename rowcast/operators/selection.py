@@ -1,4 +1,4 @@
-"""Choose features. Both methods need only the correlation matrix, and thus a single scan."""
+"""Choose features. Both methods need only the correlation matrix, whatever they go on to try."""
 
 from collections.abc import Sequence
 

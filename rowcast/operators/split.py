@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowcast.functions.sqltext import array_of, literal, quoted
+from rowcast.operators.validation import Check
 
 N_BUCKETS = 10_000
 
@@ -51,6 +52,11 @@ class Split:
         if not (0 <= self.holdout < 1 and 0 <= self.validation < 1):
             raise ValueError("Shares must be at least 0 and below 1.")
 
+    @property
+    def has_key(self) -> Check:
+        """The check that rows must pass before they can be given a side."""
+        return Check("no_id", f"{quoted(self.key)} IS NOT NULL")
+
     def bucket(self) -> Column:
         return bucket(self.key, self.seed, self.portable)
 

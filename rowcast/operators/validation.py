@@ -30,6 +30,11 @@ def first_failure(checks: Sequence[Check], otherwise: Column) -> Column:
     return F.coalesce(F.expr(f"CASE {failures} END"), otherwise)
 
 
+def reasons(checks: Sequence[Check]) -> list[str]:
+    """The parts that ``first_failure`` gives to rejected rows."""
+    return [check.reason for check in checks]
+
+
 def left_out_report(checks: Sequence[Check], row_counts: Mapping[str, int]) -> Report:
     """How many rows failed each check, from row counts by ``first_failure``."""
     rows = [(check.reason, row_counts.get(check.reason, 0)) for check in checks]

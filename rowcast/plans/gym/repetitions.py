@@ -9,7 +9,7 @@ from rowcast.models.terms import LinearModels
 from rowcast.models.tuning import cross_validate, fit_one, regression_report
 from rowcast.operators.encoding import Codebook, Features, dense_vectors
 from rowcast.operators.split import TRAIN, Split
-from rowcast.operators.validation import Check, first_failure, left_out_report, passing
+from rowcast.operators.validation import Check, first_failure, left_out_report, passing, reasons
 from rowcast.reports import JobResult, Report, local_table
 from rowcast.sources.csv_files import Source, read_input
 from rowcast.sources.tables import read_table
@@ -31,7 +31,7 @@ def fit_repetitions(competitors: DataFrame) -> JobResult:
     Reports: ``schema`` of the input, rows ``left_out`` by reason, ``coefficients`` and ``metrics``.
     """
     rows = labelled(competitors).withColumn("part", first_failure(CHECKS, F.lit(TRAIN)))
-    trainer = linear_trainer(rows, FEATURES)
+    trainer = linear_trainer(rows, FEATURES, reasons(CHECKS))
     model = fit_one(trainer, [TRAIN])
     return JobResult(
         model.score(passing(rows, CHECKS)).select("competitor_id", "label", "prediction"),

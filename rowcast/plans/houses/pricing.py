@@ -10,7 +10,7 @@ from rowcast.models.grouped import fit_per_group
 from rowcast.models.least_squares import linear_trainer
 from rowcast.models.tuning import fit_one, grid_search, penalty_grid, regression_report
 from rowcast.operators.split import TRAIN, TRAINING_PARTS, Split
-from rowcast.operators.validation import first_failure, left_out_report, passing
+from rowcast.operators.validation import first_failure, left_out_report, passing, reasons
 from rowcast.plans.houses.examples import CHECKS, FEATURES, SPLIT, TABLE, labelled, read_examples
 from rowcast.reports import JobResult
 from rowcast.sources.csv_files import Source, read_input
@@ -33,14 +33,15 @@ def fit_prices(
     Reports: rows ``left_out`` by reason, ``candidates``, ``best_settings``, ``coefficients``, and
     ``metrics`` per side. They all come from one scan; the predictions are a second.
     """
-    rows = labelled(sales)
-    trainer = linear_trainer(rows.withColumn("part", first_failure(CHECKS, split.part())), FEATURES)
+    rows, checks = labelled(sales), (*CHECKS, split.has_key)
+    in_parts = rows.withColumn("part", first_failure(checks, split.part()))
+    trainer = linear_trainer(in_parts, FEATURES, reasons(checks))
     search = grid_search(trainer, grid, "r2")
-    predictions = search.model.score(passing(rows, CHECKS)).select(
+    predictions = search.model.score(passing(rows, checks)).select(
         "sale_id", split.side().alias("split_name"), "label", "prediction", *search.settings()
     )
     reports = {
-        "left_out": left_out_report(CHECKS, trainer.row_counts()),
+        "left_out": left_out_report(checks, trainer.row_counts()),
         **search.reports(),
         "metrics": regression_report(trainer, search.model),
     }

@@ -105,7 +105,7 @@ def house_indicator_correlations(spark: SparkSession, data_dir: str) -> DataFram
 def house_correlations_by_zipcode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each candidate's correlation with price inside every zipcode, with missing values as 0."""
     sales = read_table(spark, data_dir, TABLE).where("zipcode IS NOT NULL")
-    correlations = target_correlations(sales, "price", CANDIDATES, by=["zipcode"])
+    correlations = target_correlations(sales, "price", CANDIDATES, ["zipcode"], pairwise=False)
     return correlations.selectExpr("zipcode", "column_name", "n_rows", "r_zero AS r")
 
 

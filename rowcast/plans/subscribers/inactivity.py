@@ -10,7 +10,7 @@ from rowcast.models.fitted import Penalty
 from rowcast.models.logistic import logistic_trainer
 from rowcast.models.tuning import classification_reports, fit_one, grid_search
 from rowcast.operators.split import TRAIN, Split
-from rowcast.operators.validation import first_failure, left_out_report, passing
+from rowcast.operators.validation import first_failure, left_out_report, passing, reasons
 from rowcast.plans.subscribers.examples import (
     CHECKS,
     FEATURES,
@@ -34,17 +34,17 @@ def fit_inactivity(
     Reports: rows ``left_out`` by reason, ``candidates``, ``best_settings``, ``coefficients``,
     ``metrics`` (accuracy, recall and precision per side), ``holdout_counts`` and ``holdout_rates``.
     """
-    rows = with_inactivity_label(views)
-    in_parts = rows.withColumn("part", first_failure(CHECKS, split.part()))
-    with logistic_trainer(in_parts, FEATURES) as trainer:
+    rows, checks = with_inactivity_label(views), (*CHECKS, split.has_key)
+    in_parts = rows.withColumn("part", first_failure(checks, split.part()))
+    with logistic_trainer(in_parts, FEATURES, reasons(checks)) as trainer:
         search = grid_search(trainer, grid, "accuracy")
         reports = {
-            "left_out": left_out_report(CHECKS, trainer.row_counts()),
+            "left_out": left_out_report(checks, trainer.row_counts()),
             **search.reports(),
             **classification_reports(trainer, search.model),
         }
     risks = (
-        search.model.score(passing(rows, CHECKS), "score")
+        search.model.score(passing(rows, checks), "score")
         .withColumn("probability", sigmoid("score"))
         .select(
             "observation_id",

@@ -13,7 +13,7 @@ from rowcast.models.tuning import backtest, fit_one, grid_search, regression_rep
 from rowcast.operators.encoding import Features
 from rowcast.operators.ordering import preview
 from rowcast.operators.split import HOLDOUT, TRAIN, Split
-from rowcast.operators.validation import first_failure, left_out_report, passing
+from rowcast.operators.validation import first_failure, left_out_report, passing, reasons
 from rowcast.plans.subscribers.examples import (
     CHECKS,
     FEATURES,
@@ -43,16 +43,17 @@ def fit_usage(
     Reports: rows ``left_out`` by reason, ``candidates``, ``best_settings``, ``coefficients``,
     ``metrics`` per side, and a ``holdout_preview`` of labels beside their forecasts.
     """
-    rows = with_usage_label(views)
-    trainer = linear_trainer(rows.withColumn("part", first_failure(CHECKS, split.part())), FEATURES)
+    rows, checks = with_usage_label(views), (*CHECKS, split.has_key)
+    in_parts = rows.withColumn("part", first_failure(checks, split.part()))
+    trainer = linear_trainer(in_parts, FEATURES, reasons(checks))
     search = grid_search(trainer, grid, "r2")
     side = split.side().alias("split_name")
-    forecasts = search.model.score(passing(rows, CHECKS)).select(
+    forecasts = search.model.score(passing(rows, checks)).select(
         "observation_id", side, "label", "prediction", *search.settings()
     )
     glance = preview(_holdout(forecasts).selectExpr("double(label)", "prediction"), N_PREVIEW_ROWS)
     reports = {
-        "left_out": left_out_report(CHECKS, trainer.row_counts()),
+        "left_out": left_out_report(checks, trainer.row_counts()),
         **search.reports(),
         "metrics": regression_report(trainer, search.model),
         "holdout_preview": Report("label double, prediction double", glance.collect()),

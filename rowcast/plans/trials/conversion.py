@@ -35,9 +35,9 @@ def fit_conversion(
     Reports: rows ``left_out`` by reason, ``country_codes``, the ``rules`` of every tree, and each
     model's ``holdout_accuracy``.
     """
-    rows = labelled(trials, country_groups)
+    rows, checks = labelled(trials, country_groups), (*CHECKS, split.has_key)
     trainer = TreeTrainer(
-        rows.withColumn("part", first_failure(CHECKS, split.side())), FEATURES, [TRAIN]
+        rows.withColumn("part", first_failure(checks, split.side())), FEATURES, [TRAIN]
     )
     tree, forest = side_by_side(
         trials.sparkSession,
@@ -49,7 +49,7 @@ def fit_conversion(
     fitted = {"tree": tree, "forest": forest}
     models = TreeModels.of(FEATURES, fitted)
 
-    scores = models.with_probabilities(passing(rows, CHECKS))
+    scores = models.with_probabilities(passing(rows, checks))
     outputs = ["trial_id", split.side().alias("split_name"), "country_group", "label"]
     for name in fitted:
         # Without training rows there is no model, and so no column.
@@ -61,7 +61,7 @@ def fit_conversion(
     accuracies = trainer.accuracies(fitted, [HOLDOUT])
     codes = list(enumerate(trainer.categories["country_group"]))
     reports = {
-        "left_out": left_out_report(CHECKS, trainer.row_counts()),
+        "left_out": left_out_report(checks, trainer.row_counts()),
         "country_codes": Report("code int, country_group string", codes),
         "rules": models.rules(trainer.categories),
         "holdout_accuracy": Report(

@@ -45,23 +45,25 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def stored(df: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def stored(
+    df: DataFrame, folder: str, partition_by: Sequence[str] = (), **options: str | int
+) -> DataFrame:
     """Write ``df`` to a new Parquet folder and return it as read from there.
 
     For large tables this beats a checkpoint: later passes read only the columns and rows that they
     need, in tasks sized by the data.
     """
-    df.write.parquet(folder, partitionBy=list(partition_by))
+    df.write.options(**options).parquet(folder, partitionBy=list(partition_by))
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
 @contextmanager
 def scratch_table(
-    df: DataFrame, purpose: str, partition_by: Sequence[str] = ()
+    df: DataFrame, purpose: str, partition_by: Sequence[str] = (), **options: str | int
 ) -> Iterator[DataFrame]:
     """Keep ``df`` in a folder of its own in the shared one, for the length of a block."""
     parent, name = new_run_folder(df.sparkSession, purpose).rsplit("/", 1)
-    table = stored(df, f"{parent}/{name}", partition_by)
+    table = stored(df, f"{parent}/{name}", partition_by, **options)
     try:
         yield table
     finally:

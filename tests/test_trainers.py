@@ -11,10 +11,10 @@ from hypothesis import strategies as st
 from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import functions as F
 
-from rowcast.models import summary
+from rowcast.models import logistic, summary, terms
 from rowcast.models.fitted import Penalty, load_model
 from rowcast.models.grouped import fit_per_group
-from rowcast.models.least_squares import linear_trainer
+from rowcast.models.least_squares import LeastSquaresTrainer, linear_trainer
 from rowcast.models.logistic import logistic_trainer
 from rowcast.models.solver import newton_step
 from rowcast.models.tuning import cross_validate, fit_one, grid_search, index_of_best, penalty_grid
@@ -189,12 +189,61 @@ def test_a_constant_label_is_its_own_prediction(spark):
     assert trainer.evaluate([model], ["all"]) == [(300, 0.0, None)]
 
 
-def test_cross_validation_gives_no_score_where_the_fit_is_not_unique(spark):
-    rows = spark.range(90).selectExpr("id % 3 AS part", "if(id % 3 = 0, id, 0) AS x", "id AS label")
-    by_fold = cross_validate(linear_trainer(rows, Features(("x",))))
+@pytest.mark.parametrize("max_normal_terms", [None, 0, 100], ids=["sums", "iterative", "one_pass"])
+@pytest.mark.parametrize("outside_first_fold", ["7", "2 * y + 1"], ids=["constant", "collinear"])
+def test_cross_validation_gives_no_score_where_the_fit_is_not_unique(
+    spark, monkeypatch, outside_first_fold, max_normal_terms
+):
+    monkeypatch.setattr("rowcast.models.wide.MAX_NORMAL_TERMS", max_normal_terms)
+    trainer = linear_trainer if max_normal_terms is None else WideLinearTrainer
+    x = f"if(part = 0, id, {outside_first_fold}) AS x"
+    rows = spark.range(90).selectExpr("id % 3 AS part", "id % 7 AS y", x, "id AS label")
+    by_fold = cross_validate(trainer(rows, Features(("x", "y"))))
     assert [scores.rmse is None for scores in by_fold.values()] == [True, False, False]
 
 
+def test_categories_of_rejected_rows_do_not_count_towards_the_bounds(spark, monkeypatch):
+    monkeypatch.setattr(summary, "MAX_TERMS", 3)
+    monkeypatch.setattr(summary, "MAX_CELLS", 3)
+    rows = spark.range(200).selectExpr(
+        "if(id < 90, 'all', 'junk') AS part", "if(id < 90, id % 3, id) AS kind", "id AS label"
+    )
+    trainer = linear_trainer(rows, Features(("kind",), ("kind",)), rejected=["junk"])
+    assert isinstance(trainer, LeastSquaresTrainer)
+    assert trainer.row_counts() == {"all": 90, "junk": 110}
+
+
+def test_parts_that_lie_far_from_zero_and_from_each_other_lose_no_precision(spark):
+    rows = spark.range(600).selectExpr(
+        "id % 2 AS part", "if(part = 0, 1e12D, -1e9D) + id % 7 AS x", "3 * (id % 7) AS label"
+    )
+    trainer = linear_trainer(rows, Features(("x",)))
+    for part in (0, 1):
+        assert fit_one(trainer, [part]).weights == pytest.approx([3.0], rel=1e-12)
+
+
+def test_a_grid_too_large_for_one_pass_takes_turns_to_the_same_models(half_copies, monkeypatch):
+    with logistic_trainer(half_copies, Features(("x", "kind"), ("kind",))) as trainer:
+        design = trainer.design(["all"])
+        together = trainer.fit(design, ["all"], GRID)
+        monkeypatch.setattr(logistic, "MAX_SUMS", 60)
+        passes = Mock(wraps=trainer._weighted_products)
+        monkeypatch.setattr(trainer, "_weighted_products", passes)
+        in_turns = trainer.fit(design, ["all"], GRID)
+    assert max(len(call.args[1]) for call in passes.call_args_list) == 2
+    for one, other in zip(together, in_turns, strict=True):
+        assert one.weights == pytest.approx(other.weights, rel=1e-12)
+
+
+def test_compiled_and_joined_terms_score_alike_to_the_last_bit(snapshots, monkeypatch):
+    rows = examples.with_usage_label(snapshots)
+    model = fit_one(linear_trainer(rows, examples.FEATURES), ["fit"], Penalty(0.1))
+    compiled = model.score(rows).select("observation_id", "prediction").collect()
+    monkeypatch.setattr(terms, "MAX_INLINE_TERMS", 2)
+    joined = model.score(rows).select("observation_id", "prediction").collect()
+    assert sorted(compiled) == sorted(joined)
+
+
 def test_logistic_fit_copes_with_separable_rows_and_a_wild_outlier(spark):
     rows = made_up(spark, "if(id = 0, 2147483647, id) AS x", "id AS y", "int(id > 150) AS label")
     features, penalty = Features(("x", "y")), Penalty(0.001, 0.5)
