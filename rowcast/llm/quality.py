@@ -152,13 +152,16 @@ def hashed_features(texts: pa.Array, n_slots: int) -> SparseRows:
     text_no, n_words = ragged.owners(words.offsets), np.diff(words.offsets)
     next_start = np.minimum(np.roll(words.starts, -1), words.byte_offsets[text_no + 1])
     next_start[-1:] = words.byte_offsets[text_no[-1:] + 1]
+    gaps = leading_bytes(words.data, words.ends, (next_start - words.ends).clip(0, _GAP_BYTES))
     repeating = text_no[_repeated_phrases(words, text_no)]
+    stuttering = text_no[1:][(np.diff(words.hashes) == 0) & (np.diff(text_no) == 0)]
     kinds = [
         (text_no, words.hashes),
-        (text_no, leading_bytes(words.data, words.ends, (next_start - words.ends).clip(0, _GAP_BYTES))),
+        (text_no, gaps),
         (text_no, np.minimum(words.ends - words.starts, _LONG_WORD)),
         (text_no, _capital_levels(texts)[text_no]),
         (repeating, np.zeros_like(repeating)),
+        (stuttering, np.zeros_like(stuttering)),
         (np.arange(len(texts)), np.frexp(n_words)[1]),
     ]
     uses = [
