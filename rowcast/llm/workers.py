@@ -1,6 +1,7 @@
 """Run NumPy code on texts inside Spark tasks, a bounded number of bytes at a time."""
 
 import io
+import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from pathlib import Path
@@ -16,7 +17,7 @@ from pyspark.sql.types import StructType
 
 import rowcast
 from rowcast.functions.sqltext import quoted
-from rowcast.session import new_run_folder
+from rowcast.session import shared_folder
 from rowcast.sources.storage import Storage
 
 # The arrays made from this much text still fit in a processor's cache.
@@ -36,8 +37,8 @@ def ship_package(spark: SparkSession) -> None:
         with zipfile.ZipFile(content, "w") as archive:
             for module in package.rglob("*.py"):
                 archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-        parent, name = f"{new_run_folder(spark, 'rowcast')}.zip".rsplit("/", 1)
-        storage = Storage(spark, parent)
+        # Executors may join at any time, so the archive lies outside any scratch space.
+        storage, name = Storage(spark, shared_folder(spark)), f"rowcast-{uuid.uuid4().hex}.zip"
         storage.write(name, content.getvalue())
         context.addPyFile(storage.uri(name))
     _supplied_contexts.add(context)
