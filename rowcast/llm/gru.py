@@ -61,7 +61,7 @@ class ByteGru:
         return odds * ((windows != PADDING) / odds.sum(axis=1))[:, None]
 
     def gradients(self, windows: np.ndarray, labels: np.ndarray) -> list[np.ndarray]:
-        """Backpropagate the mean log loss of all positions through time, given each window's label."""
+        """Backpropagate the mean log loss of all positions through time, given a label per window."""
         trace, real = [], windows != PADDING
         errors = self.label(windows, trace)
         errors[:, labels, np.arange(len(labels))] -= real
@@ -112,7 +112,7 @@ def _both_ways(windows: np.ndarray) -> np.ndarray:
 
 
 def _squash(values: np.ndarray) -> None:
-    """The logistic function, in place. It goes by way of tanh, which is fast and cannot overflow."""
+    """The logistic function, in place. It goes through tanh, which is fast and cannot overflow."""
     values *= 0.5
     np.tanh(values, out=values)
     values += 1

@@ -61,7 +61,8 @@ class LanguageModel(ByteGru, SavedArrays):
         so does every text if no language was learned. Ids play no part, so repeated rows stay. A
         column named ``output`` is replaced, and the others are kept.
         """
-        column = text_function(docs.sparkSession, self._likeliest, "lang string, score double", text)
+        fields = "lang string, score double"
+        column = text_function(docs.sparkSession, self._likeliest, fields, text)
         return docs.withColumn(output, column)
 
     def probabilities(self, texts: pa.Array) -> np.ndarray:
@@ -88,12 +89,14 @@ class LanguageModel(ByteGru, SavedArrays):
         return pa.StructArray.from_arrays([names, shares.max(axis=1)], ["lang", "score"])
 
 
-def fit_languages(docs: DataFrame, training: LanguageTraining = LanguageTraining()) -> LanguageModel:
+def fit_languages(
+    docs: DataFrame, training: LanguageTraining = LanguageTraining()
+) -> LanguageModel:
     """Learn from the documents (doc_id, text, lang) that have a language and a letter.
 
     The same documents give the same model, however they are partitioned.
     """
-    typed = docs.selectExpr("bigint(doc_id) AS doc_id", "string(text) AS text", "string(lang) AS lang")
+    typed = docs.selectExpr("bigint(doc_id) AS doc_id", "text", "string(lang) AS lang")
     known = one_row_per_id(typed.where("lang IS NOT NULL"))
     found = fetch(known.select("lang").distinct(), MAX_LANGUAGES, "languages")
     per_language = max(training.max_rows // max(len(found), 1), 1)

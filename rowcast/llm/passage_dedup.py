@@ -161,7 +161,9 @@ def _without_spans(marked: DataFrame) -> DataFrame:
     before_each = f"""transform(removed_spans, (span, i) ->
         substring(text, {resume.format("i")} + 1, span.start - {resume.format("i")}))"""
     after_last = f"substring(text, {resume.format('size(removed_spans)')} + 1)"
-    return marked.selectExpr("doc_id", "text", f"explode(array({spans})) AS removed_spans").selectExpr(
+    # Exploding a one-element array stops Spark from computing it again wherever it is used.
+    with_spans = marked.selectExpr("doc_id", "text", f"explode(array({spans})) AS removed_spans")
+    return with_spans.selectExpr(
         "doc_id",
         f"if(size(removed_spans) = 0, text, array_join({before_each}, '') || {after_last}) AS text",
         "aggregate(removed_spans, 0, (n, span) -> n + span.end - span.start) AS n_removed_chars",

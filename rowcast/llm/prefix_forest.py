@@ -171,7 +171,7 @@ def _search(
 
 def _dealt(table: DataFrame, part: str, max_bytes: int, row_bytes: int) -> tuple[DataFrame, int]:
     """The usable vectors, numbered into parts of about ``max_bytes``, and how many parts."""
-    typed = table.selectExpr("bigint(vec_id) AS vec_id", "CAST(embedding AS array<double>) AS vector")
+    typed = table.selectExpr("bigint(vec_id) vec_id", "CAST(embedding AS array<double>) vector")
     usable = (
         one_row_per_id(typed, "vec_id", "vector")
         .where("forall(vector, x -> abs(x) < double('inf')) AND exists(vector, x -> x != 0)")
@@ -182,7 +182,9 @@ def _dealt(table: DataFrame, part: str, max_bytes: int, row_bytes: int) -> tuple
     return usable.withColumn(part, F.pmod(F.hash("vec_id"), F.lit(n_parts))), n_parts
 
 
-def _nearest_in(shard: pa.Table, block: pa.Table, k: int, candidates: Candidates) -> Iterator[tuple]:
+def _nearest_in(
+    shard: pa.Table, block: pa.Table, k: int, candidates: Candidates
+) -> Iterator[tuple[int, int, float]]:
     shard, block = shard.sort_by("vec_id"), block.sort_by("vec_id")
     vectors, queries = _unit_vectors(shard), _unit_vectors(block)
     # Copies of a vector share one leaf, so that they cannot crowd out other candidates.

@@ -120,7 +120,7 @@ def fit_ordinal(
 ) -> tuple[np.ndarray, np.ndarray]:
     """The thresholds and weights of greatest penalised likelihood for levels 0, 1, 2 and so on.
 
-    What is optimised is the first threshold and the logarithms of the gaps, which keeps them rising.
+    The thresholds stay in order because their gaps are optimised as logarithms.
     """
 
     def thresholds_of(parameters: np.ndarray) -> np.ndarray:

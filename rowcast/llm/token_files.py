@@ -79,8 +79,8 @@ def write_token_files(
         .withColumn("text", readable())
         .mapInArrow(write_file, _WRITTEN)
     )
-    in_one_series = written.withColumn("series", F.lit(0))
-    totals = running_totals(in_one_series, ["series"], ["first_doc_id"], ["n_tokens", "n_sequences"])
+    series = written.withColumn("series", F.lit(0))
+    totals = running_totals(series, ["series"], ["first_doc_id"], ["n_tokens", "n_sequences"])
     manifest = totals.selectExpr(
         *written.columns,
         "n_tokens_so_far - n_tokens AS first_token",

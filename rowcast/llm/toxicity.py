@@ -14,6 +14,7 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -171,7 +172,7 @@ def _known_cues(words: Words, lookup: HashLookup) -> SparseRows:
 def _telling_cues(
     sample: DataFrame, n_texts: int, n_toxic: float, max_cues: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted terms of the cues most typical of toxic texts, and which of their cues these are."""
+    """The sorted terms of the cues most typical of toxic texts, and a mask of those cues."""
 
     def count_cues(chunk: pa.RecordBatch) -> dict:
         words = normalised_words(chunk["text"])
@@ -244,12 +245,12 @@ def _examples(
 
 
 def _fit_weights(examples: pa.Table, n_cues: int, training: ToxicityTraining) -> np.ndarray:
-    def matrix(lists: pa.Array) -> SparseRows:
+    def matrix(lists: pa.ChunkedArray) -> SparseRows:
         columns, offsets = ragged.from_lists(lists)
         return SparseRows(len(lists), ragged.owners(offsets), columns.astype(np.int64))
 
     labels, cues = examples["label"].to_numpy(), matrix(examples["cues"])
-    gained, lost = (matrix(examples[name].combine_chunks().flatten()) for name in ("gained", "lost"))
+    gained, lost = (matrix(pc.list_flatten(examples[name])) for name in ("gained", "lost"))
     fairness = training.fairness / max(training.n_swaps, 1)
 
     def objective(parameters: np.ndarray) -> tuple[float, np.ndarray]:

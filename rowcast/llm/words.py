@@ -109,7 +109,10 @@ class HashLookup:
         return np.repeat(likely, n_equal), ragged.ranges(first, n_equal)
 
 
-def _words(data: np.ndarray, byte_offsets: np.ndarray, inside: np.ndarray, cuts: np.ndarray) -> Words:
+def _words(
+    data: np.ndarray, byte_offsets: np.ndarray, inside: np.ndarray, cuts: np.ndarray
+) -> Words:
+    """The runs of bytes that are ``inside`` words, with none running across one of the ``cuts``."""
     continued = np.zeros(len(data) + 1, bool)
     continued[1:-1] = inside[:-1] & inside[1:]
     continued[cuts] = False
