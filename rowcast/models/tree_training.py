@@ -30,7 +30,7 @@ from rowcast.models.trees import LEAF, ROOT, Node, Tree, TreeModels, by_label, c
 from rowcast.operators.bounded import fetch
 from rowcast.operators.cutoffs import bin_edges
 from rowcast.operators.encoding import Codebook, Features, in_code_order, mllib_vectors
-from rowcast.session import cached, checkpointed
+from rowcast.session import cached, checkpointed, side_by_side
 
 N_BINS = 32
 MAX_CATEGORY_COMBINATIONS = 100_000

@@ -38,12 +38,12 @@ def fetch_table_if_small(df: DataFrame, max_rows: int) -> pa.Table | None:
     """Like ``fetch_if_small``, as Arrow and for a result that is too dear to compute twice."""
     size = F.expr(_row_bytes(df))
     # The limit has gathered the rows in one task, where they all fall into the same window.
-    total = F.sum(size).over(Window.partitionBy(size > 0))
-    row = F.when(total <= MAX_FETCH_BYTES, F.struct(*map(quoted, df.columns)))
-    rows = df.limit(max_rows + 1).select(row.alias("row")).toArrow()
-    if rows["row"].null_count or len(rows) > max_rows:
+    fits = F.sum(size).over(Window.partitionBy(size > 0)) <= MAX_FETCH_BYTES
+    values = (f"if(_fits, {column}, NULL) AS {column}" for column in map(quoted, df.columns))
+    rows = df.limit(max_rows + 1).withColumn("_fits", fits).selectExpr("_fits", *values).toArrow()
+    if len(rows) > max_rows or rows["_fits"].combine_chunks().false_count:
         return None
-    return rows.flatten().rename_columns(df.columns)
+    return rows.drop_columns("_fits")
 
 
 def fetch(df: DataFrame, max_rows: int, what: str) -> list[Row]:
