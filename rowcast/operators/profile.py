@@ -1,8 +1,9 @@
 """Column profiles. Each reads every column once and returns a row per column or quantile."""
 
+import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, NumericType, StringType
 
@@ -98,18 +99,30 @@ def approx_quantiles(
 
     Returns ``by``, ``n_values``, ``position`` (into ``shares``) and ``quantile``, which is a value
     that occurs. A group without values has no rows.
+
+    No task merges the sketches of all input tasks. A bounded number of mergers each reduce theirs
+    to evenly spaced quantiles, and the answer is read off those points by their weights. The
+    sketches use up a quarter of the rank error, and the spacing half of it.
     """
-    # Asking for half the error leaves room for the whole-row steps of small groups.
-    sketch = F.percentile_approx(column, list(shares), round(2 / rank_error))
+    n_points = math.ceil(2 / rank_error)
+    grid = array_of(literal(step / n_points) for step in range(1, n_points + 1))
+    sketch = F.percentile_approx(column, F.expr(grid), 2 * n_points)
+    group = Window.partitionBy(*by)
+    reached = (f"min(if(so_far >= {literal(at)} * in_all, point, NULL))" for at in shares)
     return (
-        df.groupBy(*by)
-        .agg(F.count(column).alias("n_values"), sketch.alias("quantiles"))
+        df.groupBy(*by, F.spark_partition_id() % SKETCH_MERGERS)
+        .agg(F.count(column).alias("n"), sketch.alias("points"))
+        .select(*by, "n", F.explode("points").alias("point"))
+        .withColumn("so_far", F.sum("n").over(group.orderBy("point")))
+        .withColumn("in_all", F.sum("n").over(group))
+        .groupBy(*by, F.expr(f"in_all DIV {n_points} AS n_values"))
+        .agg(F.expr(f"{array_of(reached)} AS quantiles"))
         .select(*by, "n_values", F.posexplode("quantiles").alias("position", "quantile"))
     )
 
 
 def finite_means(df: DataFrame, columns: Sequence[str]) -> dict[str, float]:
-    """The mean of each column's finite values: 0 if it has none, and exact if they are all equal."""
+    """The mean of each column's finite values: 0 if it has none, and exact if all are equal."""
     values = map(finite_or, columns)
     means = (f"coalesce(least(greatest(avg({x}), min({x})), max({x})), 0D)" for x in values)
     return dict(zip(columns, df.agg(F.expr(array_of(means))).first()[0], strict=True))

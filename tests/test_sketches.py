@@ -2,13 +2,13 @@
 
 import numpy as np
 
-from rowcast.operators.profile import approx_distinct_counts
+from rowcast.operators.profile import approx_distinct_counts, approx_quantiles
 from rowcast.plans.houses import sql as house_sql
 from rowcast.plans.houses.saved_models import approx_price_error_quantiles
 from rowcast.plans.inputs.audits import approx_distinct_values
 from rowcast.plans.trials.profile import approx_trial_bin_edges
 from tests import brute_force as brute
-from tests.compare import connect, sql_frame
+from tests.compare import connect, physical_plan, sql_frame
 
 
 def assert_near_rank(values: np.ndarray, estimate: float, share: float, tolerance: float) -> None:
@@ -49,6 +49,17 @@ def test_price_error_quantiles(spark, any_dir):
         assert_near_rank(misses, row.abs_error, row.quantile_pct / 100, 0.005)
 
 
+def test_quantiles_of_unequal_sorted_partitions_are_merged_in_two_steps(spark, monkeypatch):
+    monkeypatch.setattr("rowcast.operators.profile.SKETCH_MERGERS", 5)
+    rows = spark.range(0, 120_000, numPartitions=12).where("id % (1 + id DIV 9000) = 0")
+    values, shares = np.array(rows.collect())[:, 0], [0.0, 0.01, 0.3, 0.5, 0.97, 1.0]
+    found = approx_quantiles(rows, "id", shares, rank_error=0.002)
+    assert "SPARK_PARTITION_ID" in physical_plan(found)
+    for row, share in zip(found.collect(), shares, strict=True):
+        assert row.n_values == len(values)
+        assert_near_rank(values, row.quantile, share, 0.002)
+
+
 def test_distinct_values(spark, any_dir):
     estimates = approx_distinct_values(spark, any_dir).collect()
     assert len(estimates) == 46
