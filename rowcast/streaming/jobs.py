@@ -30,7 +30,7 @@ from rowcast.reports import local_table
 from rowcast.sources.csv_lines import parse_by_position
 from rowcast.sources.sinks import Screened, with_status
 from rowcast.sources.tables import COLUMN_TYPES, read_table, table_schema
-from rowcast.streaming.runner import REPLAY_BATCHES, StreamJob
+from rowcast.streaming.runner import StreamJob
 from rowcast.streaming.tables import SnapshotTable, UpsertTable
 
 # For a dozen groups, which every input task has already reduced to a row each.
@@ -131,13 +131,11 @@ class DailyAccuracy(StreamJob):
     def result(self) -> DataFrame:
         return self._daily.current().drop("n_right")
 
-    def replay(self, n_batches: int = REPLAY_BATCHES) -> DataFrame:
-        """Size the state by the backlog first, since Spark cannot repartition it later."""
-        n_ids = read_table(self.spark, self.data_dir, self.table).count()
+    def size_state(self, backlog: DataFrame) -> None:
+        """Spark cannot repartition the state later."""
         n_cores = self.spark.sparkContext.defaultParallelism
-        n_partitions = max(n_cores, n_ids // IDS_PER_STATE_PARTITION)
+        n_partitions = max(n_cores, backlog.count() // IDS_PER_STATE_PARTITION)
         self.state_settings = STATE_ON_DISK | {"spark.sql.shuffle.partitions": str(n_partitions)}
-        return super().replay(n_batches)
 
     @cached_property
     def _daily(self) -> SnapshotTable:

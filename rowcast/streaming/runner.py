@@ -62,6 +62,15 @@ class StreamJob(ABC):
         defaults = {"maxFileAge": _ANY_AGE, "maxFilesPerTrigger": MAX_FILES_PER_BATCH}
         return reader.options(**defaults | options).parquet(landing)
 
+    def size_state(self, backlog: DataFrame) -> None:
+        """Adapt ``state_settings`` to the rows that are waiting, if the state grows with them."""
+
+    def follow(self, landing: str, every: str | None = None) -> StreamingQuery:
+        """Start on the files that are in ``landing`` or arrive there."""
+        if not self._has_run():
+            self.size_state(self.spark.read.schema(table_schema(self.table)).parquet(landing))
+        return self.start(self.arrivals(landing), every)
+
     def catch_up(self, landing: str, **options: str | int) -> None:
         """Process the files in ``landing`` that the job has not seen yet, then stop."""
         self.start(self.arrivals(landing, **options)).awaitTermination()
@@ -76,6 +85,7 @@ class StreamJob(ABC):
         # The filter would also apply to a batch that is repeated after a failure, so only a new job
         # may use it.
         if not self._has_run():
+            self.size_state(read_table(self.spark, self.data_dir, self.table))
             first_name = unquote(min(files).rsplit("/", 1)[-1])
             self.catch_up(landing, pathGlobFilter=_GLOB_SYNTAX.sub(r"\\\g<0>", first_name))
         files_per_batch = math.ceil((len(files) - 1) / max(n_batches - 1, 1))
