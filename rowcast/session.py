@@ -17,12 +17,17 @@ Result = TypeVar("Result")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# The shared folder and the name of each scratch space in it that is open, outermost first.
+_scratch_spaces: list[tuple[str, str]] = []
+
 
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that every executor can reach.
 
     Only a local session may leave it unset; it then gets a temporary folder.
     """
+    if _scratch_spaces:
+        return _scratch_spaces[0][0]
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not folder:
@@ -36,7 +41,29 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_run_folder(spark: SparkSession, purpose: str) -> str:
     """Name a fresh place in the shared folder for the output of one run."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    parent = "/".join(_scratch_spaces[-1]) if _scratch_spaces else shared_folder(spark)
+    return f"{parent}/{purpose}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_space(spark: SparkSession) -> Iterator[None]:
+    """Put a block's checkpoints, copies and unnamed outputs in a new folder, and then remove it.
+
+    Results may read from there, so write them out inside the block. It covers all threads of the
+    session, which must therefore finish their work inside it too.
+    """
+    shared, name = shared_folder(spark), f"scratch-{uuid.uuid4().hex}"
+    context = spark.sparkContext
+    # Spark keeps its checkpoints in a subfolder of the one that it is given.
+    earlier = context.getCheckpointDir().rsplit("/", 1)[0]
+    context.setCheckpointDir(f"{shared}/{name}")
+    _scratch_spaces.append((shared, name))
+    try:
+        yield
+    finally:
+        _scratch_spaces.pop()
+        context.setCheckpointDir(earlier)
+        Storage(spark, shared).remove(name)
 
 
 def checkpointed(df: DataFrame) -> DataFrame:
