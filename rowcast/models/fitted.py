@@ -89,9 +89,12 @@ class FittedModel:
         return Report("term string, coefficient double", [] if self.intercept is None else rows)
 
     def term_table(self, spark: SparkSession, name: str = "model") -> DataFrame:
+        return local_table(spark, self.term_rows(name), SAVED_MODEL_SCHEMA)
+
+    def term_rows(self, name: str = "model") -> list[tuple]:
         """The model as terms for ``LinearModels``, with every category's code.
 
-        Baseline categories are listed with weight 0, so the table holds the whole encoding.
+        Baseline categories are listed with weight 0, so the terms hold the whole encoding.
         """
         weight = dict(zip(self.design.terms, self.weights.tolist(), strict=True))
         rows = [(name, INTERCEPT, INTERCEPT, "", None, self.intercept)]
@@ -100,19 +103,25 @@ class FittedModel:
         for column, categories in self.design.categories.items():
             for code, value in enumerate(categories):
                 rows.append((name, CATEGORY, column, value, code, weight.get((column, value), 0.0)))
-        return local_table(spark, [] if self.intercept is None else rows, SAVED_MODEL_SCHEMA)
+        return [] if self.intercept is None else rows
 
     def score(self, df: DataFrame, output: str = "prediction") -> DataFrame:
         """Add the weighted sum: a prediction for least squares, log-odds for a logistic model."""
-        if self.intercept is None:
-            return df.selectExpr("*", f"double(NULL) AS {quoted(output)}")
-        return LinearModels(self.term_table(df.sparkSession)).score(df, output).drop("model_name")
+        return score_with_terms(df, self.term_rows(), output)
 
     def save(self, spark: SparkSession, folder: str, name: str = "model") -> None:
         """Write the weights and category codes to a new Parquet folder."""
         self.term_table(spark, name).coalesce(1).write.parquet(folder)
 
 
+def score_with_terms(df: DataFrame, terms: Sequence[Sequence], output: str) -> DataFrame:
+    """Add the sum of one model's ``term_rows``, which is null if it has none."""
+    if not terms:
+        return df.selectExpr("*", f"double(NULL) AS {quoted(output)}")
+    model = LinearModels(local_table(df.sparkSession, terms, SAVED_MODEL_SCHEMA))
+    return model.score(df, output).drop("model_name")
+
+
 def load_model(spark: SparkSession, folder: str) -> LinearModels:
     """Read what ``FittedModel.save`` wrote, ready to score."""
     return LinearModels(spark.read.schema(SAVED_MODEL_SCHEMA).parquet(folder))
@@ -204,3 +213,8 @@ class Trainer(Protocol):
         self, models: Sequence[FittedModel], parts: Parts
     ) -> list[RegressionScores] | list[Confusion]:
         """Measure each model."""
+
+
+class ClassifierTrainer(Trainer, Protocol):
+    def areas_under_curve(self, models: Sequence[FittedModel], parts: Parts) -> list[float | None]:
+        """Each model's exact area under the ROC curve; None unless both labels occur."""

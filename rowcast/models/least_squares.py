@@ -57,7 +57,7 @@ class LeastSquaresTrainer:
         for penalty in penalties:
             l1, l2 = penalty.strengths(label_deviation)
             level, weights = newton_step(means, np.zeros_like(scale), scale, l1, l2)
-            objective = mean_squared_error(means, level, weights) / 2
+            objective = _mean_squared_error(means, level, weights) / 2
             objective += penalty.cost(weights * scale, label_deviation)
             intercept = level + float(moments.origins[0]) - moments.origin_effect(weights)
             is_unique = full_rank or l2 > 0
@@ -72,12 +72,12 @@ class LeastSquaresTrainer:
         if moments is None or model.intercept is None:
             return RegressionScores(moments.n_rows if moments else 0)
         level = model.intercept + moments.origin_effect(model.weights) - moments.origins[0]
-        mse = mean_squared_error(moments.means, level, model.weights)
+        mse = _mean_squared_error(moments.means, level, model.weights)
         variance = float(moments.deviations[0]) ** 2
         return RegressionScores(moments.n_rows, mse, 1 - mse / variance if variance else None)
 
 
-def mean_squared_error(means: np.ndarray, level: float, weights: np.ndarray) -> float:
+def _mean_squared_error(means: np.ndarray, level: float, weights: np.ndarray) -> float:
     error = np.array([level, -1.0, *weights])
     mse = float(error @ means @ error)
     return mse if mse > EXACT_FIT * means[LABEL, LABEL] else 0.0

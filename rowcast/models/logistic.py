@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowcast.functions.sqltext import all_finite, array_of, constant_array, literal, quoted
-from rowcast.models.fitted import Confusion, Design, FittedModel, Parts, Penalty, Trainer
+from rowcast.models.fitted import ClassifierTrainer, Confusion, Design, FittedModel, Parts, Penalty
 from rowcast.models.solver import newton_step
 from rowcast.models.summary import (
     CONSTANT,
@@ -44,7 +44,9 @@ _MIN_ROWS_PER_FILE = 20_000
 
 
 @contextmanager
-def logistic_trainer(rows: DataFrame, features: Features, rejected: Parts = ()) -> Iterator[Trainer]:
+def logistic_trainer(
+    rows: DataFrame, features: Features, rejected: Parts = ()
+) -> Iterator[ClassifierTrainer]:
     """A logistic trainer for ``rows`` with labels 0 and 1. It can be used until the block ends.
 
     Rows of ``rejected`` parts are only counted. Designs too wide to summarise go to MLlib.

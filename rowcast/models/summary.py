@@ -135,7 +135,7 @@ class Summary:
         variances = np.diag(means)[LABEL:] - means[CONSTANT, LABEL:] ** 2
         return Moments(int(counts.sum()), origins, means, np.sqrt(variances.clip(min=0)))
 
-    def nearer_origins(self) -> dict[Hashable, list[float]]:
+    def nearer_origins(self, rejected: Parts) -> dict[Hashable, list[float]]:
         """For each part whose sums from zero are blurred: the mean of each such value, else 0."""
         found = {}
         for number, part in enumerate(self.parts.values):
@@ -145,7 +145,7 @@ class Summary:
             squares = np.diag(totals)[LABEL:] / totals[CONSTANT, CONSTANT]
             varies = self.lows[cells].min(axis=0) < self.highs[cells].max(axis=0)
             blurred = varies & (squares - means**2 < MIN_VARIANCE_SHARE * squares)
-            if blurred.any():
+            if blurred.any() and part not in rejected:
                 found[part] = np.where(blurred, means, 0.0).tolist()
         return found
 
@@ -170,10 +170,8 @@ def summarise(rows: DataFrame, features: Features, rejected: Parts = ()) -> Summ
     if len(features.numeric) > MAX_NUMBERS:
         return None
     summary = _scan(rows, features, rejected, {})
-    if summary is not None:
-        origins = {part: at for part, at in summary.nearer_origins().items() if part not in rejected}
-        if origins:
-            summary = _scan(rows, features, rejected, origins)
+    if summary and (origins := summary.nearer_origins(rejected)):
+        summary = _scan(rows, features, rejected, origins)
     return summary and summary.with_exact_constants()
 
 

@@ -177,11 +177,13 @@ class TreeModels:
 
     def node_table(self, spark: SparkSession) -> DataFrame:
         """The models in the form that ``from_table`` reads."""
-        rows = [
+        return local_table(spark, self.node_rows(), SAVED_TREES_SCHEMA)
+
+    def node_rows(self) -> list[tuple]:
+        return [
             (*tree_id, number, node.feature, node.threshold, node.left_groups or (), node.share)
             for (tree_id, number), node in self._nodes.items()
         ]
-        return local_table(spark, rows, SAVED_TREES_SCHEMA)
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write the node table to a new Parquet folder."""
@@ -259,9 +261,10 @@ class TreeModels:
                 gap = left_hits / n_left - right_hits / n_right
                 gain = 2 * n_left * n_right * gap**2 / (n_left + n_right)
                 gains[tree_id.model_name][node.feature] += gain
+        totals = {name: gains[name].total() or 1.0 for name in self.probability_columns}
         rows = [
-            (name, feature, n_splits[name, feature], gains[name][feature] / (gains[name].total() or 1))
-            for name in self.probability_columns
+            (name, feature, n_splits[name, feature], gains[name][feature] / total)
+            for name, total in totals.items()
             for feature in self.features.columns
         ]
         return Report("model_name string, feature string, n_splits bigint, importance double", rows)

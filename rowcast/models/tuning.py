@@ -2,6 +2,7 @@
 
 from collections.abc import Hashable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import cache
 from itertools import product
 
 from pyspark.sql import Column, SparkSession
@@ -64,15 +65,37 @@ class GridSearch:
 def grid_search(trainer: Trainer, grid: Sequence[Penalty], metric: str) -> GridSearch:
     """Fit each penalty on the ``fit`` rows, score it on ``validation``, and refit the best on both.
 
-    ``metric`` names a score where higher is better, such as ``r2`` or ``accuracy``. Categories are
-    learned once, on both parts.
+    ``metric`` names a score where higher is better: ``r2``, or for a classifier also ``accuracy``
+    or ``auc``. Categories are learned once, on both parts.
     """
+    (search,) = grid_searches(trainer, grid, [metric])
+    return search
+
+
+def grid_searches(
+    trainer: Trainer, grid: Sequence[Penalty], metrics: Sequence[str]
+) -> list[GridSearch]:
+    """A ``grid_search`` per metric. They share the candidates, and a common winner's refit."""
     design = trainer.design(TRAINING_PARTS)
     candidates = trainer.fit(design, [FIT], grid)
-    scores = [getattr(result, metric) for result in trainer.evaluate(candidates, [VALIDATION])]
-    winner = candidates[index_of_best(scores)]
-    (model,) = trainer.fit(design, TRAINING_PARTS, [winner.penalty], near=winner)
-    return GridSearch(grid, metric, scores, model)
+
+    @cache
+    def results() -> list:
+        return trainer.evaluate(candidates, [VALIDATION])
+
+    @cache
+    def refitted(winner: FittedModel) -> FittedModel:
+        return trainer.fit(design, TRAINING_PARTS, [winner.penalty], near=winner)[0]
+
+    searches = []
+    for metric in metrics:
+        if metric == "auc":
+            scores = trainer.areas_under_curve(candidates, [VALIDATION])
+        else:
+            scores = [getattr(result, metric) for result in results()]
+        winner = candidates[index_of_best(scores)]
+        searches.append(GridSearch(grid, metric, scores, refitted(winner)))
+    return searches
 
 
 def regression_report(

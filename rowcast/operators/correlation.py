@@ -92,9 +92,8 @@ def _correlations(
     """The number of rows and the correlation of every two columns."""
     names = [f"v{index}" for index in range(len(columns))]
     values = df.selectExpr(*(finite_or(name, _STAND_INS[missing]) for name in columns)).toDF(*names)
-    centred = values.selectExpr(
-        *(f"{name} - {literal(mean)} AS {name}" for name, mean in finite_means(values, names).items())
-    )
+    means = finite_means(values, names)
+    centred = values.selectExpr(*(f"{name} - {literal(means[name])} AS {name}" for name in names))
     # Entry [i, j] of the sums and squares is that of column i, over the rows that have column j.
     counts, sums, squares, products = (_sums if missing == "zero" else _sums_by_partner)(centred)
     with np.errstate(all="ignore"):

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from rowcast.functions.sqltext import array_of, literal, quoted
 from rowcast.operators.validation import Check
+from rowcast.session import new_run_folder
+from rowcast.sources.sinks import write_parts
 
 N_BUCKETS = 10_000
 
@@ -79,6 +81,22 @@ class Split:
         return self.bucket() % n_folds
 
 
+def split_without_key(
+    df: DataFrame, holdout: float, seed: int = 42, folder: str | None = None
+) -> DataFrame:
+    """Add ``split_name`` to rows that nothing identifies, drawing for each on its own.
+
+    The draws follow the order of the rows, so the same files and settings give the same split. It
+    is drawn once and stored, under ``split_name=train`` and ``split_name=holdout`` in ``folder``
+    (by default a new one in the shared folder). The sides of ``randomSplit`` are each computed
+    anew, and can lose or double rows if the input's order changes.
+    """
+    if not 0 <= holdout < 1:
+        raise ValueError("The share must be at least 0 and below 1.")
+    sides = df.withColumn("split_name", F.when(F.rand(seed) < holdout, HOLDOUT).otherwise(TRAIN))
+    return write_parts(sides, "split_name", folder or new_run_folder(df.sparkSession, "split"))
+
+
 def split_balance(df: DataFrame, split: Split, entity: str, measures: Sequence[str]) -> DataFrame:
     """Per ``part``: ``n_rows``, the mean of each measure, ``n_entities`` and ``n_also_in_fit``.
 

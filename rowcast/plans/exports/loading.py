@@ -3,12 +3,22 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rowcast.models.terms import LinearModels
+from rowcast.plans.houses.examples import FEATURES
+from rowcast.plans.houses.saved_models import value_sales
+from rowcast.plans.linear_terms import read_linear_models
+from rowcast.reports import JobResult, Report
 from rowcast.session import new_run_folder
 from rowcast.sources.csv_lines import audit_files, infer_schemas, parse_by_header, refused_files
 from rowcast.sources.sinks import write_screened
 from rowcast.sources.tables import COLUMN_TYPES, read_table
 
 TABLE = "export_lines"
+VALUATION_COLUMNS = {
+    column: data_type
+    for column, data_type in COLUMN_TYPES["house_sales"].items()
+    if column in ("sale_id", "sqft_above", *FEATURES.columns)
+}
 
 
 def load_feed(lines: DataFrame, table: str, exact_header: bool, output_dir: str) -> DataFrame:
@@ -17,10 +27,36 @@ def load_feed(lines: DataFrame, table: str, exact_header: bool, output_dir: str)
     Under ``output_dir`` it writes ``lines/status=accepted``, ``lines/status=quarantined`` with each
     rejected line's text and reason, and ``refused_files``.
     """
-    parsed = parse_by_header(lines, COLUMN_TYPES[table], exact_header)
-    accepted, quarantined = write_screened(parsed, f"{output_dir}/lines")
-    refused_files(quarantined).write.parquet(f"{output_dir}/refused_files")
-    return accepted.drop("reason", "raw_text")
+    return _store(parse_by_header(lines, COLUMN_TYPES[table], exact_header), output_dir)
+
+
+def value_exported_sales(lines: DataFrame, models: LinearModels, output_dir: str) -> JobResult:
+    """Value the house on each raw line under each model, whatever is wrong with other lines.
+
+    A value that does not fit its type becomes null. It is counted in its line's ``n_invalid``, and
+    per column in the report ``misfits``. Rejected lines and files are kept as by ``load_feed``.
+    """
+    sales = _store(parse_by_header(lines, VALUATION_COLUMNS, exact=False, lenient=True), output_dir)
+    counts = dict(sales.select(F.explode("misfits")).groupBy("col").count().collect())
+    misfits = [(column, counts.get(column, 0)) for column in VALUATION_COLUMNS]
+    place, facts = ["file_id", "line_no"], ["sale_id", "n_invalid"]
+    values = value_sales(sales.withColumn("n_invalid", F.size("misfits")), models, place + facts)
+    return JobResult(
+        values.select(*place, "model_name", *facts, "prediction"),
+        {"misfits": Report("column_name string, n_values bigint", misfits)},
+    )
+
+
+def house_csv_valuation(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """The value of each house in the exports under each saved price model. Misfits go to the log.
+
+    ``output_dir`` is by default a new folder in the shared one; see ``value_exported_sales``.
+    """
+    folder = output_dir or new_run_folder(spark, "house-valuation")
+    models = read_linear_models(spark, data_dir, "price")
+    return value_exported_sales(_feed(spark, data_dir, "houses"), models, folder).logged()
 
 
 def house_csv_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -53,5 +89,11 @@ def csv_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit_files(read_table(spark, data_dir, TABLE))
 
 
+def _store(parsed: DataFrame, output_dir: str) -> DataFrame:
+    accepted, quarantined = write_screened(parsed, f"{output_dir}/lines")
+    refused_files(quarantined).write.parquet(f"{output_dir}/refused_files")
+    return accepted.drop("reason", "raw_text")
+
+
 def _feed(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
     return read_table(spark, data_dir, TABLE).where(F.col("feed") == feed)

@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 
+from rowcast.plans.shared_sql import finite, linear_scores
 from rowcast.sources.tables import COLUMN_TYPES
 
 SPLIT_LINES = """
@@ -53,6 +54,36 @@ accepted AS (
 {typed_rows("accepted", COLUMN_TYPES["house_sales"])}
 """
 
+_NUMBERS = ["bedrooms", "bathrooms", "sqft_living", "sqft_above_percentage", "floors", "waterfront"]
+_CATEGORIES = ["condition_rating", "grade", "zipcode"]
+_VALUED = {
+    name: (f"nullif(fields[list_position(header, '{name}')], '')", kind)
+    for name, kind in sorted(COLUMN_TYPES["house_sales"].items())
+    if name in ("sale_id", "sqft_above", *_NUMBERS, *_CATEGORIES)
+}
+_FITTING = ", ".join(
+    f"CASE WHEN {_fits(text, kind)} THEN try_cast({text} AS {kind}) END AS {name}"
+    for name, (text, kind) in _VALUED.items()
+)
+_N_INVALID = " + ".join(
+    f"({text} IS NOT NULL AND NOT {_fits(text, kind)})::INT" for text, kind in _VALUED.values()
+)
+
+HOUSE_VALUATION_SQL = f"""
+WITH {SPLIT_LINES},
+typed AS (
+    SELECT file_id, line_no, {_FITTING}, {_N_INVALID} AS n_invalid
+    FROM lines JOIN headers USING (feed, file_id)
+    WHERE feed = 'houses' AND line_no > 1 AND len(fields) = len(header)
+        AND list_sort([name FOR name IN header IF name IN {list(_VALUED)}]) = {list(_VALUED)}
+),
+sales AS (SELECT *, sqft_above / nullif(sqft_living, 0) AS sqft_above_percentage FROM typed),
+{linear_scores("sales", "price", _NUMBERS, _CATEGORIES)}
+SELECT file_id, line_no, model_name, sale_id, n_invalid,
+    CASE WHEN {finite(*_NUMBERS)} THEN score END AS prediction
+FROM scored
+"""
+
 SUBSCRIBER_LOAD_SQL = f"""
 WITH {SPLIT_LINES},
 accepted AS (

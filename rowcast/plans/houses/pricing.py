@@ -2,12 +2,16 @@
 
 from collections.abc import Sequence
 
+from pyspark.ml import Pipeline
+from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rowcast.functions.sqltext import all_finite
 from rowcast.models.fitted import Penalty
 from rowcast.models.grouped import fit_per_group
 from rowcast.models.least_squares import linear_trainer
+from rowcast.models.stages import LeastSquares, MeanFiller
 from rowcast.models.tuning import fit_one, grid_search, penalty_grid, regression_report
 from rowcast.operators.split import TRAIN, TRAINING_PARTS, Split
 from rowcast.operators.validation import first_failure, left_out_report, passing, reasons
@@ -73,6 +77,27 @@ def house_ridge_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.coefficients().to_frame(spark)
 
 
+def price_chain(reg_param: float = 0.1) -> Pipeline:
+    """The stages from raw sales to a ridge prediction, filling missing numbers with means."""
+    ratio = "try_divide(double(sqft_above), sqft_living) AS sqft_above_percentage"
+    ridge = LeastSquares(
+        inputCols=FEATURES.columns,
+        categoricalCols=FEATURES.categorical,
+        labelCol="price",
+        regParam=reg_param,
+    )
+    derive = SQLTransformer(statement=f"SELECT *, {ratio} FROM __THIS__")
+    return Pipeline(stages=[derive, MeanFiller(inputCols=FEATURES.numeric), ridge])
+
+
+def house_imputed_price_chain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn ``price_chain`` on the training sales, and value all, incomplete and unpriced too."""
+    side = F.when(F.expr(all_finite("price")), SPLIT.side()).otherwise("unpriced")
+    sales = read_table(spark, data_dir, TABLE).withColumn("split_name", side)
+    chain = price_chain().fit(sales.where(F.col("split_name") == TRAIN))
+    return chain.transform(sales).select("sale_id", "split_name", "n_filled", "prediction")
+
+
 def house_models_by_zipcode(spark: SparkSession, data_dir: str) -> DataFrame:
     """What space and rooms are worth in each zipcode, by a separate least-squares fit there."""
     sales = read_table(spark, data_dir, TABLE).where("zipcode IS NOT NULL")

@@ -1,5 +1,7 @@
 """Apply the saved price models to current sales, and find where they go wrong."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,14 +19,16 @@ ERROR_PERCENTILES = (50, 90, 99)
 ERROR_RANK_TOLERANCE = 0.005
 
 
-def value_sales(sales: DataFrame, models: LinearModels) -> DataFrame:
-    """Every sale's value under each model. The sales need no price.
+def value_sales(
+    sales: DataFrame, models: LinearModels, keep: Sequence[str] = ("sale_id",)
+) -> DataFrame:
+    """Every sale's ``keep`` columns and value under each model. The sales need no price.
 
     It is null under all models if any numeric feature is missing, so they stay comparable.
     """
     marked = with_ratio(sales).withColumn("complete", F.expr(all_finite(*FEATURES.numeric)))
     scored = models.score(marked, "prediction")
-    return scored.selectExpr("sale_id", "model_name", "if(complete, prediction, NULL) prediction")
+    return scored.selectExpr(*keep, "model_name", "if(complete, prediction, NULL) prediction")
 
 
 def house_price_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from rowcast.functions.sqltext import is_in, quoted
+from rowcast.models.inference import significance
 from rowcast.operators.correlation import (
     correlation_matrix,
     indicator_correlations,
@@ -122,5 +123,10 @@ def house_forward_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     return forward_selection(sales, "price", candidates)
 
 
+def house_coefficient_significance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How certain each candidate's weight is in a joint fit, and how far it repeats the others."""
+    return significance(read_table(spark, data_dir, TABLE), "price", CANDIDATES).to_frame(spark)
+
+
 def _numeric_columns(df: DataFrame) -> list[str]:
     return [field.name for field in df.schema if isinstance(field.dataType, NumericType)]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rowcast.functions.columns import exceeds, sigmoid
 from rowcast.models.fitted import Penalty
 from rowcast.models.logistic import logistic_trainer
-from rowcast.models.tuning import classification_reports, fit_one, grid_search
+from rowcast.models.tuning import classification_reports, fit_one, grid_search, grid_searches
 from rowcast.operators.split import TRAIN, Split
 from rowcast.operators.validation import first_failure, left_out_report, passing, reasons
 from rowcast.plans.subscribers.examples import (
@@ -25,11 +25,16 @@ from rowcast.reports import JobResult, local_table
 from rowcast.sources.csv_files import Source, read_input
 from rowcast.sources.tables import read_table
 
+METRICS = ("accuracy", "r2", "auc")
+
 
 def fit_inactivity(
-    views: DataFrame, split: Split = TUNING_SPLIT, grid: Sequence[Penalty] = GRID
+    views: DataFrame,
+    split: Split = TUNING_SPLIT,
+    grid: Sequence[Penalty] = GRID,
+    metric: str = "accuracy",
 ) -> JobResult:
-    """Tune the classifier on the training side, and give the snapshots of both sides their risk.
+    """Tune the classifier for ``metric`` on the training side, and give both sides their risk.
 
     Reports: rows ``left_out`` by reason, ``candidates``, ``best_settings``, ``coefficients``,
     ``metrics`` (accuracy, recall and precision per side), ``holdout_counts`` and ``holdout_rates``.
@@ -37,7 +42,7 @@ def fit_inactivity(
     rows, checks = with_inactivity_label(views), (*CHECKS, split.has_key)
     in_parts = rows.withColumn("part", first_failure(checks, split.part()))
     with logistic_trainer(in_parts, FEATURES, reasons(checks)) as trainer:
-        search = grid_search(trainer, grid, "accuracy")
+        search = grid_search(trainer, grid, metric)
         reports = {
             "left_out": left_out_report(checks, trainer.row_counts()),
             **search.reports(),
@@ -58,9 +63,11 @@ def fit_inactivity(
     return JobResult(risks, reports, search.model)
 
 
-def subscriber_inactivity_classifier(spark: SparkSession, source: Source) -> DataFrame:
+def subscriber_inactivity_classifier(
+    spark: SparkSession, source: Source, metric: str = "accuracy"
+) -> DataFrame:
     """Each usable snapshot's risk, from a data folder or CSV files. Reports go to the log."""
-    return fit_inactivity(read_input(spark, source, TABLE)).logged()
+    return fit_inactivity(read_input(spark, source, TABLE), metric=metric).logged()
 
 
 def inactivity_fit_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,16 +75,45 @@ def inactivity_fit_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return fit_inactivity(read_table(spark, data_dir, TABLE)).report("metrics")
 
 
+def search_inactivity_penalties(views: DataFrame, metric: str = "accuracy") -> JobResult:
+    """Score every penalty on a validation split, and refit the winner on all usable rows.
+
+    Reports: ``best_settings`` and the winner's ``coefficients``.
+    """
+    with logistic_trainer(_for_validation(views), FEATURES) as trainer:
+        return grid_search(trainer, GRID, metric).result(views.sparkSession)
+
+
+def compare_tuning_metrics(views: DataFrame, metrics: Sequence[str] = METRICS) -> JobResult:
+    """The penalty that each metric picks on one validation split, and its score there.
+
+    Reports, per metric: ``<metric>_candidates``, and the ``<metric>_coefficients`` of its winner
+    after a refit on all usable rows. There are no rows unless both sides hold both labels.
+    """
+    rows, winners, reports = _for_validation(views), [], {}
+    if rows.select("part", "label").distinct().count() == 4:
+        with logistic_trainer(rows, FEATURES) as trainer:
+            for search in grid_searches(trainer, GRID, metrics):
+                own = search.reports()
+                winners.append((search.metric, *own.pop("best_settings").rows[0]))
+                reports |= {f"{search.metric}_{name}": report for name, report in own.items()}
+    schema = "metric string, reg_param double, elastic_net_param double, validation_score double"
+    return JobResult(local_table(views.sparkSession, winners, schema), reports)
+
+
 def inactivity_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every penalty's validation accuracy. The winner is refitted on all rows, and logged."""
-    rows = _examples(spark, data_dir).withColumn("part", VALIDATION_SPLIT.part())
-    with logistic_trainer(rows, FEATURES) as trainer:
-        return grid_search(trainer, GRID, "accuracy").result(spark).logged()
+    return search_inactivity_penalties(read_table(spark, data_dir, TABLE)).logged()
+
+
+def inactivity_tuning_by_metric(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The penalty that accuracy, R2 and AUC each pick. The winners are refitted, and logged."""
+    return compare_tuning_metrics(read_table(spark, data_dir, TABLE)).logged()
 
 
 def inactivity_logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each feature adds to the log-odds of an idle month. Empty unless both labels occur."""
-    rows = _examples(spark, data_dir).withColumn("part", F.lit(TRAIN))
+    rows = with_inactivity_label(read_usable(spark, data_dir)).withColumn("part", F.lit(TRAIN))
     with logistic_trainer(rows, FEATURES) as trainer:
         model = fit_one(trainer, [TRAIN], Penalty(reg_param=0.01, elastic_net_param=0.5))
     terms = [] if model.objective is None else model.coefficients().rows
@@ -85,5 +121,5 @@ def inactivity_logistic_coefficients(spark: SparkSession, data_dir: str) -> Data
     return local_table(spark, weights, "term string, coefficient double, objective double")
 
 
-def _examples(spark: SparkSession, data_dir: str) -> DataFrame:
-    return with_inactivity_label(read_usable(spark, data_dir))
+def _for_validation(views: DataFrame) -> DataFrame:
+    return with_inactivity_label(passing(views, CHECKS)).withColumn("part", VALIDATION_SPLIT.part())

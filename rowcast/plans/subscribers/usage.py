@@ -41,7 +41,7 @@ def fit_usage(
     """Tune the usage model on the training side, and forecast for the snapshots of both sides.
 
     Reports: rows ``left_out`` by reason, ``candidates``, ``best_settings``, ``coefficients``,
-    ``metrics`` per side, and a ``holdout_preview`` of labels beside their forecasts.
+    ``metrics`` per side, and a ``holdout_preview`` of the first labels by id, with their forecasts.
     """
     rows, checks = with_usage_label(views), (*CHECKS, split.has_key)
     in_parts = rows.withColumn("part", first_failure(checks, split.part()))
@@ -51,12 +51,12 @@ def fit_usage(
     forecasts = search.model.score(passing(rows, checks)).select(
         "observation_id", side, "label", "prediction", *search.settings()
     )
-    glance = preview(_holdout(forecasts).selectExpr("double(label)", "prediction"), N_PREVIEW_ROWS)
+    glance = _holdout_preview(forecasts)
     reports = {
         "left_out": left_out_report(checks, trainer.row_counts()),
         **search.reports(),
         "metrics": regression_report(trainer, search.model),
-        "holdout_preview": Report("label double, prediction double", glance.collect()),
+        "holdout_preview": Report(", ".join(map(" ".join, glance.dtypes)), glance.collect()),
     }
     return JobResult(forecasts, reports, search.model)
 
@@ -68,8 +68,7 @@ def subscriber_usage_forecast(spark: SparkSession, source: Source) -> DataFrame:
 
 def usage_holdout_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first 50 holdout snapshots by id, with their labels and the tuned model's forecasts."""
-    forecasts = fit_usage(read_table(spark, data_dir, TABLE)).table
-    return preview(_holdout(forecasts), N_PREVIEW_ROWS, order=["observation_id"])
+    return fit_usage(read_table(spark, data_dir, TABLE)).report("holdout_preview")
 
 
 def usage_fit_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,10 +76,18 @@ def usage_fit_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return fit_usage(read_table(spark, data_dir, TABLE)).report("metrics")
 
 
+def search_usage_penalties(views: DataFrame) -> JobResult:
+    """Score every penalty on a validation split, and refit the winner on all usable rows.
+
+    Reports: ``best_settings`` and the winner's ``coefficients``.
+    """
+    rows = with_usage_label(passing(views, CHECKS)).withColumn("part", VALIDATION_SPLIT.part())
+    return grid_search(linear_trainer(rows, FEATURES), GRID, "r2").result(views.sparkSession)
+
+
 def usage_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every penalty's validation R2. The winner is refitted on all rows, and logged."""
-    rows = _examples(spark, data_dir).withColumn("part", VALIDATION_SPLIT.part())
-    return grid_search(linear_trainer(rows, FEATURES), GRID, "r2").result(spark).logged()
+    return search_usage_penalties(read_table(spark, data_dir, TABLE)).logged()
 
 
 def usage_elastic_net_path(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,6 +140,7 @@ def _examples(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_usage_label(read_usable(spark, data_dir))
 
 
-def _holdout(forecasts: DataFrame) -> DataFrame:
+def _holdout_preview(forecasts: DataFrame) -> DataFrame:
     held_out = forecasts.where(F.col("split_name") == HOLDOUT)
-    return held_out.select("observation_id", "label", "prediction")
+    shown = held_out.select("observation_id", "label", "prediction")
+    return preview(shown, N_PREVIEW_ROWS, order=shown.columns)

@@ -1,22 +1,25 @@
 """Fit, explain and tune the decision tree and the random forest for trial conversion."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowcast.models.tree_training import TreeTrainer
-from rowcast.models.tree_tuning import search_tree_sizes
-from rowcast.models.trees import TreeModels
+from rowcast.models.tree_tuning import FOREST, TREE, search_tree_sizes
+from rowcast.models.trees import Tree, TreeModels, load_trees
 from rowcast.operators.split import HOLDOUT, TRAIN, TRAINING_PARTS, Split
 from rowcast.operators.validation import first_failure, left_out_report, passing
 from rowcast.plans.trials.examples import CHECKS, FEATURES, TABLE, labelled, read_examples
 from rowcast.reports import JobResult, Report
-from rowcast.session import side_by_side
+from rowcast.session import new_run_folder, side_by_side
 from rowcast.sources.csv_files import Source, is_csv, read_input
 from rowcast.sources.tables import read_table
 
 MAX_DEPTH = 3
 N_TREES = 20
 SPLIT = Split("trial_id", holdout=0.1, portable=False)
+SCORE_FROM = datetime(2024, 7, 1, tzinfo=UTC)
 
 SEARCH_DEPTHS = (1, 2, 3, 4, 5)
 SEARCH_FOREST_SIZES = (5, 10, 20)
@@ -39,24 +42,9 @@ def fit_conversion(
     trainer = TreeTrainer(
         rows.withColumn("part", first_failure(checks, split.side())), FEATURES, [TRAIN]
     )
-    tree, forest = side_by_side(
-        trials.sparkSession,
-        [
-            lambda: trainer.fit_tree([TRAIN], max_depth),
-            lambda: trainer.fit_forest([TRAIN], max_depth, n_trees),
-        ],
-    )
-    fitted = {"tree": tree, "forest": forest}
+    fitted = _tree_and_forest(trainer, max_depth, n_trees)
     models = TreeModels.of(FEATURES, fitted)
 
-    scores = models.with_probabilities(passing(rows, checks))
-    outputs = ["trial_id", split.side().alias("split_name"), "country_group", "label"]
-    for name in fitted:
-        # Without training rows there is no model, and so no column.
-        probability = F.expr(models.probability_columns.get(name, "double(NULL)"))
-        outputs.append(probability.alias(f"{name}_probability"))
-        outputs.append((probability > 0.5).cast("int").alias(f"{name}_prediction"))
-
     n_holdout = trainer.row_counts().get(HOLDOUT, 0)
     accuracies = trainer.accuracies(fitted, [HOLDOUT])
     codes = list(enumerate(trainer.categories["country_group"]))
@@ -69,7 +57,7 @@ def fit_conversion(
             [(name, n_holdout, accuracy) for name, accuracy in accuracies.items()],
         ),
     }
-    return JobResult(scores.select(*outputs), reports, models)
+    return JobResult(_scores(passing(rows, checks), split.side(), models), reports, models)
 
 
 def read_country_groups(spark: SparkSession, source: Source) -> DataFrame | None:
@@ -89,6 +77,24 @@ def trial_holdout_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     return fit_conversion(read_table(spark, data_dir, TABLE), groups).report("holdout_accuracy")
 
 
+def trial_model_save_and_reload(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: datetime = SCORE_FROM
+) -> DataFrame:
+    """Fit the tree and the forest to the trials before ``cutoff``, and score all from their files.
+
+    The nodes go to ``output_dir``, by default a new folder in the shared one. Without earlier
+    trials there are no models, and no rows.
+    """
+    rows = read_examples(spark, data_dir).where("started_at IS NOT NULL")
+    is_past = F.col("started_at") < cutoff
+    trainer = TreeTrainer(rows.where(is_past).withColumn("part", F.lit(TRAIN)), FEATURES, [TRAIN])
+    folder = output_dir or new_run_folder(spark, "conversion-models")
+    TreeModels.of(FEATURES, _tree_and_forest(trainer, MAX_DEPTH, N_TREES)).save(spark, folder)
+    reloaded = load_trees(spark, folder, FEATURES)
+    scores = _scores(rows, F.when(is_past, TRAIN).otherwise("later"), reloaded)
+    return scores.where(F.lit(bool(reloaded.trees)))
+
+
 def trial_tree_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customer segments: the leaves of a small tree, with their trials and conversions."""
     trainer = _trainer(spark, data_dir, F.lit(TRAIN), [TRAIN])
@@ -121,5 +127,23 @@ def trial_tree_size_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return JobResult(search.candidates.to_frame(spark), {"rules": rules}).logged()
 
 
+def _tree_and_forest(trainer: TreeTrainer, max_depth: int, n_trees: int) -> dict[str, list[Tree]]:
+    fits = {
+        TREE: lambda: trainer.fit_tree([TRAIN], max_depth),
+        FOREST: lambda: trainer.fit_forest([TRAIN], max_depth, n_trees),
+    }
+    return dict(zip(fits, side_by_side(trainer.spark, fits.values()), strict=True))
+
+
+def _scores(rows: DataFrame, side: Column, models: TreeModels) -> DataFrame:
+    outputs = ["trial_id", side.alias("split_name"), "country_group", "label"]
+    for name in (TREE, FOREST):
+        # Without training rows there is no model, and so no column.
+        probability = F.expr(models.probability_columns.get(name, "double(NULL)"))
+        outputs.append(probability.alias(f"{name}_probability"))
+        outputs.append((probability > 0.5).cast("int").alias(f"{name}_prediction"))
+    return models.with_probabilities(rows).select(*outputs)
+
+
 def _trainer(spark: SparkSession, data_dir: str, part: Column, training: list[str]) -> TreeTrainer:
     return TreeTrainer(read_examples(spark, data_dir).withColumn("part", part), FEATURES, training)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from rowcast.functions.columns import label_at_least
 from rowcast.functions.sqltext import all_finite
 from rowcast.operators.encoding import Codebook, Features, code_column
+from rowcast.operators.split import split_without_key
 from rowcast.operators.validation import Check, passing
 from rowcast.plans.countries import with_country_group
 from rowcast.sources.tables import read_table
@@ -38,6 +39,18 @@ def trial_labelled_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_labelled(spark, data_dir).select("trial_id", *FEATURES.columns, "label")
 
 
+def trial_keyless_split(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Split the labelled trials 90/10 without their ids, drawing for equal rows separately.
+
+    The sides are written to ``split_name=train`` and ``split_name=holdout`` under ``output_dir``,
+    by default a new folder in the shared one.
+    """
+    anonymous = read_labelled(spark, data_dir).select(*FEATURES.columns, "label")
+    return split_without_key(anonymous, holdout=0.1, folder=output_dir)
+
+
 def trial_country_code_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Code every trial's country group, then decode the codes in use, with their row counts."""
     trials, code = read_labelled(spark, data_dir), code_column("country_group")

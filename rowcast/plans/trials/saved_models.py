@@ -45,6 +45,12 @@ def saved_tree_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def trial_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each feature's share of the Gini gain that a saved model's splits make on current trials."""
+    models = read_tree_models(spark, data_dir)
+    return models.importances(models.cells(read_examples(spark, data_dir))).to_frame(spark)
+
+
 def trial_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every two models: their accuracies, and the trials that only one of them gets right."""
     models = read_tree_models(spark, data_dir)

@@ -34,11 +34,14 @@ def parse_by_position(lines: DataFrame, columns: Mapping[str, str]) -> DataFrame
     return _typed(body, columns, positions, width=str(len(columns)), file_reason=literal(OK))
 
 
-def parse_by_header(lines: DataFrame, columns: Mapping[str, str], exact: bool) -> DataFrame:
+def parse_by_header(
+    lines: DataFrame, columns: Mapping[str, str], exact: bool, lenient: bool = False
+) -> DataFrame:
     """Like ``parse_by_position``, but each file's own header says where the columns are.
 
     A header must name every column once. With ``exact`` it must name nothing else and keep their
-    order. All lines of a refused file are rejected, its header too.
+    order. All lines of a refused file are rejected, its header too. With ``lenient``, a value that
+    does not fit its type is null and rejects nothing; ``misfits`` lists the columns of such values.
     """
     body = join_lookup(lines, _unusual_layouts(lines, list(columns), exact), ["file_id"]).where(
         f"if(line_no = 1, header_reason = '{BAD_HEADER}', line_no > 1 AND raw_text != '')"
@@ -48,7 +51,7 @@ def parse_by_header(lines: DataFrame, columns: Mapping[str, str], exact: bool) -
         for index in range(len(columns))
     ]
     width, file_reason = f"coalesce(width, {len(columns)})", f"coalesce(header_reason, '{OK}')"
-    return _typed(body, columns, positions, width, file_reason)
+    return _typed(body, columns, positions, width, file_reason, lenient)
 
 
 def _unusual_layouts(lines: DataFrame, columns: Sequence[str], exact: bool) -> DataFrame:
@@ -89,16 +92,20 @@ def _typed(
     positions: Sequence[str],
     width: str,
     file_reason: str,
+    lenient: bool = False,
 ) -> DataFrame:
     texts = {name: f"get(fields, {at})" for name, at in zip(columns, positions, strict=True)}
     values = [
         f"{csv_fields.parse_field(texts[name], data_type)} AS {quoted(name)}"
         for name, data_type in columns.items()
     ]
-    bad_values = " ".join(
-        f"WHEN {quoted(name)} IS NULL AND {text} != '' THEN {literal(f'bad_{name}')}"
-        for name, text in texts.items()
-    )
+    is_misfit = {name: f"{quoted(name)} IS NULL AND {text} != ''" for name, text in texts.items()}
+    if lenient:
+        names = array_of(f"if({bad}, {literal(name)}, NULL)" for name, bad in is_misfit.items())
+        bad_values, findings = "", [f"array_compact({names}) AS misfits"]
+    else:
+        cases = (f"WHEN {bad} THEN {literal(f'bad_{name}')}" for name, bad in is_misfit.items())
+        bad_values, findings = " ".join(cases), []
     reason = (
         f"CASE WHEN file_reason != '{OK}' THEN file_reason "
         f"WHEN size(fields) != {width} THEN '{WRONG_FIELD_COUNT}' {bad_values} ELSE '{OK}' END"
@@ -111,6 +118,7 @@ def _typed(
             "file_id",
             "line_no",
             *map(quoted, columns),
+            *findings,
             "reason",
             f"if(reason = '{OK}', NULL, raw_text) AS raw_text",
         )

@@ -27,11 +27,14 @@ def gym_rows(data_dir: str) -> pd.DataFrame:
     return complete(rows, ["label", *GYM_NUMBERS])
 
 
-def house_rows(data_dir: str) -> pd.DataFrame:
+def all_house_rows(data_dir: str) -> pd.DataFrame:
     texts = ", ".join(f"{column}::VARCHAR AS {column}" for column in HOUSE_CATEGORIES)
     derived = "price AS label, sqft_above / sqft_living AS sqft_above_percentage"
-    rows = sql_frame(data_dir, f"SELECT * REPLACE ({texts}), {derived} FROM house_sales")
-    return complete(rows, ["label", *HOUSE_NUMBERS])
+    return sql_frame(data_dir, f"SELECT * REPLACE ({texts}), {derived} FROM house_sales")
+
+
+def house_rows(data_dir: str) -> pd.DataFrame:
+    return complete(all_house_rows(data_dir), ["label", *HOUSE_NUMBERS])
 
 
 def view_rows(data_dir: str) -> pd.DataFrame:

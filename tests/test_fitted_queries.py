@@ -66,6 +66,35 @@ def test_house_ridge_coefficients(spark, data_dir):
     assert_same_rows(pricing.house_ridge_coefficients(spark, data_dir).collect(), expected, 1e-7)
 
 
+def test_imputed_chain_values_every_sale_from_train_alone(spark, data_dir):
+    rows = brute.all_house_rows(data_dir)
+    sides = np.where(brute.buckets(rows.sale_id, 42) < 8000, "train", "holdout")
+    sides = np.where(np.isfinite(rows.label), sides, "unpriced")
+    numbers, is_train = rows[brute.HOUSE_NUMBERS].astype(float), sides == "train"
+    numbers = numbers.where(np.isfinite(numbers))
+    rows[brute.HOUSE_NUMBERS] = numbers.fillna(numbers[is_train].mean())
+    x = house_design(rows, rows[is_train])
+    predictions = x @ brute.ridge(x[is_train], rows.label[is_train], 0.1)
+    expected = zip(rows.sale_id, sides.tolist(), numbers.isna().sum(axis=1), predictions)
+    assert_same_rows(pricing.house_imputed_price_chain(spark, data_dir).collect(), expected, 1e-7)
+
+
+def test_house_coefficient_significance(spark, data_dir):
+    columns = list(screening.CANDIDATES)
+    rows = brute.complete(sql_frame(data_dir, "FROM house_sales"), ["price", *columns])
+    x = brute.one_hot(rows, rows, columns)
+    solution = np.linalg.pinv(x / x.abs().max()) / x.abs().max().to_numpy()[:, None]
+    weights = solution @ rows.price
+    variance = ((rows.price - x @ weights) ** 2).sum() / (len(x) - 11)
+    expected = []
+    for term, weight, own in zip(x.columns, weights.tolist(), solution):
+        others, error = x.drop(columns=term), float(variance * own @ own) ** 0.5
+        r2 = brute.rmse_and_r2(x[term], others @ brute.least_squares(others, x[term]))[1]
+        expected.append((term, len(x), weight, error, weight / error, r2 and 1 / (1 - r2)))
+    found = screening.house_coefficient_significance(spark, data_dir)
+    assert_same_rows(found.collect(), expected, 1e-7)
+
+
 def test_house_holdout_metrics(spark, data_dir):
     rows = brute.house_rows(data_dir)
     is_train = brute.buckets(rows.sale_id, 42) < 8000
@@ -181,6 +210,10 @@ def test_usage_grid_search(spark, data_dir):
     expected = [(*setting, score, setting == best) for setting, score in scores.items()]
     assert_same_rows(usage.usage_grid_search(spark, data_dir).collect(), expected, 1e-7)
 
+    search = usage.search_usage_penalties(read_table(spark, data_dir, "chapter_views"))
+    refitted = zip(x.columns, brute.elastic_net(x, rows.label, *best).tolist())
+    assert_same_rows(search.reports["coefficients"].rows, refitted, 1e-4)
+
 
 def test_saved_usage_model_forecasts_later_months(spark, data_dir, tmp_path):
     rows = brute.view_rows(data_dir).dropna(subset="observation_date")
@@ -237,6 +270,7 @@ def test_usage_job_forecasts_with_the_refitted_winner(spark, data_dir):
     first = holdout.sort_values("observation_id")[["observation_id", "label", "prediction"]][:50]
     glance = usage.usage_holdout_preview(spark, data_dir).collect()
     assert_same_rows(glance, first.itertuples(index=False))
+    assert glance == sorted(glance)
     errors = {row.split_name: row[3:] for row in usage.usage_fit_metrics(spark, data_dir).collect()}
     assert errors["train"] == pytest.approx(brute.rmse_and_r2(train.label, train.prediction))
 
@@ -251,17 +285,37 @@ def test_inactivity_coefficients_are_optimal(spark, data_dir):
     assert result[0].objective == pytest.approx(least, rel=1e-10)
 
 
-def test_inactivity_grid_search(spark, odd_dir):
+def test_inactivity_grid_search_under_each_metric(spark, odd_dir):
     rows = brute.view_rows(odd_dir)
     x, fits = view_design(rows, rows), brute.buckets(rows.observation_id, 43) < 9000
-    scores = {}
+    idle, scores, r2s, areas = rows.idle[~fits], {}, {}, {}
     for setting in VIEW_GRID:
         weights = brute.elastic_net(x[fits], rows.idle[fits], *setting, logistic=True)
-        scores[setting] = float(np.mean((x[~fits] @ weights > 0) == rows.idle[~fits]))
+        z = (x[~fits] * weights).sum(axis=1)
+        scores[setting] = float(np.mean((z > 0) == idle))
+        r2s[setting] = brute.rmse_and_r2(idle, z > 0)[1]
+        lead = np.subtract.outer(z[idle == 1].to_numpy(), z[idle == 0].to_numpy())
+        areas[setting] = float(np.mean(np.sign(lead) + 1) / 2)
     best = max(scores, key=scores.get)
     expected = [(*setting, score, setting == best) for setting, score in scores.items()]
     assert_same_rows(inactivity.inactivity_grid_search(spark, odd_dir).collect(), expected)
 
+    compared = inactivity.compare_tuning_metrics(read_table(spark, odd_dir, "chapter_views"))
+    for row, own in zip(compared.table.collect(), (scores, r2s, areas), strict=True):
+        winner = max(own, key=own.get)
+        assert row[1:] == pytest.approx((*winner, own[winner]), abs=1e-5)
+        refitted = zip(x.columns, brute.elastic_net(x, rows.idle, *winner, logistic=True).tolist())
+        assert_same_rows(compared.reports[f"{row.metric}_coefficients"].rows, refitted, 1e-5)
+
+
+def test_inactivity_job_takes_its_metric_and_agrees_with_the_search(spark, small_dir):
+    views = read_table(spark, small_dir, "chapter_views")
+    job = inactivity.fit_inactivity(views, inactivity.VALIDATION_SPLIT, metric="auc")
+    search = inactivity.search_inactivity_penalties(views, "auc")
+    assert job.report("candidates").columns[2] == "validation_auc"
+    assert_same_rows(job.reports["candidates"].rows, search.table.collect())
+    assert_same_rows(job.reports["coefficients"].rows, search.reports["coefficients"].rows)
+
 
 def test_inactivity_job_scores_with_the_refitted_winner(spark, data_dir):
     job = inactivity.fit_inactivity(read_table(spark, data_dir, "chapter_views"))

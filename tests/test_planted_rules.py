@@ -51,7 +51,8 @@ def test_prices(spark):
     job = fit_prices(table_of(spark, "house_sales", rows, faults))
     assert dict(job.reports["coefficients"].rows)["sqft_living"] == pytest.approx(150, rel=1e-4)
     assert on_holdout(job).rmse < 1
-    assert dict(job.reports["left_out"].rows) == {"no_label": 1, "no_feature": 1, "zero_divisor": 1}
+    left_out = {"no_label": 1, "no_feature": 1, "zero_divisor": 1, "no_id": 0}
+    assert dict(job.reports["left_out"].rows) == left_out
 
 
 @pytest.fixture
@@ -72,7 +73,7 @@ def test_usage(snapshots):
     job = fit_usage(snapshots)
     assert dict(job.reports["coefficients"].rows)["last_month_views"] == pytest.approx(2, rel=0.01)
     assert on_holdout(job).r2 > 0.999
-    assert dict(job.reports["left_out"].rows) == {"not_active": 2, "no_feature": 1}
+    assert dict(job.reports["left_out"].rows) == {"not_active": 2, "no_feature": 1, "no_id": 0}
 
 
 def test_inactivity(snapshots):
@@ -95,4 +96,4 @@ def test_conversion(spark):
     (paying,) = job.report("rules").where("model_name = 'tree' AND probability > 0").collect()
     conditions = {"country_group IN ('EUROPE', 'GB')", "seconds_watched > 540"}
     assert set(paying.rule_text.split(" AND ")) == conditions
-    assert job.reports["left_out"].rows == [("no_feature", 1)]
+    assert job.reports["left_out"].rows == [("no_feature", 1), ("no_id", 0)]

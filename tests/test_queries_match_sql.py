@@ -27,6 +27,7 @@ from tests.compare import assert_matches_sql
 SQL_OF = {
     screening.house_feature_screening: house_sql.FEATURE_SCREENING_SQL,
     loading.house_csv_load: export_sql.HOUSE_LOAD_SQL,
+    loading.house_csv_valuation: export_sql.HOUSE_VALUATION_SQL,
     loading.subscriber_csv_multi_load: export_sql.SUBSCRIBER_LOAD_SQL,
     loading.csv_inferred_schemas: export_sql.INFERRED_SCHEMAS_SQL,
     loading.csv_file_audit: export_sql.FILE_AUDIT_SQL,

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rowcast.models import terms
-from rowcast.operators import bounded, encoding, lookup, ordering
+from rowcast.operators import bounded, correlation, encoding, lookup, ordering
 from rowcast.operators.bounded import checkpoint_and_measure, fetch
 from rowcast.plans.exports import loading
 from rowcast.plans.houses import examples as house_examples
@@ -107,7 +107,6 @@ def test_scoring_and_encoding_are_one_scan_without_shuffle_or_python(spark, smal
         house_examples.house_frozen_feature_vectors,
         house_models.house_price_scores,
         screening.house_feature_screening,
-        screening.house_pairwise_correlations,
         trial_models.trial_conversion_scores,
     ],
     ids=lambda query: query.__name__,
@@ -118,6 +117,30 @@ def test_no_generated_method_is_too_long_for_the_jit_compiler(spark, small_dir,
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) <= 8000
 
 
+@pytest.mark.parametrize(
+    ("query", "stacks_rows"),
+    [(screening.house_feature_screening, False), (screening.house_pairwise_correlations, True)],
+)
+def test_a_correlation_matrix_takes_two_scans_that_the_jit_compiler_accepts(
+    spark, small_dir, monkeypatch, capsys, query, stacks_rows
+):
+    frame = type(spark.range(0))
+    collect = frame.collect
+    monkeypatch.setattr(frame, "collect", lambda df: df.explain("codegen") or collect(df))
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        query(spark, small_dir)
+    shown = capsys.readouterr().out
+    assert shown.count("WholeStageCodegen subtrees") == 2
+    assert ("Generate " in shown) == stacks_rows
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", shown))) <= 8000
+
+
+def test_target_correlations_are_laid_out_as_rows_only_after_their_aggregate(spark):
+    rows = spark.range(9).selectExpr("id", "id % 2 AS a", "id % 3 AS b")
+    plan = physical_plan(correlation.target_correlations(rows, "id", ["a", "b"]))
+    assert re.findall("Generate|Expand|HashAggregate", plan) == ["Generate", *["HashAggregate"] * 2]
+
+
 def test_metrics_push_their_filter_down_and_read_only_what_they_need(spark, small_dir):
     with settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
         plan = physical_plan(subscriber_models.inactivity_confusion_counts(spark, small_dir))

@@ -12,11 +12,13 @@ QUERIES = find_queries()
 ROWS_WITHOUT_INPUT = {
     "approx_distinct_values": 46,
     "house_best_settings": 1,
+    "house_coefficient_significance": 11,
     "house_feature_screening": 21 * 5 + 11 + 49,
     "house_feature_selection": 10,
     "house_pairwise_correlations": 18 * 18,
     "inactivity_grid_search": 18,
     "saved_tree_segments": 145,
+    "trial_feature_importance": 3 * 4,
     "trial_holdout_accuracy": 2,
     "trial_tree_size_search": 20,
     "usage_grid_search": 18,

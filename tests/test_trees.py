@@ -1,6 +1,7 @@
 """Trees and forests: quality against exhaustive search, rules, repeatability and scoring."""
 
 import math
+from collections import defaultdict
 
 import duckdb
 import numpy as np
@@ -110,6 +111,49 @@ def test_conversion_job_scores_every_trial_from_train_alone(spark, data_dir):
     assert job.reports["country_codes"].rows == list(enumerate(by_frequency))
 
 
+def test_reloaded_models_score_all_trials_from_the_earlier_ones(spark, odd_dir, tmp_path):
+    scores = conversion.trial_model_save_and_reload(spark, odd_dir, f"{tmp_path}/nodes").toPandas()
+    dated = brute.trial_rows(odd_dir).dropna(subset="started_at")
+    rows = dated.merge(scores.drop_duplicates(), validate="m:1")
+    assert len(rows) == len(scores) == len(dated)
+    is_past = pd.to_datetime(rows.started_at, utc=True) < "2024-07-01"
+    assert (rows.split_name == np.where(is_past, "train", "later")).all()
+
+    leaf_means = rows[is_past].groupby("tree_probability").label.mean()
+    assert leaf_means.to_numpy() == pytest.approx(leaf_means.index.to_numpy())
+    assert share_of_best_r2(rows[is_past], rows[is_past].forest_probability) > 0.8
+    saved = trees.load_trees(spark, f"{tmp_path}/nodes", examples.FEATURES).rules().rows
+    total = sum(meets(rows, rule) * share for name, *_, rule, share in saved if name == "forest")
+    assert rows.forest_probability.to_numpy() == pytest.approx(total / 20)
+
+
+def test_importances_add_up_the_gini_gains_of_the_saved_splits(spark, odd_dir):
+    rows, splits = brute.trial_rows(odd_dir), defaultdict(list)
+
+    def impurity(own: pd.DataFrame) -> float:
+        return 2 * len(own) * own.label.var(ddof=0) if len(own) else 0.0
+
+    def descend(name: str, tree: Tree, number: int, own: pd.DataFrame) -> None:
+        if (node := tree.nodes[number]).feature != trees.LEAF:
+            values = own[node.feature]
+            left = values.isin(node.left_groups) if node.left_groups else values <= node.threshold
+            gain = impurity(own) - impurity(own[left]) - impurity(own[~left])
+            splits[name, node.feature].append(gain)
+            descend(name, tree, 2 * number, own[left])
+            descend(name, tree, 2 * number + 1, own[~left])
+
+    models = saved_models.read_tree_models(spark, odd_dir)
+    for (name, _), tree in models.trees.items():
+        descend(name, tree, trees.ROOT, rows)
+    expected = []
+    for name in models.probability_columns:
+        own = {feature: splits[name, feature] for feature in examples.FEATURES.columns}
+        total = float(sum(map(sum, own.values()))) or 1.0
+        for feature, gains in own.items():
+            expected.append((name, feature, len(gains), sum(gains) / total))
+    assert_same_rows(saved_models.trial_feature_importance(spark, odd_dir).collect(), expected)
+
+
 def test_size_search_marks_the_most_accurate_candidate(spark, data_dir):
     candidates = conversion.trial_tree_size_search(spark, data_dir).collect()
     (best,) = [candidate for candidate in candidates if candidate.is_best]
