@@ -6,6 +6,8 @@ import inspect
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
+from contextlib import nullcontext
+from dataclasses import replace
 from functools import partial
 from typing import NamedTuple
 
@@ -18,16 +20,17 @@ from rowcast.plans.gym.repetitions import fit_repetitions, predict_repetitions
 from rowcast.plans.houses.pricing import fit_prices
 from rowcast.plans.houses.saved_models import value_sales
 from rowcast.plans.houses.screening import screen_sales
-from rowcast.plans.subscribers.inactivity import fit_inactivity
+from rowcast.plans.subscribers.inactivity import METRICS, fit_inactivity
 from rowcast.plans.subscribers.saved_models import forecast_views, rate_risks
 from rowcast.plans.subscribers.usage import fit_usage
 from rowcast.plans.trials import examples as trials
 from rowcast.plans.trials.conversion import fit_conversion, read_country_groups
 from rowcast.plans.trials.saved_models import score_trials
-from rowcast.reports import JobResult, log
-from rowcast.sources.csv_files import read_input
+from rowcast.reports import JobResult, Report, log
+from rowcast.session import scratch_space
+from rowcast.sources.csv_files import load_csv
 from rowcast.sources.raw_files import read_lines
-from rowcast.sources.tables import table_path
+from rowcast.sources.tables import read_table, table_path
 from rowcast.streaming import jobs as streams
 
 
@@ -76,7 +79,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = _parser().parse_args(argv)
     logging.basicConfig(format="%(message)s\n")
     log.setLevel(logging.INFO)
-    arguments.run(arguments)
+    # A stream may be resumed, and a list needs no session.
+    tidy = arguments.run not in (_run_stream, _list_queries)
+    with scratch_space(_session()) if tidy else nullcontext():
+        arguments.run(arguments)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -86,6 +92,7 @@ def _parser() -> argparse.ArgumentParser:
 
     job = commands.add_parser("job", help="run a whole modelling job")
     job.add_argument("name", choices=JOBS)
+    job.add_argument("--metric", choices=METRICS, help="what the inactivity job tunes for")
     job.set_defaults(run=_run_job)
 
     score = commands.add_parser("score", help="apply a job's saved model to rows without labels")
@@ -98,7 +105,10 @@ def _parser() -> argparse.ArgumentParser:
         source.add_argument("--data", help="the folder of the input tables")
         source.add_argument("--csv", nargs="+", help="files, folders or globs with equal headers")
         command.add_argument(
-            "--declared-types", action="store_true", help="skip the scan that infers CSV types"
+            "--declared-types", action="store_true", help="leave unknown CSV columns as text"
+        )
+        command.add_argument(
+            "--multi-line", action="store_true", help="let quoted CSV values hold line breaks"
         )
         command.add_argument("--output", help=output_help)
 
@@ -130,24 +140,34 @@ def _session() -> SparkSession:
     return SparkSession.builder.appName("rowcast").config("spark.ui.enabled", "false").getOrCreate()
 
 
-def _inputs(arguments: argparse.Namespace) -> tuple[DataFrame, dict[str, DataFrame | None]]:
-    """The rows for a job, and the lookups that go with them by parameter name."""
-    spark, source, table = _session(), arguments.csv or arguments.data, JOBS[arguments.name].table
-    rows = read_input(spark, source, table, infer=not arguments.declared_types)
+def _inputs(arguments: argparse.Namespace) -> tuple[DataFrame, dict, dict[str, Report]]:
+    """The rows for a job, the lookups that go with them by parameter name, and any reports."""
+    spark, table, lookups, reports = _session(), JOBS[arguments.name].table, {}, {}
+    if arguments.csv:
+        infer, multi_line = not arguments.declared_types, arguments.multi_line
+        rows, reports["misfits"] = load_csv(spark, arguments.csv, table, infer, multi_line)
+    else:
+        rows = read_table(spark, arguments.data, table)
     if table == trials.TABLE:
-        return rows, {"country_groups": read_country_groups(spark, source)}
-    return rows, {}
+        lookups["country_groups"] = read_country_groups(spark, arguments.csv or arguments.data)
+    return rows, lookups, reports
 
 
 def _run_job(arguments: argparse.Namespace) -> None:
-    rows, lookups = _inputs(arguments)
-    _deliver(JOBS[arguments.name].run(rows, **lookups), arguments.output)
+    run = JOBS[arguments.name].run
+    if arguments.metric:
+        if "metric" not in inspect.signature(run).parameters:
+            raise SystemExit(f"The job '{arguments.name}' has no choice of metric.")
+        run = partial(run, metric=arguments.metric)
+    rows, lookups, reports = _inputs(arguments)
+    result = run(rows, **lookups)
+    _deliver(replace(result, reports={**reports, **result.reports}), arguments.output)
 
 
 def _score(arguments: argparse.Namespace) -> None:
-    job, (rows, lookups) = JOBS[arguments.name], _inputs(arguments)
+    job, (rows, lookups, reports) = JOBS[arguments.name], _inputs(arguments)
     scores = job.score(rows, job.load(rows.sparkSession, arguments.model), **lookups)
-    _deliver(JobResult(scores, {}), arguments.output)
+    _deliver(JobResult(scores, reports), arguments.output)
 
 
 def _store_lines(arguments: argparse.Namespace) -> None:
@@ -164,7 +184,7 @@ def _run_query(arguments: argparse.Namespace) -> None:
 
 def _run_stream(arguments: argparse.Namespace) -> None:
     job = STREAMS[arguments.name](_session(), arguments.data, arguments.output)
-    job.start(job.arrivals(arguments.landing), arguments.every).awaitTermination()
+    job.follow(arguments.landing, arguments.every).awaitTermination()
 
 
 def _list_queries(arguments: argparse.Namespace) -> None:

@@ -3,11 +3,14 @@
 import os
 import re
 from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from rowcast.functions.sqltext import quoted
+from rowcast.reports import Report, log
 from rowcast.session import new_run_folder, stored
 from rowcast.sources.tables import COLUMN_TYPES, read_table
 
@@ -27,17 +30,32 @@ COLUMN_ALIASES = {
     "chapter_views": {"firstsub": "first_sub"},
 }
 
+# Integer columns whose values are names and not amounts, so that a fraction is none of them.
+CODE_COLUMNS = frozenset(["condition_rating", "grade", "zipcode", "rebill_period_in_months"])
+
 _CSV_NAME = re.compile(r"\.csv(\.(gz|bz2|zst))?$", re.IGNORECASE)
 
 
+class CsvInput(NamedTuple):
+    """Typed ``rows``, and per column how many values were ``misfits`` that became null."""
+
+    rows: DataFrame
+    misfits: Report
+
+
 def read_csv(
-    spark: SparkSession, paths: Source, schema: StructType | str | None = None, infer: bool = True
+    spark: SparkSession,
+    paths: Source,
+    schema: StructType | str | None = None,
+    infer: bool = True,
+    multi_line: bool = False,
 ) -> DataFrame:
     """Read files, folders or globs with a header as one table, keeping duplicate rows.
 
     Inferring the types from all values takes a scan. A ``schema`` saves it, and so does
     ``infer=False``, which leaves every column as text. A file whose header differs from the others
-    fails the read instead of shifting values into wrong columns.
+    fails the read instead of shifting values into wrong columns. With ``multi_line`` a quoted value
+    may hold line breaks, at the price that each file is read by a single task.
     """
     listed = [paths] if isinstance(paths, Path) else paths
     return spark.read.csv(
@@ -47,6 +65,7 @@ def read_csv(
         inferSchema=infer and schema is None,
         enforceSchema=False,
         escape='"',
+        multiLine=multi_line,
     )
 
 
@@ -54,35 +73,72 @@ def is_csv(source: Source) -> bool:
     return not isinstance(source, Path) or bool(_CSV_NAME.search(os.fspath(source)))
 
 
-def read_input(spark: SparkSession, source: Source, table: str, infer: bool = True) -> DataFrame:
+def read_input(spark: SparkSession, source: Source, table: str, **csv_options: bool) -> DataFrame:
     """Read a job's input from a data folder, a ``.csv`` path, or a list of CSV paths.
 
-    With ``infer=False``, CSV is read only once and its columns get the table's declared types.
+    CSV is typed by ``load_csv``, and values that do not fit are logged as a warning.
     """
-    if is_csv(source):
-        return _conform(read_csv(spark, source, infer=infer), table)
-    return read_table(spark, source, table)
-
-
-def _conform(df: DataFrame, table: str) -> DataFrame:
-    """Give an inferred table the column names that the jobs use, and a record id if it has none.
-
-    Inferred types stay, except that flags may be spelled as 0 and 1 or as true and false, and that
-    a column left as text by an empty or stray value is converted, with null for such values. A
-    Parquet copy pins the ids and spares later passes the parsing.
+    if not is_csv(source):
+        return read_table(spark, source, table)
+    rows, misfits = load_csv(spark, source, table, **csv_options)
+    if any(n_values for _, n_values in misfits.rows):
+        log.warning("Some values of %s do not fit their column:\n%s", table, misfits)
+    return rows
+
+
+def load_csv(
+    spark: SparkSession, paths: Source, table: str, infer: bool = True, multi_line: bool = False
+) -> CsvInput:
+    """Give CSV files the column names and types of ``table``, and a record id if they have none.
+
+    The table's columns are converted value by value, so a stray value touches only its own row.
+    Flags may be spelled as 0 and 1 or as true and false, and an integer amount turns into a double
+    if some of its values need that. Other columns stay text, unless ``infer`` spends a scan on
+    their types. A Parquet copy pins the ids and spares later passes the parsing.
     """
-    declared, aliases = COLUMN_TYPES[table], COLUMN_ALIASES.get(table, {})
-    names = [column.lower() for column in df.columns]
-    df = df.toDF(*names).withColumnsRenamed(
-        {alias: column for alias, column in aliases.items() if column not in names}
-    )
-    for column, data_type in df.dtypes:
-        wanted = declared.get(column, data_type)
-        if wanted != data_type and (data_type in ("string", "boolean") or wanted == "boolean"):
-            df = df.withColumn(column, F.col(column).try_cast(wanted))
-    record_id = next(iter(declared))
-    if record_id not in df.columns:
-        df = df.select(F.monotonically_increasing_id().alias(record_id), "*")
-    elif dict(df.dtypes)[record_id] == "int":
-        df = df.withColumn(record_id, F.col(record_id).cast("bigint"))
-    return stored(df, new_run_folder(df.sparkSession, table))
+    declared = COLUMN_TYPES[table]
+    texts = read_csv(spark, paths, infer=False, multi_line=multi_line)
+    names = _job_names(texts.columns, table)
+    if infer and set(names) - set(declared):
+        inferred = read_csv(spark, paths, multi_line=multi_line).schema
+        fields = zip(names, texts.schema, inferred, strict=True)
+        schema = StructType([text if name in declared else own for name, text, own in fields])
+        texts = read_csv(spark, paths, schema, multi_line=multi_line)
+
+    known = [name for name in names if name in declared]
+    amounts = [name for name in known if declared[name] == "int" and name not in CODE_COLUMNS]
+    parsed_as = declared | dict.fromkeys(amounts, "double")
+    values = {name: _parsed(name, parsed_as[name]) for name in known}
+    figures = ["count(*) AS n_rows"]
+    figures += [f"count({name}) - count({value}) AS {name}" for name, value in values.items()]
+    figures += [
+        f"any(try_cast({values[name]} AS int) IS DISTINCT FROM {values[name]}) AS {name}_is_wide"
+        for name in amounts
+    ]
+    seen = Observation()
+    rows = texts.toDF(*names).observe(seen, *map(F.expr, figures))
+    rows = rows.withColumns({name: F.expr(value) for name, value in values.items()})
+    if (record_id := next(iter(declared))) not in names:
+        rows = rows.select(F.monotonically_increasing_id().alias(record_id), "*")
+    rows, counts = stored(rows, new_run_folder(spark, table)), seen.get
+
+    whole = {name: F.col(name).cast("int") for name in amounts if not counts[f"{name}_is_wide"]}
+    misfits = [(name, counts[name]) for name in known]
+    return CsvInput(rows.withColumns(whole), Report("column_name string, n_values bigint", misfits))
+
+
+def _job_names(header: Sequence[str], table: str) -> list[str]:
+    names, aliases = [column.lower() for column in header], COLUMN_ALIASES.get(table, {})
+    return [name if aliases.get(name, name) in names else aliases[name] for name in names]
+
+
+def _parsed(column: str, data_type: str) -> str:
+    """SQL for a text column as ``data_type``, null where a value does not fit."""
+    text = quoted(column)
+    if data_type in ("int", "bigint"):
+        other_spelling = f"regexp_replace({text}, '[.]0*$', '')"
+    elif data_type == "double":
+        other_spelling = f"CASE lower({text}) WHEN 'true' THEN 1 WHEN 'false' THEN 0 END"
+    else:
+        other_spelling = "NULL"
+    return f"coalesce(try_cast({text} AS {data_type}), try_cast({other_spelling} AS {data_type}))"

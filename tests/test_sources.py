@@ -1,25 +1,30 @@
 """CSV input, written outputs and the command line."""
 
 from datetime import date
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 
 from rowcast import cli
-from rowcast.plans.exports.loading import load_feed
+from rowcast.operators.split import split_without_key
+from rowcast.plans.exports.loading import load_feed, value_exported_sales
 from rowcast.plans.gym.repetitions import gym_repetition_regression
 from rowcast.plans.houses.examples import house_holdout_split
-from rowcast.plans.houses.pricing import house_price_regression
+from rowcast.plans.houses.pricing import fit_prices, house_price_regression
 from rowcast.plans.houses.screening import house_feature_screening
 from rowcast.plans.inputs.audits import CHECKS_BY_TABLE, model_input_validation
+from rowcast.plans.linear_terms import read_linear_models
 from rowcast.plans.subscribers.inactivity import subscriber_inactivity_classifier
 from rowcast.plans.subscribers.usage import subscriber_usage_forecast
 from rowcast.plans.trials.conversion import trial_conversion_models
+from rowcast.plans.trials.examples import trial_keyless_split, trial_labelled_examples
 from rowcast.reports import local_table
-from rowcast.session import settings, shared_folder
-from rowcast.sources.csv_files import read_csv, read_input
+from rowcast.session import checkpointed, scratch_space, settings, shared_folder
+from rowcast.sources.csv_files import load_csv, read_csv, read_input
 from rowcast.sources.tables import COLUMN_TYPES, read_table, table_schema
 from tests.compare import assert_same_rows, connect
 
@@ -34,6 +39,15 @@ M,36,169,71,45
 F,52,160,58,28
 """
 
+# Made-up sales, and one whose id and zipcode are broken on purpose.
+SALES_CSV = """\
+sale_id,price,bedrooms,bathrooms,sqft_living,sqft_above,floors,waterfront,condition,grade,zipcode
+9007199254740993,410000,3,2.5,1800,1500,2,0,3,7,98001
+2,650000,4,3,2600,2600,2,0,4,9,98002.0
+3,380000,2,1,1100,1100,1,0,3,7,98001
+"""
+STRAY_SALE = "n/a,500000,3,2,1900,1900,1,0,3,8,2.5\n"
+
 
 def test_types_are_inferred_from_the_values(spark, tmp_path):
     path = tmp_path / "one.csv"
@@ -78,6 +92,61 @@ def test_flags_may_be_spelled_as_numbers_or_as_words(spark, tmp_path):
     assert_same_rows(views.collect(), [(False, 1), (True, 0)])
 
 
+@pytest.mark.parametrize("infer", [False, True])
+def test_stray_values_are_counted_and_touch_only_their_own_row(spark, tmp_path, caplog, infer):
+    (tmp_path / "clean.csv").write_text(SALES_CSV)
+    (tmp_path / "stray.csv").write_text(SALES_CSV + STRAY_SALE)
+    clean = read_input(spark, tmp_path / "clean.csv", "house_sales", infer=infer)
+    assert not caplog.text
+    stray = read_input(spark, tmp_path / "stray.csv", "house_sales", infer=infer)
+    assert [line.split()[0] for line in caplog.text.splitlines() if line.endswith(" 1")] == [
+        "sale_id",
+        "zipcode",
+    ]
+    assert stray.dtypes == clean.dtypes
+    assert stray.collect()[:3] == clean.collect()
+    assert [row[::10] for row in stray.collect()[:2]] == [(9007199254740993, 98001), (2, 98002)]
+
+    job = fit_prices(stray)
+    assert dict(job.reports["left_out"].rows)["no_id"] == 1
+    assert job.table.collect() == fit_prices(clean).table.collect()
+
+
+def test_an_amount_with_a_fraction_is_kept_as_a_double(spark, tmp_path):
+    (tmp_path / "contest.csv").write_text(CONTEST_CSV.replace("M,23,", "M,23.5,"))
+    rows, misfits = load_csv(spark, tmp_path / "contest.csv", "gym_competitors")
+    assert [row.age for row in rows.collect()] == [23.5, 31, 45, 22, None, 36, 52]
+    assert [row for row in misfits.rows if row[1]] == [("age", 1)]
+
+
+@pytest.mark.parametrize("n_files", [1, 3])
+def test_quoted_line_breaks_survive_a_round_trip(spark, tmp_path, n_files):
+    rows = [(1, "two\nlines", 1.5), (2, ' "a", b ', None), (3, None, 2.0), (3, None, 2.0)]
+    table = local_table(spark, rows, "id int, note string, x double").repartition(n_files)
+    untrimmed = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    table.write.csv(f"{tmp_path}/parts", header=True, escape='"', **untrimmed)
+    again = read_csv(spark, list(tmp_path.glob("parts/*.csv")), multi_line=True)
+    assert again.dtypes == table.dtypes
+    assert_same_rows(again.collect(), rows)
+
+
+def test_raw_lines_with_stray_values_are_valued_and_counted(spark, small_dir, tmp_path):
+    texts = [*(SALES_CSV + STRAY_SALE).splitlines(), "too,short"]
+    rows = [(1, line_no, "houses", text) for line_no, text in enumerate(texts, start=1)]
+    lines = local_table(spark, [*rows, (2, 2, "houses", texts[1])], table_schema("export_lines"))
+    models = read_linear_models(spark, small_dir, "price")
+    job = value_exported_sales(lines, models, str(tmp_path))
+    misfits = job.reports["misfits"].rows
+    assert [row for row in misfits if row[1]] == [("sale_id", 1), ("zipcode", 2)]
+    valued = job.table.where("prediction IS NOT NULL").select("line_no", "n_invalid").collect()
+    assert sorted(valued) == sorted([(2, 0), (3, 1), (4, 0), (5, 2)] * len(models.names))
+    quarantined = spark.read.parquet(f"{tmp_path}/lines/status=quarantined")
+    assert dict(quarantined.select("line_no", "reason").collect()) == {
+        6: "wrong_field_count",
+        2: "no_header",
+    }
+
+
 def test_files_with_a_reordered_header_are_not_read_together(spark, tmp_path):
     (tmp_path / "a.csv").write_text("p,q\n1,2\n")
     (tmp_path / "b.csv").write_text("q,p\n2,1\n")
@@ -108,7 +177,7 @@ def test_jobs_give_the_same_result_from_csv(spark, small_dir, tmp_path, job, tab
     assert_same_rows(from_csv.collect(), job(spark, small_dir).collect(), 1e-6)
 
 
-def test_command_line_job_writes_its_result_and_reports(spark, tmp_path):
+def test_command_line_job_writes_its_result_and_reports(spark, tmp_path, caplog):
     (tmp_path / "contest.csv").write_text(CONTEST_CSV)
     command = f"job repetitions --csv {tmp_path}/contest.csv --output {tmp_path}/out".split()
     cli.main(command)
@@ -116,6 +185,11 @@ def test_command_line_job_writes_its_result_and_reports(spark, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/out/coefficients").count() == 5
     left_out = spark.read.parquet(f"{tmp_path}/out/left_out").collect()
     assert dict(left_out) == {"no_label": 0, "no_feature": 1}
+    schema = spark.read.parquet(f"{tmp_path}/out/schema").collect()
+    assert schema == list(COLUMN_TYPES["gym_competitors"].items())
+    assert dict(spark.read.parquet(f"{tmp_path}/out/misfits").collect())["age"] == 1
+    logged = [record.args[0] for record in caplog.records if record.name == "rowcast"]
+    assert logged == ["misfits", "schema", "left_out", "coefficients", "metrics"]
     with pytest.raises(AnalysisException, match="already exists"):
         cli.main(command)
 
@@ -179,6 +253,30 @@ def test_split_delivers_both_sides_with_all_columns(spark, odd_dir, tmp_path):
     assert train.join(holdout, "sale_id").isEmpty()
 
 
+def test_keyless_split_delivers_every_example_once_and_repeats(spark, odd_dir, tmp_path):
+    returned = trial_keyless_split(spark, odd_dir, f"{tmp_path}/split").collect()
+    assert_same_rows(trial_keyless_split(spark, odd_dir).collect(), returned)
+    examples = trial_labelled_examples(spark, odd_dir).drop("trial_id").collect()
+    assert_same_rows([row[:-1] for row in returned], examples)
+    for side in ("train", "holdout"):
+        delivered = spark.read.parquet(f"{tmp_path}/split/split_name={side}").collect()
+        assert_same_rows(delivered, [row[:-1] for row in returned if row.split_name == side])
+
+
+def test_equal_rows_are_split_one_by_one(spark):
+    sides = split_without_key(spark.range(10_000).selectExpr("1 AS x"), holdout=0.1)
+    assert sides.where("split_name = 'holdout'").count() == pytest.approx(1000, abs=120)
+
+
+def test_a_scratch_space_takes_away_what_was_written_in_it_and_nothing_else(spark):
+    earlier, shared = checkpointed(spark.range(3)), Path(urlparse(shared_folder(spark)).path)
+    before = {path for path in shared.rglob("*") if path.is_file()}
+    with scratch_space(spark):
+        assert split_without_key(checkpointed(spark.range(5)), 0.5).count() == 5
+    assert {path for path in shared.rglob("*") if path.is_file()} == before
+    assert checkpointed(earlier).count() == 3
+
+
 def test_validation_stores_every_row_unchanged(spark, odd_dir, tmp_path):
     model_input_validation(spark, odd_dir, str(tmp_path))
     for table in CHECKS_BY_TABLE:
