@@ -1,9 +1,10 @@
-"""Joins of many rows with a table that was derived from them, chosen by its measured size."""
+"""Joins of many rows with a table that was derived from them."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from rowcast.operators.bounded import checkpoint_and_measure
+from rowcast.session import checkpointed
 
 MAX_BROADCAST_BYTES = 16 * 2**20
 
@@ -22,12 +23,13 @@ def attach(docs: DataFrame, findings: DataFrame, how: str = "left") -> DataFrame
 def join_groups(rows: DataFrame, groups: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Give ``rows`` the aggregates of their group, however many of them share one ``key``.
 
-    ``groups`` has one row per key, and counts the group's rows in ``n_rows``. It is broadcast if it
-    is small. Otherwise each large group is salted over as many tasks as its count asks for.
+    ``groups`` has one row per key, and counts the group's rows in ``n_rows``. It grows with the
+    corpus, so it is never broadcast. A large group is salted over as many tasks as its count needs.
     """
-    groups, _, n_bytes = checkpoint_and_measure(groups)
-    if n_bytes <= MAX_BROADCAST_BYTES:
-        return rows.join(F.broadcast(groups), key, how)
+    sizes = Observation()
+    groups = checkpointed(groups.observe(sizes, F.max("n_rows").alias("largest")))
+    if (sizes.get["largest"] or 0) <= ROWS_PER_SALT:
+        return rows.join(groups.hint("merge"), key, how)
     hot = (
         groups.where(F.col("n_rows") > ROWS_PER_SALT)
         .orderBy(F.desc("n_rows"), key)
