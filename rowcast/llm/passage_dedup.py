@@ -49,15 +49,21 @@ class Units:
         spans = [self._closed_at(breaks, words), self._opened_at(breaks, words)]
         if self.clauses:
             spans.append(self._closed_at(np.sort(np.append(breaks, _clause_ends(words))), words))
-        n_positions = len(words.data) + 1
-        coded = np.sort(np.concatenate([start * n_positions + end for start, end in spans]))
-        start, end = np.divmod(coded[np.diff(coded, prepend=-1) > 0], n_positions)
+        start, end = np.concatenate(spans, axis=1)
         text_no = np.searchsorted(words.byte_offsets, start, "right") - 1
         in_one_text = end <= words.byte_offsets[text_no + 1]
         text_no, start, end = text_no[in_one_text], start[in_one_text], end[in_one_text]
 
-        first, last = (np.searchsorted(words.starts, edge).tolist() for edge in (start, end))
-        contents = map(memoryview(words.hashes).__getitem__, map(slice, first, last))
+        # Spans that differ only in the symbols around the same words are one unit.
+        first, last = (np.searchsorted(words.starts, edge) for edge in (start, end))
+        order = np.lexsort((last, first))
+        heads = np.flatnonzero(np.diff([first[order], last[order]], prepend=-1).any(axis=0))
+        start = np.minimum.reduceat(start[order], heads)
+        end = np.maximum.reduceat(end[order], heads)
+        text_no, first, last = (column[order[heads]] for column in (text_no, first, last))
+
+        in_words = map(slice, first.tolist(), last.tolist())
+        contents = map(memoryview(words.hashes).__getitem__, in_words)
         digests = np.fromiter(map(xxh3_64_intdigest, contents), np.uint64, len(first))
         start, end = words.characters(text_no, np.stack([start, end]))
         return {"text_no": text_no, "start": start, "end": end, "digest": digests.view(np.int64)}

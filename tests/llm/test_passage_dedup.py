@@ -33,10 +33,11 @@ def test_planted_repeats_are_cut_at_their_original_offsets(spark):
         6: f"{long}\n{long}",
         7: f"Short.\n{prose(10, 30)}",
         8: f"{prose(11, 30)}: {PASSAGE}\nThe end.",
+        9: f"* * *\n\n{prose(12, 30)}. |\n\n\n{prose(13, 30)}. ",
     }
     found = by_id(remove_repeated_passages(untidy(spark, texts)))
     assert found.keys() == texts.keys()
-    for doc_id in [*ODD_TEXTS, 1, 4, 7]:
+    for doc_id in [*ODD_TEXTS, 1, 4, 7, 9]:
         assert found[doc_id] == (texts[doc_id], 0, [])
     assert found[2][0] == f"😀 {prose(4, 30)}\n{prose(5, 30)}"
     ((start, end),) = found[3][2]
