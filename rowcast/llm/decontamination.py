@@ -146,27 +146,19 @@ class _PieceIndex:
                 best[text_no, item] = distance, begin + stop - length, begin + stop - 1
         return np.array([(*key, *match) for key, match in best.items()], np.int64).reshape(-1, 5)
 
-    def _windows(self, words: Words) -> Iterator[list[int]]:
+    def _windows(self, words: Words) -> Iterator[tuple[int, int, int, int]]:
         """The (text, item, begin, end) that could hold a match, with overlapping ones merged."""
-        hits = []
         for width, (lookup, items, shifts) in self._pieces.items():
             position, piece = lookup.find(gram_hashes(words.hashes, width))
             text_no = np.searchsorted(words.offsets, position, "right") - 1
-            item, aligned = items[piece], position - shifts[piece]
+            hits = np.stack([position - shifts[piece], items[piece], text_no])
+            aligned, item, text_no = hits[:, np.lexsort(hits)]
             begin = np.maximum(aligned - self._edits[item], words.offsets[text_no])
             reach = aligned + self._lengths[item] + self._edits[item]
             end = np.minimum(reach, words.offsets[text_no + 1])
-            hits += np.column_stack([text_no, item, begin, end]).tolist()
-        window = None
-        for hit in sorted(hits):
-            if window and hit[:2] == window[:2] and hit[2] <= window[3]:
-                window[3] = max(window[3], hit[3])
-            else:
-                if window:
-                    yield window
-                window = hit
-        if window:
-            yield window
+            opens = np.ones(len(item), bool)
+            opens[1:] = (np.diff(text_no) != 0) | (np.diff(item) != 0) | (begin[1:] > end[:-1])
+            yield from zip(text_no[opens], item[opens], begin[opens], end[np.roll(opens, -1)])
 
 
 def _scan(docs: DataFrame, index: _PieceIndex) -> DataFrame:

@@ -61,7 +61,7 @@ class ByteGru:
         return odds * ((windows != PADDING) / odds.sum(axis=1))[:, None]
 
     def gradients(self, windows: np.ndarray, labels: np.ndarray) -> list[np.ndarray]:
-        """Backpropagate the mean log loss of all positions through time, given a label per window."""
+        """Backpropagate the positions' mean log loss through time. A window has one label."""
         trace, real = [], windows != PADDING
         errors = self.label(windows, trace)
         errors[:, labels, np.arange(len(labels))] -= real

@@ -53,8 +53,10 @@ def strip_repeated_runs(
     the corpus has it, gets the new number of characters.
     """
     docs = one_row_per_id(docs)
-    texts = docs.selectExpr("bigint(doc_id) AS doc_id", "string(text) AS text", "struct(*) AS row")
-    marked = attach(texts, _repeated_lines(texts.drop("row"), gram, window))
+    rows = docs.selectExpr("bigint(doc_id) AS doc_id", "struct(*) AS row")
+    text = F.expr("string(row.text) AS text")
+    removals = _repeated_lines(rows.select("doc_id", text), gram, window)
+    marked = attach(rows, removals).select("*", text)
     changed = F.col("row").withField("text", F.col("text"))
     if length_column in docs.columns:
         length = F.length("text").cast(docs.schema[length_column].dataType)
