@@ -114,7 +114,9 @@ class LatestRisk(StreamJob):
 class DailyAccuracy(StreamJob):
     """Scores each trial once, and keeps every model's accuracy per UTC day in ``daily``.
 
-    A redelivery may come at any time, so the state holds the id of every trial seen.
+    A redelivery may come at any time, so the state holds every trial seen, with the first and the
+    last batch that brought it. Unlike ``dropDuplicates``, that aggregate merges copies before the
+    shuffle, so no number of them can swamp a task.
     """
 
     table = trials.TABLE
@@ -126,7 +128,10 @@ class DailyAccuracy(StreamJob):
             "trial_id", utc_day("started_at").alias("start_day"), *trials.FEATURES.columns, "label"
         )
         add = partial(self._add, read_tree_models(self.spark, self.data_dir))
-        return labelled.dropDuplicates(["trial_id"]).writeStream.foreachBatch(add)
+        batch_time = F.current_timestamp()
+        is_new = (F.min(batch_time) == F.max(batch_time)).alias("is_new")
+        new_trials = labelled.groupBy(*labelled.columns).agg(is_new).where("is_new")
+        return new_trials.writeStream.outputMode("update").foreachBatch(add)
 
     def result(self) -> DataFrame:
         return self._daily.current().drop("n_right")
