@@ -7,6 +7,7 @@ occurrence, and the others are cut out of the original texts by their offsets.
 A unit has at least ``min_words`` words, so that it does not repeat by chance: a shorter line or
 paragraph is hashed together with its neighbours. Quoted passages often begin and end inside a line.
 To catch those too, each clause can close a further unit that reaches back over enough clauses.
+Where punctuation is lacking, words that are chosen by their hash end a clause instead.
 """
 
 import re
@@ -25,6 +26,7 @@ from rowcast.llm.joins import attach, join_groups
 from rowcast.llm.words import Words, is_among, normalised_words
 from rowcast.llm.workers import map_texts
 
+_WORDS_PER_ANCHOR = 4
 _BLANK_LINES = re.compile(rb"\n(?:[ \t\r]*+\n)++")
 # The comma, full stop and other clause marks of scripts that put no space after them.
 _UNSPACED_MARKS = re.compile("、|。|！|，|：|；|？".encode())
@@ -48,7 +50,9 @@ class Units:
         breaks = self._breaks(words)
         spans = [self._closed_at(breaks, words), self._opened_at(breaks, words)]
         if self.clauses:
-            spans.append(self._closed_at(np.sort(np.append(breaks, _clause_ends(words))), words))
+            marked = np.sort(np.append(breaks, _clause_ends(words)))
+            edges = np.sort(np.append(marked, self._anchors(marked, words)))
+            spans.append(self._closed_at(edges, words))
         start, end = np.concatenate(spans, axis=1)
         text_no = np.searchsorted(words.byte_offsets, start, "right") - 1
         in_one_text = end <= words.byte_offsets[text_no + 1]
@@ -75,6 +79,13 @@ class Units:
             breaks = _match_ends(_BLANK_LINES, words)
         return np.sort(np.append(breaks, words.byte_offsets))
 
+    def _anchors(self, edges: np.ndarray, words: Words) -> np.ndarray:
+        """Edges inside the stretches of a whole unit that have none. Loops get one at each word."""
+        sizes = np.diff(np.searchsorted(words.starts, edges))
+        chosen = words.hashes % _WORDS_PER_ANCHOR == 0
+        chosen[1:] |= np.diff(words.hashes) == 0
+        return words.starts[chosen & np.repeat(sizes > self.min_words, sizes)]
+
     def _closed_at(self, edges: np.ndarray, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """From each edge back to the nearest one that leaves enough words between them."""
         n_before = np.searchsorted(words.starts, edges)
@@ -96,7 +107,8 @@ def remove_repeated_passages(
     nulls last, then the least ``doc_id``, then the first in its text. ``removed_spans`` lists the
     (start, end) of what was cut, in characters of the original text, from 0 and without the end.
     Everything else stays as it was. Null texts and texts that are shorter than a unit are
-    unchanged, and a later copy of a whole document stays as an empty text.
+    unchanged, and a later copy of a whole document stays as an empty text. A text that loops
+    repeats itself, and keeps about one turn of the loop.
     """
     columns = [F.col("doc_id").cast("long"), F.col("text").cast("string")]
     keys, standing = "doc_id long", F.col("doc_id")

@@ -64,6 +64,15 @@ def test_the_earliest_ranked_line_stays_as_in_a_plain_scan(spark):
     assert dict(found.select("doc_id", "text").collect()) == without_later_lines(texts, order)
 
 
+def test_a_passage_without_any_punctuation_is_found_inside_a_line(spark):
+    before, after, passage = (" ".join(plain_words(prose(seed, 60))) for seed in range(3))
+    texts = {1: f"{prose(3, 9)} {passage} {prose(4, 9)}", 2: f"{before} {passage} {after}"}
+    found = by_id(remove_repeated_passages(corpus(spark, texts)))
+    assert found[1][0] == texts[1]
+    assert found[2][0].startswith(before) and found[2][0].endswith(after)
+    assert found[2][1] > 0.7 * len(passage)
+
+
 def test_paragraphs_repeat_only_as_a_whole(spark):
     texts = {1: "a b\nc d\n\ne f", 2: "a b\nx y\n \nA B C D\n\n\nz z"}
     units = Units("paragraph", min_words=1, clauses=False)
