@@ -8,7 +8,9 @@ together. The others are independent hash orders that thin them out.
 
 1. A document whose rarest-first prefix holds only shingles of its own can have no link. Counting
    a slice of the hash range proves that for most documents, which then take no further part.
-2. Of equal sets, one stands for all. The shingles of the remaining sets are counted in full.
+2. Of equal sets, one stands for all. The remaining sets take their prefix from the rarest shingles
+   of the slice. Those that find too few rare ones there also rank all their shingles, among each
+   other.
 3. The least document with a shingle in its prefix leads that shingle. Each document goes to the
    leaders of its prefix, so any two that share a prefix shingle meet under some leader.
 4. The followers of a leader are cut into tiles of bounded size. A task filters and verifies one
@@ -36,6 +38,8 @@ from rowcast.session import checkpointed, scratch_table
 
 TILE_DOCUMENTS = 1024
 TILE_SHINGLES = 500_000
+# A shingle of the slice is too common for a prefix if more sets than this hold it.
+MAX_RARE_HOLDERS = 256
 
 # The counted slice is this many prefixes long, so it settles documents that are two thirds new.
 _SLICE_IN_PREFIXES = 1.5
@@ -64,6 +68,12 @@ class Similarity:
         """The threshold as two integers, so that a pair right on it is never lost to rounding."""
         return Fraction(self.threshold).limit_denominator().as_integer_ratio()
 
+    @property
+    def slice_end(self) -> int:
+        """The greatest hash in the counted slice, which is the lowest part of their range."""
+        share = min(_SLICE_IN_PREFIXES * (1 - self.threshold) + 0.01, 1)
+        return int(share * 2**64) - 2**63 - 1
+
     def prefix_length(self, n_shingles: int) -> int:
         shared, whole = self.ratio
         return n_shingles * (whole - shared) // whole + 1
@@ -125,9 +135,8 @@ def link_documents(docs: DataFrame, similarity: Similarity = Similarity()) -> Da
 
 
 def _sketches(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each set's size and digest, and its shingles in the lowest slice of the hash range."""
-    share = min(_SLICE_IN_PREFIXES * (1 - similarity.threshold) + 0.01, 1)
-    last_hash = int(share * 2**64) - 2**63 - 1
+    """Each set's size and digest, and its shingles in the slice."""
+    slice_end = similarity.slice_end
 
     def sketch(chunk: pa.RecordBatch) -> dict:
         sets = list(similarity.shingle_sets(chunk["text"]))
@@ -135,7 +144,7 @@ def _sketches(docs: DataFrame, similarity: Similarity) -> DataFrame:
             "doc_id": chunk["doc_id"],
             "n_shingles": [len(own) for own in sets],
             "digest": [xxh3_128_digest(own) for own in sets],
-            "slice": [own[: own.searchsorted(last_hash, "right")] for own in sets],
+            "slice": [own[: own.searchsorted(slice_end, "right")] for own in sets],
         }
 
     return map_texts(docs, sketch, "doc_id long, n_shingles long, digest binary, slice array<long>")
@@ -159,32 +168,32 @@ def _contenders(sketches: DataFrame, copies: DataFrame, similarity: Similarity)
 
 
 def _full_sets(contenders: DataFrame, similarity: Similarity) -> DataFrame:
+    slice_end = similarity.slice_end
+
     def shingle(chunk: pa.RecordBatch) -> dict:
         sets = list(similarity.shingle_sets(chunk["text"]))
         return {
             "doc_id": chunk["doc_id"],
             "n_copies": chunk["n_copies"],
             "n_shingles": [len(own) for own in sets],
+            "n_in_slice": [own.searchsorted(slice_end, "right") for own in sets],
             "shingles": sets,
         }
 
-    schema = "doc_id long, n_copies long, n_shingles long, shingles array<long>"
+    schema = "doc_id long, n_copies long, n_shingles long, n_in_slice int, shingles array<long>"
     return map_texts(contenders, shingle, schema)
 
 
 def _leaders(sets: DataFrame, similarity: Similarity) -> DataFrame:
     """The (doc_id, n_shingles, leaders) of the sets whose rarest-first prefix meets another's."""
-    held = sets.select("doc_id", "n_shingles", F.explode("shingles").alias("shingle"))
-    frequencies = held.groupBy("shingle").agg(F.count("*").alias("n_rows")).where("n_rows > 1")
-    # Shingles that occur once come first and meet nothing, so places are counted from the far end.
-    commonest_first = Window.partitionBy("doc_id").orderBy(F.desc("n_rows"), "shingle")
-    place = F.col("n_shingles") + 1 - F.row_number().over(commonest_first)
-    prefixes = checkpointed(
-        join_groups(held, frequencies, "shingle")
-        .withColumn("place", place)
-        .where(F.col("place") <= similarity.prefix_column())
-        .select(*held.columns)
-    )
+    slices = sets.withColumn("shingles", F.slice("shingles", 1, F.col("n_in_slice")))
+    in_slice = checkpointed(_shared_prefixes(slices, similarity))
+    is_rare = F.col("n_rows") <= MAX_RARE_HOLDERS
+    too_few = sets.where(F.col("n_in_slice") < similarity.prefix_column()).select("doc_id")
+    # If one set of a pair has a prefix of rare shingles, they meet there. If not, both are here.
+    lacking = in_slice.where(~is_rare).select("doc_id").union(too_few).distinct()
+    in_full = _shared_prefixes(attach(sets, lacking, "left_semi"), similarity)
+    prefixes = in_slice.where(is_rare).union(checkpointed(in_full)).drop("n_rows")
     led = (
         prefixes.groupBy("shingle")
         .agg(F.min("doc_id").alias("leader"), F.count("*").alias("n_rows"))
@@ -197,6 +206,21 @@ def _leaders(sets: DataFrame, similarity: Similarity) -> DataFrame:
     )
 
 
+def _shared_prefixes(sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """Order these ``shingles`` rarest first, and list those of each prefix that other sets hold."""
+    sized = sets.withColumn("n_ranked", F.size("shingles"))
+    held = sized.select("doc_id", "n_shingles", "n_ranked", F.explode("shingles").alias("shingle"))
+    frequencies = held.groupBy("shingle").agg(F.count("*").alias("n_rows")).where("n_rows > 1")
+    # Shingles that occur once come first and meet nothing, so places are counted from the far end.
+    commonest_first = Window.partitionBy("doc_id").orderBy(F.desc("n_rows"), "shingle")
+    return (
+        join_groups(held, frequencies, "shingle")
+        .withColumn("place", F.col("n_ranked") + 1 - F.row_number().over(commonest_first))
+        .where(F.col("place") <= similarity.prefix_column())
+        .select("doc_id", "n_shingles", "shingle", "n_rows")
+    )
+
+
 def _verified(sets: DataFrame, followers: DataFrame, similarity: Similarity) -> DataFrame:
     """Per pair of tiles and linked set: (node, n_copies, n_links, the least ``root`` in reach)."""
     leader = F.explode("leaders").alias("leader")
