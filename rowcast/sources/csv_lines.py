@@ -42,9 +42,11 @@ def parse_by_header(
     A header must name every column once. With ``exact`` it must name nothing else and keep their
     order. All lines of a refused file are rejected, its header too. With ``lenient``, a value that
     does not fit its type is null and rejects nothing; ``misfits`` lists the columns of such values.
+    Every line is then accounted for, so an empty one is rejected rather than left out.
     """
+    is_record = "line_no > 1" if lenient else "line_no > 1 AND raw_text != ''"
     body = join_lookup(lines, _unusual_layouts(lines, list(columns), exact), ["file_id"]).where(
-        f"if(line_no = 1, header_reason = '{BAD_HEADER}', line_no > 1 AND raw_text != '')"
+        f"if(line_no = 1, header_reason = '{BAD_HEADER}', {is_record})"
     )
     positions = [
         str(index) if exact else f"coalesce(positions[{index}], {index})"
