@@ -87,7 +87,8 @@ class TreeTrainer:
         identity = [str(seed), "label", *map(quoted, self.features.columns)]
         draws = f"{poisson_draws('n_rows', identity, n_trees)} AS draws"
         drawn = self._examples(parts).selectExpr("label", "features", "n_rows", draws)
-        with cached(drawn) as examples:
+        # The checkpoint spares each tree's fit the planning of all that led here.
+        with cached(checkpointed(drawn)) as examples:
             with_rows = examples.selectExpr("posexplode(draws)").where("col > 0").select("pos")
             fed = {tree_no for (tree_no,) in with_rows.distinct().collect()}
 
