@@ -5,7 +5,7 @@ A value is missing if it is null, NaN or infinite. With ``missing="zero"`` it co
 present. A correlation with a constant side is null, never an error.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial
 from itertools import combinations_with_replacement, product
 from typing import Literal
@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowcast.functions.sqltext import all_finite, array_of, finite_or, literal, quoted
-from rowcast.operators.profile import finite_means, row_per_column
-from rowcast.operators.reshape import stack
+from rowcast.operators.profile import finite_means
+from rowcast.operators.reshape import stack, with_every_name
 from rowcast.reports import local_table
 from rowcast.session import side_by_side
 
@@ -42,25 +42,46 @@ def pearson(x: str, y: str, missing: Missing = "zero") -> str:
     return _where_defined(r, both_vary)
 
 
-def target_correlations(
+def per_column(
     df: DataFrame,
     target: str,
     columns: Sequence[str],
+    figures: Mapping[str, str],
     by: Sequence[str] = (),
-    pairwise: bool = True,
 ) -> DataFrame:
-    """Correlate each column with ``target`` per group, in one aggregation.
+    """Per group and ``column_name``, SQL aggregates of that column's ``value`` and the ``target``.
+
+    The values are stacked under their column's number. Side by side, their aggregates would be too
+    many for Spark to compile into one loop, which costs more than the stacking.
+    """
+    values = f"posexplode({array_of(map(finite_or, columns))}) AS (_column_no, value)"
+    name = f"{array_of(map(literal, columns))}[_column_no] AS column_name"
+    return (
+        df.selectExpr(*map(quoted, by), f"{finite_or(target)} AS target", values)
+        .groupBy(*map(quoted, by), "_column_no")
+        .agg(*(F.expr(aggregate).alias(figure) for figure, aggregate in figures.items()))
+        .selectExpr(*map(quoted, by), name, *figures)
+    )
+
+
+def target_correlations(
+    df: DataFrame, target: str, columns: Sequence[str], by: Sequence[str] = ()
+) -> DataFrame:
+    """Correlate each column with ``target`` per group, under both treatments of missing values.
 
-    Returns ``by``, ``column_name``, ``n_rows`` and ``r_zero``, and with ``pairwise`` also
-    ``n_pairs`` and ``r_pairwise``.
+    Returns ``by``, ``column_name``, ``n_rows``, ``r_zero``, ``n_pairs`` and ``r_pairwise``. Spark
+    computes only those that the caller goes on to select.
     """
-    figures = {}
-    for column in columns:
-        figures[column] = {"n_rows": "count(*)", "r_zero": pearson(column, target)}
-        if pairwise:
-            figures[column]["n_pairs"] = f"count_if({all_finite(column, target)})"
-            figures[column]["r_pairwise"] = pearson(column, target, "pairwise")
-    return row_per_column(df, figures, by)
+    figures = {
+        "n_rows": "count(*)",
+        "r_zero": pearson("value", "target", "zero"),
+        "n_pairs": "regr_count(value, target)",
+        "r_pairwise": pearson("value", "target", "pairwise"),
+    }
+    correlations = per_column(df, target, columns, figures, by)
+    if by:
+        return correlations
+    return with_every_name(correlations, "column_name", columns, ["n_rows", "n_pairs"])
 
 
 def correlation_matrix(

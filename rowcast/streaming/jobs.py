@@ -11,13 +11,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from rowcast.functions.columns import exceeds, utc_day
-from rowcast.functions.sqltext import finite_or
 from rowcast.models.grouped import fit_per_group
 from rowcast.models.terms import INTERCEPT, LinearModels
 from rowcast.models.trees import TreeModels
-from rowcast.operators.correlation import pearson
-from rowcast.operators.profile import row_per_column
-from rowcast.operators.reshape import stack
+from rowcast.operators.correlation import pearson, per_column
+from rowcast.operators.reshape import stack, with_every_name
 from rowcast.operators.validation import passing
 from rowcast.plans.countries import with_country_group
 from rowcast.plans.houses.screening import CANDIDATES
@@ -190,18 +188,18 @@ class HouseScreening(_RunningAggregate):
     columns = ("price", *CANDIDATES)
 
     def writer(self, rows: DataFrame) -> DataStreamWriter:
-        figures = {}
-        for column in self.columns:
-            value = finite_or(column)
-            figures[column] = {
-                "n_values": f"count({value})",
-                "mean": f"avg({value})",
-                "stddev": f"stddev_samp({value})",
-                "min_value": f"min({value})",
-                "max_value": f"max({value})",
-                "r_price": pearson(column, "price"),
-            }
-        return self._published(row_per_column(rows, figures))
+        figures = {
+            "n_values": "count(value)",
+            "mean": "avg(value)",
+            "stddev": "stddev_samp(value)",
+            "min_value": "min(value)",
+            "max_value": "max(value)",
+            "r_price": pearson("value", "target"),
+        }
+        return self._published(per_column(rows, "price", self.columns, figures))
+
+    def result(self) -> DataFrame:
+        return with_every_name(super().result(), "column_name", self.columns, ["n_values"])
 
 
 class UsageRefit(_RunningAggregate):

@@ -135,10 +135,10 @@ def test_a_correlation_matrix_takes_two_scans_that_the_jit_compiler_accepts(
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", shown))) <= 8000
 
 
-def test_target_correlations_are_laid_out_as_rows_only_after_their_aggregate(spark):
-    rows = spark.range(9).selectExpr("id", "id % 2 AS a", "id % 3 AS b")
-    plan = physical_plan(correlation.target_correlations(rows, "id", ["a", "b"]))
-    assert re.findall("Generate|Expand|HashAggregate", plan) == ["Generate", *["HashAggregate"] * 2]
+def test_target_correlations_are_one_aggregation_by_the_number_of_the_column(spark):
+    rows = spark.range(9).selectExpr("id", "id % 2 AS a", "id % 3 AS b", "id % 4 AS g")
+    plan = physical_plan(correlation.target_correlations(rows, "id", ["a", "b"], by=["g"]))
+    assert re.findall(r"hashpartitioning\(g#\w+, (\w+)", plan) == ["_column_no"]
 
 
 def test_metrics_push_their_filter_down_and_read_only_what_they_need(spark, small_dir):
