@@ -31,6 +31,7 @@ BLOCK_BYTES = 32 * 2**20
 
 _STRING_BITS = 64
 _BYTES_PER_LEAF = 12
+_GROWTH = 1.25
 _QUERIES_AT_ONCE = 1024
 # Cosines from matrix products are this close to those that are summed row by row.
 _ROUNDING = 1e-9
@@ -62,7 +63,7 @@ class Forest:
         wanted = self.recall * sum(map(len, nearest))
         n_leaves = k * self.n_trees
         while sum(map(np.sum, map(np.isin, nearest, trees.search(probes, n_leaves)))) < wanted:
-            n_leaves *= 2
+            n_leaves = math.ceil(n_leaves * _GROWTH)
         return trees.search(queries, n_leaves)
 
 
@@ -101,16 +102,22 @@ class PrefixTrees:
         return np.array([_STRING_BITS - bits.bit_length() for bits in closest.tolist()])
 
     def _ascend(self, strings: np.ndarray, depths: np.ndarray, n_leaves: int) -> list[np.ndarray]:
-        """Where each query's subtree begins in each tree, and how many leaves it has."""
+        """Where each query's subtree begins in each tree, and how many leaves it has.
+
+        A level doubles the leaves, so the last one is taken only by as many trees as are needed.
+        """
         begins, sizes = np.zeros((2, *strings.shape), np.int64)
+        totals = np.zeros(strings.shape[1], np.int64)
         for depth in range(int(depths.max()), -1, -1):
-            rising = np.flatnonzero((depths >= depth) & (sizes.sum(axis=0) < n_leaves))
-            if len(rising) == 0:
-                continue
             free_bits = np.uint64(2 ** (_STRING_BITS - depth) - 1)
-            for tree, own, begin, size in zip(self._strings, strings[:, rising], begins, sizes):
-                begin[rising] = tree.searchsorted(own & ~free_bits)
-                size[rising] = tree.searchsorted(own | free_bits, "right") - begin[rising]
+            for tree, own, begin, size in zip(self._strings, strings, begins, sizes):
+                rising = np.flatnonzero((depths >= depth) & (totals < n_leaves))
+                if len(rising) == 0:
+                    break
+                begin[rising] = tree.searchsorted(own[rising] & ~free_bits)
+                grown = tree.searchsorted(own[rising] | free_bits, "right") - begin[rising]
+                totals[rising] += grown - size[rising]
+                size[rising] = grown
         return [begins, sizes]
 
 

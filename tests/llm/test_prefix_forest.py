@@ -62,7 +62,10 @@ def test_trees_ascend_together_to_the_longest_prefix_with_enough_leaves():
         differences = (strings[:, 10:] ^ strings[:, [query]]).tolist()
         shared = np.array([[64 - bits.bit_length() for bits in tree] for tree in differences])
         depth = np.sort(shared, axis=None)[-30]
-        assert found.tolist() == np.flatnonzero((shared >= depth).any(axis=0)).tolist()
+        taken = shared > depth
+        for tree in range(4):
+            taken[tree] |= (shared[tree] == depth) & (taken.sum() < 30)
+        assert found.tolist() == np.flatnonzero(taken.any(axis=0)).tolist()
 
 
 def test_unusable_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
