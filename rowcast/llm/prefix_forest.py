@@ -31,10 +31,10 @@ BLOCK_BYTES = 32 * 2**20
 
 _STRING_BITS = 64
 _BYTES_PER_LEAF = 12
-_GROWTH = 1.25
+_GROWTH = 1.4
 _QUERIES_AT_ONCE = 1024
-# Cosines from matrix products are this close to those that are summed row by row.
-_ROUNDING = 1e-9
+# Each dimension can move the difference of two single-precision cosines by this much at most.
+_ROUNDING = 2.0**-21
 
 Candidates = Callable[[np.ndarray, np.ndarray, int], Iterator[np.ndarray]]
 
@@ -202,10 +202,10 @@ def _nearest_in(
     leaf_offsets = ragged.offsets_of(n_copies)
 
     # One more than asked for is sought, since the query's own row may be among them.
-    found = candidates(vectors, queries, k + 1)
+    found, singles = candidates(vectors, queries, k + 1), vectors.astype(np.float32)
     for query_id, query, leaves in zip(block["vec_id"].to_pylist(), queries, found):
-        rough = vectors[leaves] @ query
-        leaves = leaves[rough >= np.sort(rough)[-k - 1 :][0] - _ROUNDING]
+        rough = singles.take(leaves, axis=0) @ query.astype(np.float32)
+        leaves = leaves[rough >= np.sort(rough)[-k - 1 :][0] - _ROUNDING * len(query)]
         n_taken = np.minimum(n_copies[leaves], k + 1)
         ids = ids_by_leaf[ragged.ranges(leaf_offsets[leaves], n_taken)]
         scores = np.repeat((vectors[leaves] * query).sum(axis=1).clip(-1, 1), n_taken)
