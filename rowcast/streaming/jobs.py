@@ -126,9 +126,12 @@ class DailyAccuracy(StreamJob):
             "trial_id", utc_day("started_at").alias("start_day"), *trials.FEATURES.columns, "label"
         )
         add = partial(self._add, read_tree_models(self.spark, self.data_dir))
-        batch_time = F.current_timestamp()
-        is_new = (F.min(batch_time) == F.max(batch_time)).alias("is_new")
-        new_trials = labelled.groupBy(*labelled.columns).agg(is_new).where("is_new")
+        new_trials = (
+            labelled.withColumn("batch_time", F.current_timestamp())
+            .groupBy(*labelled.columns)
+            .agg(F.expr("min(batch_time) = max(batch_time) AS is_new"))
+            .where("is_new")
+        )
         return new_trials.writeStream.outputMode("update").foreachBatch(add)
 
     def result(self) -> DataFrame:
