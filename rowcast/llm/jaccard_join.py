@@ -101,6 +101,9 @@ def link_documents(docs: DataFrame, similarity: Similarity = Similarity()) -> Da
     shingle is one shingle. A null text, or one without words, has none and links with nothing.
     ``component_id`` is the least id that links lead to, the document's own included, and
     ``n_links`` counts the other documents that it links with directly, copies included.
+
+    Rows without an id are left out, rows that share one count once with their greatest text, other
+    columns are ignored, and an empty corpus gives no rows.
     """
     docs = documents(docs)
     with scratch_table(_sketches(docs, similarity), "shingle-sketches") as sketches:
@@ -224,11 +227,12 @@ def _shared_prefixes(sets: DataFrame, similarity: Similarity) -> DataFrame:
 def _verified(sets: DataFrame, followers: DataFrame, similarity: Similarity) -> DataFrame:
     """Per pair of tiles and linked set: (node, n_copies, n_links, the least ``root`` in reach)."""
     leader = F.explode("leaders").alias("leader")
-    load = F.greatest(F.count("*") / TILE_DOCUMENTS, F.sum("n_shingles") / TILE_SHINGLES)
+    n_rows = F.count("*")
+    load = F.greatest(n_rows / TILE_DOCUMENTS, F.sum("n_shingles") / TILE_SHINGLES)
     groups = (
         followers.select(leader, "n_shingles")
         .groupBy("leader")
-        .agg(F.count("*").alias("n_rows"), F.ceil(load).alias("n_tiles"))
+        .agg(n_rows.alias("n_rows"), F.least(F.ceil(load), n_rows).alias("n_tiles"))
     )
     seats = (
         join_groups(followers.select("doc_id", leader), groups, "leader")
