@@ -60,6 +60,9 @@ def find_leaks(docs: DataFrame, items: DataFrame, budget: ErrorBudget = ErrorBud
     closest passage, the first of equally close ones. It lies from character ``start`` of the
     document, counted from 0, to before ``end``. Null and empty texts match nothing on either side.
     Equal item rows count once; items without an id, or with the same id, are still searched.
+
+    Documents without an id are left out, those that share one count once with their greatest text,
+    other columns are ignored, and an empty corpus or benchmark gives no rows.
     """
     docs = documents(docs)
     items = items.select(F.col("item_id").cast("long"), readable().alias("text")).distinct()

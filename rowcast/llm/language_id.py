@@ -59,7 +59,7 @@ class LanguageModel(ByteGru, SavedArrays):
 
         Ties go to the first language. A text that is null or has no letter gets ``und`` and 0, and
         so does every text if no language was learned. Ids play no part, so repeated rows stay. A
-        column named ``output`` is replaced, and the others are kept.
+        column named ``output`` is replaced, the others are kept, and no rows give no rows.
         """
         fields = "lang string, score double"
         column = text_function(docs.sparkSession, self._likeliest, fields, text)

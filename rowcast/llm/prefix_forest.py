@@ -130,7 +130,8 @@ def nearest_neighbours(
     precision, ranks count from 1, and ties go to the smaller id. A query never finds the vector
     with its own id, nor one of another length, and gets all others if they are fewer than ``k``.
     Vectors that are null, empty, zero, or hold a null or non-finite number take no part, nor do
-    rows without an id. Of rows that share an id, the greatest vector counts.
+    rows without an id. Of rows that share an id, the greatest vector counts. Other columns are
+    ignored, and an empty table on either side gives no rows.
     """
     return _search(vectors, queries, k, forest.candidates, forest.n_trees * _BYTES_PER_LEAF)
 

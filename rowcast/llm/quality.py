@@ -58,7 +58,7 @@ class QualityModel(SavedArrays):
         ``min_grade``.
 
         A null text is graded like an empty one. Ids play no part, so repeated rows stay. A column
-        named ``output`` is replaced, and the others are kept.
+        named ``output`` is replaced, the others are kept, and no rows give no rows.
         """
 
         def grade(texts: pa.Array) -> pa.Array:

@@ -46,8 +46,11 @@ def write_token_files(
     """Write all documents to the new ``folder``, and return its manifest.
 
     A null or empty text is written as the end id alone, and a long one runs over as many sequences
-    as it needs. An empty corpus gives an empty manifest. There is one file per shuffle partition,
-    and a task encodes only a little text at a time, whatever the size of its file.
+    as it needs. There is one file per shuffle partition, and a task encodes only a little text at a
+    time, whatever the size of its file.
+
+    Rows without an id are left out, rows that share one count once with their greatest text, other
+    columns are ignored, and an empty corpus gives an empty manifest.
     """
     if sequence_length < 1:
         raise ValueError("A sequence must hold at least one token.")

@@ -76,7 +76,7 @@ class ToxicityModel(SavedArrays):
         """Add to every row the probability that its whole text is toxic.
 
         A null or empty text gets that of a text without cues. Ids play no part, so repeated rows
-        stay. A column named ``output`` is replaced, and the others are kept.
+        stay. A column named ``output`` is replaced, the others are kept, and no rows give no rows.
         """
         return docs.withColumn(output, self.column(docs.sparkSession, text))
 
