@@ -6,16 +6,18 @@ occurrence, and the others are cut out of the original texts by their offsets.
 
 A unit has at least ``min_words`` words, so that it does not repeat by chance: a shorter line or
 paragraph is hashed together with its neighbours. Quoted passages often begin and end inside a line.
-To catch those too, each clause can close a further unit that reaches back over enough clauses.
-Where punctuation is lacking, words that are chosen by their hash end a clause instead.
+To catch those too, a further unit begins at each word whose hash is the least of eight in a row.
+Every occurrence of a passage picks the same words, so at most seven are left of it at either end.
 """
 
 import re
 from dataclasses import dataclass
+from functools import reduce
 from typing import Literal
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
@@ -23,22 +25,20 @@ from xxhash import xxh3_64_intdigest
 from rowcast.functions.sqltext import quoted
 from rowcast.llm.corpus import one_row_per_id
 from rowcast.llm.joins import attach, join_groups
-from rowcast.llm.words import Words, is_among, normalised_words
+from rowcast.llm.words import Words, normalised_words
 from rowcast.llm.workers import map_texts
 
-_WORDS_PER_ANCHOR = 4
+_ANCHOR_WINDOW = 8
 _BLANK_LINES = re.compile(rb"\n(?:[ \t\r]*+\n)++")
-# The comma, full stop and other clause marks of scripts that put no space after them.
-_UNSPACED_MARKS = re.compile("、|。|！|，|：|；|？".encode())
 
 
 @dataclass(frozen=True)
 class Units:
-    """How texts are cut: at lines or paragraphs, and with ``clauses`` also inside them."""
+    """How texts are cut: at lines or paragraphs, and with ``inside`` also within them."""
 
     level: Literal["line", "paragraph"] = "line"
     min_words: int = 20
-    clauses: bool = True
+    inside: bool = True
 
     def __post_init__(self):
         if self.level not in ("line", "paragraph") or self.min_words < 1:
@@ -49,10 +49,8 @@ class Units:
         words = normalised_words(texts)
         breaks = self._breaks(words)
         spans = [self._closed_at(breaks, words), self._opened_at(breaks, words)]
-        if self.clauses:
-            marked = np.sort(np.append(breaks, _clause_ends(words)))
-            edges = np.sort(np.append(marked, self._anchors(marked, words)))
-            spans.append(self._closed_at(edges, words))
+        if self.inside and len(words.hashes) >= _ANCHOR_WINDOW:
+            spans.append(self._anchored(words))
         start, end = np.concatenate(spans, axis=1)
         text_no = np.searchsorted(words.byte_offsets, start, "right") - 1
         in_one_text = end <= words.byte_offsets[text_no + 1]
@@ -76,15 +74,20 @@ class Units:
         if self.level == "line":
             breaks = np.flatnonzero(words.data == ord("\n")) + 1
         else:
-            breaks = _match_ends(_BLANK_LINES, words)
+            gaps = _BLANK_LINES.finditer(words.data.tobytes())
+            breaks = np.fromiter((gap.end() for gap in gaps), np.int64)
         return np.sort(np.append(breaks, words.byte_offsets))
 
-    def _anchors(self, edges: np.ndarray, words: Words) -> np.ndarray:
-        """Edges inside the stretches of a whole unit that have none. Loops get one at each word."""
-        sizes = np.diff(np.searchsorted(words.starts, edges))
-        chosen = words.hashes % _WORDS_PER_ANCHOR == 0
-        chosen[1:] |= np.diff(words.hashes) == 0
-        return words.starts[chosen & np.repeat(sizes > self.min_words, sizes)]
+    def _anchored(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
+        """From the least words of each window on, up to the word after a unit or the text's end."""
+        windows = sliding_window_view(words.hashes, _ANCHOR_WINDOW).T
+        least, chosen = reduce(np.minimum, windows), np.zeros(len(words.hashes), bool)
+        for shift, hashes in enumerate(windows):
+            chosen[shift : shift + len(least)] |= hashes == least
+        first = np.flatnonzero(chosen[: max(len(chosen) - self.min_words + 1, 0)])
+        text_end = words.byte_offsets[np.searchsorted(words.offsets, first + self.min_words)]
+        next_word = np.append(words.starts, len(words.data))[first + self.min_words]
+        return words.starts[first], np.minimum(next_word, text_end)
 
     def _closed_at(self, edges: np.ndarray, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """From each edge back to the nearest one that leaves enough words between them."""
@@ -140,15 +143,6 @@ def remove_repeated_passages(
     return _without_spans(attach(docs.select("doc_id", "text"), _merged_spans(later)))
 
 
-def _clause_ends(words: Words) -> np.ndarray:
-    spaced = is_among(words.data[:-1], b".,;:!?") & (words.data[1:] == ord(" "))
-    return np.append(np.flatnonzero(spaced) + 2, _match_ends(_UNSPACED_MARKS, words))
-
-
-def _match_ends(pattern: re.Pattern, words: Words) -> np.ndarray:
-    return np.fromiter((match.end() for match in pattern.finditer(words.data.tobytes())), np.int64)
-
-
 def _seen_before(text_no: np.ndarray, digests: np.ndarray) -> np.ndarray:
     """Which units repeat an earlier one of their own text. They must be in the order of reading."""
     order = np.argsort(digests, kind="stable")

@@ -44,7 +44,8 @@ def test_planted_repeats_are_cut_at_their_original_offsets(spark):
     assert texts[3][start:end] in PASSAGE + " " and end - start > 0.75 * len(PASSAGE)
     assert found[5][0] == ""
     assert found[6][0] == f"{long}\n"
-    assert found[8][0] == f"{prose(11, 30)}: \nThe end."
+    assert found[8][0].startswith(f"{prose(11, 30)}: ") and found[8][0].endswith("\nThe end.")
+    assert len(plain_words(found[8][0])) <= 30 + 7 + 7 + 2
     for doc_id in (2, 3, 5, 6, 8):
         text, n_removed, spans = found[doc_id]
         rest = list(texts[doc_id])
@@ -59,7 +60,7 @@ def test_the_earliest_ranked_line_stays_as_in_a_plain_scan(spark):
     lines = [prose(seed, 4) + "\n" for seed in [*range(60), *[0] * 30]]
     texts = {doc_id: "".join(rng.choices(lines, k=5)) for doc_id in range(40)}
     docs = corpus(spark, texts).withColumn("trust", F.expr("nullif(doc_id % 3, 0)"))
-    found = remove_repeated_passages(docs, Units(min_words=1, clauses=False), rank="trust")
+    found = remove_repeated_passages(docs, Units(min_words=1, inside=False), rank="trust")
     order = sorted(texts, key=lambda doc_id: doc_id % 3 or 3)
     assert dict(found.select("doc_id", "text").collect()) == without_later_lines(texts, order)
 
@@ -73,9 +74,21 @@ def test_a_passage_without_any_punctuation_is_found_inside_a_line(spark):
     assert found[2][1] > 0.7 * len(passage)
 
 
+def test_cuts_inside_a_line_leave_seven_words_at_most_and_the_line_break(spark):
+    passages = {seed: plain_words(prose(seed, 27 + seed)) for seed in range(40)}
+    texts = {seed: f"a{seed} {'; '.join(words)} b{seed}" for seed, words in passages.items()}
+    texts |= {100 + seed: f"c{seed} {' '.join(words)}\nd" for seed, words in passages.items()}
+    found = by_id(remove_repeated_passages(corpus(spark, texts)))
+    for seed, words in passages.items():
+        text, _, ((start, end),) = found[100 + seed]
+        assert " ".join(words[7:-7]) in texts[100 + seed][start:end]
+        assert text.startswith(f"c{seed} ") and text.endswith("\nd")
+        assert found[seed][0] == texts[seed]
+
+
 def test_paragraphs_repeat_only_as_a_whole(spark):
     texts = {1: "a b\nc d\n\ne f", 2: "a b\nx y\n \nA B C D\n\n\nz z"}
-    units = Units("paragraph", min_words=1, clauses=False)
+    units = Units("paragraph", min_words=1, inside=False)
     assert by_id(remove_repeated_passages(corpus(spark, texts), units))[2][0] == "a b\nx y\n \nz z"
 
 
