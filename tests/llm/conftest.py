@@ -9,8 +9,9 @@ from rowcast.session import settings
 
 
 @pytest.fixture(scope="module", autouse=True)
-def few_partitions(spark):
-    with settings(spark, {"spark.sql.shuffle.partitions": "3"}):
+def few_partitions_and_small_batches(spark):
+    batches = {"spark.sql.execution.arrow.maxBytesPerBatch": "4096"}
+    with settings(spark, {"spark.sql.shuffle.partitions": "3"} | batches):
         yield
 
 
