@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from rowcast.functions.sqltext import quoted
+from rowcast.llm import ragged
 from rowcast.llm.corpus import one_row_per_id
 from rowcast.llm.joins import attach, join_groups
 from rowcast.llm.words import Words, normalised_words
@@ -82,8 +83,10 @@ class Units:
         """From the least words of each window on, up to the word after a unit or the text's end."""
         windows = sliding_window_view(words.hashes, _ANCHOR_WINDOW).T
         least, chosen = reduce(np.minimum, windows), np.zeros(len(words.hashes), bool)
+        text_no = ragged.owners(words.offsets)
+        in_one_text = text_no[: len(least)] == text_no[_ANCHOR_WINDOW - 1 :]
         for shift, hashes in enumerate(windows):
-            chosen[shift : shift + len(least)] |= hashes == least
+            chosen[shift : shift + len(least)] |= (hashes == least) & in_one_text
         first = np.flatnonzero(chosen[: max(len(chosen) - self.min_words + 1, 0)])
         text_end = words.byte_offsets[np.searchsorted(words.offsets, first + self.min_words)]
         next_word = np.append(words.starts, len(words.data))[first + self.min_words]

@@ -2,6 +2,7 @@
 
 import random
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -86,6 +87,18 @@ def test_cuts_inside_a_line_leave_seven_words_at_most_and_the_line_break(spark):
         assert found[seed][0] == texts[seed]
 
 
+@pytest.mark.parametrize("units", [Units(), Units(min_words=2), Units("paragraph", 5)])
+def test_the_units_of_a_text_do_not_depend_on_its_neighbours(units):
+    texts = [prose(seed, seed % 50).replace(". ", "\n" * (seed % 3)) for seed in range(150)]
+    together = pa.table(units.find(pa.array(texts))).to_pylist()
+    alone = [
+        unit | {"text_no": text_no}
+        for text_no, text in enumerate(texts)
+        for unit in pa.table(units.find(pa.array([text]))).to_pylist()
+    ]
+    assert together == alone
+
+
 def test_paragraphs_repeat_only_as_a_whole(spark):
     texts = {1: "a b\nc d\n\ne f", 2: "a b\nx y\n \nA B C D\n\n\nz z"}
     units = Units("paragraph", min_words=1, inside=False)
