@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from rowcast.llm import ragged
 from rowcast.llm.corpus import documents
 from rowcast.llm.tokenizing import ENCODING_BYTES, ID_TYPE, Vocabulary
-from rowcast.llm.workers import batch_maker, readable, ship_package, text_chunks
+from rowcast.llm.workers import batch_maker, prepare_workers, readable, text_chunks
 
 # A task packs this many tokens at a time: thousands of documents, which leaves almost no gaps.
 BLOCK_TOKENS = 4_000_000
@@ -113,7 +113,7 @@ def pack_documents(docs: DataFrame, vocabulary: Vocabulary, tiers: Tiers = Tiers
                 rows.append((next(sequence_ids), size, step_id, worker, sequence))
         yield as_batch(_columns(rows))
 
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     return (
         documents(docs)
         .sortWithinPartitions("doc_id")

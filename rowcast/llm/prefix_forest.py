@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from rowcast.llm import ragged
 from rowcast.llm.corpus import one_row_per_id
-from rowcast.llm.workers import ship_package
+from rowcast.llm.workers import prepare_workers
 from rowcast.operators.ordering import top_k
 
 # What a task may hold: the bytes of a shard with its trees, and those of a block of queries.
@@ -166,7 +166,7 @@ def _search(
         found = np.array(rows, [("query_id", np.int64), ("vec_id", np.int64), ("score", float)])
         return pa.table({column: found[column].copy() for column in found.dtype.names})
 
-    ship_package(vectors.sparkSession)
+    prepare_workers(vectors.sparkSession)
     task = ["shard", "block", "n_dims"]
     found = (
         vectors.groupBy(task)

@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from rowcast.llm import ragged
 from rowcast.llm.corpus import documents
 from rowcast.llm.tokenizing import ENCODING_BYTES, ID_TYPE, Vocabulary
-from rowcast.llm.workers import batch_maker, readable, ship_package, text_chunks
+from rowcast.llm.workers import batch_maker, prepare_workers, readable, text_chunks
 from rowcast.operators.ordering import running_totals
 from rowcast.session import stored
 from rowcast.sources.storage import Storage
@@ -74,7 +74,7 @@ def write_token_files(
         entry = {"file": name, "first_doc_id": first_doc_id} | writer.counts
         yield as_batch({column: [value] for column, value in entry.items()})
 
-    ship_package(spark)
+    prepare_workers(spark)
     written = (
         documents(docs)
         .repartitionByRange("doc_id")
@@ -121,7 +121,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
                     }
                 )
 
-    ship_package(spark)
+    prepare_workers(spark)
     manifest = read_manifest(spark, folder)
     one_task_per_file = manifest.repartitionByRange(max(manifest.count(), 1), "first_token")
     return one_task_per_file.mapInArrow(read_files, _DOCUMENTS)

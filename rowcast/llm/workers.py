@@ -22,12 +22,21 @@ from rowcast.sources.storage import Storage
 
 # The arrays made from this much text still fit in a processor's cache.
 CHUNK_BYTES = 2**20
+# A batch is held several times over, outside the heap and in Python, and so should be small.
+BATCH_BYTES = 2 * CHUNK_BYTES
+
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 _supplied_contexts = WeakSet()
 
 
-def ship_package(spark: SparkSession) -> None:
-    """Send rowcast to the executors once, so that it need not be installed there."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Send rowcast to the executors once, so that it need not be installed there.
+
+    Arrow batches are limited to ``BATCH_BYTES`` too, unless the session has a limit of its own.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
     context = spark.sparkContext
     if context in _supplied_contexts:
         return
@@ -73,7 +82,7 @@ def batch_maker(schema: str) -> Callable[[dict], pa.RecordBatch]:
 
 def map_texts(docs: DataFrame, work: Callable[[pa.RecordBatch], dict], schema: str) -> DataFrame:
     """Replace each chunk of rows by the columns that ``work`` makes of it."""
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     as_batch = batch_maker(schema)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -86,7 +95,7 @@ def text_function(
     spark: SparkSession, work: Callable[[pa.Array], pa.Array], data_type: str, column: str
 ) -> Column:
     """A column with the value that ``work`` gives for each text."""
-    ship_package(spark)
+    prepare_workers(spark)
 
     def run(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([work(texts[rows]) for rows in chunks(texts)])
