@@ -26,8 +26,8 @@ from rowcast.llm.corpus import documents
 from rowcast.llm.tokenizing import ENCODING_BYTES, ID_TYPE, Vocabulary
 from rowcast.llm.workers import batch_maker, prepare_workers, readable, text_chunks
 
-# A task packs this many tokens at a time: thousands of documents, which leaves almost no gaps.
-BLOCK_TOKENS = 4_000_000
+# A task packs this many tokens at a time: hundreds of documents, which leaves almost no gaps.
+BLOCK_TOKENS = 1_000_000
 
 _SEQUENCES_PER_BATCH = 512
 _IDS_PER_PARTITION = 2**32

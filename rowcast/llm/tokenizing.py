@@ -16,8 +16,8 @@ from tokenizers import Tokenizer
 from rowcast.llm import ragged
 from rowcast.llm.words import is_among, span_hashes
 
-# A Python worker remembers pieces with this many ids in all, in about 60 MB.
-MAX_REMEMBERED_IDS = 8_000_000
+# A Python worker remembers pieces with this many ids in all, in about 25 MB.
+MAX_REMEMBERED_IDS = 3_000_000
 
 # The more text is encoded at a time, the fewer of its pieces are distinct.
 ENCODING_BYTES = 2 * 2**20
