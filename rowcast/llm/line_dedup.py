@@ -8,6 +8,9 @@ Positions that share a fingerprint are extended backwards and forwards, in every
 the guaranteed length. Those whose extensions are equal form a group, which keeps its earliest run
 and deletes the others. Fingerprints lie at most a window apart, so the extensions overlap and add
 up to the whole of a longer run. No step pairs the members of a group with each other.
+
+A line can be a whole paragraph. A run that is shorter than a window but has enough words is
+therefore a fingerprint of its own, and is grouped like the others without being extended.
 """
 
 from pyspark.sql import DataFrame
@@ -21,13 +24,23 @@ from rowcast.session import checkpointed, scratch_table
 _LINES = "split(text, '\n', -1)"
 _BLANKS = " \t\r\f\v"
 
+_LETTERS = r"\p{L}\p{M}\p{N}"
+# Kana and ideographs are written without spaces, so each counts as a word.
+_WORD = rf"[[{_LETTERS}]&&[^\x{{3040}}-\x{{9FFF}}]]++|[{_LETTERS}]"
+
+# Whole lines with this many words hardly ever repeat by chance.
+MIN_WORDS = 8
+
 
-def remove_repeated_runs(docs: DataFrame, gram: int = 2, window: int = 2) -> DataFrame:
+def remove_repeated_runs(
+    docs: DataFrame, gram: int = 2, window: int = 2, min_words: int = MIN_WORDS
+) -> DataFrame:
     """A row per document: (doc_id, text, n_lines, n_removed, removed_lines).
 
-    A line goes if it lies in a run of ``gram + window - 1`` lines that also starts earlier: in a
-    document with a smaller id, or further up in its own. The first occurrence of a line therefore
-    always stays. Lines are compared by 64-bit hashes, without the blanks around them. Blank lines
+    A line goes if it lies in a run that also starts earlier: in a document with a smaller id, or
+    further up in its own. The run must have ``gram + window - 1`` lines, or ``min_words`` words in
+    however few lines. The first occurrence of a line always stays. Words are runs of letters, marks
+    and digits. Lines are compared by 64-bit hashes, without the blanks around them. Blank lines
     neither count nor break a run, and are never deleted.
 
     ``removed_lines`` numbers the deleted lines from 0, as they stood in the original text. A null
@@ -37,7 +50,7 @@ def remove_repeated_runs(docs: DataFrame, gram: int = 2, window: int = 2) -> Dat
     columns are ignored, and an empty corpus gives no rows.
     """
     docs = documents(docs)
-    marked = attach(docs, _repeated_lines(docs, gram, window))
+    marked = attach(docs, _repeated_lines(docs, gram, window, min_words))
     return _without_lines(marked).selectExpr(
         "doc_id",
         "text",
@@ -48,7 +61,11 @@ def remove_repeated_runs(docs: DataFrame, gram: int = 2, window: int = 2) -> Dat
 
 
 def strip_repeated_runs(
-    docs: DataFrame, gram: int = 2, window: int = 2, length_column: str | None = None
+    docs: DataFrame,
+    gram: int = 2,
+    window: int = 2,
+    length_column: str | None = None,
+    min_words: int = MIN_WORDS,
 ) -> DataFrame:
     """Like ``remove_repeated_runs``, but return the corpus itself, with all its columns.
 
@@ -58,7 +75,7 @@ def strip_repeated_runs(
     docs = one_row_per_id(docs)
     rows = docs.selectExpr("bigint(doc_id) AS doc_id", "struct(*) AS row")
     text = F.expr("string(row.text) AS text")
-    removals = _repeated_lines(rows.select("doc_id", text), gram, window)
+    removals = _repeated_lines(rows.select("doc_id", text), gram, window, min_words)
     marked = attach(rows, removals).select("*", text)
     changed = F.col("row").withField("text", F.col("text"))
     if length_column in docs.columns:
@@ -73,11 +90,11 @@ def strip_repeated_runs(
     )
 
 
-def _repeated_lines(docs: DataFrame, gram: int, window: int) -> DataFrame:
+def _repeated_lines(docs: DataFrame, gram: int, window: int, min_words: int) -> DataFrame:
     """The sorted ``removed_lines`` of each document that has any."""
-    if gram < 1 or window < 1:
-        raise ValueError("A gram needs a line, and a window needs a gram.")
-    with scratch_table(fingerprints(docs, gram, window), "line-fingerprints") as marks:
+    if gram < 1 or window < 1 or min_words < 1:
+        raise ValueError("A gram needs a line, a window needs a gram, and a run needs a word.")
+    with scratch_table(fingerprints(docs, gram, window, min_words), "line-fingerprints") as marks:
         shared = marks.groupBy("fingerprint").agg(F.count("*").alias("n_rows")).where("n_rows > 1")
         runs = checkpointed(_extended(join_groups(marks, shared, "fingerprint"), gram + window - 1))
     earliest = (
@@ -94,18 +111,24 @@ def _repeated_lines(docs: DataFrame, gram: int, window: int) -> DataFrame:
     )
 
 
-def fingerprints(docs: DataFrame, gram: int, window: int) -> DataFrame:
-    """The winnowed grams of each document: (doc_id, position, fingerprint, context).
+def fingerprints(docs: DataFrame, gram: int, window: int, min_words: int = MIN_WORDS) -> DataFrame:
+    """Each document's winnowed grams and wordy runs: (doc_id, position, fingerprint, context).
 
-    ``position`` counts lines that are not blank. ``context`` lists the (hash, line_no) of the
-    gram's lines and of up to ``window - 1`` lines on either side.
+    ``position`` counts lines that are not blank. ``context`` lists the (hash, line_no, n_words) of
+    the fingerprint's lines, and for a gram also of up to ``window - 1`` lines on either side.
+    ``n_words`` stops at ``min_words``, since a greater count would decide nothing.
     """
+    enough = f"^(?:[^{_LETTERS}]*+(?>{_WORD})){{{min_words}}}+"
+    n_words = f"if(line RLIKE r'{enough}', {min_words}, regexp_count(line, r'{_WORD}'))"
     hashed = f"""
         filter(
             transform({_LINES}, (line, line_no) -> if(
                 btrim(line, '{_BLANKS}') = '',
                 NULL,
-                named_struct('hash', xxhash64(btrim(line, '{_BLANKS}')), 'line_no', line_no))),
+                named_struct(
+                    'hash', xxhash64(btrim(line, '{_BLANKS}')),
+                    'line_no', line_no,
+                    'n_words', {n_words}))),
             line -> line IS NOT NULL)"""
     gram_hash = ", ".join(f"lines[at + {shift}].hash" for shift in range(gram))
     # The negated position makes the rightmost of equal hashes the least.
@@ -122,23 +145,48 @@ def fingerprints(docs: DataFrame, gram: int, window: int) -> DataFrame:
             'position', at,
             'fingerprint', grams[at].hash,
             'context', slice(lines, {first} + 1, at - {first} + {gram + window - 1})))"""
+    wordy = (_wordy_runs(n_lines, min_words) for n_lines in range(1, gram + window - 1))
     # Exploding a one-element array stops Spark from computing it again wherever it is used.
     return (
         docs.where("text IS NOT NULL")
         .selectExpr("doc_id", f"explode(array({hashed})) AS lines")
         .selectExpr("*", f"explode(array({grams})) AS grams")
-        .selectExpr("doc_id", f"inline({marks})")
+        .selectExpr("doc_id", f"inline(concat({', '.join([marks, *wordy])}))")
     )
 
 
+def _wordy_runs(n_lines: int, min_words: int) -> str:
+    """SQL for the fingerprints of the runs of ``n_lines`` lines that have ``min_words`` words.
+
+    A run that has enough without its first line, and also without its last, needs no fingerprint:
+    those two shorter runs cover it.
+    """
+    lines = [f"lines[at + {shift}]" for shift in range(n_lines)]
+    n_words = " + ".join(f"{line}.n_words" for line in lines)
+    longer_end = f"greatest({lines[0]}.n_words, {lines[-1]}.n_words)"
+    starts = f"""
+        filter({_starts(f"size(lines) - {n_lines - 1}")},
+            at -> {n_words} >= {min_words} AND {n_words} - {longer_end} < {min_words})"""
+    # Hashing the number of lines too keeps a run from matching the gram at its own position.
+    hashes = ", ".join(f"{line}.hash" for line in lines)
+    return f"""
+        transform({starts}, at -> named_struct(
+            'position', at,
+            'fingerprint', xxhash64({n_lines}, {hashes}),
+            'context', slice(lines, at + 1, {n_lines})))"""
+
+
 def _starts(count: str) -> str:
     """SQL for the first ``count`` numbers from 0, which are none if ``count`` is not positive."""
     return f"if({count} > 0, sequence(0, {count} - 1), array())"
 
 
 def _extended(matches: DataFrame, length: int) -> DataFrame:
-    """Every run of ``length`` lines around a matched gram: (run, place, line_nos)."""
-    starts = _starts(f"size(context) - {length - 1}")
+    """Every run of ``length`` lines around a matched gram: (run, place, line_nos).
+
+    A matched wordy run has fewer lines than that, and is taken as it is.
+    """
+    starts = f"sequence(0, greatest(size(context) - {length}, 0))"
     lines = f"explode(transform({starts}, at -> slice(context, at + 1, {length}))) AS lines"
     return matches.selectExpr("doc_id", lines).selectExpr(
         "xxhash64(lines.hash) AS run",

@@ -44,7 +44,7 @@ def token_file_digests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def line_runs_deduplicated(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the runs of three or more lines that occur earlier."""
+    """Every document without the repeated runs of lines that reach three lines or eight words."""
     return remove_repeated_runs(read_documents(spark, data_dir))
 
 

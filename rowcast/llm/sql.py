@@ -9,13 +9,25 @@ filled AS (
     SELECT *, regexp_replace(line, '^[ \t\r\f\v]+|[ \t\r\f\v]+$', '', 'g') AS content
     FROM numbered WHERE content != ''
 ),
-runs AS (
-    SELECT doc_id, line_no, list(content) OVER ahead AS run, list(line_no) OVER ahead AS line_nos
+counted AS (
+    SELECT *, len(regexp_extract_all(
+        regexp_replace(content, '([\x{3040}-\x{9FFF}])', ' \1 ', 'g'), '[\pL\pM\pN]+'
+    )) AS n_words
     FROM filled
+),
+triples AS (
+    SELECT doc_id, line_no, list(content) OVER ahead AS contents,
+        list(line_no) OVER ahead AS numbers, list(n_words) OVER ahead AS counts
+    FROM counted
     WINDOW ahead AS (PARTITION BY doc_id ORDER BY line_no ROWS BETWEEN CURRENT ROW AND 2 FOLLOWING)
 ),
+runs AS (
+    SELECT doc_id, line_no, contents[:n] AS run, numbers[:n] AS line_nos,
+        list_sum(counts[:n]) AS n_words
+    FROM triples, range(1, 4) AS sizes(n) WHERE n <= len(contents)
+),
 later AS (
-    SELECT * FROM runs WHERE len(run) = 3
+    SELECT * FROM runs WHERE len(run) = 3 OR n_words >= 8
     QUALIFY row_number() OVER (PARTITION BY run ORDER BY doc_id, line_no) > 1
 ),
 removed AS (SELECT DISTINCT doc_id, unnest(line_nos) AS line_no, true AS goes FROM later)

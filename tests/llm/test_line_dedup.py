@@ -6,21 +6,24 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from rowcast.llm.line_dedup import fingerprints, remove_repeated_runs, strip_repeated_runs
 from tests.compare import physical_plan
-from tests.llm.corpora import CLASHING, ODD_TEXTS, by_id, corpus, untidy
+from tests.llm.corpora import CLASHING, ODD_TEXTS, by_id, corpus, plain_words, prose, untidy
 
 
-def by_all_runs(texts: dict, length: int) -> dict[int, tuple]:
+def by_all_runs(texts: dict, length: int, min_words: int = 8) -> dict[int, tuple]:
     seen, results = set(), {}
     for doc_id, text in sorted(texts.items()):
         lines = [] if text is None else text.split("\n")
         filled = [number for number, line in enumerate(lines) if line.strip(" \t\r\f\v")]
         removed = set()
-        for numbers in zip(*(filled[shift:] for shift in range(length))):
-            run = tuple(lines[number].strip(" \t\r\f\v") for number in numbers)
-            removed.update(numbers if run in seen else ())
-            seen.add(run)
+        for n_lines in range(1, length + 1):
+            for numbers in zip(*(filled[shift:] for shift in range(n_lines))):
+                run = tuple(lines[number].strip(" \t\r\f\v") for number in numbers)
+                if n_lines == length or len(plain_words(" ".join(run))) >= min_words:
+                    removed.update(numbers if run in seen else ())
+                    seen.add(run)
         rest = text and "\n".join(line for at, line in enumerate(lines) if at not in removed)
         results[doc_id] = rest, len(lines), len(removed), sorted(removed)
     return results
@@ -45,6 +48,31 @@ def test_the_guarantee_holds_for_other_windows_and_salted_joins(spark, gram, win
     assert by_id(found) == by_all_runs(texts, gram + window - 1)
 
 
+@pytest.mark.parametrize("sizes", [[60], [30, 30], [59, 1]], ids=str)
+def test_a_passage_of_one_or_two_lines_goes_and_a_chance_repeat_stays(spark, sizes):
+    passage = "\n".join(prose(seed, n_words) for seed, n_words in enumerate(sizes))
+    texts = {1: passage, 2: passage, 3: f"Yes.\na\n{passage}\nb", 4: "Yes.\nc"}
+    kept = {1: (passage,), 3: ("Yes.\na\nb",), 4: (texts[4],)}
+    docs = corpus(spark, texts)
+    assert by_id(remove_repeated_runs(docs).select("doc_id", "text")) == kept | {2: ("",)}
+    assert by_id(corpus_pipeline.drop_repeated_lines(spark, docs, "")) == kept
+
+
+def test_a_line_goes_from_eight_words_on_in_any_script(spark):
+    lines = ["a b c d e f g", "é,b c-d e f g 8", "日本語の文です。", "日本語の長文です。", "- " * 9]
+    texts = {doc_id: f"{line}\n{line}" for doc_id, line in enumerate(lines)}
+    found = remove_repeated_runs(corpus(spark, texts)).where("n_removed > 0")
+    assert by_id(found) == {doc_id: (lines[doc_id], 2, 1, [1]) for doc_id in (1, 3)}
+
+
+@pytest.mark.usefixtures("nothing_is_small")
+@pytest.mark.parametrize(("gram", "window", "min_words"), [(2, 2, 8), (3, 4, 12)])
+def test_lines_of_mixed_lengths_match_the_comparison_of_all_runs(spark, gram, window, min_words):
+    texts = random_texts(["", "* * *", *(prose(n, n) for n in (1, 2, 3, 4, 5, 7, 8, 12))])
+    found = remove_repeated_runs(corpus(spark, texts), gram, window, min_words)
+    assert by_id(found) == by_all_runs(texts, gram + window - 1, min_words)
+
+
 def test_winnowing_keeps_a_gram_of_every_window_and_needs_no_python(spark):
     marks = fingerprints(corpus(spark, {1: "\n".join(map(str, range(2000)))}), gram=2, window=7)
     positions = sorted(mark.position for mark in marks.collect())
