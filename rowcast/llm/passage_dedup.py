@@ -4,10 +4,14 @@ Texts are cut into units. A unit's digest covers its words alone, so case, punct
 do not matter. Digests are grouped over the whole corpus, each group keeps its earliest ranked
 occurrence, and the others are cut out of the original texts by their offsets.
 
-A unit has at least ``min_words`` words, so that it does not repeat by chance: a shorter line or
+A full unit has at least ``min_words`` words, so it does not repeat by chance: a shorter line or
 paragraph is hashed together with its neighbours. Quoted passages often begin and end inside a line.
 To catch those too, a further unit begins at each word whose hash is the least of eight in a row.
 Every occurrence of a passage picks the same words, so at most seven are left of it at either end.
+
+Boilerplate is often shorter. A line or paragraph of ``min_short_words`` words or more is therefore
+also a unit on its own, which is cut once its later copies add up to ``min_words`` words. A whole
+text shorter than a full unit is also compared with other whole texts, and one copy is enough.
 """
 
 import re
@@ -26,7 +30,7 @@ from rowcast.functions.sqltext import quoted
 from rowcast.llm import ragged
 from rowcast.llm.corpus import one_row_per_id
 from rowcast.llm.joins import attach, join_groups
-from rowcast.llm.words import Words, normalised_words
+from rowcast.llm.words import Words, mixed, normalised_words
 from rowcast.llm.workers import map_texts
 
 _ANCHOR_WINDOW = 8
@@ -40,36 +44,48 @@ class Units:
     level: Literal["line", "paragraph"] = "line"
     min_words: int = 20
     inside: bool = True
+    min_short_words: int = 3
 
     def __post_init__(self):
-        if self.level not in ("line", "paragraph") or self.min_words < 1:
+        if self.level not in ("line", "paragraph") or min(self.min_words, self.min_short_words) < 1:
             raise ValueError("Units are lines or paragraphs of at least one word.")
 
     def find(self, texts: pa.Array) -> dict[str, np.ndarray]:
-        """Each unit's ``text_no``, its ``start`` and ``end`` in characters, and its ``digest``."""
+        """Each unit's ``text_no``, its ``start`` and ``end`` in characters, and its ``digest``.
+
+        ``min_copies`` is the number of later copies from which they are cut.
+        """
         words = normalised_words(texts)
         breaks = self._breaks(words)
         spans = [self._closed_at(breaks, words), self._opened_at(breaks, words)]
+        spans.append(self._short(breaks, words, self.min_short_words))
         if self.inside and len(words.hashes) >= _ANCHOR_WINDOW:
             spans.append(self._anchored(words))
-        start, end = np.concatenate(spans, axis=1)
+        short_texts = self._short(words.byte_offsets, words, 1)
+        start, end = np.concatenate([short_texts, *spans], axis=1)
+        whole = np.arange(len(start)) < len(short_texts[0])
         text_no = np.searchsorted(words.byte_offsets, start, "right") - 1
         in_one_text = end <= words.byte_offsets[text_no + 1]
-        text_no, start, end = text_no[in_one_text], start[in_one_text], end[in_one_text]
+        text_no, start, end, whole = (part[in_one_text] for part in (text_no, start, end, whole))
 
         # Spans that differ only in the symbols around the same words are one unit.
         first, last = (np.searchsorted(words.starts, edge) for edge in (start, end))
-        order = np.lexsort((last, first))
-        heads = np.flatnonzero(np.diff([first[order], last[order]], prepend=-1).any(axis=0))
+        keys = np.stack([whole, last, first])
+        order = np.lexsort(keys)
+        heads = np.flatnonzero(np.diff(keys[:, order], prepend=-1).any(axis=0))
         start = np.minimum.reduceat(start[order], heads)
         end = np.maximum.reduceat(end[order], heads)
-        text_no, first, last = (column[order[heads]] for column in (text_no, first, last))
+        text_no, first, last, whole = (part[order[heads]] for part in (text_no, first, last, whole))
 
         in_words = map(slice, first.tolist(), last.tolist())
         contents = map(memoryview(words.hashes).__getitem__, in_words)
         digests = np.fromiter(map(xxh3_64_intdigest, contents), np.uint64, len(first))
+        # A short text must not match a mere line with the same words.
+        digests[whole] = mixed(digests[whole])
+        min_copies = np.where(whole, 1, np.ceil(self.min_words / (last - first))).astype(np.int32)
         start, end = words.characters(text_no, np.stack([start, end]))
-        return {"text_no": text_no, "start": start, "end": end, "digest": digests.view(np.int64)}
+        places = {"text_no": text_no, "start": start, "end": end}
+        return places | {"digest": digests.view(np.int64), "min_copies": min_copies}
 
     def _breaks(self, words: Words) -> np.ndarray:
         if self.level == "line":
@@ -79,6 +95,12 @@ class Units:
             breaks = np.fromiter((gap.end() for gap in gaps), np.int64)
         return np.sort(np.append(breaks, words.byte_offsets))
 
+    def _short(self, edges: np.ndarray, words: Words, least: int) -> tuple[np.ndarray, np.ndarray]:
+        """From each edge to the next, if that makes ``least`` words or more but no full unit."""
+        n_words = np.diff(np.searchsorted(words.starts, edges))
+        short = (n_words >= least) & (n_words < self.min_words)
+        return edges[:-1][short], edges[1:][short]
+
     def _anchored(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """From the least words of each window on, up to the word after a unit or the text's end."""
         windows = sliding_window_view(words.hashes, _ANCHOR_WINDOW).T
@@ -112,8 +134,8 @@ def remove_repeated_passages(
     The occurrence that stays is that with the least value in the numeric column ``rank``, with
     nulls last, then the least ``doc_id``, then the first in its text. ``removed_spans`` lists the
     (start, end) of what was cut, in characters of the original text, from 0 and without the end.
-    Everything else stays as it was. Null texts and texts that are shorter than a unit are
-    unchanged, and a later copy of a whole document stays as an empty text. A text that loops
+    Everything else stays as it was. Null texts and texts without words are unchanged, and a later
+    copy of any other whole document, however short, stays as an empty text. A text that loops
     repeats itself, and keeps about one turn of the loop.
 
     Rows without an id are left out, rows that share one count once with their greatest text, other
@@ -133,14 +155,19 @@ def remove_repeated_passages(
         own_repeat = _seen_before(text_no, found["digest"])
         return found | dict(zip(owners.column_names, owners.columns), own_repeat=own_repeat)
 
-    schema = f"{keys}, start int, end int, digest long, own_repeat boolean"
+    schema = f"{keys}, start int, end int, digest long, min_copies int, own_repeat boolean"
     occurrences = map_texts(docs, find_units, schema)
     repeated = (
         occurrences.groupBy("digest")
-        .agg(F.min(standing).alias("keeper"), F.count("*").alias("n_rows"))
-        .where("n_rows > 1")
+        .agg(
+            F.min(standing).alias("keeper"),
+            F.count("*").alias("n_rows"),
+            F.min("min_copies").alias("min_copies"),
+        )
+        .where("n_rows > min_copies")
+        .drop("min_copies")
     )
-    later = join_groups(occurrences, repeated, "digest").where(
+    later = join_groups(occurrences.drop("min_copies"), repeated, "digest").where(
         F.col("own_repeat") | (standing > F.col("keeper"))
     )
     return _without_spans(attach(docs.select("doc_id", "text"), _merged_spans(later)))

@@ -99,6 +99,21 @@ def test_the_units_of_a_text_do_not_depend_on_its_neighbours(units):
     assert together == alone
 
 
+def test_short_lines_go_when_they_are_too_frequent_for_chance(spark):
+    frequent = [prose(100, 3)] * 8 + [prose(101, 10)] * 3
+    lines = frequent + [prose(102, 3)] * 7 + [prose(103, 10)] * 2 + ["Yes."] * 30
+    texts = {at: f"a{at}\n{line}\nb{at}" for at, line in enumerate(lines)}
+    cut = {at: f"a{at}\nb{at}" for at, line in enumerate(frequent) if line in frequent[:at]}
+    found = remove_repeated_passages(corpus(spark, texts))
+    assert dict(found.select("doc_id", "text").collect()) == texts | cut
+
+
+def test_a_copy_of_a_short_text_goes_but_not_a_line_that_equals_it(spark):
+    texts = {1: "Yes.\nNo.", 2: "Yes.", 3: "Yes.", 4: "Yes.\nNo.", 5: "Yes.\nMaybe."}
+    found = remove_repeated_passages(corpus(spark, texts))
+    assert dict(found.select("doc_id", "text").collect()) == texts | {3: "", 4: ""}
+
+
 def test_paragraphs_repeat_only_as_a_whole(spark):
     texts = {1: "a b\nc d\n\ne f", 2: "a b\nx y\n \nA B C D\n\n\nz z"}
     units = Units("paragraph", min_words=1, inside=False)
